@@ -1,8 +1,8 @@
 """Left joins that add details to rows, and stay spread out when one key is hot.
 
-Nothing here forces a broadcast. Locations grow with the fleet, so Spark broadcasts a side only if
-it measures less than `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles both sides
-and adaptive execution splits the oversized partitions.
+No side is broadcast unmeasured. Locations grow with the fleet, so Spark broadcasts them only while
+they are below `spark.sql.autoBroadcastJoinThreshold`; beyond that it shuffles both sides and
+adaptive execution splits the oversized partitions.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark narrow rows for broadcast if their counted number allows it; else leave them be."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
 
 def with_location(rows: DataFrame, locations: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` of each row's transformer location, null for an unlisted transformer."""

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import micros, micros_between, period_number, periods_around, shifted
+from voltloom.operators.joins import broadcast_if_small
 from voltloom.sources.scratch import checkpointed
 
 BLOCK = timedelta(minutes=5)
 ROWS_PER_TASK = 2_000_000
-BROADCAST_ROWS = 500_000
 
 
 def with_nearest(
@@ -106,8 +106,7 @@ def _salt_crowded_groups(
     crowded_groups = crowded.count()
     if crowded_groups == 0:
         return rows.withColumn("_salt", F.lit(0)), marks.withColumn("_salt", F.lit(0))
-    if crowded_groups <= BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
+    crowded = broadcast_if_small(crowded, crowded_groups)
     salts = F.coalesce("_salts", F.lit(1))
     # The input split tells exact copies apart, and a retried task reads the same split again.
     dealt = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))

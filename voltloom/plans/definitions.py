@@ -21,7 +21,7 @@ from voltloom.sources.landing import Landing
 from voltloom.sources.warehouse import Warehouse
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """A telemetry feed's way from its landing log to its fact table."""
 
@@ -37,6 +37,10 @@ class Feed:
         columns = f"{self.fact.columns}, broken_rules string"
         return Table("quarantine", f"rejected_{self.fact.name}", columns)
 
+    def facts(self, raw: DataFrame) -> DataFrame:
+        """Raw rows as rows of the fact table, without those that break a rule."""
+        return rules.passing(self.conform(raw), self.rules)
+
 
 METER_FEED = Feed(
     catalog.METER_READINGS,
@@ -104,7 +108,7 @@ class LandingView:
     def _from_log(table: Table, load: Callable[[Table], DataFrame]) -> DataFrame:
         (feed,) = (feed for feed in FEEDS if table in (feed.bronze, feed.fact))
         raw = load(feed.log)
-        return raw if table == feed.bronze else rules.passing(feed.conform(raw), feed.rules)
+        return raw if table == feed.bronze else feed.facts(raw)
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Warehouse | LandingView:

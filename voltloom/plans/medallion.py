@@ -6,18 +6,17 @@ restate whatever they belong to.
 """
 
 import threading
-from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
 from itertools import chain
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from voltloom.concurrency import side_by_side
 from voltloom.functions.clock import TICK, WINDOW
 from voltloom.functions.exact import exact
 from voltloom.operators import rules
@@ -94,19 +93,16 @@ class Medallion:
 
     def refresh(self) -> None:
         """Replace the dimensions and gold tables, and register the gold tables for SQL."""
-        self._replace([(table,) for table in catalog.DIMENSIONS], self.landing.read)
-        self._replace(_GOLD_LANES, self.warehouse.read)
+        side_by_side(self.warehouse.spark, self._replace_dimension, catalog.DIMENSIONS)
+        side_by_side(self.warehouse.spark, self._replace_gold, _GOLD_LANES)
         self.warehouse.register(*catalog.GOLD)
 
-    def _replace(self, lanes, read: Callable[[Table], DataFrame]) -> None:
-        def run(lane: tuple[Table, ...]) -> None:
-            for table in lane:
-                self.warehouse.replace(table, compute(table, read))
+    def _replace_dimension(self, table: Table) -> None:
+        self.warehouse.replace(table, compute(table, self.landing.read))
 
-        in_callers_job_group = inheritable_thread_target(self.warehouse.spark)
-        with ThreadPoolExecutor(len(lanes)) as pool:
-            for outcome in [pool.submit(in_callers_job_group(run), lane) for lane in lanes]:
-                outcome.result()
+    def _replace_gold(self, lane: tuple[Table, ...]) -> None:
+        for table in lane:
+            self.warehouse.replace(table, compute(table, self.warehouse.read))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

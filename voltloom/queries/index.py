@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from voltloom.queries import bills, dashboard, interruptions, layers, live, loading, metering, quality
+from voltloom.queries import (
+    bills,
+    dashboard,
+    interruptions,
+    layers,
+    learned,
+    live,
+    loading,
+    metering,
+    quality,
+)
 
-MODULES = (layers, dashboard, bills, interruptions, loading, metering, quality, live)
+MODULES = (layers, dashboard, bills, interruptions, loading, metering, quality, live, learned)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

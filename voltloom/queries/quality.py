@@ -5,11 +5,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltloom.concurrency import side_by_side
 from voltloom.operators import feed_monitoring
 from voltloom.operators.rules import RuleViolation
 from voltloom.plans import validation
 from voltloom.plans.daily_gate import DailyGate
-from voltloom.plans.definitions import FEEDS, open_tables
+from voltloom.plans.definitions import FEEDS, Feed, open_tables
 from voltloom.sources.catalog import BRONZE_METERS
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import catch_up
@@ -20,13 +21,16 @@ logger = logging.getLogger(__name__)
 def quality_gate(spark: SparkSession, data_dir: str, storage_dir: str | None = None) -> DataFrame:
     """Load the feeds day by day under the strict rules, and report each day's fate."""
     tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, storage_dir)
-    gates = [DailyGate(warehouse, feed) for feed in FEEDS]
-    for gate in gates:
+
+    def load(feed: Feed) -> DataFrame:
+        gate = DailyGate(warehouse, feed)
         try:
-            gate.load(tables.read(gate.feed.bronze))
+            gate.load(tables.read(feed.bronze))
         except RuleViolation as refusal:
             logger.warning("%s", refusal)
-    return reduce(DataFrame.unionByName, (gate.report() for gate in gates))
+        return gate.report()
+
+    return reduce(DataFrame.unionByName, side_by_side(spark, load, FEEDS))
 
 
 def validate_readings(

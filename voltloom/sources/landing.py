@@ -1,10 +1,12 @@
 """The landing area: three append-only telemetry logs and two hand-kept lists."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from voltloom.concurrency import side_by_side
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
 
@@ -68,3 +70,7 @@ class Landing:
             return False
         delivery.select(table.schema.names).write.save(self.path(table), self.file_format, "append")
         return True
+
+    def deliver(self, deliveries: Mapping[Table, DataFrame]) -> None:
+        """Append one delivery to each of several logs."""
+        side_by_side(self.spark, lambda table: self.append(table, deliveries[table]), deliveries)
