@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.grids import Grid, odd_grid
 from voltloom.session import build_session
 from voltloom.sources.warehouse import Warehouse
 
@@ -31,3 +32,18 @@ def data_root() -> Path:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing_dir(spark, tmp_path) -> str:
+    """A landing area whose five inputs exist and are empty."""
+    return Grid().land(tmp_path / "landing")
+
+
+@pytest.fixture(scope="module", params=["given", "odd", "empty"])
+def any_landing(request, spark, data_root, tmp_path_factory) -> str:
+    """In turn: the given tables, a small grid of odd rows, and five empty inputs."""
+    if request.param == "given":
+        return str(data_root / "sf0.01")
+    grid = odd_grid(seed=1) if request.param == "odd" else Grid()
+    return grid.land(tmp_path_factory.mktemp("landing") / request.param)

@@ -9,6 +9,9 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from voltloom.sources.catalog import Table
+from voltloom.sources.warehouse import Warehouse
+
 INPUTS = (
     "meter_readings",
     "transformer_snapshots",
@@ -37,11 +40,12 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, landing_dir: Path | str, sql: str) -> None:
-    """The result has the columns, types and rows that DuckDB gives over the same inputs."""
+def assert_matches_sql(result: DataFrame, landing_dir: Path | str, sql: str) -> int:
+    """The result has DuckDB's columns, types and rows over the same inputs. Returns how many."""
     actual, expected = result.toArrow(), run_duckdb(landing_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
+    return actual.num_rows
 
 
 def run_duckdb(landing_dir: Path | str, sql: str) -> pa.Table:
@@ -55,6 +59,20 @@ def run_duckdb(landing_dir: Path | str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def data_files(folder: Path | str) -> set[tuple[Path, int]]:
+    """The data files below a folder with their times, to tell whether any was rewritten."""
+    files = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".orc"))
+    return {(path, path.stat().st_mtime_ns) for path in files if path.is_file()}
+
+
+def forget_last_commit(warehouse: Warehouse, table: Table) -> None:
+    """Make it as if a table's stream had died after writing its last batch but before noting so."""
+    commits = Path(warehouse.progress_path(table), "commits")
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import LATENESS, SECOND, micros, micros_between, utc_date
+from voltloom.functions.quantiles import approx_quantiles
 from voltloom.operators import rules
 
 # Raw rows by the name of their feed.
@@ -69,10 +70,9 @@ def feed_quality_report(
     )
 
 
-def approx_ingestion_lag(feeds: Feeds, accuracy: int = 10_000) -> DataFrame:
-    """Percentiles of the arrival delay per feed and UTC day, to a rank error of 1 / `accuracy`."""
+def approx_ingestion_lag(feeds: Feeds, rank_error: float = 0.0001) -> DataFrame:
+    """Percentiles of the arrival delay per feed and UTC day, to within `rank_error` in rank."""
     lag = micros_between("event_time", "ingestion_time") / micros(SECOND)
-    quantiles = F.percentile_approx(lag, list(_LAG_QUANTILES.values()), accuracy)
     return (
         _arrivals(feeds)
         .where(F.col("event_time").isNotNull())
@@ -80,7 +80,7 @@ def approx_ingestion_lag(feeds: Feeds, accuracy: int = 10_000) -> DataFrame:
         .agg(
             F.count("*").alias("row_count"),
             F.max(lag).alias("max_lag_seconds"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_LAG_QUANTILES)),
+            *approx_quantiles(lag, _LAG_QUANTILES, rank_error),
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
+from voltloom.functions.quantiles import approx_quantiles
 from voltloom.operators.billing import by_bill
 from voltloom.operators.joins import with_location
 from voltloom.sources.catalog import Table
@@ -49,15 +50,14 @@ def approx_active_meters(sketches: DataFrame) -> DataFrame:
 
 
 def approx_voltage_quantiles(
-    readings: DataFrame, locations: DataFrame, accuracy: int = 2000
+    readings: DataFrame, locations: DataFrame, rank_error: float = 0.0005
 ) -> DataFrame:
-    """Percentiles of live voltage per area and UTC day, to a rank error of 1 / `accuracy`."""
-    quantiles = F.percentile_approx("voltage_v", list(_VOLTAGE_QUANTILES.values()), accuracy)
+    """Percentiles of live voltage per area and UTC day, to within `rank_error` of their ranks."""
     return (
         with_location(readings.where(F.col("voltage_v") > 0), locations, "area_name")
         .groupBy("area_name", utc_date("event_time").alias("date"))
         .agg(
             F.count("*").alias("reading_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(_VOLTAGE_QUANTILES)),
+            *approx_quantiles(F.col("voltage_v"), _VOLTAGE_QUANTILES, rank_error),
         )
     )

@@ -6,6 +6,7 @@ restate whatever they belong to.
 """
 
 import threading
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import timedelta
@@ -63,19 +64,23 @@ class Medallion:
     ) -> None:
         """Keep the streams running and refresh gold at intervals, until `stop` is set.
 
-        If a stream fails, the others are stopped and its error is raised.
+        Gold is refreshed once more at the end, so that it is left in step with silver. If a stream
+        fails, the others are stopped and its error is raised.
         """
         streams = chain(
             (self.ingest(feed, every) for feed in FEEDS),
             (query for feed in FEEDS for query in self.conform(feed, every)),
         )
         with running(streams) as started:
-            while not stop.is_set():
-                self.refresh()
-                for _ in range(max(1, refresh_every // every)):
-                    stop.wait(every.total_seconds())
-                    for failure in filter(None, (query.exception() for query in started)):
+            due = time.monotonic()
+            while not stop.wait(every.total_seconds()):
+                for query in started:
+                    if failure := query.exception():
                         raise failure
+                if time.monotonic() >= due:
+                    self.refresh()
+                    due = time.monotonic() + refresh_every.total_seconds()
+        self.refresh()
 
     def ingest(self, feed: Feed, every: timedelta | None = None) -> StreamingQuery:
         """Start copying a landing log into its bronze table, unchanged and exactly once."""

@@ -3,13 +3,14 @@
 from collections.abc import Callable
 from datetime import date
 from functools import reduce
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
 from voltloom.operators.joins import broadcast_if_small
-from voltloom.questions.metrics import METRICS
+from voltloom.questions.metrics import METRICS, OUTAGE_COUNT
 from voltloom.questions.wording import area_phrases, interpret
 from voltloom.sources import catalog
 from voltloom.sources.catalog import BILLING_BY_AREA, BILLING_SUMMARY, Table
@@ -30,34 +31,48 @@ def answer_questions(
     """
     today = today or read(BILLING_BY_AREA).agg(F.max("date")).first()[0] or date.today()
     areas = area_phrases(read(catalog.DIM_LOCATIONS))
-    asked = checkpointed(interpret(questions, areas, F.lit(today))).withColumn("source", _source())
+    asked = checkpointed(interpret(questions, areas, F.lit(today)))
     searches = checkpointed(_searches(asked, areas))
     counts = dict(searches.groupBy("source").count().collect())
     needed = [table for table in catalog.GOLD if table.name in counts] or [BILLING_BY_AREA]
     figures = reduce(DataFrame.unionByName, (_daily_figures(table, read) for table in needed))
     results = _results(figures, broadcast_if_small(searches, sum(counts.values())))
-    none_counted = F.when((F.col("metric") == "outage count") & F.col("source").isNotNull(), 0.0)
+    none_counted = F.when((F.col("metric") == OUTAGE_COUNT) & _objection().isNull(), 0.0)
     return (
         asked.join(results, "question", "left")
         .withColumns({"value": F.coalesce("value", none_counted), "unit": _of_metric("unit")})
         .withColumn("answer", _sentence())
-        .drop("highest_wins", "unknown_place", "source")
+        .drop("highest_wins", "unknown_place")
     )
 
 
 def _of_metric(attribute: str) -> Column:
-    pairs = (F.lit(text) for m in METRICS for text in (m.name, getattr(m, attribute)))
+    pairs = (F.lit(text) for m in METRICS for text in (m.name, attrgetter(attribute)(m)))
     return F.create_map(*pairs)[F.col("metric")]
 
 
 def _source() -> Column:
     """The table that answers a question; the area roll-up unless single devices matter."""
-    table = F.coalesce(*(F.when(F.col("metric") == m.name, m.table.name) for m in METRICS))
+    table = _of_metric("table.name")
     about_devices = F.expr(
         "coalesce(meter, transformer) IS NOT NULL OR (compared IN ('meter', 'transformer')) IS TRUE"
     )
     coarsest = F.when((table == BILLING_SUMMARY.name) & ~about_devices, BILLING_BY_AREA.name)
-    return F.when(F.col("unknown_place").isNull(), coarsest.otherwise(table))
+    return coarsest.otherwise(table)
+
+
+def _objection() -> Column:
+    """Why a question cannot be answered, or null if it can."""
+    known = ", ".join(metric.name for metric in METRICS)
+    about_meters = F.col("meter").isNotNull() | (F.col("compared") == "meter")
+    lacks_meters = _of_metric("table.name") != BILLING_SUMMARY.name
+    return F.coalesce(
+        F.when(F.col("metric").isNull(), f"Not understood. Ask about: {known}."),
+        F.expr("'No area is called ' || unknown_place || '.'"),
+        F.when(
+            about_meters & lacks_meters, F.expr("'The ' || metric || ' is not recorded per meter.'")
+        ),
+    )
 
 
 def _scopes(meter: str, transformer: str) -> list[Column]:
@@ -69,9 +84,9 @@ def _scopes(meter: str, transformer: str) -> list[Column]:
 def _searches(asked: DataFrame, areas: DataFrame) -> DataFrame:
     """One row per answerable question and area that it names, keyed by its narrowest scope."""
     return (
-        asked.where(F.col("source").isNotNull())
+        asked.where(_objection().isNull())
         .join(areas, "place", "left")
-        .withColumn("scope", F.coalesce(*_scopes("meter", "transformer")))
+        .withColumns({"source": _source(), "scope": F.coalesce(*_scopes("meter", "transformer"))})
         .withColumnRenamed("area_name", "area")
     )
 
@@ -142,12 +157,8 @@ def _sentence() -> Column:
         """initcap(compared) || ' ' || winner || ' had the '
         || if(highest_wins, 'highest', 'lowest')"""
     )
-    figure = F.coalesce(F.expr("trim(format_number(value, '#,##0.###') || ' ' || unit)"), F.lit("no data"))
-    known = ", ".join(metric.name for metric in METRICS)
+    figure = F.expr("nvl(trim(format_number(value, '#,##0.###') || ' ' || unit), 'no data')")
+    opening = F.coalesce(comparison, F.lit("The"))
     return F.coalesce(
-        F.when(F.col("metric").isNull(), f"Not understood. Ask about: {known}."),
-        F.expr("'No area is called ' || unknown_place || '.'"),
-        F.format_string(
-            "%s %s %s: %s.", F.coalesce(comparison, F.lit("The")), "metric", limits, figure
-        ),
+        _objection(), F.format_string("%s %s %s: %s.", opening, "metric", limits, figure)
     )

@@ -23,6 +23,8 @@ class Metric:
     unit: str
 
 
+OUTAGE_COUNT = "outage count"
+
 # The first metric whose words a question has is the one it asks for.
 METRICS = (
     Metric("longest outage", "longest (outage|cut)", OUTAGE_LOG, "max", "duration_minutes", "min"),
@@ -35,7 +37,7 @@ METRICS = (
         "min",
     ),
     Metric("downtime", "down ?time|without power", OUTAGE_LOG, "sum", "duration_minutes", "min"),
-    Metric("outage count", "outage|trip|blackout|power cut|interrupt", OUTAGE_LOG, "sum", "1", ""),
+    Metric(OUTAGE_COUNT, "outage|trip|blackout|power cut|interrupt", OUTAGE_LOG, "sum", "1", ""),
     Metric("time offline", "offline", TRANSFORMER_HEALTH, "sum", "offline_minutes", "min"),
     Metric("uptime", "uptime|availab|reliab|health", TRANSFORMER_HEALTH, "mean", "uptime_pct", "%"),
     Metric(

@@ -90,7 +90,10 @@ def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> Data
     """
     # Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
     lateness = horizon + timedelta(milliseconds=1)
-    return _allowing(readings.drop("ingestion_time"), lateness).dropDuplicates()
+    # Its state compares bytes; adding zero turns a negative zero into the equal, ordinary one.
+    measures = {name: F.col(name) + 0.0 for name, kind in readings.dtypes if kind == "double"}
+    contents = readings.withColumns(measures).drop("ingestion_time")
+    return _allowing(contents, lateness).dropDuplicates()
 
 
 def trip_bursts(
