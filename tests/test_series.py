@@ -46,14 +46,17 @@ def test_runs(spark, block, max_gap):
             if len(run) != 2:
                 expected.append((key, value, at(start), at(end), len(run), *sides, at(start)))
 
+    moments = series.by_moment(as_frame(spark, points * 2), "key", block).agg(
+        F.max("value").alias("value"), F.min("event_time").alias("first")
+    )
+
     found = series.runs(
-        as_frame(spark, points).withColumn("first", F.col("event_time")),
+        moments,
         "key",
         ["value"],
         max_gap=max_gap and timedelta(seconds=max_gap),
         measures={"first": series.at_run_start},
         keep=F.col("moment_count") != 2,
-        block=block,
     )
 
     assert_same_rows(found, expected)
@@ -69,9 +72,9 @@ def test_with_next(spark, block):
         if value == 1
     ]
 
-    found = series.with_next(
-        as_frame(spark, points), "key", ["event_time"], keep=F.col("value") == 1, block=block
-    )
+    blocked = series.in_blocks(as_frame(spark, points), block)
+
+    found = series.with_next(blocked, "key", ["event_time"], keep=F.col("value") == 1)
 
     assert_same_rows(found.select("key", "event_time", "next.event_time"), expected)
 
@@ -94,8 +97,8 @@ def test_with_running_total(spark, widths):
 
 
 @pytest.mark.parametrize("block", BLOCKS)
-@pytest.mark.parametrize("rows_per_task", [3, 1000])
-def test_with_nearest(spark, block, rows_per_task):
+@pytest.mark.parametrize("rows_per_group", [3, 1000])
+def test_with_nearest(spark, block, rows_per_group):
     rows, marks = random_points(4) + [(0, 5, 1)] * 150, random_points(5, count=150)
     expected = []
     for key, second, _ in rows:
@@ -109,7 +112,7 @@ def test_with_nearest(spark, block, rows_per_task):
         ["key"],
         timedelta(seconds=3),
         block=block,
-        rows_per_task=rows_per_task,
+        rows_per_group=rows_per_group,
     )
 
     assert_same_rows(found.select("key", F.col("event_time").alias("own"), "nearest.*"), expected)

@@ -18,6 +18,7 @@ from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import append_to, catch_up
 
 COUNTS = Table("live", "counts", "id int, n bigint, day date", partitioned_by=("day",))
+WHOLE_COUNTS = Table("gold", "counts", COUNTS.columns)
 MONDAY, TUESDAY = date(2026, 3, 30), date(2026, 3, 31)
 
 
@@ -87,10 +88,20 @@ def add_up(stored, new):
 
 
 def test_replace_leaves_nothing_of_the_old_contents(spark, warehouse):
-    warehouse.replace(COUNTS, counts(spark, (1, 1, MONDAY)))
-    warehouse.replace(COUNTS, counts(spark, (2, 2, TUESDAY)))
+    for rows in ([(1, 1, MONDAY)], [(2, 2, TUESDAY)], [], [(3, 3, MONDAY)]):
+        warehouse.replace(WHOLE_COUNTS, counts(spark, *rows))
 
-    assert rows_of(warehouse.read(COUNTS)) == [(2, 2, TUESDAY)]
+        assert rows_of(warehouse.read(WHOLE_COUNTS)) == rows
+
+
+def test_a_failed_replace_keeps_the_old_contents(spark, warehouse):
+    old = counts(spark, (1, 1, MONDAY))
+    warehouse.replace(WHOLE_COUNTS, old)
+
+    with pytest.raises(PySparkException, match="lost"):
+        warehouse.replace(WHOLE_COUNTS, old.withColumn("n", F.raise_error("lost").cast("long")))
+
+    assert_same_rows(warehouse.read(WHOLE_COUNTS), old)
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, warehouse):
@@ -138,7 +149,7 @@ def test_a_crash_between_partition_swaps_loses_and_doubles_nothing(
     table.merge("a", both_days, add_up)
 
     def swap_monday_and_lose_tuesday(self, target, rows):
-        self.replace(target, rows.where(F.col("day") == MONDAY))
+        self.initialise(target, rows.where(F.col("day") == MONDAY))
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

@@ -7,6 +7,7 @@ from tests.helpers import assert_matches_sql, data_files, forget_last_commit, ro
 from voltloom.queries import live
 from voltloom.queries.sql import statement
 from voltloom.streaming import live_tables, watermarked
+from voltloom.streaming.sinks import STATE_ON_DISK
 
 MINUTE, DAY = 60, 86_400
 
@@ -123,6 +124,16 @@ def test_live_tables_equal_the_batch_result_after_every_shuffled_and_replayed_de
         forget_last_commit(warehouse, table)
 
 
+@pytest.mark.parametrize(
+    "job", [live.stream_dedupe_readings, live.stream_trip_bursts, live.stream_trip_impact]
+)
+def test_state_kept_on_disk_gives_the_same_results(spark, landing_dir, job):
+    with settings(spark, STATE_ON_DISK):
+        result = job(spark, odd_grid(seed=1).land(landing_dir))
+
+    assert_matches_sql(result, landing_dir, statement(job.__name__))
+
+
 def test_rounding_does_not_build_up_in_a_live_bill(deliver):
     job, sliver = live.stream_billing_upsert, reading(1, 1, 0, energy_kwh_interval=0.00004)
     deliver(job, readings=[sliver], locations=[location(1)], tariffs=[tariff("A", 150.0)])

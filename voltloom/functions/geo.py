@@ -7,7 +7,7 @@ structs with `latitude` and `longitude` in degrees.
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000.0
@@ -40,23 +40,25 @@ def cell_of(place: Column, diameter_m: Column) -> Column:
     return _cell(row, F.floor(turn * columns), columns)
 
 
-def cells_within(place: Column, radius_m: Column, diameter_m: Column) -> Column:
-    """All cells of that grid that may hold a point within `radius_m` of `place`, each once."""
+def with_cells_within(rows: DataFrame, radius_m: Column, diameter_m: Column) -> DataFrame:
+    """Repeat each row for every `cell` that may hold a point within `radius_m` of its `place`."""
     height = _row_height(diameter_m)
-    latitude, turn = _position(place)
+    latitude, turn = _position(F.col("place"))
     reach = radius_m * (_SLACK / EARTH_RADIUS_M)
     sideways = F.when(F.abs(latitude) + reach >= math.pi / 2, 0.5).otherwise(
         F.asin(F.sin(reach) / F.cos(latitude)) / math.tau
     )
-
-    def cells_in(row: Column) -> Column:
-        columns = _column_count(row, height)
-        first = F.floor((turn - sideways) * columns)
-        last = F.least(F.floor((turn + sideways) * columns), first + columns - 1)
-        return F.transform(F.sequence(first, last), lambda column: _cell(row, column, columns))
-
-    rows = F.sequence(F.floor((latitude - reach) / height), F.floor((latitude + reach) / height))
-    return F.flatten(F.transform(rows, cells_in))
+    south, north = F.floor((latitude - reach) / height), F.floor((latitude + reach) / height)
+    columns = F.col("_columns")
+    west = F.floor(F.col("_west") * columns)
+    east = F.least(F.floor(F.col("_east") * columns), west + columns - 1)
+    return (
+        rows.withColumns({"_west": turn - sideways, "_east": turn + sideways})
+        .withColumn("_row", F.explode(F.sequence(south, north)))
+        .withColumn("_columns", _column_count(F.col("_row"), height))
+        .withColumn("_column", F.explode(F.sequence(west, east)))
+        .select(*rows.columns, _cell(F.col("_row"), F.col("_column"), columns).alias("cell"))
+    )
 
 
 def off_grid_cell(number: Column) -> Column:

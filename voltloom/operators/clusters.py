@@ -33,7 +33,7 @@ def outage_hotspots(events: DataFrame, locations: DataFrame, radius_m: float = 1
         .withColumn("node", geo.cell_of(F.col("place"), radius))
     )
     sites = members.select("node", "place").distinct()
-    probes = sites.withColumn("target", F.explode(geo.cells_within(F.col("place"), radius, radius)))
+    probes = geo.with_cells_within(sites, radius, radius).withColumnRenamed("cell", "target")
     linked = geo.distance_m(F.col("here.place"), F.col("there.place")) <= radius
     grouped = _with_component(members, _edges(probes, sites, linked))
     hotspots = grouped.groupBy("component").agg(
@@ -62,9 +62,9 @@ def outage_incidents(
     sites = members.groupBy("node", "place").agg(
         F.min("trip_time").alias("first_time"), F.max("trip_time").alias("last_time")
     )
-    near_cells = F.when(place.isNotNull(), geo.cells_within(place, radius, radius))
     probes = (
-        sites.withColumn("cell", F.explode(near_cells.otherwise(F.array("node.cell"))))
+        geo.with_cells_within(sites.where(place.isNotNull()), radius, radius)
+        .unionByName(sites.where(place.isNull()).select("*", "node.cell"))
         .withColumn("slot", F.explode(F.sequence("node.slot", F.col("node.slot") + 1)))
         .withColumn("target", F.struct("slot", "cell"))
     )

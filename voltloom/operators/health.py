@@ -17,7 +17,7 @@ from voltloom.functions.clock import (
 )
 from voltloom.functions.exact import exact, whole
 from voltloom.operators.joins import with_location
-from voltloom.operators.series import runs
+from voltloom.operators.series import by_moment, runs
 from voltloom.sources.catalog import TRANSFORMER_HEALTH
 
 RATED_LOAD_PCT = 100
@@ -66,11 +66,9 @@ def overload_episodes(snapshots: DataFrame, max_gap: timedelta = 3 * TICK) -> Da
     Snapshots at one instant count once, at their greatest load; those without a load percentage
     are ignored. A silence of more than `max_gap` ends an episode.
     """
-    moments = (
-        snapshots.where(F.col("load_pct").isNotNull())
-        .groupBy("transformer_id", "event_time")
-        .agg(F.max("load_pct").alias("peak_load_pct"))
-        .withColumn("overloaded", F.col("peak_load_pct") > RATED_LOAD_PCT)
+    overloaded = F.max("load_pct") > RATED_LOAD_PCT
+    moments = by_moment(snapshots.where(F.col("load_pct").isNotNull()), "transformer_id").agg(
+        overloaded.alias("overloaded"), F.when(overloaded, F.max("load_pct")).alias("peak_load_pct")
     )
     episodes = runs(
         moments,

@@ -9,15 +9,14 @@ from voltloom.functions.clock import MINUTE, SECOND, TICK, micros, micros_betwee
 from voltloom.functions.electrical import energy_of
 from voltloom.functions.exact import Exact, exact, quotient, rounded_quotient
 from voltloom.operators.joins import lookup
-from voltloom.operators.series import runs, with_next
+from voltloom.operators.series import by_moment, runs, with_next
 
 NORMAL_VOLTS = (220, 240)
 
 
 def reading_gaps(readings: DataFrame, cadence: timedelta = TICK) -> DataFrame:
     """The pauses of more than two ticks in each meter's series, and the readings they lack."""
-    moments = readings.select("meter_id", "event_time").distinct()
-    stretches = runs(moments, "meter_id", max_gap=2 * cadence)
+    stretches = runs(by_moment(readings, "meter_id").count(), "meter_id", max_gap=2 * cadence)
     pause = micros_between("end_time", "next_start")
     return stretches.where(F.col("next_start").isNotNull()).select(
         "meter_id",
@@ -36,11 +35,10 @@ def estimate_missing_readings(
     A slot lasts one `cadence`, and its value is the meter's greatest power in it.
     """
     power = exact("power_kw")
-    slots = (
-        readings.where(F.col("power_kw").isNotNull())
-        .groupBy("meter_id", period_start("event_time", cadence).alias("event_time"))
-        .agg(F.max(power.units).alias("power"))
+    slotted = readings.where(F.col("power_kw").isNotNull()).withColumn(
+        "event_time", period_start("event_time", cadence)
     )
+    slots = by_moment(slotted, "meter_id").agg(F.max(power.units).alias("power"))
     steps = quotient(micros_between("event_time", "next.event_time"), micros(cadence))
     gaps = with_next(
         slots, "meter_id", ["event_time", "power"], keep=steps.between(2, longest_gap // cadence)
@@ -48,11 +46,10 @@ def estimate_missing_readings(
     step = F.col("step")
     blend = F.col("power") * (steps - step) + F.col("next.power") * step
     estimate = Exact(rounded_quotient(blend, steps), power.places)
+    start = F.timestamp_micros(F.unix_micros("event_time") + step * micros(cadence))
     return gaps.withColumn("step", F.explode(F.sequence(F.lit(1), steps - 1))).select(
         "meter_id",
-        F.timestamp_micros(F.unix_micros("event_time") + step * micros(cadence)).alias(
-            "slot_start"
-        ),
+        start.alias("slot_start"),
         estimate.alias("estimated_power_kw"),
         energy_of(estimate, cadence).alias("estimated_energy_kwh"),
     )
@@ -91,10 +88,9 @@ def stuck_meters(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     """
     frozen = ["voltage_v", "current_a"]
     moments = (
-        readings.where("voltage_v IS NOT NULL AND current_a IS NOT NULL")
-        .groupBy("meter_id", "event_time")
+        by_moment(readings.where("voltage_v IS NOT NULL AND current_a IS NOT NULL"), "meter_id")
         .agg(F.max(F.struct(*frozen)).alias("kept"))
-        .select("meter_id", "event_time", "kept.*")
+        .select("*", "kept.*")
     )
     is_stuck = (F.col("moment_count") >= min_readings) & (F.col("voltage_v") != 0)
     return runs(moments, "meter_id", frozen, keep=is_stuck).select(
@@ -113,26 +109,25 @@ def voltage_excursions(
     """
     low, high = normal_volts
     volts = F.max("voltage_v")
-    kind = F.when((volts > 0) & (volts < low), "sag").when(volts > high, "swell")
-    moments = (
-        readings.where(F.col("voltage_v").isNotNull())
-        .groupBy("meter_id", "event_time")
-        .agg(kind.alias("kind"), volts.alias("lowest"), volts.alias("highest"))
+    is_sag, is_swell = (volts > 0) & (volts < low), volts > high
+    moments = by_moment(readings.where(F.col("voltage_v").isNotNull()), "meter_id").agg(
+        F.when(is_sag, "sag").when(is_swell, "swell").alias("kind"),
+        F.when(is_sag, volts).alias("sag_volts"),
+        F.when(is_swell, volts).alias("swell_volts"),
     )
     excursions = runs(
         moments,
         "meter_id",
         ["kind"],
         max_gap=max_gap,
-        measures={"lowest": F.min, "highest": F.max},
+        measures={"sag_volts": F.min, "swell_volts": F.max},
         keep=F.col("kind").isNotNull(),
     )
-    extreme = F.when(F.col("kind") == "sag", F.col("lowest")).otherwise(F.col("highest"))
     return excursions.select(
         "meter_id",
         "kind",
         "start_time",
         "end_time",
         "moment_count",
-        extreme.alias("extreme_voltage_v"),
+        F.coalesce("sag_volts", "swell_volts").alias("extreme_voltage_v"),
     )

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.clock import HOUR, period_number, whole_second_minutes
 from voltloom.functions.exact import quotient
+from voltloom.operators import series
 from voltloom.operators.conform import RECLOSE, TRIP
 from voltloom.operators.joins import with_location
-from voltloom.operators.series import at_run_start, runs, with_next, with_running_total
 from voltloom.sources.catalog import OUTAGE_LOG
 
 RANKS_PER_PAGE = 65_536
@@ -35,7 +35,7 @@ def pair_outages(events: DataFrame, ranks_per_page: int = RANKS_PER_PAGE) -> Dat
     Copies of an event travel as one row that covers a range of ranks. The ranges are cut into
     pages and dealt out by page, so neither a busy breaker nor a flood of copies fills one task.
     """
-    counted = with_running_total(
+    counted = series.with_running_total(
         switchings(events).groupBy("transformer_id", "is_trip", "event_time", "event_id").count(),
         keys=["transformer_id", "is_trip"],
         order=["event_time", "event_id"],
@@ -75,7 +75,8 @@ def chain_switchings(switches: DataFrame) -> DataFrame:
         F.min("event_id").alias("event_id"), F.count("*").alias("copies")
     )
     columns = ["event_id", "event_time", "is_trip"]
-    return with_next(distinct, "transformer_id", columns, ties=[F.desc("is_trip")], block=HOUR)
+    blocked = series.in_blocks(distinct, HOUR)
+    return series.with_next(blocked, "transformer_id", columns, ties=[F.desc("is_trip")])
 
 
 def outages_in_chain(chain: DataFrame) -> DataFrame:
@@ -114,14 +115,14 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
     A transformer starts out online and is offline at an instant if any snapshot then says so. The
     reclose bears the time of the first online snapshot, since only that one shows the recovery.
     """
-    moments = snapshots.groupBy("transformer_id", "event_time").agg(
+    moments = series.by_moment(snapshots, "transformer_id").agg(
         F.max("is_offline").alias("is_offline"), F.min("ingestion_time").alias("ingestion_time")
     )
-    changes = runs(
+    changes = series.runs(
         moments,
         "transformer_id",
         ["is_offline"],
-        measures={"ingestion_time": at_run_start},
+        measures={"ingestion_time": series.at_run_start},
         keep=F.col("is_offline") | F.col("previous_end").isNotNull(),
     )
     event_id = F.concat_ws("_", F.lit("EVT"), "transformer_id", F.unix_millis("start_time"))

@@ -6,17 +6,27 @@ the blocks together from at most two rows each. Results do not depend on the blo
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import micros, micros_between, period_number
 from voltloom.operators.joins import lookup
+from voltloom.operators.skew import group_within
 
 BLOCK = timedelta(minutes=15)
 
-Aggregates = Mapping[str, Callable[[str], Column]]
+
+def in_blocks(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
+    """Mark each row with the block of its event_time, as `runs` and `with_next` expect."""
+    return rows.withColumn("_block", period_number("event_time", block))
+
+
+def by_moment(rows: DataFrame, key: str, block: timedelta = BLOCK) -> GroupedData:
+    """Group rows by `key` and event_time, so that their aggregates are `in_blocks`."""
+    return group_within(in_blocks(rows, block), [key, "_block"], "event_time")
 
 
 def runs(
@@ -25,35 +35,32 @@ def runs(
     state: Sequence[str] = (),
     *,
     max_gap: timedelta | None = None,
-    measures: Aggregates | None = None,
+    measures: Mapping[str, Callable[[str], Column]] | None = None,
     keep: Column | None = None,
-    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Find the maximal runs of consecutive moments with equal `state`, at most `max_gap` apart.
 
-    `moments` has one row per `key` and event_time. Each run has the key, the state, start_time,
+    `moments` is an aggregate of `by_moment`. Each run has the key, the state, start_time,
     end_time, moment_count, and previous_end and next_start, the times of the moments on either
-    side of it. `measures` maps more columns to aggregates that can be applied to their own
-    results, such as `F.max`. Only runs for which `keep` holds are returned.
+    side of it. `measures` maps more columns to aggregates that can be applied to their own results
+    and lose nothing if null values inside a run are left out, such as `F.max`. Only runs for which
+    `keep` holds are returned.
     """
-    measures = measures or {}
-    keep = F.lit(True) if keep is None else keep
+    fuser = _Fuser(key, state, max_gap, measures or {}, F.lit(True) if keep is None else keep)
     unknown = F.lit(None).cast("timestamp")
     singles = moments.select(
         key,
+        "_block",
         *state,
-        *measures,
-        period_number("event_time", block).alias("_block"),
+        *fuser.measures,
         F.col("event_time").alias("start_time"),
         F.col("event_time").alias("end_time"),
         F.lit(1).alias("moment_count"),
         unknown.alias("previous_end"),
         unknown.alias("next_start"),
     )
-    pieces = _fuse(singles, key, state, max_gap, measures)
-    at_edge = F.col("previous_end").isNull() | F.col("next_start").isNull()
-    stitched = _fuse(_gather_edges(pieces, at_edge, keep), key, state, max_gap, measures)
-    return stitched.where(keep).drop("_block")
+    pieces = _gather_edges(fuser.fuse(singles), _is_unfinished(), fuser.keep)
+    return fuser.fuse(pieces).where(fuser.keep).drop("_block")
 
 
 def at_run_start(column: str) -> Column:
@@ -68,19 +75,16 @@ def with_next(
     *,
     ties: Sequence[Column] = (),
     keep: Column | None = None,
-    block: timedelta = BLOCK,
 ) -> DataFrame:
     """Add `next`, a struct of `columns` from the key's following row, or null on its last row.
 
-    Rows are ordered by event_time and then `ties`, which together must tell a key's rows apart.
+    Rows must be `in_blocks`. Their order, by event_time and then `ties`, must be unambiguous.
     Only rows for which `keep` holds are returned; it may refer to `next`.
     """
     keep = F.lit(True) if keep is None else keep
     in_order = Window.partitionBy(key, "_block").orderBy("event_time", *ties)
     following = F.lead(F.struct(*columns)).over(in_order)
-    linked = rows.withColumn("_block", period_number("event_time", block)).withColumns(
-        {"next": following, "_is_first": F.row_number().over(in_order) == 1}
-    )
+    linked = rows.withColumns({"next": following, "_is_first": F.row_number().over(in_order) == 1})
     return (
         _gather_edges(linked, F.col("_is_first") | F.col("next").isNull(), keep)
         .withColumn("next", F.coalesce("next", following))
@@ -130,39 +134,66 @@ def _gather_edges(rows: DataFrame, at_edge: Column, keep: Column) -> DataFrame:
     return rows.where(at_edge | keep).withColumn("_block", F.when(~at_edge, F.col("_block")))
 
 
-def _fuse(
-    pieces: DataFrame,
-    key: str,
-    state: Sequence[str],
-    max_gap: timedelta | None,
-    measures: Aggregates,
-) -> DataFrame:
-    """Within each block, join pieces to the piece before them, unless they have already met it."""
-    in_order = Window.partitionBy(key, "_block").orderBy("start_time")
-    end_before = F.lag("end_time").over(in_order)
-    continues = F.col("previous_end").isNull()
-    for column in state:
-        continues &= F.col(column).eqNullSafe(F.lag(column).over(in_order))
-    if max_gap is not None:
-        continues &= micros_between(end_before, "start_time") <= micros(max_gap)
-    marked = pieces.withColumns(
-        {
-            "_opens": F.when(continues, 0).otherwise(1),
-            "previous_end": F.coalesce("previous_end", end_before),
-            "next_start": F.coalesce("next_start", F.lead("start_time").over(in_order)),
-        }
-    )
-    run_number = F.sum("_opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        marked.withColumn("_run", run_number)
-        .groupBy(key, "_block", "_run", *state)
-        .agg(
-            F.min("start_time").alias("start_time"),
-            F.max("end_time").alias("end_time"),
-            F.sum("moment_count").alias("moment_count"),
-            F.min_by("previous_end", "start_time").alias("previous_end"),
-            F.max_by("next_start", "start_time").alias("next_start"),
-            *(aggregate(name).alias(name) for name, aggregate in measures.items()),
+def _is_unfinished() -> Column:
+    return F.col("previous_end").isNull() | F.col("next_start").isNull()
+
+
+@dataclass(frozen=True, eq=False)
+class _Fuser:
+    """Joins neighbouring pieces of runs within each block. A single moment is a piece too."""
+
+    key: str
+    state: Sequence[str]
+    max_gap: timedelta | None
+    measures: Mapping[str, Callable[[str], Column]]
+    keep: Column
+
+    def fuse(self, pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(self.key, "_block").orderBy("start_time")
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+        before, after = F.lag("end_time").over(in_order), F.lead("start_time").over(in_order)
+        states_before = [F.lag(name).over(in_order) for name in self.state]
+        states_after = [F.lead(name).over(in_order) for name in self.state]
+        marked = pieces.withColumns(
+            {
+                "_opens": self._breaks("previous_end", states_before, before, "start_time"),
+                "_closes": self._breaks("next_start", states_after, "end_time", after),
+                "_counted": F.sum("moment_count").over(so_far),
+                "previous_end": F.coalesce("previous_end", before),
+                "next_start": F.coalesce("next_start", after),
+            }
         )
-        .drop("_run")
-    )
+        moment_count = F.max("_counted") - F.min(F.col("_counted") - F.col("moment_count"))
+        return (
+            marked.where(self._matters())
+            .withColumn("_run", F.count_if("_opens").over(so_far))
+            .groupBy(self.key, "_block", "_run", *self.state)
+            .agg(
+                F.min("start_time").alias("start_time"),
+                F.max("end_time").alias("end_time"),
+                moment_count.alias("moment_count"),
+                F.min_by("previous_end", "start_time").alias("previous_end"),
+                F.max_by("next_start", "start_time").alias("next_start"),
+                *(aggregate(name).alias(name) for name, aggregate in self.measures.items()),
+            )
+            .drop("_run")
+        )
+
+    def _breaks(
+        self, known_side: str, other_state: list[Column], end: Column | str, start: Column | str
+    ) -> Column:
+        """Whether a run ends on one side of a piece. It does if an earlier pass found so."""
+        gap = micros_between(end, start)
+        near = gap.isNotNull() if self.max_gap is None else gap <= micros(self.max_gap)
+        continues = F.col(known_side).isNull() & near
+        for name, other in zip(self.state, other_state):
+            continues &= F.col(name).eqNullSafe(other)
+        return ~continues.eqNullSafe(True)
+
+    def _matters(self) -> Column:
+        """Whether a piece still has something to add. Most have not, and go no further."""
+        opens, closes = F.col("_opens"), F.col("_closes")
+        informative = opens | closes
+        for name in self.measures:
+            informative |= F.col(name).isNotNull()
+        return F.when(opens & closes, _is_unfinished() | self.keep).otherwise(informative)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions import geo
 from voltloom.functions.exact import exact, whole
+from voltloom.sources.scratch import checkpointed
 
 # The radii to try, as fractions of the greatest distance.
 _RADIUS_STEPS = (1 / 64, 1 / 16, 1 / 4, 1)
@@ -39,7 +40,7 @@ def nearest_spare_capacity(
     Distances are rounded to whole metres and ties go to the smaller id. A transformer with no
     such neighbour within `max_distance_m` gets one row with nulls.
     """
-    fleet = margins(snapshots, locations)
+    fleet = checkpointed(margins(snapshots, locations))
     seekers = fleet.where("margin_kw < 0").selectExpr(
         "transformer_id", "place", "-margin_kw AS excess_kw"
     )
@@ -54,9 +55,8 @@ def nearest_spare_capacity(
     offers = helpers.withColumn("radius_m", F.explode(radii)).withColumn(
         "cell", geo.cell_of(F.col("spot"), radius)
     )
-    searches = _with_sufficient_radius(seekers, offers, radii, count).withColumn(
-        "cell", F.explode(geo.cells_within(F.col("place"), radius + 0.5, radius))
-    )
+    ranged = _with_sufficient_radius(seekers, offers, radii, count)
+    searches = geo.with_cells_within(ranged, radius + 0.5, radius)
     distance = F.floor(geo.distance_m(F.col("place"), F.col("spot")) + 0.5)
     nearest_first = Window.partitionBy("transformer_id").orderBy("distance_m", "neighbour_id")
     chosen = (

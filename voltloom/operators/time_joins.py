@@ -15,7 +15,7 @@ from voltloom.operators.joins import broadcast_if_small
 from voltloom.sources.scratch import checkpointed
 
 BLOCK = timedelta(minutes=5)
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_GROUP = 20_000
 
 
 def with_nearest(
@@ -25,13 +25,13 @@ def with_nearest(
     tolerance: timedelta,
     *,
     block: timedelta = BLOCK,
-    rows_per_task: int = ROWS_PER_TASK,
+    rows_per_group: int = ROWS_PER_GROUP,
 ) -> DataFrame:
     """Add `nearest`: the mark with the same keys that is closest in event_time, as a struct.
 
     `marks` has one row per key and event_time. The earlier of two equally near marks wins, and
     `nearest` is null if none lies within `tolerance`. Marks near a block's edge are copied into
-    the next block, and a block with more than `rows_per_task` rows is split further.
+    the next block, and a block with more than `rows_per_group` rows is split further.
     """
     group = [*keys, "_block"]
     rows = rows.withColumn("_block", period_number("event_time", block))
@@ -41,7 +41,7 @@ def with_nearest(
         F.struct(*(name for name in marks.columns if name not in keys)).alias("_mark"),
         F.explode(periods_around("event_time", tolerance, tolerance, block)).alias("_block"),
     )
-    rows, marks = _salt_crowded_groups(rows, marks, group, rows_per_task)
+    rows, marks = _salt_crowded_groups(rows, marks, group, rows_per_group)
 
     # The Python API has no IGNORE NULLS for lag and lead; with it, one sort serves both.
     sweep = f"IGNORE NULLS OVER (PARTITION BY {', '.join(group)}, _salt ORDER BY event_time)"
@@ -95,18 +95,20 @@ def trailing_sums(
 
 
 def _salt_crowded_groups(
-    rows: DataFrame, marks: DataFrame, group: list[str], rows_per_task: int
+    rows: DataFrame, marks: DataFrame, group: list[str], rows_per_group: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal the rows of each oversized group out over `_salt` values; give each value all marks."""
-    crowded = checkpointed(
-        rows.groupBy(group)
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-    )
+    """Deal the rows of each oversized group out over `_salt` values; give each value all marks.
+
+    A share is never much smaller than the group's marks, so the copies do not outnumber the rows.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("rows"))
+    crowded = checkpointed(sizes.where(F.col("rows") > rows_per_group))
     crowded_groups = crowded.count()
     if crowded_groups == 0:
         return rows.withColumn("_salt", F.lit(0)), marks.withColumn("_salt", F.lit(0))
-    crowded = broadcast_if_small(crowded, crowded_groups)
+    shares = F.ceil(F.col("rows") / F.greatest("count", F.lit(rows_per_group))).cast("int")
+    crowded = crowded.join(marks.groupBy(group).count(), group, "left")
+    crowded = broadcast_if_small(crowded.select(*group, shares.alias("_salts")), crowded_groups)
     salts = F.coalesce("_salts", F.lit(1))
     # The input split tells exact copies apart, and a retried task reads the same split again.
     dealt = rows.withColumn("_salt", F.hash(F.spark_partition_id(), *rows.columns))

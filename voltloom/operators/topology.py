@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from voltloom.functions.clock import TICK, period_number
 from voltloom.functions.exact import exact
 from voltloom.operators.readings import MAX_PLAUSIBLE_VOLTS
-from voltloom.operators.series import runs, with_running_total
+from voltloom.operators.series import by_moment, runs, with_running_total
+from voltloom.operators.skew import group_within
 
 
 def round_robin_number(meter_id: Column, transformer_count: Column) -> Column:
@@ -43,9 +44,7 @@ def meter_transformer_history(readings: DataFrame) -> DataFrame:
 
     Where readings at one instant disagree, the greatest transformer_id counts.
     """
-    moments = readings.groupBy("meter_id", "event_time").agg(
-        F.max("transformer_id").alias("transformer_id")
-    )
+    moments = by_moment(readings, "meter_id").agg(F.max("transformer_id").alias("transformer_id"))
     return runs(moments, "meter_id", ["transformer_id"]).select(
         "meter_id",
         "transformer_id",
@@ -70,9 +69,10 @@ def topology_check(
     """
     in_slot = Window.partitionBy("transformer_id", "slot")
     peers = F.count("*").over(in_slot) - 1
+    live = readings.where((F.col("voltage_v") > 0) & (F.col("voltage_v") <= MAX_PLAUSIBLE_VOLTS))
+    slotted = live.withColumn("slot", period_number("event_time", cadence))
     slots = (
-        readings.where((F.col("voltage_v") > 0) & (F.col("voltage_v") <= MAX_PLAUSIBLE_VOLTS))
-        .groupBy("meter_id", "transformer_id", period_number("event_time", cadence).alias("slot"))
+        group_within(slotted, ["transformer_id", "slot"], "meter_id")
         .agg(F.max(exact("voltage_v").units).alias("own"))
         .withColumn("peer", F.try_divide(F.sum("own").over(in_slot) - F.col("own"), peers))
         .where(F.col("peer").isNotNull())

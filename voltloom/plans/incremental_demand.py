@@ -106,7 +106,8 @@ class IncrementalDemand:
         ratings = demand.largest_capacity(snapshots.where(F.col("capacity_kva").isNotNull()))
         raised = ratings.alias("a").join(earlier.alias("b"), matched, "left_anti")
         for table, rows in ((METER_SUMS, sums), (CAPACITY_RECORDS, raised)):
-            self.warehouse.replace_partitions(table, rows.withColumn("delivery", F.lit(delivery)))
+            rows = rows.withColumn("delivery", F.lit(delivery))
+            self.warehouse.replace_partitions(table, rows.hint("rebalance", *table.partitioned_by))
 
     def _windows_touched_by(self, delivery: str) -> DataFrame:
         sums = self.warehouse.read(METER_SUMS)

@@ -16,7 +16,7 @@ from voltloom.sources.catalog import (
 )
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming import live_tables, watermarked
-from voltloom.streaming.sinks import append_to, catch_up
+from voltloom.streaming.sinks import append_to, append_updates_to, catch_up
 
 
 def stream_meter_window_rollup(
@@ -50,7 +50,9 @@ def stream_dedupe_readings(
 ) -> DataFrame:
     """The meter stream without the copies resent within seven days."""
     readings = watermarked.distinct_readings(open_tables(spark, data_dir).stream(FACT_METERS))
-    return _append(Warehouse.at(spark, storage_dir), watermarked.DISTINCT_READINGS, readings)
+    warehouse = Warehouse.at(spark, storage_dir)
+    catch_up([append_updates_to(warehouse, watermarked.DISTINCT_READINGS, readings)])
+    return warehouse.read(watermarked.DISTINCT_READINGS).drop("batch")
 
 
 def stream_trip_bursts(

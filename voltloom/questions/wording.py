@@ -19,6 +19,7 @@ _COMMON_WORDS = (
     "a|all|an|and|area|at|band|day|each|energy|for|how|in|is|last|load|meter|month|most|naira|of"
     f"|on|power|service|the|this|to|total|transformer|week|what|which|{_MONTH}"
 )
+_PROPER_NAME = rf"\b(?:in|for|at|of|did|does) (?!(?i:{_COMMON_WORDS})\b)(\p{{Lu}}\p{{Ll}}+)"
 _LONGEST_NAME_WORDS = 6
 
 
@@ -29,43 +30,42 @@ def interpret(questions: DataFrame, areas: DataFrame, today: Column) -> DataFram
     `compared`, if anything, and whether the highest wins; and any `unknown_place` that it names.
     `areas` comes from `area_phrases`, and `today` anchors words such as "this week".
     """
-    text = _words("question")
-    distinct = questions.select("question").distinct()
+    worded = questions.select("question").distinct().withColumn("text", _words("question"))
+    text = F.col("text")
     metric = F.coalesce(*(F.when(text.rlike(rf"\b({m.words})"), m.name) for m in METRICS))
-    first_date, last_date = _period(text, today)
-    capitalised = rf"\b(?:in|for|at|of|did|does) (?!(?i:{_COMMON_WORDS})\b)(\p{{Lu}}\p{{Ll}}+)"
-    return distinct.join(_places(distinct, areas), "question", "left").select(
+    placed = worded.withColumn("metric", metric).join(_places(worded, areas), "question", "left")
+    return _with_period(placed, today).select(
         "question",
-        metric.alias("metric"),
+        "metric",
         "place",
         F.upper(_find(text, r"\bband (\w)\b")).alias("band"),
         _find(text, r"\btransformer (\d+)").try_cast("long").alias("transformer"),
         _find(text, r"\bmeter (\d+)").try_cast("long").alias("meter"),
-        first_date.alias("first_date"),
-        last_date.alias("last_date"),
+        "first_date",
+        "last_date",
         _compared(text).alias("compared"),
-        _highest_wins(text, metric).alias("highest_wins"),
-        F.when(F.col("place").isNull(), _find("question", capitalised)).alias("unknown_place"),
+        _highest_wins(text).alias("highest_wins"),
+        F.when(F.col("place").isNull(), _find("question", _PROPER_NAME)).alias("unknown_place"),
     )
 
 
 def area_phrases(area_names: DataFrame) -> DataFrame:
     """Each area_name with every `place` that can stand for it: its first word, first two, etc."""
-    words = F.split(_words("area_name"), " ")
     return (
         area_names.select("area_name")
         .distinct()
-        .withColumn("place", F.explode(_phrases(words, F.lit(1))))
+        .withColumn("words", F.split(_words("area_name"), " "))
+        .select("area_name", F.explode(_phrases(F.lit(1))).alias("place"))
         .where(~F.col("place").rlike(f"^({_COMMON_WORDS}|[0-9 ]*)$"))
     )
 
 
-def _places(questions: DataFrame, areas: DataFrame) -> DataFrame:
+def _places(worded: DataFrame, areas: DataFrame) -> DataFrame:
     """The longest run of each question's words with which some area's name begins."""
-    words = F.split(_words("question"), " ")
     return (
-        questions.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(words))))
-        .withColumn("place", F.explode(_phrases(words, F.col("start"))))
+        worded.withColumn("words", F.split("text", " "))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
+        .withColumn("place", F.explode(_phrases(F.col("start"))))
         .join(areas, "place", "left_semi")
         .groupBy("question")
         .agg(F.max(F.struct(F.length("place"), "place"))["place"].alias("place"))
@@ -73,46 +73,52 @@ def _places(questions: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def _compared(text: Column) -> Column:
-    asked = (
-        F.when(text.rlike(rf"\b(which|what|top|worst|\w+est)( \w+)? ({words})s?\b(?! \d| \w\b)"), name)
-        for name, words in _SUBJECTS.items()
-    )
-    return F.coalesce(*asked, F.when(text.rlike("^where"), "area").when(text.rlike("^when"), "day"))
+    """What a question wants the winner among; "transformer 7" or "band A" is a limit instead."""
+    asking = r"\b(which|what|top|worst|\w+est)( \w+)? (%s)s?\b(?! \d| \w\b)"
+    named = (F.when(text.rlike(asking % words), name) for name, words in _SUBJECTS.items())
+    return F.coalesce(*named, F.when(text.rlike("^where"), "area").when(text.rlike("^when"), "day"))
 
 
-def _highest_wins(text: Column, metric: Column) -> Column:
+def _highest_wins(text: Column) -> Column:
+    higher_is_better = F.col("metric").isin(*HIGHER_IS_BETTER)
     return (
-        F.when(text.rlike(r"\bbest\b"), metric.isin(*HIGHER_IS_BETTER))
-        .when(text.rlike(r"\bworst\b"), ~metric.isin(*HIGHER_IS_BETTER))
+        F.when(text.rlike(r"\bbest\b"), higher_is_better)
+        .when(text.rlike(r"\bworst\b"), ~higher_is_better)
         .otherwise(~text.rlike(r"\b(least|fewest|lowest|smallest|shortest|cheapest)\b"))
     )
 
 
-def _period(text: Column, today: Column) -> tuple[Column, Column]:
-    """The first and last date that a question covers; null if it names no time."""
+def _with_period(worded: DataFrame, today: Column) -> DataFrame:
+    """Add the first_date and last_date that a question covers; null if it names no time."""
+    text = F.col("text")
+    iso_dates = F.regexp_extract_all("question", F.lit(r"(\d{4}-\d\d-\d\d)"))
+    month_name = _find(text, rf"\w ({_MONTH})\b")
+    mentions = {
+        "dates": F.array_compact(iso_dates.try_cast("array<date>")),
+        "days": _find(text, r"\b(?:last|past) (\d{1,4}) days").cast("int"),
+        "month": F.array_position(F.lit(_MONTHS.split()), month_name).cast("int"),
+        "year": _find(text, rf"(?:{_MONTH}) ([12]\d{{3}})\b").cast("int"),
+    }
     week, month = F.trunc(today, "week"), F.trunc(today, "month")
-    dates = F.transform(
-        F.regexp_extract_all("question", F.lit(r"(\d{4}-\d\d-\d\d)")), lambda d: d.try_cast("date")
+    latest_year = F.year(today) - (F.col("month") > F.month(today)).cast("int")
+    named_month = F.make_date(F.coalesce("year", latest_year), "month", F.lit(1))
+    period = (
+        F.when(F.size("dates") > 0, F.col("dates"))
+        .when(text.rlike(r"\b(today|now)\b"), F.array(today))
+        .when(text.contains("yesterday"), F.array(today - 1))
+        .when(text.contains("this week"), F.array(week, week + 6))
+        .when(text.contains("last week"), F.array(week - 7, week - 1))
+        .when(text.contains("this month"), F.array(month, F.last_day(today)))
+        .when(text.contains("last month"), F.array(F.add_months(month, -1), month - 1))
+        .when(F.col("days") > 0, F.array(F.date_sub(today, F.col("days") - 1), today))
+        .when(F.col("month") > 0, F.array(named_month, F.last_day(named_month)))
     )
-    days = _find(text, r"\b(?:last|past) (\d{1,4}) days").cast("int")
-    month_number = F.array_position(F.lit(_MONTHS.split()), _find(text, rf"\w ({_MONTH})\b"))
-    latest_year = F.year(today) - (month_number > F.month(today)).cast("int")
-    year = F.coalesce(_find(text, rf"(?:{_MONTH}) (\d{{4}})\b").cast("int"), latest_year)
-    named_month = F.make_date(year, month_number.cast("int"), F.lit(1))
-    periods = [
-        (F.array_min(dates).isNotNull(), F.array_min(dates), F.array_max(dates)),
-        (text.rlike(r"\b(today|now)\b"), today, today),
-        (text.contains("yesterday"), today - 1, today - 1),
-        (text.contains("this week"), week, week + 6),
-        (text.contains("last week"), week - 7, week - 1),
-        (text.contains("this month"), month, F.last_day(today)),
-        (text.contains("last month"), F.add_months(month, -1), month - 1),
-        (days.isNotNull(), F.date_sub(today, days - 1), today),
-        (named_month.isNotNull(), named_month, F.last_day(named_month)),
-    ]
-    first = F.coalesce(*(F.when(named, start) for named, start, _ in periods))
-    last = F.coalesce(*(F.when(named, end) for named, _, end in periods))
-    return first, F.when(first.isNotNull() & text.rlike(r"\bsince\b"), today).otherwise(last)
+    open_ended = F.col("period").isNotNull() & text.rlike(r"\bsince\b")
+    bounds = {
+        "first_date": F.array_min("period"),
+        "last_date": F.when(open_ended, today).otherwise(F.array_max("period")),
+    }
+    return worded.withColumns(mentions).withColumn("period", period).withColumns(bounds)
 
 
 def _words(column: str) -> Column:
@@ -120,10 +126,11 @@ def _words(column: str) -> Column:
     return F.trim(F.regexp_replace(F.lower(column), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _phrases(words: Column, start: Column) -> Column:
-    lengths = range(1, _LONGEST_NAME_WORDS + 1)
-    return F.array_distinct(F.array(*(F.array_join(F.slice(words, start, n), " ") for n in lengths)))
+def _phrases(start: Column) -> Column:
+    """The row's `words` from `start` on, in every length that a name can be given in."""
+    runs = (F.slice("words", start, length + 1) for length in range(_LONGEST_NAME_WORDS))
+    return F.array_distinct(F.array(*(F.array_join(run, " ") for run in runs)))
 
 
 def _find(text: Column | str, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)

@@ -13,6 +13,8 @@ SETTINGS = {
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line of every column expression slows down the building of every plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,3 +24,8 @@ def build_session(
     """Return a session with the recommended settings, overridden by `settings`."""
     builder = SparkSession.builder.appName("voltloom").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

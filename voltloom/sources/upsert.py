@@ -78,13 +78,15 @@ class UpsertTable:
     def rewrite(self, update: str, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, as an update that the table `needs`."""
         spark = self.warehouse.spark
+        # Rebalancing gathers a small partition into one file and splits a large one.
+        rows = rows.select(self.table.schema.names).hint("rebalance", *self.table.partitioned_by)
         if self._is_new():
             # There is nothing to lose yet, and a repeat starts from an empty table again.
-            self.warehouse.replace(self.table, rows)
+            self.warehouse.initialise(self.table, rows)
             files.touch(spark, self._receipt(update))
             return
         folder = self._path("staged", f"{uuid.uuid4().hex}-{quote(update, safe='')}")
-        rows.select(self.table.schema.names).write.parquet(folder)
+        rows.write.parquet(folder)
         files.touch(spark, f"{folder}/_COMPLETE")
         self._publish(update, folder)
         files.remove_own_folder(spark, folder)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.sources import files, scratch
@@ -36,7 +36,7 @@ class Warehouse:
         if not files.exists(self.spark, self.path(table)):
             return self.empty(table)
         rows = self.spark.read.load(self.path(table), self.file_format, table.schema)
-        return rows.select(table.schema.names) if table.partitioned_by else rows
+        return rows.select(table.schema.names)
 
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns."""
@@ -50,28 +50,37 @@ class Warehouse:
         return reader.load(self.path(table), self.file_format, table.schema, **limits)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the table's whole contents. They must not be read from the table itself."""
-        self._overwriting(table, rows, "static").save(self.path(table))
+        """Make `rows` the whole contents of a table without partitions.
+
+        The old contents stay readable while the job runs, and stay for good if it fails. Spark
+        does that only for partitions, so the rows are written as a single one, `current=true`.
+        """
+        written = Observation()
+        marked = rows.select(*table.schema.names, F.lit(True).alias("current"))
+        self._swap_in(table, marked.observe(written, F.count("*").alias("rows")), ["current"])
+        if not written.get["rows"]:
+            self.initialise(table, self.empty(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in; a job that fails replaces none."""
         if not table.partitioned_by:
             raise ValueError(f"{table.name} has no partitions")
-        self._overwriting(table, rows, "dynamic").save(self.path(table))
+        self._swap_in(table, rows.select(table.schema.names), list(table.partitioned_by))
+
+    def initialise(self, table: Table, rows: DataFrame) -> None:
+        """Start a table afresh with `rows`, giving up at once whatever it held."""
+        writer = rows.select(table.schema.names).write.option("partitionOverwriteMode", "static")
+        writer.save(self.path(table), self.file_format, "overwrite", list(table.partitioned_by))
+
+    def write_batch(self, table: Table, number: int, rows: DataFrame) -> None:
+        """Write `rows` as the partition `batch=number`; writing it again leaves one copy."""
+        rows.write.save(f"{self.path(table)}/batch={number}", self.file_format, "overwrite")
 
     def register(self, *tables: Table) -> None:
         """Let SQL in this session query the tables' present contents by name."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def _overwriting(self, table: Table, rows: DataFrame, extent: str) -> DataFrameWriter:
-        rows = rows.select(table.schema.names)
-        if table.partitioned_by:
-            # Rebalancing gathers a small partition into one file and splits a large one.
-            rows = rows.hint("rebalance", *table.partitioned_by)
-        return (
-            rows.write.format(self.file_format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", extent)
-            .partitionBy(*table.partitioned_by)
-        )
+    def _swap_in(self, table: Table, rows: DataFrame, partitions: list[str]) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path(table), self.file_format, "overwrite", partitions)

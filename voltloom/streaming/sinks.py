@@ -14,11 +14,20 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltloom.functions.clock import interval
 from voltloom.operators.rules import reporting_violations
+from voltloom.session import is_single_machine
 from voltloom.sources.catalog import Table
 from voltloom.sources.warehouse import Warehouse
 
 _STARTING = threading.Lock()
 
+# On a cluster, state such as a week of readings outgrows the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def append_to(
     warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
@@ -28,6 +37,16 @@ def append_to(
     return _start(writer.option("path", warehouse.path(table)), warehouse, table, every)
 
 
+def append_updates_to(
+    warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
+) -> StreamingQuery:
+    """Append each batch of an update-mode stream once to a table partitioned by `batch`."""
+    writer = rows.writeStream.outputMode("update").foreachBatch(
+        lambda batch, number: warehouse.write_batch(table, number, batch)
+    )
+    return _start(writer, warehouse, table, every)
+
+
 def update_with(
     warehouse: Warehouse,
     table: Table,
@@ -75,6 +94,7 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         # Merge a hot key's sessions before they are shuffled to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        **({} if is_single_machine(spark) else STATE_ON_DISK),
     }
     with _STARTING, ExitStack() as stack:
         for name, value in defaults.items():

@@ -41,7 +41,9 @@ DISTINCT_READINGS = Table(
     "live",
     "distinct_readings",
     """meter_id bigint, transformer_id bigint, event_time timestamp, voltage_v double,
-    current_a double, power_kw double, power_factor double, energy_kwh_interval double""",
+    current_a double, power_kw double, power_factor double, energy_kwh_interval double,
+    batch bigint""",
+    partitioned_by=("batch",),
 )
 TRIP_BURSTS = Table(
     "live",
@@ -86,14 +88,22 @@ def overload_alerts(
 def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> DataFrame:
     """Each reading once, however often it is resent within the `horizon`.
 
-    Copies agree in everything but ingestion_time; a resend with a corrected value stays.
+    Copies agree in everything but ingestion_time; a resend with a corrected value stays. Unlike
+    dropDuplicates, an aggregate merges a flood of copies before they are shuffled to one task. So
+    this is one, to be run in update mode, and a reading passes in the only batch that has seen it.
     """
     # Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
     lateness = horizon + timedelta(milliseconds=1)
     # Its state compares bytes; adding zero turns a negative zero into the equal, ordinary one.
     measures = {name: F.col(name) + 0.0 for name, kind in readings.dtypes if kind == "double"}
     contents = readings.withColumns(measures).drop("ingestion_time")
-    return _allowing(contents, lateness).dropDuplicates()
+    return (
+        _allowing(contents.withColumn("batch_time", F.current_timestamp()), lateness)
+        .groupBy(contents.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
 
 
 def trip_bursts(
@@ -102,9 +112,15 @@ def trip_bursts(
     min_trips: int = 3,
     lateness: timedelta = LATENESS,
 ) -> DataFrame:
-    """Flapping breakers: runs of at least `min_trips` distinct trips at most `max_gap` apart."""
+    """Flapping breakers: runs of at least `min_trips` distinct trips at most `max_gap` apart.
+
+    Resends are merged by a first aggregate. It holds a trip back until the watermark passes it,
+    which is before the trip's burst can close.
+    """
     return (
-        _distinct_trips(events, lateness)
+        _trips(events, lateness)
+        .groupBy("transformer_id", "trip_time")
+        .count()
         .groupBy("transformer_id", F.session_window("trip_time", interval(max_gap)).alias("burst"))
         .agg(
             F.min("trip_time").alias("first_trip_time"),
@@ -132,14 +148,14 @@ def trip_impact(
     """
     period = before + after
     trips = (
-        _distinct_trips(events, lateness)
+        _without_copies(_trips(events, lateness))
         .withColumn("period", F.explode(periods_around("trip_time", before, after, period)))
         .withColumn("shard", F.explode(F.lit(list(range(shards)))))
     )
-    dead = (
-        _allowing(readings.where(F.col("voltage_v") == 0), lateness)
-        .select("meter_id", "transformer_id", F.col("event_time").alias("reading_time"))
-        .dropDuplicates()
+    dead = _without_copies(
+        _allowing(readings.where(F.col("voltage_v") == 0), lateness).select(
+            "meter_id", "transformer_id", F.col("event_time").alias("reading_time")
+        )
     )
     matches = [
         F.col("trips.transformer_id") == F.col("dead.transformer_id"),
@@ -159,6 +175,12 @@ def _allowing(rows: DataFrame, lateness: timedelta) -> DataFrame:
     return rows.withWatermark("event_time", interval(lateness))
 
 
-def _distinct_trips(events: DataFrame, lateness: timedelta) -> DataFrame:
+def _trips(events: DataFrame, lateness: timedelta) -> DataFrame:
     trips = _allowing(events.where(F.col("event_type") == TRIP), lateness)
-    return trips.select("transformer_id", F.col("event_time").alias("trip_time")).dropDuplicates()
+    return trips.select("transformer_id", F.col("event_time").alias("trip_time"))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies per input split and then overall, so that a flood never meets in one task."""
+    by_split = rows.withColumn("split", F.spark_partition_id()).dropDuplicates()
+    return by_split.drop("split").dropDuplicates()
