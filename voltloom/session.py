@@ -13,6 +13,8 @@ SETTINGS = {
     # Unlike the default encoding, this one has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One update generates more classes than the default cache holds, and the next needs them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line of every column expression slows down the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
