@@ -136,6 +136,7 @@ def odd_grid(seed: int) -> Grid:
     draw = random.Random(seed)
     transformers = [-(2**63), -7, 0, 1, 2, 3, 65_536, 2**32, 2**40 + 1, 2**63 - 1]
     meters = [-(2**63), -1, 0, *range(1, 12), 2**63 - 1]
+    statuses = ["online", "online", "offline", "OFFLINE", "", None]
     ticks = [start + 30 * n for start in (41_400, 473_400) for n in range(130)]
 
     def sometimes(usual, *unusual, share=0.04):
@@ -179,7 +180,7 @@ def odd_grid(seed: int) -> Grid:
         status, load = "online", 20.0
         capacity = [100, 100, 0, None, 8, -40, 500, 200, 100][number]
         for tick in ticks:
-            status = sometimes(status, "online", "online", "offline", "OFFLINE", "", None, share=0.2)
+            status = sometimes(status, *statuses, share=0.2)
             load = sometimes(load, 0.0, -3.01, 20.01, 100.0, 100.01, 150.0, share=0.15)
             if draw.random() < 0.8:
                 when, arrived = timing(tick)

@@ -32,6 +32,10 @@ def test_update_then_query_the_warehouse(spark, run, landing_dir, warehouse, tmp
     assert "Harbour" in run("sql", "SELECT area_name FROM billing_summary", *data)
     assert "3 naira" in run("ask", "What did Harbour pay today?", *data)
 
+    with pytest.raises(SystemExit, match="tariffs lies in the landing area"):
+        run("query", "dim_tariffs", "--storage", warehouse.root, *data)
+    assert "150.0" in run("query", "snapshot_scan", "--table", "dim_tariffs", *data)
+
 
 def test_list_describes_each_query_in_a_line(run):
     lines = run("list").splitlines()

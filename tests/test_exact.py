@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
+from voltloom.functions.electrical import power_of
 from voltloom.functions.exact import exact, whole
 
 
@@ -23,7 +24,7 @@ def test_arithmetic_equals_python_decimals(spark):
         "n int, power_kw double, load_kw double",
     )
     a, b = exact("power_kw"), exact("load_kw")
-    results = [a + b, a - b, (a * b).round(3), a.round(2), a.divide(b, 2), b.divide(8, 0)]
+    results = [a + b, a - b, a.multiply(b, 3), a.round(2), a.divide(b, 2), b.divide(8, 0)]
 
     assert rows_of(rows.select("n", *(result.to_double() for result in results))) == [
         (
@@ -47,6 +48,15 @@ def test_a_sum_that_doubles_would_miss_lands_on_the_tie(spark, partitions):
     assert rows.agg(power.sum().round(2).to_double(), power.mean()).first() == (1.01, 0.001)
 
 
+def test_saturated_registers_do_not_overflow_a_product(spark):
+    saturated = (2**32 - 1) / 100
+    rows = spark.createDataFrame([(saturated, -saturated)], "voltage_v double, current_a double")
+
+    power = power_of(exact("voltage_v"), exact("current_a"))
+
+    assert rows.select(power.units).first() == (-1_844_674_406_511_962,)
+
+
 def test_nulls_give_null_unless_replaced(spark):
     rows = spark.range(2).select(F.lit(None).cast("double").alias("load_kw"))
     load = exact("load_kw")

@@ -1,5 +1,6 @@
 """Landing logs, stored tables, upserts and the shared folder."""
 
+import os
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -54,6 +55,20 @@ def test_a_log_can_be_streamed_before_its_first_delivery(spark, tmp_path, wareho
     assert warehouse.read(BRONZE_METERS).isEmpty()
 
 
+def test_a_file_that_lands_with_an_old_modification_time_is_not_skipped(
+    spark, landing_dir, warehouse
+):
+    stream = Landing(spark, Grid([reading(1, 1, 0)]).land(landing_dir)).stream(METER_READINGS)
+    catch_up([append_to(warehouse, BRONZE_METERS, stream)])
+    known = data_files(landing_dir)
+    ((restored, _),) = data_files(Grid([reading(2, 1, 0)]).land(landing_dir)) - known
+    os.utime(restored, (1, 1))
+
+    catch_up([append_to(warehouse, BRONZE_METERS, stream)])
+
+    assert rows_of(warehouse.read(BRONZE_METERS), "meter_id") == [(1,), (2,)]
+
+
 def test_input_of_the_wrong_shape_is_refused(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
     wrong = frame(spark, METER_READINGS, [reading(1, 1, 0)]).drop("power_kw")

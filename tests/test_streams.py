@@ -1,10 +1,13 @@
 """Streaming jobs across deliveries and restarts. Each `deliver` lands rows and restarts the job."""
 
+from functools import partial
+
 import pytest
 
 from tests.grids import Grid, at, location, odd_grid, reading, reclose, snapshot, tariff, trip
 from tests.helpers import assert_matches_sql, data_files, forget_last_commit, rows_of, settings
-from voltloom.queries import live
+from voltloom.plans import incremental_demand
+from voltloom.queries import by_name, live
 from voltloom.queries.sql import statement
 from voltloom.streaming import live_tables, watermarked
 from voltloom.streaming.sinks import STATE_ON_DISK
@@ -20,6 +23,15 @@ def deliver(spark, landing_dir, warehouse):
     return land_and_run
 
 
+def test_a_table_scan_returns_only_new_rows_and_a_mirror_gains_each_once(deliver):
+    for name, so_far in [("a", "a"), ("", "a"), ("b", "ab")]:
+        added = deliver(by_name.stream_table_scan, events=[trip(n, 1, 0) for n in name])
+        mirror = deliver(partial(by_name.stream_append_sink, table="bronze_grid_events"))
+
+        assert rows_of(added, "event_id") == [(n,) for n in name]
+        assert rows_of(mirror, "event_id") == [(n,) for n in so_far]
+
+
 def test_a_demand_window_takes_late_rows_until_it_closes_and_is_emitted_once(deliver, warehouse):
     job, columns = live.stream_meter_window_rollup, ("window_start", "active_meter_count")
 
@@ -110,6 +122,7 @@ def test_trip_impact_forgets_rows_that_can_no_longer_match(spark, deliver, wareh
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (live.stream_area_demand, incremental_demand.DEMAND),
         (live.stream_billing_upsert, live_tables.LIVE_BILLS),
         (live.stream_transformer_state, live_tables.LIVE_TRANSFORMERS),
         (live.stream_outage_log, live_tables.LIVE_OUTAGES),

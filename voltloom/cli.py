@@ -26,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (RuleViolation, SchemaMismatch) as refusal:
+    except (RuleViolation, SchemaMismatch, catalog.UnknownTable) as refusal:
         raise SystemExit(f"voltloom: {refusal}") from refusal
 
 
@@ -55,8 +55,9 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[reading], help="run a query from the list")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--storage", dest="storage_dir", help="where the query keeps its tables")
+    query.add_argument("--storage", help="where the query keeps its tables")
     query.add_argument("--area", help="the area's name, for area_period_cost")
+    query.add_argument("--table", help="the table's name, for queries that work on any table")
 
     sql = commands.add_parser("sql", parents=[reading], help="run SQL on the thirteen tables")
     sql.set_defaults(command=_sql)
@@ -91,7 +92,8 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
-    options = {name: value for name in ("storage_dir", "area") if (value := vars(args)[name])}
+    given = {"storage_dir": args.storage, "area": args.area, "table": args.table}
+    options = {name: value for name, value in given.items() if value}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"voltloom: {args.name} takes no {' or '.join(sorted(unknown))}")
     _emit(query(build_session(), args.data, **options), args)

@@ -12,7 +12,8 @@ from voltloom.functions.exact import PLACES, Exact
 
 def power_of(volts: Exact, amperes: Exact) -> Exact:
     """Power in kW. Meters report voltage times current, without the power factor."""
-    return (volts * amperes).divide(1000, PLACES["power_kw"])
+    kilovolts = Exact(volts.units, volts.places + 3)
+    return kilovolts.multiply(amperes, PLACES["power_kw"])
 
 
 def energy_of(power_kw: Exact, duration: timedelta) -> Exact:

@@ -3,7 +3,8 @@
 Bills must not depend on the order in which Spark adds readings up, and rounding ties are common
 when inputs have only a few decimals. So a measure is turned into a whole number of its smallest
 unit (2.345 kW is 2345), worked on as a 64-bit integer and turned back into a double last. This
-gives the results of DecimalType without building a BigDecimal for every reading.
+gives the results of DecimalType without building a BigDecimal for every reading. A figure too large
+for 64 bits, some 10**13 kWh, fails the job under Spark's default ANSI mode.
 """
 
 from __future__ import annotations
@@ -60,10 +61,8 @@ class Exact:
         places = max(self.places, other.places)
         return Exact(self.round(places).units - other.round(places).units, places)
 
-    def __mul__(self, other: Exact | int) -> Exact:
-        if isinstance(other, int):
-            return Exact(self.units * other, self.places)
-        return Exact(self.units * other.units, self.places + other.places)
+    def __mul__(self, whole_number: Column | int) -> Exact:
+        return Exact(self.units * whole_number, self.places)
 
     def round(self, places: int) -> Exact:
         """Restate the number with `places` decimals, rounding halves away from zero."""
@@ -74,6 +73,13 @@ class Exact:
             return Exact(self.units * factor, places)
         return Exact(rounded_quotient(self.units, factor), places)
 
+    def multiply(self, other: Exact, places: int) -> Exact:
+        """The product rounded to `places` decimals, even if unrounded it would not fit 64 bits."""
+        own = self.round(max(self.places, places - other.places))
+        factor = 10 ** (own.places + other.places - places)
+        high, low = quotient(own.units, factor), own.units % factor
+        return Exact(high * other.units + rounded_quotient(low * other.units, factor), places)
+
     def divide(self, divisor: Exact | int, places: int) -> Exact:
         """The quotient rounded to `places` decimals, or null where the divisor is zero."""
         if isinstance(divisor, int):

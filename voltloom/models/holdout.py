@@ -1,4 +1,4 @@
-"""Splitting examples by time, so that a model is judged on a future it has not seen."""
+"""Splitting examples by time, so that a model is tested on a future it has not seen."""
 
 from datetime import timedelta
 

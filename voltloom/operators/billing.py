@@ -22,7 +22,7 @@ def billed_energy(energy: Exact) -> Exact:
 
 def cost_of(energy: Exact) -> Exact:
     """What `energy` costs at the row's tariff_price_per_kwh; nothing if the price is missing."""
-    return (energy * exact("tariff_price_per_kwh").or_else(0)).round(2)
+    return energy.multiply(exact("tariff_price_per_kwh").or_else(0), 2)
 
 
 def totals(cost: str = "total_cost_naira") -> tuple[Column, Column]:
@@ -53,6 +53,12 @@ def latest_tariff(tariffs: DataFrame) -> DataFrame:
     )
 
 
+def band_prices(locations: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Each band's `latest_tariff`, with the number of listed transformers that it applies to."""
+    usage = locations.groupBy("service_band").agg(F.count("*").alias("transformer_count"))
+    return latest_tariff(tariffs).join(usage, "service_band", "left").fillna(0, "transformer_count")
+
+
 def tariff_periods(tariffs: DataFrame) -> DataFrame:
     """Each band's prices with the days they hold: from effective_from up to superseded_on."""
     in_order = Window.partitionBy("service_band").orderBy("effective_from")

@@ -16,7 +16,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def meters(raw: DataFrame) -> DataFrame:
-    """Meter readings in the fact table's types and order. No value is changed or judged."""
+    """Meter readings in the fact table's types and order. No value is changed or dropped."""
     return _typed(raw, catalog.FACT_METERS)
 
 

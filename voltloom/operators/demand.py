@@ -75,7 +75,7 @@ def with_headroom(windows: DataFrame, capacities: DataFrame) -> DataFrame:
     margins = {
         "load_pct": (apparent * 100).divide(capacity, 2),
         "headroom_kva": capacity - apparent,
-        "headroom_kw": (capacity * factor - load).round(2),
+        "headroom_kw": (factor * capacity.units - load).round(2),
     }
     return (
         windows.withColumn("apparent_load_kva", load.divide(usable_factor, 2).to_double())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import HOUR, TICK, period_number, period_start, utc_date
-from voltloom.functions.exact import exact, whole
+from voltloom.functions.exact import exact
 from voltloom.operators.joins import lookup, with_location
 from voltloom.operators.series import with_running_total
 
@@ -70,7 +70,7 @@ def load_duration_curve(
         reached = 100 * F.col("running_total") >= percentile * F.col("snapshot_count")
         return F.min(F.when(reached, load)).alias(f"p{percentile}_kw")
 
-    mean = (exact("load_kw") * whole(count)).sum().to_double() / F.sum(count)
+    mean = (exact("load_kw") * count).sum().to_double() / F.sum(count)
     return (
         lookup(cumulative, sizes, ["transformer_id"])
         .groupBy("transformer_id", "snapshot_count")

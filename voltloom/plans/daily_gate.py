@@ -41,10 +41,10 @@ class DailyGate:
 
         Each day must be whole in `raw`, because it replaces what was committed for that day.
         Once the clean days are stored, any refused ones raise a RuleViolation that names each
-        with its broken rules. All days are judged in one pass and written in another.
+        with its broken rules. All days are checked in one pass and written in another.
         """
         rows = self.feed.conform(raw).withColumn("update_date", utc_date("ingestion_time"))
-        self.warehouse.replace(self.verdicts, self._judge(rows))
+        self.warehouse.replace(self.verdicts, self._check(rows))
         refused = self.warehouse.read(self.verdicts).where(F.col("violating_rows") > 0)
         reasons = dict(refused.select("update_date", "broken_rules").collect())
         clean = rows.where(~F.col("update_date").isin(list(reasons)))
@@ -64,7 +64,7 @@ class DailyGate:
             F.zeroifnull("count").alias("committed_rows"),
         )
 
-    def _judge(self, rows: DataFrame) -> DataFrame:
+    def _check(self, rows: DataFrame) -> DataFrame:
         broken = (
             F.when(~F.bool_and(rules.keeps(rule)), name)
             for name, rule in sorted(self.feed.rules.items())

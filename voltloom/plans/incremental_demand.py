@@ -1,15 +1,19 @@
 """Keep the demand table current from deliveries, without ever reading old readings again."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from voltloom.concurrency import side_by_side
 from voltloom.functions.clock import utc_date
 from voltloom.operators import demand
 from voltloom.sources.catalog import AREA_DEMAND, Table
 from voltloom.sources.upsert import UpsertTable, in_partitions_of
 from voltloom.sources.warehouse import Warehouse
+from voltloom.streaming.sinks import update_with
 
 DEMAND = Table(
     "live",
@@ -84,6 +88,24 @@ class IncrementalDemand:
             lambda old, new: _overlay(old, new, F.lit(delivery)),
         )
 
+    def follow(
+        self,
+        readings: DataFrame,
+        snapshots: DataFrame,
+        locations: DataFrame,
+        every: timedelta | None = None,
+    ) -> StreamingQuery:
+        """Start applying each batch of the streams `readings` and `snapshots` as a delivery."""
+        both = readings.drop("current_a", "ingestion_time").unionByName(
+            snapshots.select("transformer_id", "capacity_kva"), allowMissingColumns=True
+        )
+
+        def apply_batch(delivery: str, batch: DataFrame) -> None:
+            is_reading = F.col("meter_id").isNotNull()
+            self.apply(delivery, batch.where(is_reading), batch.where(~is_reading), locations)
+
+        return update_with(self.warehouse, DEMAND, both, apply_batch, every)
+
     def read(self) -> DataFrame:
         """The table, with the columns of area_demand."""
         return UpsertTable(self.warehouse, DEMAND).read().select(AREA_DEMAND.schema.names)
@@ -105,10 +127,14 @@ class IncrementalDemand:
         matched = F.expr("a.transformer_id = b.transformer_id AND a.capacity_kva <= b.capacity_kva")
         ratings = demand.largest_capacity(snapshots.where(F.col("capacity_kva").isNotNull()))
         raised = ratings.alias("a").join(earlier.alias("b"), matched, "left_anti")
-        for table, rows in ((METER_SUMS, sums), (CAPACITY_RECORDS, raised)):
-            rows = rows.withColumn("delivery", F.lit(delivery))
+        additions = {METER_SUMS: sums, CAPACITY_RECORDS: raised}
+
+        def store(table: Table) -> None:
+            rows = additions[table].withColumn("delivery", F.lit(delivery))
             self.warehouse.replace_partitions(table, rows.hint("rebalance", *table.partitioned_by))
 
+        side_by_side(self.warehouse.spark, store, additions)
+
     def _windows_touched_by(self, delivery: str) -> DataFrame:
         sums = self.warehouse.read(METER_SUMS)
         delivered = sums.where(F.col("delivery") == delivery)

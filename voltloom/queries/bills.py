@@ -20,8 +20,8 @@ def daily_meter_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price at which each service band is billed."""
-    return billing.latest_tariff(*read_tables(spark, data_dir, DIM_TARIFFS))
+    """The price at which each service band is billed, and how many transformers it covers."""
+    return billing.band_prices(*read_tables(spark, data_dir, *DIMENSIONS))
 
 
 def billing_as_of_tariff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from voltloom.queries import (
     bills,
+    by_name,
     dashboard,
     interruptions,
     layers,
@@ -17,7 +18,18 @@ from voltloom.queries import (
     quality,
 )
 
-MODULES = (layers, dashboard, bills, interruptions, loading, metering, quality, live, learned)
+MODULES = (
+    layers,
+    by_name,
+    dashboard,
+    bills,
+    interruptions,
+    loading,
+    metering,
+    quality,
+    live,
+    learned,
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

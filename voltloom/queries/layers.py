@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.plans import medallion
-from voltloom.plans.definitions import (
-    EVENT_FEED,
-    METER_FEED,
-    TRANSFORMER_FEED,
-    Feed,
-    compute,
-    open_tables,
-)
+from voltloom.plans.definitions import EVENT_FEED, METER_FEED, TRANSFORMER_FEED, Feed, compute
 from voltloom.plans.medallion import Medallion
+from voltloom.queries.by_name import refresh_table
 from voltloom.sources import catalog
-from voltloom.sources.catalog import Table
 from voltloom.sources.landing import Landing
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import catch_up
@@ -74,31 +67,31 @@ def dim_locations(
     spark: SparkSession, landing_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Publish each transformer's area, coordinates and service band."""
-    return _refresh(spark, landing_dir, storage_dir, catalog.DIM_LOCATIONS)
+    return refresh_table(spark, landing_dir, storage_dir, catalog.DIM_LOCATIONS.name)
 
 
 def dim_tariffs(spark: SparkSession, landing_dir: str, storage_dir: str | None = None) -> DataFrame:
     """Publish the price announcements of each service band, with parsed start dates."""
-    return _refresh(spark, landing_dir, storage_dir, catalog.DIM_TARIFFS)
+    return refresh_table(spark, landing_dir, storage_dir, catalog.DIM_TARIFFS.name)
 
 
 def area_demand(spark: SparkSession, data_dir: str, storage_dir: str | None = None) -> DataFrame:
     """Publish geo-tagged 15-minute demand per transformer, with load percentage and headroom."""
-    return _refresh(spark, data_dir, storage_dir, catalog.AREA_DEMAND)
+    return refresh_table(spark, data_dir, storage_dir, catalog.AREA_DEMAND.name)
 
 
 def transformer_health(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Publish load, offline minutes and uptime per transformer and 15-minute window."""
-    return _refresh(spark, data_dir, storage_dir, catalog.TRANSFORMER_HEALTH)
+    return refresh_table(spark, data_dir, storage_dir, catalog.TRANSFORMER_HEALTH.name)
 
 
 def billing_summary(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Publish each meter's daily energy and its cost at the band's latest tariff."""
-    return _refresh(spark, data_dir, storage_dir, catalog.BILLING_SUMMARY)
+    return refresh_table(spark, data_dir, storage_dir, catalog.BILLING_SUMMARY.name)
 
 
 def billing_by_area(
@@ -113,7 +106,7 @@ def billing_by_area(
 
 def outage_log(spark: SparkSession, data_dir: str, storage_dir: str | None = None) -> DataFrame:
     """Publish one row per breaker trip, paired by rank with a reclose, with its location."""
-    return _refresh(spark, data_dir, storage_dir, catalog.OUTAGE_LOG)
+    return refresh_table(spark, data_dir, storage_dir, catalog.OUTAGE_LOG.name)
 
 
 def _job(spark: SparkSession, landing_dir: str, storage_dir: str | None) -> Medallion:
@@ -131,11 +124,3 @@ def _conform(job: Medallion, feed: Feed) -> DataFrame:
     catch_up([job.ingest(feed)])
     catch_up(job.conform(feed))
     return job.warehouse.read(feed.fact)
-
-
-def _refresh(
-    spark: SparkSession, data_dir: str, storage_dir: str | None, table: Table
-) -> DataFrame:
-    warehouse = Warehouse.at(spark, storage_dir)
-    warehouse.replace(table, compute(table, open_tables(spark, data_dir).read))
-    return warehouse.read(table)

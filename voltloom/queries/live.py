@@ -6,6 +6,7 @@ Run one again on the same `storage_dir` and it takes only what has arrived since
 from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.plans.definitions import open_tables
+from voltloom.plans.incremental_demand import IncrementalDemand
 from voltloom.sources.catalog import (
     DIM_LOCATIONS,
     DIMENSIONS,
@@ -72,6 +73,17 @@ def stream_trip_impact(
     return _append(Warehouse.at(spark, storage_dir), watermarked.TRIP_IMPACT, matches)
 
 
+def stream_area_demand(
+    spark: SparkSession, data_dir: str, storage_dir: str | None = None
+) -> DataFrame:
+    """The area_demand table kept current from the streams, restating only what new rows change."""
+    tables = open_tables(spark, data_dir)
+    demand = IncrementalDemand(Warehouse.at(spark, storage_dir))
+    readings, snapshots = tables.stream(FACT_METERS), tables.stream(FACT_TRANSFORMERS)
+    catch_up([demand.follow(readings, snapshots, tables.read(DIM_LOCATIONS))])
+    return demand.read()
+
+
 def stream_billing_upsert(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,8 @@ WITH moments AS (
         min(ingestion_time) AS ingestion_time
     FROM conform_transformers GROUP BY ALL
 )
-SELECT concat_ws('_', 'EVT', transformer_id, floor(epoch_us(event_time) / 1000)::BIGINT) AS event_id,
+SELECT concat_ws('_', 'EVT', transformer_id, floor(epoch_us(event_time) / 1000)::BIGINT)
+        AS event_id,
     'transformer' AS asset_type, transformer_id AS asset_id,
     if(down, 'breaker_trip', 'breaker_reclose') AS event_type, event_time, ingestion_time
 FROM moments

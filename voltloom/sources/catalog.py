@@ -124,3 +124,15 @@ FACTS = (FACT_METERS, FACT_TRANSFORMERS, FACT_GRID_EVENTS)
 DIMENSIONS = (DIM_LOCATIONS, DIM_TARIFFS)
 GOLD = (AREA_DEMAND, TRANSFORMER_HEALTH, BILLING_SUMMARY, BILLING_BY_AREA, OUTAGE_LOG)
 MEDALLION = BRONZE + FACTS + DIMENSIONS + GOLD
+
+
+class UnknownTable(LookupError):
+    """A table was asked for that is not to be had there."""
+
+
+def table_named(name: str, choices: tuple[Table, ...]) -> Table:
+    """The one of `choices` that is called `name`."""
+    tables = {table.name: table for table in choices}
+    if name not in tables:
+        raise UnknownTable(f"{name} is not one of {', '.join(tables)}")
+    return tables[name]

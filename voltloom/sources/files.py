@@ -3,6 +3,13 @@
 from pyspark.sql import SparkSession
 
 
+def stream_options(batch_bytes: int | None) -> dict[str, str]:
+    """Options for streaming files in batches of about `batch_bytes` at most, if that is given."""
+    # By default Spark skips a new file whose modification time is over a week behind the others.
+    options = {"maxFileAge": "36500d"}
+    return options | {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else options
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     system, location = _resolve(spark, path)

@@ -56,8 +56,8 @@ class Landing:
         if files.is_file(self.spark, path):
             # Spark streams only from folders and patterns, so name the file by a pattern.
             path = f"{self.root}/{{{table.name}}}.{self.file_format}"
-        limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        return self.spark.readStream.load(path, self.file_format, table.schema, **limits)
+        options = files.stream_options(batch_bytes)
+        return self.spark.readStream.load(path, self.file_format, table.schema, **options)
 
     def create(self, table: Table) -> None:
         """Start an empty log, so that it can be read before its first delivery."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.sources import files, scratch
-from voltloom.sources.catalog import Table
+from voltloom.sources.catalog import Table, UnknownTable
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,8 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The whole table as it is now; empty if nothing has been written to it yet."""
+        if table.layer == "landing":
+            raise UnknownTable(f"{table.name} lies in the landing area, not in {self.root}")
         if not files.exists(self.spark, self.path(table)):
             return self.empty(table)
         rows = self.spark.read.load(self.path(table), self.file_format, table.schema)
@@ -45,9 +47,8 @@ class Warehouse:
 
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
-        limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-        reader = self.spark.readStream
-        return reader.load(self.path(table), self.file_format, table.schema, **limits)
+        reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
+        return reader.load(self.path(table), self.file_format, table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole contents of a table without partitions.

@@ -67,6 +67,7 @@ def keep_bills(
     """
     bills = UpsertTable(warehouse, LIVE_BILLS)
     energy = exact("energy_kwh_interval")
+    unrounded = Exact(F.col("energy_units"), energy.places)
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         days = (
@@ -76,9 +77,7 @@ def keep_bills(
             .agg(
                 F.sum("reading_count").alias("reading_count"),
                 F.sum("energy_units").alias("energy_units"),
-                billing.billed_energy(Exact(F.col("energy_units"), energy.places)).alias(
-                    "total_kwh"
-                ),
+                billing.billed_energy(unrounded).alias("total_kwh"),
             )
         )
         return billing.with_latest_price(days, locations, tariffs).withColumn(
@@ -91,13 +90,15 @@ def keep_bills(
         )
         bills.merge(update, new, add_up)
 
-    return update_with(warehouse, LIVE_BILLS, readings, apply, every)
+    # Spark cannot see into a batch function, so the columns are pruned here.
+    needed = readings.select("meter_id", "transformer_id", "event_time", "energy_kwh_interval")
+    return update_with(warehouse, LIVE_BILLS, needed, apply, every)
 
 
 def keep_transformer_state(
     warehouse: Warehouse, snapshots: DataFrame, locations: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep one located row per transformer, from its newest snapshot in whatever order they come."""
+    """Keep one located row per transformer, from its newest snapshot, whenever that arrives."""
     state = UpsertTable(warehouse, LIVE_TRANSFORMERS)
     shard = F.pmod(F.hash("transformer_id"), F.lit(_TRANSFORMER_SHARDS))
 
