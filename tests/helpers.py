@@ -61,7 +61,7 @@ def run_duckdb(landing_dir: Path | str, sql: str) -> pa.Table:
 
 def data_files(folder: Path | str) -> set[tuple[Path, int]]:
     """The data files below a folder with their times, to tell whether any was rewritten."""
-    files = (path for path in Path(folder).rglob("*") if path.suffix in (".parquet", ".orc"))
+    files = Path(folder).rglob("*.parquet")
     return {(path, path.stat().st_mtime_ns) for path in files if path.is_file()}
 
 

@@ -6,13 +6,23 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.grids import Grid, frame, reading
+from tests.grids import Grid, at, frame, reading, snapshot
 from tests.helpers import assert_same_rows, data_files, rows_of
 from voltloom.sources import scratch
-from voltloom.sources.catalog import BRONZE_METERS, METER_READINGS, Table
+from voltloom.sources.catalog import (
+    BRONZE_METERS,
+    BRONZE_TRANSFORMERS,
+    GRID_EVENTS,
+    METER_READINGS,
+    TARIFFS,
+    TRANSFORMER_SNAPSHOTS,
+    Table,
+)
+from voltloom.sources.formats import FORMATS
 from voltloom.sources.landing import Landing, SchemaMismatch
 from voltloom.sources.upsert import UpsertTable
 from voltloom.sources.warehouse import Warehouse
@@ -23,20 +33,35 @@ WHOLE_COUNTS = Table("gold", "counts", COUNTS.columns)
 MONDAY, TUESDAY = date(2026, 3, 30), date(2026, 3, 31)
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "orc"])
-def test_deliveries_round_trip_through_a_log_and_a_stream(spark, tmp_path, file_format):
+@pytest.mark.parametrize("file_format", FORMATS, ids=lambda kind: kind.name)
+def test_deliveries_round_trip_through_a_log_and_a_stream(spark, tmp_path, warehouse, file_format):
     landing = Landing(spark, str(tmp_path / "landing"), file_format)
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), file_format)
-    rows = [reading(1, 1, 0.000001), reading(None, None, None), reading(1, 1, 0.000001)]
-
-    landing.append(METER_READINGS, frame(spark, METER_READINGS, rows[:1]))
-    first_files = data_files(landing.root)
-    landing.deliver({METER_READINGS: frame(spark, METER_READINGS, rows[1:])})
-    catch_up([append_to(warehouse, BRONZE_METERS, landing.stream(METER_READINGS))])
+    statuses = [None, "", " offline ", 'fault, "relay"\nsee \\log', "défaut"]
+    rows = [snapshot(2**63 - 1, 0.000001, 0.1, status=status) for status in statuses] * 2
+    rows.append(snapshot(None, None, None, None, None))
+    log, copy = TRANSFORMER_SNAPSHOTS, BRONZE_TRANSFORMERS
+
+    landing.append(log, frame(spark, log, rows[:1]))
+    first_files = set(Path(landing.root).rglob("part-*"))
+    landing.deliver({log: frame(spark, log, rows[1:])})
+    catch_up([append_to(warehouse, copy, Landing(spark, landing.root).stream(log))])
+
+    assert first_files < set(Path(landing.root).rglob("part-*"))
+    assert_same_rows(landing.read(log), frame(spark, log, rows))
+    assert_same_rows(warehouse.read(copy), frame(spark, log, rows))
+
+
+def test_hand_written_files_are_read_strictly_and_in_utc(spark, tmp_path):
+    header = "service_band,tariff_price_per_kwh,effective_from,notes"
+    (tmp_path / "tariffs.csv").write_text(f"{header}\nA,209.5,2025-07-01,\n")
+    (tmp_path / "grid_events.json").write_text('{"event_time": "2026-03-31 12:00:00"}')
+    (tmp_path / "meter_readings.json").write_text('{"meter_id": "one"}')
+    landing = Landing(spark, str(tmp_path))
 
-    assert first_files < data_files(landing.root)
-    assert_same_rows(landing.read(METER_READINGS), frame(spark, METER_READINGS, rows))
-    assert_same_rows(warehouse.read(BRONZE_METERS), frame(spark, METER_READINGS, rows))
+    assert rows_of(landing.read(TARIFFS)) == [("A", 209.5, "2025-07-01", None)]
+    assert rows_of(landing.read(GRID_EVENTS), "event_time") == [(at(0),)]
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        landing.read(METER_READINGS).collect()
 
 
 def test_an_empty_delivery_writes_nothing(spark, tmp_path):
@@ -76,7 +101,7 @@ def test_input_of_the_wrong_shape_is_refused(spark, tmp_path):
 
     with pytest.raises(SchemaMismatch, match="meter_id is string, not bigint; power_kw is missing"):
         landing.append(METER_READINGS, wrong)
-    wrong.write.parquet(landing.path(METER_READINGS))
+    wrong.write.parquet(f"{landing.root}/meter_readings.parquet")
     with pytest.raises(SchemaMismatch):
         landing.stream(METER_READINGS)
 
@@ -86,7 +111,7 @@ def test_a_later_file_of_the_wrong_type_fails_its_batch(spark, landing_dir, ware
     stream = landing.stream(METER_READINGS)
     catch_up([append_to(warehouse, BRONZE_METERS, stream)])
     wrong = frame(spark, METER_READINGS, [reading(2, 1, 0)]).withColumn("voltage_v", F.lit("high"))
-    wrong.write.parquet(landing.path(METER_READINGS), mode="append")
+    wrong.write.parquet(f"{landing.root}/meter_readings.parquet", mode="append")
 
     with pytest.raises(StreamingQueryException, match="voltage_v"):
         catch_up([append_to(warehouse, BRONZE_METERS, stream)])

@@ -9,8 +9,10 @@ from tests.helpers import assert_matches_sql, data_files, forget_last_commit, ro
 from voltloom.plans import incremental_demand
 from voltloom.queries import by_name, live
 from voltloom.queries.sql import statement
+from voltloom.sources.catalog import METER_READINGS
+from voltloom.sources.landing import Landing
 from voltloom.streaming import live_tables, watermarked
-from voltloom.streaming.sinks import STATE_ON_DISK
+from voltloom.streaming.sinks import STATE_ON_DISK, append_updates_to, catch_up
 
 MINUTE, DAY = 60, 86_400
 
@@ -82,6 +84,17 @@ def test_copies_are_recognised_across_restarts_back_to_the_horizon(deliver):
     assert rows_of(result, "meter_id", "power_kw") == [(1, None), (2, 0), (2, 1), (3, 2.4)]
 
 
+def test_copies_are_recognised_across_the_batches_of_one_run(spark, tmp_path, warehouse):
+    for meter in range(3):
+        folder = Grid([reading(9, 1, 0), reading(meter, 1, 0)]).land(tmp_path / "landing")
+    file_by_file = Landing(spark, folder).stream(METER_READINGS, batch_bytes=1)
+    table = watermarked.DISTINCT_READINGS
+
+    catch_up([append_updates_to(warehouse, table, watermarked.distinct_readings(file_by_file))])
+
+    assert rows_of(warehouse.read(table), "batch") == [(0,), (0,), (1,), (2,)]
+
+
 def test_a_burst_spans_restarts_and_includes_a_gap_of_exactly_15_minutes(deliver):
     job = live.stream_trip_bursts
     too_slow = [trip(f"s{n}", 2, n * (15 * MINUTE + 0.001)) for n in (-2, -1, 0)]

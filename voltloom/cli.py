@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import signal
 import threading
 from collections.abc import Sequence
 from datetime import timedelta
@@ -79,10 +80,23 @@ def _update(args: argparse.Namespace) -> None:
     spark = build_session()
     job = Medallion(Landing(spark, args.landing), Warehouse(spark, args.storage), args.set_aside)
     if args.continuous:
-        job.run_continuously(threading.Event(), args.every, args.refresh_every)
+        job.run_continuously(_set_on_interrupt(), args.every, args.refresh_every)
     else:
         job.update()
-        inventory(job.warehouse).show(truncate=False)
+    inventory(job.warehouse).show(truncate=False)
+
+
+def _set_on_interrupt() -> threading.Event:
+    """An event that a first interrupt or termination signal sets; a second ends the program."""
+    interrupted = threading.Event()
+
+    def on_signal(number: int, _frame: object) -> None:
+        signal.signal(number, signal.SIG_DFL)
+        interrupted.set()
+
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, on_signal)
+    return interrupted
 
 
 def _list(_: argparse.Namespace) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from voltloom.concurrency import side_by_side
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
+from voltloom.sources.formats import FORMATS, PARQUET, FileFormat
 
 
 class SchemaMismatch(ValueError):
@@ -29,46 +30,58 @@ def require_schema(table: Table, found: StructType) -> None:
 
 @dataclass(frozen=True)
 class Landing:
-    """A folder that holds each input as `NAME.FORMAT`, either one file or a folder of files."""
+    """A folder that holds each input as `NAME.FORMAT`, either one file or a folder of files.
+
+    Each input can have a format of its own. A log that does not exist yet gets `new_format`.
+    """
 
     spark: SparkSession
     root: str
-    file_format: str = "parquet"
+    new_format: FileFormat = PARQUET
 
-    def path(self, table: Table) -> str:
-        """Where an input lies."""
-        return f"{self.root}/{table.name}.{self.file_format}"
+    def locate(self, table: Table) -> tuple[str, FileFormat]:
+        """Where an input lies and in which format."""
+        stem = f"{self.root}/{table.name}"
+        present = (kind for kind in FORMATS if files.exists(self.spark, f"{stem}.{kind.name}"))
+        kind = next(present, self.new_format)
+        return f"{stem}.{kind.name}", kind
 
     def read(self, table: Table) -> DataFrame:
         """All rows delivered so far, read with the declared schema."""
-        return self.spark.read.load(self.path(table), self.file_format, table.schema)
+        path, kind = self.locate(table)
+        rows = self.spark.read.load(path, kind.name, table.schema, **kind.read_options)
+        return rows.select(table.schema.names)
 
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """A log as a stream with the declared schema, in batches of about `batch_bytes` at most.
 
         Without a batch size, all waiting files form one batch, so that none of their rows is late
-        for a watermark. A log of the wrong shape is refused here; a file of the wrong types that
-        comes later fails the batch that reads it.
+        for a watermark. A typed log of the wrong shape is refused here; any other file that breaks
+        the declared types fails the batch that reads it.
         """
-        path = self.path(table)
-        if files.has_data(self.spark, path):
-            require_schema(table, self.spark.read.load(path, self.file_format).schema)
+        path, kind = self.locate(table)
+        if kind.is_typed and files.has_data(self.spark, path):
+            require_schema(table, self.spark.read.load(path, kind.name).schema)
         if files.is_file(self.spark, path):
             # Spark streams only from folders and patterns, so name the file by a pattern.
-            path = f"{self.root}/{{{table.name}}}.{self.file_format}"
-        options = files.stream_options(batch_bytes)
-        return self.spark.readStream.load(path, self.file_format, table.schema, **options)
+            path = f"{self.root}/{{{table.name}}}.{kind.name}"
+        reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
+        rows = reader.load(path, kind.name, table.schema, **kind.read_options)
+        return rows.select(table.schema.names)
 
     def create(self, table: Table) -> None:
         """Start an empty log, so that it can be read before its first delivery."""
-        files.make_folder(self.spark, self.path(table))
+        path, _ = self.locate(table)
+        files.make_folder(self.spark, path)
 
     def append(self, table: Table, delivery: DataFrame) -> bool:
         """Add a delivery to a log as new files. An empty one writes nothing and gives False."""
         require_schema(table, delivery.schema)
         if delivery.isEmpty():
             return False
-        delivery.select(table.schema.names).write.save(self.path(table), self.file_format, "append")
+        path, kind = self.locate(table)
+        writer = delivery.select(table.schema.names).write
+        writer.save(path, kind.name, "append", **kind.write_options)
         return True
 
     def deliver(self, deliveries: Mapping[Table, DataFrame]) -> None:

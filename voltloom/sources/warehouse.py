@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from voltloom.sources import files, scratch
 from voltloom.sources.catalog import Table, UnknownTable
 
+TABLE_FORMAT = "parquet"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -16,7 +18,6 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    file_format: str = "parquet"
 
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> Self:
@@ -37,7 +38,7 @@ class Warehouse:
             raise UnknownTable(f"{table.name} lies in the landing area, not in {self.root}")
         if not files.exists(self.spark, self.path(table)):
             return self.empty(table)
-        rows = self.spark.read.load(self.path(table), self.file_format, table.schema)
+        rows = self.spark.read.load(self.path(table), TABLE_FORMAT, table.schema)
         return rows.select(table.schema.names)
 
     def empty(self, table: Table) -> DataFrame:
@@ -48,7 +49,7 @@ class Warehouse:
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
         reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
-        return reader.load(self.path(table), self.file_format, table.schema)
+        return reader.load(self.path(table), TABLE_FORMAT, table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole contents of a table without partitions.
@@ -71,11 +72,11 @@ class Warehouse:
     def initialise(self, table: Table, rows: DataFrame) -> None:
         """Start a table afresh with `rows`, giving up at once whatever it held."""
         writer = rows.select(table.schema.names).write.option("partitionOverwriteMode", "static")
-        writer.save(self.path(table), self.file_format, "overwrite", list(table.partitioned_by))
+        writer.save(self.path(table), TABLE_FORMAT, "overwrite", list(table.partitioned_by))
 
     def write_batch(self, table: Table, number: int, rows: DataFrame) -> None:
         """Write `rows` as the partition `batch=number`; writing it again leaves one copy."""
-        rows.write.save(f"{self.path(table)}/batch={number}", self.file_format, "overwrite")
+        rows.write.save(f"{self.path(table)}/batch={number}", TABLE_FORMAT, "overwrite")
 
     def register(self, *tables: Table) -> None:
         """Let SQL in this session query the tables' present contents by name."""
@@ -84,4 +85,4 @@ class Warehouse:
 
     def _swap_in(self, table: Table, rows: DataFrame, partitions: list[str]) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path(table), self.file_format, "overwrite", partitions)
+        writer.save(self.path(table), TABLE_FORMAT, "overwrite", partitions)

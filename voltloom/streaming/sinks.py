@@ -16,9 +16,10 @@ from voltloom.functions.clock import interval
 from voltloom.operators.rules import reporting_violations
 from voltloom.session import is_single_machine
 from voltloom.sources.catalog import Table
-from voltloom.sources.warehouse import Warehouse
+from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse
 
 _STARTING = threading.Lock()
+_CLUSTER_PARTITIONS = 200
 
 # On a cluster, state such as a week of readings outgrows the executors' heaps.
 STATE_ON_DISK = {
@@ -33,7 +34,7 @@ def append_to(
     warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append a stream to a table exactly once; readers see only whole, committed batches."""
-    writer = rows.select(table.schema.names).writeStream.format(warehouse.file_format)
+    writer = rows.select(table.schema.names).writeStream.format(TABLE_FORMAT)
     return _start(writer.option("path", warehouse.path(table)), warehouse, table, every)
 
 
@@ -89,12 +90,14 @@ def _start(
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open, just while a stream takes its copy of them."""
+    # State partitions are fixed at the first start and never coalesced, so they match the cores.
+    # A cluster may not have all its executors yet.
+    local, cores = is_single_machine(spark), spark.sparkContext.defaultParallelism
     defaults = {
-        # State partitions are fixed at the first start and never coalesced, so match the cores.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(cores if local else max(cores, _CLUSTER_PARTITIONS)),
         # Merge a hot key's sessions before they are shuffled to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-        **({} if is_single_machine(spark) else STATE_ON_DISK),
+        **({} if local else STATE_ON_DISK),
     }
     with _STARTING, ExitStack() as stack:
         for name, value in defaults.items():
