@@ -26,7 +26,6 @@ from voltloom.queries.sql import statement
 from voltloom.sources import catalog
 from voltloom.sources.landing import Landing
 from voltloom.sources.warehouse import Warehouse
-from voltloom.streaming.sinks import catch_up
 
 CLEAN = Grid([reading(1, 1, 0)], [snapshot(1, 0)], [trip("", 1, 0)])
 SECOND = timedelta(seconds=1)
@@ -99,11 +98,6 @@ def test_an_update_without_new_input_changes_nothing(resumed):
     assert rows_of(inventory(resumed.warehouse)) == counts
 
 
-def take_to_silver(job, feed):
-    catch_up([job.ingest(feed)])
-    catch_up(job.conform(feed))
-
-
 @pytest.mark.parametrize(
     ("feed", "bad", "rule"),
     [
@@ -122,21 +116,21 @@ def test_one_bad_row_fails_the_update_by_name_and_commits_nothing(job, feed, bad
     bad.land(job.landing.root)
 
     with pytest.raises(RuleViolation, match=f": {rule}$"):
-        take_to_silver(job, feed)
+        job.take_to_silver(feed)
 
     assert job.warehouse.read(feed.fact).isEmpty()
 
 
 def test_a_refused_update_can_be_resumed_by_setting_rows_aside(job):
     CLEAN.land(job.landing.root)
-    take_to_silver(job, METER_FEED)
+    job.take_to_silver(METER_FEED)
     Grid([reading(2, 1, 0), reading(3, None, None)]).land(job.landing.root)
     with pytest.raises(RuleViolation):
         job.update()
     assert rows_of(job.warehouse.read(METER_FEED.fact), "meter_id") == [(1,)]
     assert not job.warehouse.spark.streams.active
 
-    take_to_silver(replace(job, set_aside=True), METER_FEED)
+    replace(job, set_aside=True).take_to_silver(METER_FEED)
 
     assert rows_of(job.warehouse.read(METER_FEED.fact), "meter_id") == [(1,), (2,)]
     assert rows_of(job.warehouse.read(METER_FEED.rejected), "meter_id", "broken_rules") == [
@@ -148,7 +142,7 @@ def test_a_backlog_is_committed_in_several_batches(job):
     for meter in range(3):
         Grid([reading(meter, 1, 0)]).land(job.landing.root)
 
-    take_to_silver(replace(job, batch_bytes=1), METER_FEED)
+    replace(job, batch_bytes=1).take_to_silver(METER_FEED)
 
     assert Path(job.warehouse.progress_path(METER_FEED.fact), "commits", "2").exists()
     assert job.warehouse.read(METER_FEED.fact).count() == 3

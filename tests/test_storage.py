@@ -106,6 +106,18 @@ def test_input_of_the_wrong_shape_is_refused(spark, tmp_path):
         landing.stream(METER_READINGS)
 
 
+def test_narrow_ids_and_times_without_a_zone_are_read_as_declared(spark, tmp_path, warehouse):
+    declared = frame(spark, METER_READINGS, [reading(1, 1, 0)])
+    noon = F.expr("TIMESTAMP_NTZ '2026-03-31 12:00:00'")
+    narrow = declared.withColumns({"meter_id": F.lit(1), "event_time": noon})
+    narrow.write.parquet(str(tmp_path / "meter_readings.parquet"))
+
+    stream = Landing(spark, str(tmp_path)).stream(METER_READINGS)
+    catch_up([append_to(warehouse, BRONZE_METERS, stream)])
+
+    assert_same_rows(warehouse.read(BRONZE_METERS), declared)
+
+
 def test_a_later_file_of_the_wrong_type_fails_its_batch(spark, landing_dir, warehouse):
     landing = Landing(spark, Grid([reading(1, 1, 0)]).land(landing_dir))
     stream = landing.stream(METER_READINGS)

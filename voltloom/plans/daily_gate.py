@@ -1,10 +1,10 @@
 """Load a feed into silver as one all-or-nothing update per day of arrival.
 
-This suits backfills, where one bad day should not hold up the others. It lays the fact tables out
-by update, so give it a warehouse root that the streaming job does not write to.
+This suits backfills, where one bad day should not hold up the others. It keeps fact tables of its
+own, `daily_fact_meters` and so on, because a streamed table takes no other writer.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ class DailyGate:
     def fact(self) -> Table:
         """The fact table, with one partition per committed update."""
         columns = f"{self.feed.fact.columns}, update_date date"
-        return replace(self.feed.fact, columns=columns, partitioned_by=("update_date",))
+        return Table("silver", f"daily_{self.feed.fact.name}", columns, ("update_date",))
 
     @cached_property
     def verdicts(self) -> Table:

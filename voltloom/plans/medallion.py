@@ -55,10 +55,14 @@ class Medallion:
 
     def update(self) -> None:
         """Bring all thirteen tables up to date with what has landed, and return."""
-        catch_up(self.ingest(feed) for feed in FEEDS)
-        catch_up(query for feed in FEEDS for query in self.conform(feed))
+        side_by_side(self.warehouse.spark, self.take_to_silver, FEEDS)
         self.refresh()
 
+    def take_to_silver(self, feed: Feed) -> None:
+        """Take what has landed of one feed through its bronze table into its fact table."""
+        catch_up([self.ingest(feed)])
+        catch_up(self.conform(feed))
+
     def run_continuously(
         self, stop: threading.Event, every: timedelta = TICK, refresh_every: timedelta = WINDOW
     ) -> None:

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltloom.operators import rules
 from voltloom.operators.readings import PLAUSIBILITY
-from voltloom.sources.catalog import METER_READINGS, Table
+from voltloom.sources.catalog import ARRIVAL, METER_READINGS, Table
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import append_to
 
-CLEAN_READINGS = Table("silver", "clean_readings", METER_READINGS.columns)
+CLEAN_READINGS = Table("silver", "clean_readings", METER_READINGS.columns, filed_by=ARRIVAL)
 IMPLAUSIBLE_READINGS = Table(
     "quarantine", "implausible_readings", f"{METER_READINGS.columns}, reasons string"
 )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.plans.definitions import RECIPES, compute, open_tables
-from voltloom.sources.catalog import BRONZE, FACTS, MEDALLION, table_named
+from voltloom.sources.catalog import BRONZE, FACTS, MEDALLION, Table, table_named
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import append_to, append_updates_to, catch_up
 
@@ -25,7 +25,7 @@ def stream_table_scan(
     """Only the rows added to a bronze or fact table since the last call on the same storage."""
     source, warehouse = table_named(table, BRONZE + FACTS), Warehouse.at(spark, storage_dir)
     columns = f"{source.columns}, batch bigint"
-    increments = replace(source, layer="increments", columns=columns, partitioned_by=("batch",))
+    increments = Table("increments", source.name, columns, partitioned_by=("batch",))
     query = append_updates_to(warehouse, increments, open_tables(spark, data_dir).stream(source))
     catch_up([query])
     batches = [progress.batchId for progress in query.recentProgress if progress.numInputRows]

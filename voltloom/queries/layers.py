@@ -121,6 +121,5 @@ def _ingest(job: Medallion, feed: Feed) -> DataFrame:
 
 
 def _conform(job: Medallion, feed: Feed) -> DataFrame:
-    catch_up([job.ingest(feed)])
-    catch_up(job.conform(feed))
+    job.take_to_silver(feed)
     return job.warehouse.read(feed.fact)

@@ -8,18 +8,28 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class Table:
-    """A table's layer, name, columns (as DDL) and the columns its folders are split by."""
+    """A table's layer, name and columns (as DDL), and how its files are split into folders.
+
+    That is either by the columns `partitioned_by`, or for a table that streams append to, by the
+    UTC `day` of the timestamp column `filed_by`.
+    """
 
     layer: str
     name: str
     columns: str
     partitioned_by: tuple[str, ...] = ()
+    filed_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
         """The declared schema. Parsing it takes an active session."""
         return StructType.fromDDL(self.columns)
 
+    @property
+    def stored_columns(self) -> str:
+        """The columns that Spark sees in the table's folder."""
+        return f"{self.columns}, day date" if self.filed_by else self.columns
+
 
 METER_READINGS = Table(
     "landing",
@@ -52,9 +62,14 @@ TARIFFS = Table(
     "service_band string, tariff_price_per_kwh double, effective_from string, notes string",
 )
 
-BRONZE_METERS = Table("bronze", "bronze_meters", METER_READINGS.columns)
-BRONZE_TRANSFORMERS = Table("bronze", "bronze_transformers", TRANSFORMER_SNAPSHOTS.columns)
-BRONZE_GRID_EVENTS = Table("bronze", "bronze_grid_events", GRID_EVENTS.columns)
+# Filed by arrival, a batch goes into one folder however late some of its rows are.
+ARRIVAL = "ingestion_time"
+
+BRONZE_METERS = Table("bronze", "bronze_meters", METER_READINGS.columns, filed_by=ARRIVAL)
+BRONZE_TRANSFORMERS = Table(
+    "bronze", "bronze_transformers", TRANSFORMER_SNAPSHOTS.columns, filed_by=ARRIVAL
+)
+BRONZE_GRID_EVENTS = Table("bronze", "bronze_grid_events", GRID_EVENTS.columns, filed_by=ARRIVAL)
 
 FACT_METERS = Table(
     "silver",
@@ -62,18 +77,21 @@ FACT_METERS = Table(
     """meter_id bigint, transformer_id bigint, voltage_v double, current_a double,
     power_kw double, power_factor double, energy_kwh_interval double, event_time timestamp,
     ingestion_time timestamp""",
+    filed_by=ARRIVAL,
 )
 FACT_TRANSFORMERS = Table(
     "silver",
     "fact_transformers",
     """transformer_id bigint, capacity_kva bigint, load_kw double, load_pct double,
     status string, is_offline boolean, event_time timestamp, ingestion_time timestamp""",
+    filed_by=ARRIVAL,
 )
 FACT_GRID_EVENTS = Table(
     "silver",
     "fact_grid_events",
     """event_id string, transformer_id bigint, asset_type string, event_type string,
     event_direction string, is_trip boolean, event_time timestamp, ingestion_time timestamp""",
+    filed_by=ARRIVAL,
 )
 DIM_LOCATIONS = Table("silver", "dim_locations", TRANSFORMER_LOCATIONS.columns)
 DIM_TARIFFS = Table(

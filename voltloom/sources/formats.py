@@ -23,9 +23,11 @@ class FileFormat:
     is_typed: bool = True
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
+    # Stored types that the reader turns into a declared type without loss.
+    read_as: Mapping[str, str] = field(default_factory=dict)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET = FileFormat("parquet", read_as={"int": "bigint", "timestamp_ntz": "timestamp"})
 ORC = FileFormat("orc")
 JSON = FileFormat("json", is_typed=False, read_options=_STRICT_READ, write_options=_EXACT_WRITE)
 CSV = FileFormat(

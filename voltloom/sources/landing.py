@@ -16,14 +16,14 @@ class SchemaMismatch(ValueError):
     """Delivered data lacks a declared column or has it with another type."""
 
 
-def require_schema(table: Table, found: StructType) -> None:
-    """Raise SchemaMismatch unless `found` has every column of `table` with its declared type."""
+def require_schema(table: Table, found: StructType, read_as: Mapping[str, str]) -> None:
+    """Raise SchemaMismatch unless each declared column is found with its type or one read as it."""
     types = {field.name: field.dataType.simpleString() for field in found}
-    problems = [
-        f"{field.name} is {types.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
-        for field in table.schema
-        if types.get(field.name) != field.dataType.simpleString()
-    ]
+    problems = []
+    for field in table.schema:
+        actual, declared = types.get(field.name, "missing"), field.dataType.simpleString()
+        if declared not in (actual, read_as.get(actual)):
+            problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
         raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
 
@@ -61,7 +61,7 @@ class Landing:
         """
         path, kind = self.locate(table)
         if kind.is_typed and files.has_data(self.spark, path):
-            require_schema(table, self.spark.read.load(path, kind.name).schema)
+            require_schema(table, self.spark.read.load(path, kind.name).schema, kind.read_as)
         if files.is_file(self.spark, path):
             # Spark streams only from folders and patterns, so name the file by a pattern.
             path = f"{self.root}/{{{table.name}}}.{kind.name}"
@@ -76,7 +76,7 @@ class Landing:
 
     def append(self, table: Table, delivery: DataFrame) -> bool:
         """Add a delivery to a log as new files. An empty one writes nothing and gives False."""
-        require_schema(table, delivery.schema)
+        require_schema(table, delivery.schema, read_as={})
         if delivery.isEmpty():
             return False
         path, kind = self.locate(table)

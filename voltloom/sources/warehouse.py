@@ -38,7 +38,7 @@ class Warehouse:
             raise UnknownTable(f"{table.name} lies in the landing area, not in {self.root}")
         if not files.exists(self.spark, self.path(table)):
             return self.empty(table)
-        rows = self.spark.read.load(self.path(table), TABLE_FORMAT, table.schema)
+        rows = self.spark.read.load(self.path(table), TABLE_FORMAT, table.stored_columns)
         return rows.select(table.schema.names)
 
     def empty(self, table: Table) -> DataFrame:
@@ -49,7 +49,8 @@ class Warehouse:
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
         reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
-        return reader.load(self.path(table), TABLE_FORMAT, table.schema)
+        rows = reader.load(self.path(table), TABLE_FORMAT, table.stored_columns)
+        return rows.select(table.schema.names)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole contents of a table without partitions.
@@ -61,7 +62,7 @@ class Warehouse:
         marked = rows.select(*table.schema.names, F.lit(True).alias("current"))
         self._swap_in(table, marked.observe(written, F.count("*").alias("rows")), ["current"])
         if not written.get["rows"]:
-            self.initialise(table, self.empty(table))
+            self._overwrite_folder(table, "current=true", self.empty(table))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in; a job that fails replaces none."""
@@ -76,13 +77,16 @@ class Warehouse:
 
     def write_batch(self, table: Table, number: int, rows: DataFrame) -> None:
         """Write `rows` as the partition `batch=number`; writing it again leaves one copy."""
-        rows.write.save(f"{self.path(table)}/batch={number}", TABLE_FORMAT, "overwrite")
+        self._overwrite_folder(table, f"batch={number}", rows)
 
     def register(self, *tables: Table) -> None:
         """Let SQL in this session query the tables' present contents by name."""
         for table in tables:
             self.read(table).createOrReplaceTempView(table.name)
 
+    def _overwrite_folder(self, table: Table, partition: str, rows: DataFrame) -> None:
+        rows.write.save(f"{self.path(table)}/{partition}", TABLE_FORMAT, "overwrite")
+
     def _swap_in(self, table: Table, rows: DataFrame, partitions: list[str]) -> None:
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path(table), TABLE_FORMAT, "overwrite", partitions)

@@ -12,7 +12,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voltloom.functions.clock import interval
+from voltloom.functions.clock import interval, utc_date
 from voltloom.operators.rules import reporting_violations
 from voltloom.session import is_single_machine
 from voltloom.sources.catalog import Table
@@ -34,7 +34,9 @@ def append_to(
     warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append a stream to a table exactly once; readers see only whole, committed batches."""
-    writer = rows.select(table.schema.names).writeStream.format(TABLE_FORMAT)
+    folders = {"day": utc_date(table.filed_by)} if table.filed_by else {}
+    filed = rows.select(table.schema.names).withColumns(folders)
+    writer = filed.writeStream.format(TABLE_FORMAT).partitionBy(*folders)
     return _start(writer.option("path", warehouse.path(table)), warehouse, table, every)
 
 

@@ -1,7 +1,7 @@
 """Append-only results over streams of silver facts, with state bounded by a watermark.
 
-The watermark trails the newest event time by the allowed lateness. A result is emitted once, when
-the watermark passes it, and rows that are delivered after that are dropped.
+The watermark trails the newest event time by the allowed lateness. A window is emitted once, when
+the watermark passes its end, and rows that are delivered for it afterwards are dropped.
 """
 
 from datetime import timedelta
@@ -88,9 +88,10 @@ def overload_alerts(
 def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> DataFrame:
     """Each reading once, however often it is resent within the `horizon`.
 
-    Copies agree in everything but ingestion_time; a resend with a corrected value stays. Unlike
-    dropDuplicates, an aggregate merges a flood of copies before they are shuffled to one task. So
-    this is one, to be run in update mode, and a reading passes in the only batch that has seen it.
+    Copies agree in everything but ingestion_time; a resend with a corrected value stays.
+
+    Run this in update mode. It is an aggregate because that, unlike dropDuplicates, merges a flood
+    of copies before they are shuffled to one task. A reading is new if only one batch has seen it.
     """
     # Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
     lateness = horizon + timedelta(milliseconds=1)
