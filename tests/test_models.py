@@ -127,6 +127,38 @@ def test_rewriting_the_future_changes_no_earlier_prediction(
     assert_same_rows(predictions(other, "other"), expected)
 
 
+def test_the_outlook_covers_the_window_after_each_last_finished_one(spark, any_landing):
+    result = learned.next_window_outlook(spark, any_landing)
+
+    assert_matches_sql(
+        result.select("transformer_id", "window_start", "previous_kw"),
+        any_landing,
+        f"""SELECT transformer_id, max(window_end) AS window_start,
+            arg_max_null(avg_load_kw, window_end) AS previous_kw
+        FROM ({statement("transformer_health")})
+        WHERE window_end <= (SELECT max(ingestion_time) FROM ({statement("conform_transformers")}))
+        GROUP BY transformer_id""",
+    )
+    for risk, previous, forecast in rows_of(result, *result.columns[2:]):
+        assert 0 < risk < 1
+        assert forecast is None if previous is None else math.isfinite(forecast)
+
+
+def test_the_outlook_continues_a_trend_and_singles_out_a_flapping_breaker(spark, landing_dir):
+    times = range(0, 40 * WINDOW + 300, 30)
+    grid = Grid(
+        snapshots=[snapshot(k, when, when / 300) for k in (1, 2) for when in times],
+        events=[trip("t", 2, when) for when in times[::40]],
+    )
+
+    result = learned.next_window_outlook(spark, grid.land(landing_dir))
+
+    steady, flapping = result.orderBy("transformer_id").collect()
+    assert rows_of(result, "window_start") == [(at(40 * WINDOW),)] * 2
+    assert steady.trip_probability < 0.2 and flapping.trip_probability > 0.5
+    assert steady.forecast_kw - steady.previous_kw == pytest.approx(3, abs=0.5)
+
+
 def assert_tight_segments(result):
     table = np.array(rows_of(result.drop("meter_id")))
     features, labels = table[:, :3], table[:, 3]

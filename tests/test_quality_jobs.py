@@ -9,7 +9,9 @@ from tests.helpers import assert_same_rows, data_files, rows_of
 from voltloom.operators import rules
 from voltloom.plans.daily_gate import DailyGate
 from voltloom.plans.definitions import METER_FEED
+from voltloom.plans.medallion import Medallion
 from voltloom.plans.validation import CLEAN_READINGS
+from voltloom.queries.dashboard import total_energy
 from voltloom.queries.quality import validate_readings
 from voltloom.sources.catalog import METER_READINGS
 from voltloom.sources.landing import Landing
@@ -45,6 +47,29 @@ def test_reloading_doubles_nothing_and_a_refused_reload_keeps_the_stored_day(spa
     assert rows_of(warehouse.read(gate.fact), "meter_id") == [(1,)]
 
 
+def test_gold_is_built_from_gated_facts(spark, landing_dir, warehouse):
+    DailyGate(warehouse, METER_FEED).load(frame(spark, METER_READINGS, [reading(1, 1, 0)]))
+
+    Medallion(Landing(spark, landing_dir), warehouse).refresh()
+
+    assert rows_of(total_energy(spark, warehouse.root)) == [(0.02,)]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_gate_and_a_stream_cannot_share_a_fact_table(spark, landing_dir, warehouse, step):
+    landing = Landing(spark, Grid([reading(1, 1, 0)]).land(landing_dir))
+    first, second = [
+        lambda: DailyGate(warehouse, METER_FEED).load(landing.read(METER_READINGS)),
+        lambda: Medallion(landing, warehouse).take_to_silver(METER_FEED),
+    ][::step]
+    first()
+
+    with pytest.raises(ValueError, match="fact_meters"):
+        second()
+
+    assert warehouse.read(METER_FEED.fact).count() == 1
+
+
 def test_an_enforced_rule_survives_column_pruning_and_treats_null_as_broken(spark, landing_dir):
     Grid([reading(1, 1, 0), reading(2, 1, 0, power_kw=None)]).land(landing_dir)
     stored = Landing(spark, landing_dir).read(METER_READINGS)

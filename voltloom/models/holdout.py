@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.functions.clock import HOUR, micros
+from voltloom.functions.clock import HOUR, WINDOW, micros, period_start
 
 HOLDOUT = 72 * HOUR
 
@@ -17,6 +17,18 @@ def cut_before_end(rows: DataFrame, time: str, holdout: timedelta) -> Column:
     return F.timestamp_micros(F.lit(last).cast("long") - micros(holdout))
 
 
+def in_finished_windows(rows: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """The rows of windows that had ended by the last arrival; others would look cut short."""
+    last_arrival = rows.agg(F.max("ingestion_time")).scalar()
+    return rows.where(F.col("event_time") < period_start(last_arrival, window))
+
+
+def latest_per_transformer(examples: DataFrame, time: str) -> DataFrame:
+    """Each transformer's example with the greatest `time`."""
+    latest = F.max_by(F.struct("*"), time).alias("latest")
+    return examples.groupBy("transformer_id").agg(latest).select("latest.*")
+
+
 def vectorised(examples: DataFrame) -> DataFrame:
     """The examples with their `features` array as the vector that Spark ML takes."""
     return examples.withColumn("features", array_to_vector(F.col("features")))

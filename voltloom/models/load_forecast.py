@@ -19,7 +19,13 @@ from voltloom.functions.clock import (
     shifted,
 )
 from voltloom.functions.exact import exact
-from voltloom.models.holdout import HOLDOUT, cut_before_end, vectorised
+from voltloom.models.holdout import (
+    HOLDOUT,
+    cut_before_end,
+    in_finished_windows,
+    latest_per_transformer,
+    vectorised,
+)
 from voltloom.sources.scratch import checkpointed
 
 # Automatic reclosing is over by then, so a longer outage tends to last.
@@ -124,3 +130,11 @@ def backtest(
     held_out = F.col("window_start") >= cut_before_end(windows, "window_start", holdout)
     examples = checkpointed(examples_of(windows, window).where(F.col("actual_kw").isNotNull()))
     return forecast(train(examples.where(~held_out)), examples.where(held_out))
+
+
+def look_ahead(snapshots: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """Train on all finished windows; forecast the one after each transformer's last with a load."""
+    windows = window_features(in_finished_windows(snapshots, window), window)
+    examples = checkpointed(examples_of(windows, window))
+    model = train(examples.where(F.col("actual_kw").isNotNull()))
+    return forecast(model, latest_per_transformer(examples, "window_start")).drop("actual_kw")

@@ -7,7 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import TICK, WINDOW, micros, micros_between, period_start, shifted
-from voltloom.models.holdout import HOLDOUT, cut_before_end, vectorised
+from voltloom.models.holdout import (
+    HOLDOUT,
+    cut_before_end,
+    in_finished_windows,
+    latest_per_transformer,
+    vectorised,
+)
 from voltloom.operators.outages import distinct_trips
 from voltloom.sources.scratch import checkpointed
 
@@ -83,3 +89,10 @@ def backtest(
     examples = checkpointed(examples_of(snapshots, events, window))
     held_out = F.col("as_of") >= cut_before_end(examples, "as_of", holdout)
     return score(train(examples.where(~held_out)), examples.where(held_out))
+
+
+def look_ahead(snapshots: DataFrame, events: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """Train on all known outcomes; score the window after each transformer's last finished one."""
+    examples = checkpointed(examples_of(in_finished_windows(snapshots, window), events, window))
+    model = train(examples.where(F.col("as_of") <= cut_before_end(examples, "as_of", window)))
+    return score(model, latest_per_transformer(examples, "as_of")).drop("tripped")

@@ -1,7 +1,8 @@
 """Load a feed into silver as one all-or-nothing update per day of arrival.
 
-This suits backfills, where one bad day should not hold up the others. It keeps fact tables of its
-own, `daily_fact_meters` and so on, because a streamed table takes no other writer.
+This suits backfills, where one bad day should not hold up the others. It fills the fact tables in
+place of the streams, so it needs a warehouse that they do not write to; `Medallion.refresh` then
+builds gold from them as usual.
 """
 
 from dataclasses import dataclass
@@ -27,8 +28,8 @@ class DailyGate:
     @cached_property
     def fact(self) -> Table:
         """The fact table, with one partition per committed update."""
-        columns = f"{self.feed.fact.columns}, update_date date"
-        return Table("silver", f"daily_{self.feed.fact.name}", columns, ("update_date",))
+        fact = self.feed.fact
+        return Table(fact.layer, fact.name, fact.stored_columns, partitioned_by=("day",))
 
     @cached_property
     def verdicts(self) -> Table:
@@ -43,11 +44,11 @@ class DailyGate:
         Once the clean days are stored, any refused ones raise a RuleViolation that names each
         with its broken rules. All days are checked in one pass and written in another.
         """
-        rows = self.feed.conform(raw).withColumn("update_date", utc_date("ingestion_time"))
+        rows = self.feed.conform(raw).withColumn("day", utc_date("ingestion_time"))
         self.warehouse.replace(self.verdicts, self._check(rows))
         refused = self.warehouse.read(self.verdicts).where(F.col("violating_rows") > 0)
         reasons = dict(refused.select("update_date", "broken_rules").collect())
-        clean = rows.where(~F.col("update_date").isin(list(reasons)))
+        clean = rows.where(~F.col("day").isin(list(reasons)))
         with rules.reporting_violations():
             self.warehouse.replace_partitions(self.fact, rules.enforced(clean, self.feed.rules))
         if reasons:
@@ -56,7 +57,7 @@ class DailyGate:
 
     def report(self) -> DataFrame:
         """The last load's verdicts, each with the number of that day's rows now in silver."""
-        stored = self.warehouse.read(self.fact).groupBy("update_date").count()
+        stored = self.warehouse.read(self.fact).groupBy(F.col("day").alias("update_date")).count()
         verdicts = self.warehouse.read(self.verdicts)
         return verdicts.join(stored, "update_date", "left").select(
             F.lit(self.feed.log.name).alias("feed"),
@@ -69,7 +70,7 @@ class DailyGate:
             F.when(~F.bool_and(rules.keeps(rule)), name)
             for name, rule in sorted(self.feed.rules.items())
         )
-        return rows.groupBy("update_date").agg(
+        return rows.groupBy(F.col("day").alias("update_date")).agg(
             F.count("*").alias("row_count"),
             F.count_if(~rules.keeps_all(self.feed.rules)).alias("violating_rows"),
             F.concat_ws(",", *broken).alias("broken_rules"),

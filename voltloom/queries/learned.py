@@ -3,20 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.models import anomalies, segments
-from voltloom.models.load_forecast import backtest as backtest_load
-from voltloom.models.trip_risk import backtest as backtest_trips
+from voltloom.models import load_forecast as load_model
+from voltloom.models import trip_risk as trip_model
 from voltloom.plans.definitions import read_tables
 from voltloom.sources.catalog import FACT_GRID_EVENTS, FACT_METERS, FACT_TRANSFORMERS
 
 
 def load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-window load forecasts for the last 72 hours, from a model trained on the time before."""
-    return backtest_load(*read_tables(spark, data_dir, FACT_TRANSFORMERS))
+    return load_model.backtest(*read_tables(spark, data_dir, FACT_TRANSFORMERS))
 
 
 def trip_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip probabilities for the last 72 hours, from a model trained on the time before."""
-    return backtest_trips(*read_tables(spark, data_dir, FACT_TRANSFORMERS, FACT_GRID_EVENTS))
+    return trip_model.backtest(*read_tables(spark, data_dir, FACT_TRANSFORMERS, FACT_GRID_EVENTS))
+
+
+def next_window_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transformer's trip probability and expected load after its last finished window."""
+    snapshots, events = read_tables(spark, data_dir, FACT_TRANSFORMERS, FACT_GRID_EVENTS)
+    risks = trip_model.look_ahead(snapshots, events).withColumnRenamed("as_of", "window_start")
+    return risks.join(load_model.look_ahead(snapshots), ["transformer_id", "window_start"], "left")
 
 
 def meter_segments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,10 @@ class Warehouse:
         """The folder in which a table's writer records how far it has come."""
         return f"{self.root}/_progress/{table.layer}/{table.name}"
 
+    def is_streamed(self, table: Table) -> bool:
+        """Whether a stream appends to the table. Readers then see only the files in its log."""
+        return files.exists(self.spark, f"{self.path(table)}/_spark_metadata")
+
     def read(self, table: Table) -> DataFrame:
         """The whole table as it is now; empty if nothing has been written to it yet."""
         if table.layer == "landing":
@@ -68,6 +72,8 @@ class Warehouse:
         """Replace the partitions that `rows` fall in; a job that fails replaces none."""
         if not table.partitioned_by:
             raise ValueError(f"{table.name} has no partitions")
+        if self.is_streamed(table):
+            raise ValueError(f"A stream keeps {table.name}, so readers would not see other rows")
         self._swap_in(table, rows.select(table.schema.names), list(table.partitioned_by))
 
     def initialise(self, table: Table, rows: DataFrame) -> None:

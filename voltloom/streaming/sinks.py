@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from voltloom.functions.clock import interval, utc_date
 from voltloom.operators.rules import reporting_violations
 from voltloom.session import is_single_machine
+from voltloom.sources import files
 from voltloom.sources.catalog import Table
 from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse
 
@@ -34,6 +35,8 @@ def append_to(
     warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
 ) -> StreamingQuery:
     """Append a stream to a table exactly once; readers see only whole, committed batches."""
+    if not warehouse.is_streamed(table) and files.has_data(warehouse.spark, warehouse.path(table)):
+        raise ValueError(f"{table.name} holds rows from a batch job, which a stream would hide")
     folders = {"day": utc_date(table.filed_by)} if table.filed_by else {}
     filed = rows.select(table.schema.names).withColumns(folders)
     writer = filed.writeStream.format(TABLE_FORMAT).partitionBy(*folders)
