@@ -1,5 +1,6 @@
 """The five gold tables on a grid small enough to work out by hand."""
 
+import math
 from dataclasses import replace
 from datetime import date, timedelta
 
@@ -132,6 +133,16 @@ def test_a_rating_of_zero_gives_no_load_percentage(table):
     assert rows_of(rows.where("transformer_id = 9"), "load_pct", "headroom_kva") == [(None, -3.0)]
 
 
+def test_garbled_measures_count_as_missing(table):
+    garbled = metered(1, 1, 0, math.nan, 1, math.inf, 3.4e38, -math.inf)
+    rows = {"readings": [reading(1, 1, 0), garbled], "snapshots": [snapshot(1, 0, math.nan)]}
+
+    assert rows_of(table(catalog.AREA_DEMAND, **rows), "total_load_kw", "avg_voltage_v") == [
+        (2.4, 240)
+    ]
+    assert rows_of(table(catalog.FACT_TRANSFORMERS, **rows), "load_pct") == [(None,)]
+
+
 def test_window_and_cadence_are_parameters(table):
     hour, minute = timedelta(hours=1), timedelta(minutes=1)
     snapshots = table(catalog.FACT_TRANSFORMERS).where("transformer_id = 1")

@@ -24,8 +24,10 @@ from voltloom.plans.medallion import Medallion, inventory
 from voltloom.queries.index import QUERIES
 from voltloom.queries.sql import statement
 from voltloom.sources import catalog
-from voltloom.sources.landing import Landing
+from voltloom.sources.landing import Landing, SchemaMismatch
 from voltloom.sources.warehouse import Warehouse
+from voltloom.streaming.live_tables import LIVE_BILLS, keep_bills
+from voltloom.streaming.sinks import running
 
 CLEAN = Grid([reading(1, 1, 0)], [snapshot(1, 0)], [trip("", 1, 0)])
 SECOND = timedelta(seconds=1)
@@ -138,6 +140,22 @@ def test_a_refused_update_can_be_resumed_by_setting_rows_aside(job):
     ]
 
 
+def test_a_list_without_one_of_its_columns_is_refused_rather_than_billed_at_zero(spark, job):
+    renamed = job.landing.read(catalog.TARIFFS).withColumnRenamed("tariff_price_per_kwh", "price")
+    wrong = spark.createDataFrame([("A", 1.0, "2026-01-01", None)], renamed.schema)
+    wrong.write.parquet(f"{job.landing.root}/tariffs.parquet", mode="overwrite")
+
+    with pytest.raises(SchemaMismatch, match="tariff_price_per_kwh is missing"):
+        job.refresh()
+
+
+def test_a_query_on_a_half_built_warehouse_names_the_missing_table(spark, job):
+    job.take_to_silver(METER_FEED)
+
+    with pytest.raises(catalog.UnknownTable, match="dim_locations"):
+        QUERIES["billing_summary"](spark, job.warehouse.root)
+
+
 def test_a_backlog_is_committed_in_several_batches(job):
     for meter in range(3):
         Grid([reading(meter, 1, 0)]).land(job.landing.root)
@@ -158,7 +176,7 @@ def test_a_continuous_job_picks_up_deliveries_until_it_is_stopped(job):
             for expected in (1, 2):
                 CLEAN.land(job.landing.root)
                 deadline = time.monotonic() + 120
-                while job.warehouse.read(catalog.FACT_METERS).count() < expected:
+                while job.warehouse.read_or_empty(catalog.FACT_METERS).count() < expected:
                     assert time.monotonic() < deadline and not outcome.done()
                     time.sleep(0.2)
         finally:
@@ -169,6 +187,20 @@ def test_a_continuous_job_picks_up_deliveries_until_it_is_stopped(job):
     assert rows_of(job.warehouse.read(catalog.BILLING_BY_AREA), "total_cost_naira") == [(4.0,)]
 
 
+def test_a_running_live_table_outlives_a_refresh_and_takes_up_its_prices(job):
+    Grid(locations=[location(1)]).land(job.landing.root)
+    job.update()
+
+    with running([keep_bills(job.warehouse, job.warehouse, SECOND)]) as (bills,):
+        bills.processAllAvailable()
+        Grid([reading(1, 1, 0)], tariffs=[tariff("A", 100.0)]).land(job.landing.root)
+        job.refresh()
+        job.take_to_silver(METER_FEED)
+        bills.processAllAvailable()
+
+    assert rows_of(job.warehouse.read(LIVE_BILLS), "estimated_cost_naira") == [(2.0,)]
+
+
 def test_a_continuous_job_ends_with_the_error_of_a_failed_stream(job):
     Grid([reading(None, 1, 0)]).land(job.landing.root)
     stop = threading.Event()

@@ -12,7 +12,7 @@ from voltloom.plans.definitions import METER_FEED
 from voltloom.plans.medallion import Medallion
 from voltloom.plans.validation import CLEAN_READINGS
 from voltloom.queries.dashboard import total_energy
-from voltloom.queries.quality import validate_readings
+from voltloom.queries.quality import quality_gate, validate_readings
 from voltloom.sources.catalog import METER_READINGS
 from voltloom.sources.landing import Landing
 
@@ -48,7 +48,8 @@ def test_reloading_doubles_nothing_and_a_refused_reload_keeps_the_stored_day(spa
 
 
 def test_gold_is_built_from_gated_facts(spark, landing_dir, warehouse):
-    DailyGate(warehouse, METER_FEED).load(frame(spark, METER_READINGS, [reading(1, 1, 0)]))
+    undated = {**reading(None, 1, 0), "ingestion_time": None}
+    quality_gate(spark, Grid([reading(1, 1, 0), undated]).land(landing_dir), warehouse.root)
 
     Medallion(Landing(spark, landing_dir), warehouse).refresh()
 
@@ -70,12 +71,12 @@ def test_the_gate_and_a_stream_cannot_share_a_fact_table(spark, landing_dir, war
     assert warehouse.read(METER_FEED.fact).count() == 1
 
 
-def test_an_enforced_rule_survives_column_pruning_and_treats_null_as_broken(spark, landing_dir):
+def test_an_enforced_rule_survives_later_filters_and_treats_null_as_broken(spark, landing_dir):
     Grid([reading(1, 1, 0), reading(2, 1, 0, power_kw=None)]).land(landing_dir)
     stored = Landing(spark, landing_dir).read(METER_READINGS)
 
     with pytest.raises(rules.RuleViolation, match="draws_power"), rules.reporting_violations():
-        rules.enforced(stored, {"draws_power": "power_kw > 0"}).count()
+        rules.enforced(stored, {"draws_power": "power_kw > 0"}).where("meter_id = 0").count()
 
 
 def test_clean_and_quarantined_readings_add_up_to_the_feed_after_reruns(

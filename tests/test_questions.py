@@ -59,6 +59,11 @@ EXPECTED = {
     "How many outages did meter 10 have?": (None, None),
     "Which meter had the most outages?": (None, None),
     "How many outages were there in Atlantis?": (None, None),
+    "Which transformer has the minimum uptime?": ("2", 96.67),
+    "Total energy in kWh this year": (None, 31),
+    "Total energy in 2025": (None, None),
+    "Energy cost last year": (None, None),
+    "energy cost in atlantis": (None, None),
     "Will it rain tomorrow?": (None, None),
     "": (None, None),
     None: (None, None),

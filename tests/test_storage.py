@@ -64,6 +64,13 @@ def test_hand_written_files_are_read_strictly_and_in_utc(spark, tmp_path):
         landing.read(METER_READINGS).collect()
 
 
+def test_an_input_in_two_formats_is_refused(spark, landing_dir):
+    Path(landing_dir, "meter_readings.json").write_text("{}")
+
+    with pytest.raises(SchemaMismatch, match="more than one format"):
+        Landing(spark, landing_dir).read(METER_READINGS)
+
+
 def test_an_empty_delivery_writes_nothing(spark, tmp_path):
     landing = Landing(spark, str(tmp_path))
 

@@ -26,11 +26,13 @@ def deliver(spark, landing_dir, warehouse):
 
 
 def test_a_table_scan_returns_only_new_rows_and_a_mirror_gains_each_once(deliver):
-    for name, so_far in [("a", "a"), ("", "a"), ("b", "ab")]:
-        added = deliver(by_name.stream_table_scan, events=[trip(n, 1, 0) for n in name])
+    steps = [("a", -1, "a", "a"), ("", 0, "", "a"), ("b", 0, "b", "ab"), ("", 0, "b", "ab")]
+    for landed, seen, unseen, so_far in steps:
+        scan = partial(by_name.stream_table_scan, after_batch=seen)
+        added = deliver(scan, events=[trip(n, 1, 0) for n in landed])
         mirror = deliver(partial(by_name.stream_append_sink, table="bronze_grid_events"))
 
-        assert rows_of(added, "event_id") == [(n,) for n in name]
+        assert rows_of(added, "event_id") == [(n,) for n in unseen]
         assert rows_of(mirror, "event_id") == [(n,) for n in so_far]
 
 

@@ -59,6 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--storage", help="where the query keeps its tables")
     query.add_argument("--area", help="the area's name, for area_period_cost")
     query.add_argument("--table", help="the table's name, for queries that work on any table")
+    query.add_argument("--after-batch", type=int, help="the last batch seen, for stream_table_scan")
 
     sql = commands.add_parser("sql", parents=[reading], help="run SQL on the thirteen tables")
     sql.set_defaults(command=_sql)
@@ -106,8 +107,13 @@ def _list(_: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     query = QUERIES[args.name]
-    given = {"storage_dir": args.storage, "area": args.area, "table": args.table}
-    options = {name: value for name, value in given.items() if value}
+    given = {
+        "storage_dir": args.storage,
+        "area": args.area,
+        "table": args.table,
+        "after_batch": args.after_batch,
+    }
+    options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"voltloom: {args.name} takes no {' or '.join(sorted(unknown))}")
     _emit(query(build_session(), args.data, **options), args)

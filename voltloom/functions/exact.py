@@ -3,8 +3,7 @@
 Bills must not depend on the order in which Spark adds readings up, and rounding ties are common
 when inputs have only a few decimals. So a measure is turned into a whole number of its smallest
 unit (2.345 kW is 2345), worked on as a 64-bit integer and turned back into a double last. This
-gives the results of DecimalType without building a BigDecimal for every reading. A figure too large
-for 64 bits, some 10**13 kWh, fails the job under Spark's default ANSI mode.
+gives the results of DecimalType without building a BigDecimal for every reading.
 """
 
 from __future__ import annotations
@@ -118,9 +117,13 @@ class Exact:
 
 
 def exact(name: str) -> Exact:
-    """Read the double column `name` as the decimal that it stands for."""
+    """Read the double column `name` as the decimal that it stands for.
+
+    NaN, infinity and values beyond 64 bits stand for none and count as missing, so that one
+    garbled reading cannot block every later refresh.
+    """
     places = PLACES[name]
-    return Exact(F.rint(F.col(name) * float(10**places)).cast("long"), places)
+    return Exact(F.rint(F.col(name) * float(10**places)).try_cast("long"), places)
 
 
 def whole(value: Column | int) -> Exact:

@@ -22,9 +22,9 @@ def meter_windows(readings: DataFrame, window: timedelta = WINDOW) -> DataFrame:
         F.sum(exact("power_kw").units).alias("power_units"),
         F.sum(exact("energy_kwh_interval").units).alias("energy_units"),
         F.sum(exact("voltage_v").units).alias("voltage_units"),
-        F.count("voltage_v").alias("voltage_count"),
+        F.count(exact("voltage_v").units).alias("voltage_count"),
         F.sum(exact("power_factor").units).alias("factor_units"),
-        F.count("power_factor").alias("factor_count"),
+        F.count(exact("power_factor").units).alias("factor_count"),
     )
 
 

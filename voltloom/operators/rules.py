@@ -54,10 +54,12 @@ def failing(rows: DataFrame, rules: Rules, column: str = "broken_rules") -> Data
 def enforced(rows: DataFrame, rules: Rules) -> DataFrame:
     """All rows, but any job that reads one that breaks a rule fails and names the rule.
 
-    Make this the last step before a write: a later filter could be moved ahead of the check and
-    hide a bad row. It is a filter itself because an unused checking column would be pruned.
+    The check is a filter, because an unused column would be pruned. Naming the partition makes it
+    non-deterministic to the optimiser, which then moves neither it nor later filters across it.
     """
-    refusal = F.raise_error(F.concat(F.lit(_FAILURE), broken(rules)))
+    refusal = F.raise_error(
+        F.format_string(f"{_FAILURE}%s in partition %d", broken(rules), F.spark_partition_id())
+    )
     return rows.where(F.when(keeps_all(rules), True).otherwise(refusal.isNotNull()))
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
 from voltloom.operators import rules
+from voltloom.operators.joins import broadcast_if_small
 from voltloom.plans.definitions import Feed
 from voltloom.sources.catalog import Table
 from voltloom.sources.warehouse import Warehouse
@@ -48,11 +49,12 @@ class DailyGate:
         self.warehouse.replace(self.verdicts, self._check(rows))
         refused = self.warehouse.read(self.verdicts).where(F.col("violating_rows") > 0)
         reasons = dict(refused.select("update_date", "broken_rules").collect())
-        clean = rows.where(~F.col("day").isin(list(reasons)))
+        same_day = F.col("day").eqNullSafe(F.col("update_date"))
+        clean = rows.join(broadcast_if_small(refused, len(reasons)), same_day, "left_anti")
         with rules.reporting_violations():
             self.warehouse.replace_partitions(self.fact, rules.enforced(clean, self.feed.rules))
         if reasons:
-            days = "; ".join(f"{day} breaks {reasons[day]}" for day in sorted(reasons))
+            days = "; ".join(f"{day} breaks {reasons[day]}" for day in sorted(reasons, key=str))
             raise rules.RuleViolation(f"Refused updates of {self.feed.log.name}: {days}")
 
     def report(self) -> DataFrame:

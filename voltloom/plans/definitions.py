@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.operators import billing, conform, demand, health, outages, rules
-from voltloom.sources import catalog, files
+from voltloom.sources import catalog
 from voltloom.sources.catalog import (
     BILLING_SUMMARY,
     DIM_LOCATIONS,
@@ -16,6 +16,7 @@ from voltloom.sources.catalog import (
     FACT_METERS,
     FACT_TRANSFORMERS,
     Table,
+    TableSource,
 )
 from voltloom.sources.landing import Landing
 from voltloom.sources.warehouse import Warehouse
@@ -111,10 +112,10 @@ class LandingView:
         return raw if table == feed.bronze else feed.facts(raw)
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Warehouse | LandingView:
+def open_tables(spark: SparkSession, data_dir: str) -> TableSource:
     """The stored tables if `data_dir` is a warehouse, and otherwise views of it as a landing."""
     warehouse = Warehouse(spark, data_dir)
-    if files.exists(spark, warehouse.path(FACT_METERS)):
+    if warehouse.has(FACT_METERS):
         return warehouse
     return LandingView(Landing(spark, data_dir))
 

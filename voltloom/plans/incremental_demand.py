@@ -10,7 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 from voltloom.concurrency import side_by_side
 from voltloom.functions.clock import utc_date
 from voltloom.operators import demand
-from voltloom.sources.catalog import AREA_DEMAND, Table
+from voltloom.sources.catalog import (
+    AREA_DEMAND,
+    DIM_LOCATIONS,
+    FACT_METERS,
+    FACT_TRANSFORMERS,
+    Table,
+    TableSource,
+)
 from voltloom.sources.upsert import UpsertTable, in_partitions_of
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import update_with
@@ -88,20 +95,14 @@ class IncrementalDemand:
             lambda old, new: _overlay(old, new, F.lit(delivery)),
         )
 
-    def follow(
-        self,
-        readings: DataFrame,
-        snapshots: DataFrame,
-        locations: DataFrame,
-        every: timedelta | None = None,
-    ) -> StreamingQuery:
-        """Start applying each batch of the streams `readings` and `snapshots` as a delivery."""
-        both = readings.drop("current_a", "ingestion_time").unionByName(
-            snapshots.select("transformer_id", "capacity_kva"), allowMissingColumns=True
-        )
+    def follow(self, source: TableSource, every: timedelta | None = None) -> StreamingQuery:
+        """Start applying each batch of the source's new readings and snapshots as a delivery."""
+        readings = source.stream(FACT_METERS).drop("current_a", "ingestion_time")
+        ratings = source.stream(FACT_TRANSFORMERS).select("transformer_id", "capacity_kva")
+        both = readings.unionByName(ratings, allowMissingColumns=True)
 
         def apply_batch(delivery: str, batch: DataFrame) -> None:
-            is_reading = F.col("meter_id").isNotNull()
+            is_reading, locations = F.col("meter_id").isNotNull(), source.read(DIM_LOCATIONS)
             self.apply(delivery, batch.where(is_reading), batch.where(~is_reading), locations)
 
         return update_with(self.warehouse, DEMAND, both, apply_batch, every)
@@ -123,7 +124,8 @@ class IncrementalDemand:
     def _record(self, delivery: str, readings: DataFrame, snapshots: DataFrame) -> None:
         """Store the delivery's sums and record ratings in partitions that a retry overwrites."""
         sums = demand.meter_windows(readings).withColumn("date", utc_date("window.start"))
-        earlier = self.warehouse.read(CAPACITY_RECORDS).where(F.col("delivery") != delivery)
+        records = self.warehouse.read_or_empty(CAPACITY_RECORDS)
+        earlier = records.where(F.col("delivery") != delivery)
         matched = F.expr("a.transformer_id = b.transformer_id AND a.capacity_kva <= b.capacity_kva")
         ratings = demand.largest_capacity(snapshots.where(F.col("capacity_kva").isNotNull()))
         raised = ratings.alias("a").join(earlier.alias("b"), matched, "left_anti")

@@ -107,7 +107,11 @@ class Medallion:
         self.warehouse.register(*catalog.GOLD)
 
     def _replace_dimension(self, table: Table) -> None:
-        self.warehouse.replace(table, compute(table, self.landing.read))
+        def verified(source: Table) -> DataFrame:
+            self.landing.verify(source)
+            return self.landing.read(source)
+
+        self.warehouse.replace(table, compute(table, verified))
 
     def _replace_gold(self, lane: tuple[Table, ...]) -> None:
         for table in lane:
@@ -125,10 +129,10 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     def describe(table: Table) -> DataFrame:
         set_aside, energy = F.lit(0), F.lit(None)
         if table in rejected:
-            set_aside = warehouse.read(rejected[table]).agg(F.count("*")).scalar()
+            set_aside = warehouse.read_or_empty(rejected[table]).agg(F.count("*")).scalar()
         if "total_kwh" in table.schema.names:
             energy = exact("total_kwh").sum().to_double()
-        totals = warehouse.read(table).agg(
+        totals = warehouse.read_or_empty(table).agg(
             F.count("*").alias("row_count"), energy.cast("double").alias("total_kwh")
         )
         return totals.select(

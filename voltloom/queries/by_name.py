@@ -21,15 +21,15 @@ def stream_table_scan(
     data_dir: str,
     storage_dir: str | None = None,
     table: str = "fact_grid_events",
+    after_batch: int = -1,
 ) -> DataFrame:
-    """Only the rows added to a bronze or fact table since the last call on the same storage."""
+    """The rows added to a bronze or fact table after a numbered batch, each with its `batch`."""
     source, warehouse = table_named(table, BRONZE + FACTS), Warehouse.at(spark, storage_dir)
     columns = f"{source.columns}, batch bigint"
     increments = Table("increments", source.name, columns, partitioned_by=("batch",))
-    query = append_updates_to(warehouse, increments, open_tables(spark, data_dir).stream(source))
-    catch_up([query])
-    batches = [progress.batchId for progress in query.recentProgress if progress.numInputRows]
-    return warehouse.read(increments).where(F.col("batch").isin(batches)).drop("batch")
+    added = open_tables(spark, data_dir).stream(source)
+    catch_up([append_updates_to(warehouse, increments, added)])
+    return warehouse.read_or_empty(increments).where(F.col("batch") > after_batch)
 
 
 def stream_append_sink(

@@ -9,7 +9,6 @@ from voltloom.plans.definitions import open_tables
 from voltloom.plans.incremental_demand import IncrementalDemand
 from voltloom.sources.catalog import (
     DIM_LOCATIONS,
-    DIMENSIONS,
     FACT_GRID_EVENTS,
     FACT_METERS,
     FACT_TRANSFORMERS,
@@ -53,7 +52,7 @@ def stream_dedupe_readings(
     readings = watermarked.distinct_readings(open_tables(spark, data_dir).stream(FACT_METERS))
     warehouse = Warehouse.at(spark, storage_dir)
     catch_up([append_updates_to(warehouse, watermarked.DISTINCT_READINGS, readings)])
-    return warehouse.read(watermarked.DISTINCT_READINGS).drop("batch")
+    return warehouse.read_or_empty(watermarked.DISTINCT_READINGS).drop("batch")
 
 
 def stream_trip_bursts(
@@ -77,10 +76,8 @@ def stream_area_demand(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """The area_demand table kept current from the streams, restating only what new rows change."""
-    tables = open_tables(spark, data_dir)
     demand = IncrementalDemand(Warehouse.at(spark, storage_dir))
-    readings, snapshots = tables.stream(FACT_METERS), tables.stream(FACT_TRANSFORMERS)
-    catch_up([demand.follow(readings, snapshots, tables.read(DIM_LOCATIONS))])
+    catch_up([demand.follow(open_tables(spark, data_dir))])
     return demand.read()
 
 
@@ -88,29 +85,27 @@ def stream_billing_upsert(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Daily meter bills kept current from the reading stream, however late a reading is."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, storage_dir)
-    readings = tables.stream(FACT_METERS)
-    catch_up([live_tables.keep_bills(warehouse, readings, *map(tables.read, DIMENSIONS))])
-    return warehouse.read(live_tables.LIVE_BILLS).drop("energy_units")
+    warehouse = Warehouse.at(spark, storage_dir)
+    catch_up([live_tables.keep_bills(open_tables(spark, data_dir), warehouse)])
+    return warehouse.read_or_empty(live_tables.LIVE_BILLS).drop("energy_units")
 
 
 def stream_transformer_state(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Each transformer's latest load and status, for the real-time map."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, storage_dir)
-    snapshots, locations = tables.stream(FACT_TRANSFORMERS), tables.read(DIM_LOCATIONS)
-    catch_up([live_tables.keep_transformer_state(warehouse, snapshots, locations)])
-    return warehouse.read(live_tables.LIVE_TRANSFORMERS).drop("ingestion_time", "shard")
+    warehouse = Warehouse.at(spark, storage_dir)
+    catch_up([live_tables.keep_transformer_state(open_tables(spark, data_dir), warehouse)])
+    return warehouse.read_or_empty(live_tables.LIVE_TRANSFORMERS).drop("ingestion_time", "shard")
 
 
 def stream_outage_log(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """A live outage table: a trip opens a row and the next breaker event settles it."""
-    tables, warehouse = open_tables(spark, data_dir), Warehouse.at(spark, storage_dir)
-    catch_up([live_tables.keep_outages(warehouse, tables.stream(FACT_GRID_EVENTS))])
-    return warehouse.read(live_tables.LIVE_OUTAGES).drop("start_date")
+    warehouse = Warehouse.at(spark, storage_dir)
+    catch_up([live_tables.keep_outages(open_tables(spark, data_dir), warehouse)])
+    return warehouse.read_or_empty(live_tables.LIVE_OUTAGES).drop("start_date")
 
 
 def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:

@@ -16,10 +16,14 @@ _SUBJECTS = {
 }
 # Words that do not name an area by themselves, even if an area's name begins with one.
 _COMMON_WORDS = (
-    "a|all|an|and|area|at|band|day|each|energy|for|how|in|is|last|load|meter|month|most|naira|of"
-    f"|on|power|service|the|this|to|total|transformer|week|what|which|{_MONTH}"
+    "a|all|an|and|area|at|band|day|each|energy|for|how|in|is|kva|kw|kwh|last|load|meter|minutes"
+    "|month|most|naira|of|on|percent|power|service|the|this|to|total|transformer|week|what|which"
+    f"|{_MONTH}"
+)
+# Any uncommon word after "in" is taken for a place, and after the other words a capitalised one.
+_PROPER_NAME = (
+    rf"\b(?:in |(?:for|at|of|did|does) (?=\p{{Lu}}))(?!(?i:{_COMMON_WORDS})\b)(\p{{L}}{{2,}})"
 )
-_PROPER_NAME = rf"\b(?:in|for|at|of|did|does) (?!(?i:{_COMMON_WORDS})\b)(\p{{Lu}}\p{{Ll}}+)"
 _LONGEST_NAME_WORDS = 6
 
 
@@ -84,7 +88,7 @@ def _highest_wins(text: Column) -> Column:
     return (
         F.when(text.rlike(r"\bbest\b"), higher_is_better)
         .when(text.rlike(r"\bworst\b"), ~higher_is_better)
-        .otherwise(~text.rlike(r"\b(least|fewest|lowest|smallest|shortest|cheapest)\b"))
+        .otherwise(~text.rlike(r"\b(least|minimum|(few|low|small|short|cheap)est)\b"))
     )
 
 
@@ -97,9 +101,10 @@ def _with_period(worded: DataFrame, today: Column) -> DataFrame:
         "dates": F.array_compact(iso_dates.try_cast("array<date>")),
         "days": _find(text, r"\b(?:last|past) (\d{1,4}) days").cast("int"),
         "month": F.array_position(F.lit(_MONTHS.split()), month_name).cast("int"),
-        "year": _find(text, rf"(?:{_MONTH}) ([12]\d{{3}})\b").cast("int"),
+        "year": _find(text, rf"\b(?:in|since|{_MONTH}) ([12]\d{{3}})\b").cast("int"),
     }
-    week, month = F.trunc(today, "week"), F.trunc(today, "month")
+    week, month, year = (F.trunc(today, unit) for unit in ("week", "month", "year"))
+    named_year = F.make_date("year", F.lit(1), F.lit(1))
     latest_year = F.year(today) - (F.col("month") > F.month(today)).cast("int")
     named_month = F.make_date(F.coalesce("year", latest_year), "month", F.lit(1))
     period = (
@@ -110,8 +115,11 @@ def _with_period(worded: DataFrame, today: Column) -> DataFrame:
         .when(text.contains("last week"), F.array(week - 7, week - 1))
         .when(text.contains("this month"), F.array(month, F.last_day(today)))
         .when(text.contains("last month"), F.array(F.add_months(month, -1), month - 1))
+        .when(text.contains("this year"), F.array(year, F.add_months(year, 12) - 1))
+        .when(text.contains("last year"), F.array(F.add_months(year, -12), year - 1))
         .when(F.col("days") > 0, F.array(F.date_sub(today, F.col("days") - 1), today))
         .when(F.col("month") > 0, F.array(named_month, F.last_day(named_month)))
+        .when(F.col("year") > 0, F.array(named_year, F.add_months(named_year, 12) - 1))
     )
     open_ended = F.col("period").isNotNull() & text.rlike(r"\bsince\b")
     bounds = {

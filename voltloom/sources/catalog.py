@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Protocol
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 
@@ -31,6 +33,16 @@ class Table:
         return f"{self.columns}, day date" if self.filed_by else self.columns
 
 
+class TableSource(Protocol):
+    """Somewhere that tables can be had from: a warehouse, or views of a landing area."""
+
+    def read(self, table: Table) -> DataFrame:
+        """The table's present rows."""
+
+    def stream(self, table: Table) -> DataFrame:
+        """The rows that are added to an append-only table."""
+
+
 METER_READINGS = Table(
     "landing",
     "meter_readings",

@@ -13,7 +13,7 @@ from voltloom.sources.formats import FORMATS, PARQUET, FileFormat
 
 
 class SchemaMismatch(ValueError):
-    """Delivered data lacks a declared column or has it with another type."""
+    """Delivered data lacks a declared column, has it with another type, or mixes formats."""
 
 
 def require_schema(table: Table, found: StructType, read_as: Mapping[str, str]) -> None:
@@ -42,10 +42,18 @@ class Landing:
     def locate(self, table: Table) -> tuple[str, FileFormat]:
         """Where an input lies and in which format."""
         stem = f"{self.root}/{table.name}"
-        present = (kind for kind in FORMATS if files.exists(self.spark, f"{stem}.{kind.name}"))
-        kind = next(present, self.new_format)
+        present = [kind for kind in FORMATS if files.exists(self.spark, f"{stem}.{kind.name}")]
+        if len(present) > 1:
+            raise SchemaMismatch(f"{table.name} has landed in more than one format")
+        kind = present[0] if present else self.new_format
         return f"{stem}.{kind.name}", kind
 
+    def verify(self, table: Table) -> None:
+        """Refuse a typed input of the wrong shape, whose missing columns would read as nulls."""
+        path, kind = self.locate(table)
+        if kind.is_typed and files.has_data(self.spark, path):
+            require_schema(table, self.spark.read.load(path, kind.name).schema, kind.read_as)
+
     def read(self, table: Table) -> DataFrame:
         """All rows delivered so far, read with the declared schema."""
         path, kind = self.locate(table)
@@ -59,9 +67,8 @@ class Landing:
         for a watermark. A typed log of the wrong shape is refused here; any other file that breaks
         the declared types fails the batch that reads it.
         """
+        self.verify(table)
         path, kind = self.locate(table)
-        if kind.is_typed and files.has_data(self.spark, path):
-            require_schema(table, self.spark.read.load(path, kind.name).schema, kind.read_as)
         if files.is_file(self.spark, path):
             # Spark streams only from folders and patterns, so name the file by a pattern.
             path = f"{self.root}/{{{table.name}}}.{kind.name}"

@@ -32,19 +32,27 @@ class Warehouse:
         """The folder in which a table's writer records how far it has come."""
         return f"{self.root}/_progress/{table.layer}/{table.name}"
 
+    def has(self, table: Table) -> bool:
+        """Whether a job has begun the table."""
+        return files.exists(self.spark, self.path(table))
+
     def is_streamed(self, table: Table) -> bool:
         """Whether a stream appends to the table. Readers then see only the files in its log."""
         return files.exists(self.spark, f"{self.path(table)}/_spark_metadata")
 
     def read(self, table: Table) -> DataFrame:
-        """The whole table as it is now; empty if nothing has been written to it yet."""
+        """The whole table as it is now."""
         if table.layer == "landing":
             raise UnknownTable(f"{table.name} lies in the landing area, not in {self.root}")
-        if not files.exists(self.spark, self.path(table)):
-            return self.empty(table)
+        if not self.has(table):
+            raise UnknownTable(f"{table.name} has not been built in {self.root}")
         rows = self.spark.read.load(self.path(table), TABLE_FORMAT, table.stored_columns)
         return rows.select(table.schema.names)
 
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """The whole of a table that comes into being with its first rows."""
+        return self.read(table) if self.has(table) else self.empty(table)
+
     def empty(self, table: Table) -> DataFrame:
         """No rows, with the table's columns."""
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]

@@ -1,7 +1,8 @@
 """Tables kept current by upserts from streams of silver facts. No row is ever too late for them.
 
 The tables themselves are the streams' state, so memory does not grow with history, and a batch
-rewrites only the partitions that it touches.
+rewrites only the partitions that it touches. Dimensions are read anew for every batch, since a
+refresh may have replaced them.
 """
 
 from datetime import date, timedelta
@@ -14,7 +15,15 @@ from voltloom.functions.clock import utc_date
 from voltloom.functions.exact import Exact, exact
 from voltloom.operators import billing, health, outages
 from voltloom.operators.joins import with_location
-from voltloom.sources.catalog import FACT_TRANSFORMERS, Table
+from voltloom.sources.catalog import (
+    DIM_LOCATIONS,
+    DIMENSIONS,
+    FACT_GRID_EVENTS,
+    FACT_METERS,
+    FACT_TRANSFORMERS,
+    Table,
+    TableSource,
+)
 from voltloom.sources.scratch import checkpointed
 from voltloom.sources.upsert import UpsertTable
 from voltloom.sources.warehouse import Warehouse
@@ -55,15 +64,12 @@ _TRANSFORMER_SHARDS = 8
 
 
 def keep_bills(
-    warehouse: Warehouse,
-    readings: DataFrame,
-    locations: DataFrame,
-    tariffs: DataFrame,
-    every: timedelta | None = None,
+    source: TableSource, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
-    """Keep each meter-day's bill equal to its row in billing_summary.
+    """Keep each meter-day's bill as billing_summary has it, while the dimensions stay the same.
 
-    The unrounded energy is stored with the bill, so rounding does not build up over batches.
+    The unrounded energy is stored with the bill, so rounding does not build up over batches. A new
+    price or location reaches a day's bills with the next reading for that day.
     """
     bills = UpsertTable(warehouse, LIVE_BILLS)
     energy = exact("energy_kwh_interval")
@@ -80,7 +86,7 @@ def keep_bills(
                 billing.billed_energy(unrounded).alias("total_kwh"),
             )
         )
-        return billing.with_latest_price(days, locations, tariffs).withColumn(
+        return billing.with_latest_price(days, *map(source.read, DIMENSIONS)).withColumn(
             "estimated_cost_naira", billing.cost_of(exact("total_kwh")).to_double()
         )
 
@@ -91,12 +97,14 @@ def keep_bills(
         bills.merge(update, new, add_up)
 
     # Spark cannot see into a batch function, so the columns are pruned here.
-    needed = readings.select("meter_id", "transformer_id", "event_time", "energy_kwh_interval")
-    return update_with(warehouse, LIVE_BILLS, needed, apply, every)
+    readings = source.stream(FACT_METERS).select(
+        "meter_id", "transformer_id", "event_time", "energy_kwh_interval"
+    )
+    return update_with(warehouse, LIVE_BILLS, readings, apply, every)
 
 
 def keep_transformer_state(
-    warehouse: Warehouse, snapshots: DataFrame, locations: DataFrame, every: timedelta | None = None
+    source: TableSource, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep one located row per transformer, from its newest snapshot, whenever that arrives."""
     state = UpsertTable(warehouse, LIVE_TRANSFORMERS)
@@ -105,17 +113,17 @@ def keep_transformer_state(
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         columns = FACT_TRANSFORMERS.schema.names
         latest = health.latest_snapshots(stored.select(columns).union(new.select(columns)))
-        located = with_location(latest, locations, "area_name", "latitude", "longitude")
-        return located.withColumn("shard", shard)
+        place = ("area_name", "latitude", "longitude")
+        return with_location(latest, source.read(DIM_LOCATIONS), *place).withColumn("shard", shard)
 
     def apply(update: str, batch: DataFrame) -> None:
         state.merge(update, health.latest_snapshots(batch).withColumn("shard", shard), newest)
 
-    return update_with(warehouse, LIVE_TRANSFORMERS, snapshots, apply, every)
+    return update_with(warehouse, LIVE_TRANSFORMERS, source.stream(FACT_TRANSFORMERS), apply, every)
 
 
 def keep_outages(
-    warehouse: Warehouse, events: DataFrame, every: timedelta | None = None
+    source: TableSource, warehouse: Warehouse, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep a table equal to `outages_by_time` over all events so far.
 
@@ -145,4 +153,5 @@ def keep_outages(
         log.upsert(update, changed, ["transformer_id", "outage_start"])
         chain.rewrite(update, after)
 
-    return update_with(warehouse, LIVE_OUTAGES, outages.switchings(events), apply, every)
+    switchings = outages.switchings(source.stream(FACT_GRID_EVENTS))
+    return update_with(warehouse, LIVE_OUTAGES, switchings, apply, every)
