@@ -21,9 +21,10 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 @pytest.fixture
 def plan_of(spark, data_root, capsys):
     def explain(query):
-        rows = QUERIES[query](spark, str(data_root / "sf0.001")) if type(query) is str else query
+        if isinstance(query, str):
+            query = QUERIES[query](spark, str(data_root / "sf0.001"))
         with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-            rows.explain()
+            query.explain()
         return capsys.readouterr().out
 
     return explain

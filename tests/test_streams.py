@@ -86,6 +86,14 @@ def test_copies_are_recognised_across_restarts_back_to_the_horizon(deliver):
     assert rows_of(result, "meter_id", "power_kw") == [(1, None), (2, 0), (2, 1), (3, 2.4)]
 
 
+def test_a_reading_from_a_reset_clock_is_kept_if_it_is_there_at_the_start(deliver):
+    reset = [reading(1, 1, "1970-01-01", arrived=0), reading(2, 1, "1969-12-31 23:00", arrived=0)]
+
+    result = deliver(live.stream_dedupe_readings, readings=[*reset, *reset, reading(3, 1, 0)])
+
+    assert rows_of(result, "meter_id") == [(1,), (2,), (3,)]
+
+
 def test_copies_are_recognised_across_the_batches_of_one_run(spark, tmp_path, warehouse):
     for meter in range(3):
         folder = Grid([reading(9, 1, 0), reading(meter, 1, 0)]).land(tmp_path / "landing")

@@ -1,5 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -55,9 +60,12 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a working folder that the caller has itself just named and written."""
-    system, location = _resolve(spark, path)
+@contextmanager
+def working_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """A new folder `parent/RANDOM-label`, removed after the block unless that fails."""
+    folder = f"{parent}/{uuid.uuid4().hex}-{quote(label, safe='')}"
+    yield folder
+    system, location = _resolve(spark, folder)
     system.delete(location, True)
 
 

@@ -1,6 +1,5 @@
 """Exactly-once upserts into a partitioned table, rewriting only the partitions they touch."""
 
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
@@ -85,11 +84,10 @@ class UpsertTable:
             self.warehouse.initialise(self.table, rows)
             files.touch(spark, self._receipt(update))
             return
-        folder = self._path("staged", f"{uuid.uuid4().hex}-{quote(update, safe='')}")
-        rows.write.parquet(folder)
-        files.touch(spark, f"{folder}/_COMPLETE")
-        self._publish(update, folder)
-        files.remove_own_folder(spark, folder)
+        with files.working_folder(spark, self._path("staged"), update) as folder:
+            rows.write.parquet(folder)
+            files.touch(spark, f"{folder}/_COMPLETE")
+            self._publish(update, folder)
 
     def _publish(self, update: str, folder: str) -> None:
         spark = self.warehouse.spark

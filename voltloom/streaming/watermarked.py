@@ -98,12 +98,15 @@ def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> Data
     # Its state compares bytes; adding zero turns a negative zero into the equal, ordinary one.
     measures = {name: F.col(name) + 0.0 for name, kind in readings.dtypes if kind == "double"}
     contents = readings.withColumns(measures).drop("ingestion_time")
+    # The first watermark is the start of 1970, where a meter whose clock was reset starts too.
+    age_stamp = F.greatest("event_time", F.timestamp_seconds(F.lit(1)))
     return (
-        _allowing(contents.withColumn("batch_time", F.current_timestamp()), lateness)
-        .groupBy(contents.columns)
+        contents.withColumns({"age_stamp": age_stamp, "batch_time": F.current_timestamp()})
+        .withWatermark("age_stamp", interval(lateness))
+        .groupBy(*contents.columns, "age_stamp")
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select(contents.columns)
     )
 
 
