@@ -90,7 +90,7 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     kept = F.struct(F.lit(True).alias("decoded"), *(others[n] for n in range(len(others.columns))))
     exploded = rows.select(kept.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
     position = F.col("position")
-    unknown = F.when(position.isNull(), F.lit(b"")).otherwise(F.lit("�".encode()))
+    unknown = F.when(position.isNull(), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
     tokens = exploded.join(F.broadcast(token_table(rows.sparkSession, ranks)), "id", "left").select(
         F.when(F.zeroifnull(position) == 0, F.col("row")).alias("row"),
         F.coalesce("bytes", unknown).alias("bytes"),
@@ -101,6 +101,26 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return gathered.select(filled.alias("row")).select("row.*")
 
 
+def round_trip(
+    documents: DataFrame, ranks: Mapping[bytes, int], *, with_tokens: bool = True
+) -> DataFrame:
+    """Encode and decode: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `packed` ids.
+
+    The first digest is that of the packed ids. The second is the text's own if nothing was lost.
+    """
+    tokens = ["packed"] if with_tokens else []
+    encoded = encode(documents, ranks).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2("packed", 256).alias("ids_sha256"),
+        "ids",
+        *tokens,
+    )
+    return decode(encoded, ranks).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *tokens
+    )
+
+
 def token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
     """The vocabulary as a table of `id` and `bytes`."""
     _require_usable(ranks)

@@ -21,18 +21,29 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
+def one_row_per_key(rows: DataFrame, key: str, greatest: str) -> DataFrame:
+    """Of the rows that share a `key`, keep the one with the `greatest` value in that column.
+
+    The key must be narrow and never null. It is scanned on its own first, so that the wide rows
+    need no shuffle while few keys repeat.
+    """
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+    count = repeated.count()
+    if count == 0:
+        return rows
+    repeated, row = broadcast_if_small(repeated, count), F.struct("*")
+    best = F.max_by(row, F.struct(greatest, F.to_json(row))).alias("row")
+    chosen = _matching(rows, repeated, key, "left_semi").groupBy(key).agg(best).select("row.*")
+    return _matching(rows, repeated, key, "left_anti").union(chosen)
+
+
 def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Make `doc_id` a key, for operators that take documents apart and put them together again.
 
     Rows without an id are left out, since no result could name them. Of the rows that share an id,
-    the one with the greatest text stays. Texts are shuffled only if a scan of the ids finds any.
+    the one with the greatest text stays.
     """
-    named = documents.where(F.col("doc_id").isNotNull())
-    if named.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        return named
-    row = F.struct("*")
-    chosen = F.max_by(row, F.struct("text", F.to_json(row)))
-    return named.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+    return one_row_per_key(documents.where(F.col("doc_id").isNotNull()), "doc_id", "text")
 
 
 def keyed_texts(documents: DataFrame) -> DataFrame:
@@ -44,6 +55,10 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 def without(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose id is not in `unwanted`, which is counted first and so best stored."""
     ids = unwanted.select("doc_id")
-    ids = broadcast_if_small(ids, ids.count()).alias("unwanted")
-    same = F.col("documents.doc_id") == F.col("unwanted.doc_id")
-    return documents.alias("documents").join(ids, same, "left_anti")
+    return _matching(documents, broadcast_if_small(ids, ids.count()), "doc_id", "left_anti")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
+    """A semi or anti join that, unlike one by column name, keeps the order of the columns."""
+    same = F.col(f"rows.{key}") == F.col(f"keys.{key}")
+    return rows.alias("rows").join(keys.alias("keys"), same, how)

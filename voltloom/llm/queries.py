@@ -11,12 +11,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltloom.llm import byte_bpe
-from voltloom.llm.corpus import read_table
+from voltloom.llm import byte_bpe, language_id, quality
+from voltloom.llm.corpus import is_held_out, read_table
 from voltloom.llm.decontamination import contamination
 from voltloom.llm.jaccard_join import near_duplicate_components
+from voltloom.llm.licences import scan_licences
+from voltloom.llm.token_counts import UnigramVocabulary, with_token_counts
+from voltloom.sources.scratch import checkpointed
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
+SCORED_PIECES = "piece_bpe_32k.model"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -26,6 +30,50 @@ def tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"], name)
 
 
+def training_rows(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The rows of `documents` or `labels` that are not held out."""
+    return read_table(spark, folder, table).where(~is_held_out(F.col("doc_id")))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good, by a model that has not seen held-out labels."""
+    measurements = checkpointed(quality.measured(read_table(spark, folder, "documents")))
+    model = quality.fit(measurements, training_rows(spark, folder, "labels"))
+    scores = measurements.select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        model.score_statistics("statistics").alias("score"),
+    )
+    return scores.withColumn("predicted", (F.col("score") >= quality.ACCEPT_FROM).cast("int"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, by profiles that have not seen the held-out documents."""
+    profiles = language_id.fit(training_rows(spark, folder, "documents"))
+    documents = read_table(spark, folder, "documents")
+    return documents.select("doc_id", profiles.identify("text").alias("found")).select(
+        "doc_id",
+        is_held_out(F.col("doc_id")).alias("held_out"),
+        F.col("found.lang").alias("lang_pred"),
+        "found.score",
+        "found.familiarity",
+    )
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The known licence that each document is, and those that its lines state."""
+    return scan_licences(read_table(spark, folder, "documents"))
+
+
+def unigram_token_counts(
+    spark: SparkSession, folder: str, model_path: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, with a SentencePiece model's pieces as unigrams."""
+    vocabulary = UnigramVocabulary.from_sentencepiece(model_path or tokenizer_file(SCORED_PIECES))
+    documents = read_table(spark, folder, "documents")
+    return with_token_counts(documents, vocabulary).select("doc_id", "n_tokens")
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of shingles and the smallest id in its group of near duplicates."""
     return near_duplicate_components(read_table(spark, folder, "documents"))
@@ -48,12 +96,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Encode and decode each document; return the token count and digests of ids and bytes."""
     ranks = byte_bpe.read_ranks(ranks_path or tokenizer_file(BYTE_RANKS))
-    encoded = byte_bpe.encode(read_table(spark, folder, "documents"), ranks).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2("packed", 256).alias("ids_sha256"),
-        "ids",
-    )
-    return byte_bpe.decode(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), ranks, with_tokens=False)
