@@ -1,3 +1,4 @@
+import re
 from itertools import pairwise
 
 import pytest
@@ -6,24 +7,33 @@ from pyspark.sql import functions as F
 from tests.helpers import rows_of
 from tests.llm.corpora import assert_native, documents, prose, table
 from voltloom.llm import syncmers
+from voltloom.llm.syncmers import CHARACTERS, WORDS, Syncmers
 
 
-@pytest.mark.parametrize(("k", "s"), [(syncmers.K, syncmers.S), (9, 2), (3, 1)])
-def test_anchors_are_the_k_mers_whose_lowest_substring_is_at_an_edge(spark, k, s):
-    texts = [None, "", "ab", "x" * k, "a" * 50, "語😀é" * 20, prose(1, 1500)]
-    encoded = [(text or "").encode() for text in texts]
-    pieces = {(data[i : i + n],) for data in encoded for n in (k, s) for i in range(len(data))}
-    hashed = dict(rows_of(table(spark, pieces, "piece binary").select("piece", F.hash("piece"))))
+def hashed_runs(spark, sequences, width, element):
+    """For each sequence, Spark's hash of every `width` consecutive elements."""
+    runs = [list(zip(*(items[start:] for start in range(width)))) for items in sequences]
+    distinct = table(spark, {(run,) for own in runs for run in own}, f"run array<{element}>")
+    hashes = {tuple(run): value for run, value in rows_of(distinct.select("run", F.hash("run")))}
+    return [[hashes[run] for run in own] for own in runs]
 
-    def closed(data):
-        for start in range(len(data) - k + 1):
-            inner = [hashed[data[i : i + s]] for i in range(start, start + k - s + 1)]
+
+@pytest.mark.parametrize("kind", [WORDS, CHARACTERS, Syncmers("[a-z]", k=3, s=1)])
+def test_anchors_are_the_k_mers_whose_lowest_substring_is_at_an_edge(spark, kind):
+    texts = [None, "", "ab", "x" * kind.k, "a " * 50, "語😀é\n" * 20, prose(1, 600)]
+    k, s = kind.k, kind.s
+    s_mers = hashed_runs(spark, [re.findall(kind.symbol, text or "") for text in texts], s, "string")
+    k_mers = hashed_runs(spark, s_mers, k - s + 1, "int")
+
+    def closed(substrings, wholes):
+        for start, whole in enumerate(wholes):
+            inner = substrings[start : start + k - s + 1]
             if min(inner) in (inner[0], inner[-1]):
-                yield {"position": start, "hash": hashed[data[start : start + k]]}
+                yield {"position": start, "hash": whole}
 
-    found = documents(spark, enumerate(texts)).select("doc_id", syncmers.anchors("text", k, s))
+    found = documents(spark, enumerate(texts)).select("doc_id", kind.anchors("text"))
 
-    expected = [list(closed(data)) for data in encoded]
+    expected = [list(closed(*own)) for own in zip(s_mers, k_mers)]
     assert rows_of(found) == list(enumerate(expected))
     assert max(b["position"] - a["position"] for a, b in pairwise(expected[-1])) <= k - s
 
@@ -35,7 +45,7 @@ def test_likeness_follows_the_share_of_common_text(spark):
     pairs += [(text[:900], other[:900]), (text, other[:half] + text[half:])]
     rows = table(spark, [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
 
-    found = rows.select("n", syncmers.likeness(*map(syncmers.fingerprint, "ab")))
+    found = rows.select("n", syncmers.likeness(*map(WORDS.fingerprint, "ab")))
 
     assert [value for _, value in rows_of(found)] == [1, 1, 1, 0, 0, pytest.approx(0.5, abs=0.02)]
     assert_native(found)
@@ -49,12 +59,12 @@ def test_a_fingerprint_is_written_with_eight_digits_to_a_hash(spark):
 
 def test_a_passage_is_located_whatever_surrounds_it(spark):
     passage, filler = prose(1, 60), prose(2, 200, "qu zor bi nu wex fa gli op")
-    twice = filler[:700] + passage + filler[:50] + passage
+    twice = f"{filler} {passage} and again\n{passage.replace(' ', '  ')}"
     rows = [(1, passage), (1, passage), (2, twice), (3, filler), (4, None), (None, passage)]
     passages = table(spark, [("p", passage), ("q", None)], "passage_id string, text string")
 
     found = rows_of(syncmers.locate(passages, documents(spark, rows)))
 
-    assert [row[:3] for row in found] == [("p", 1, 0), ("p", 2, 700), ("p", 2, 750 + len(passage))]
+    assert [row[:3] for row in found] == [("p", 1, 0), ("p", 2, 200), ("p", 2, 262)]
     assert len({(count, start - shift, end - shift) for *_, shift, count, start, end in found}) == 1
     assert syncmers.locate(passages, documents(spark, [])).isEmpty()

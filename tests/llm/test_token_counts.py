@@ -1,4 +1,3 @@
-import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st

@@ -1,12 +1,14 @@
 """Document fingerprints from closed syncmers (Edgar, PeerJ 2021), in Spark SQL functions only.
 
-A k-mer is a run of `k` bytes of a text's UTF-8. It is a closed syncmer, or anchor, if the lowest
-hash among its substrings of `s` bytes belongs to the first or the last of them; on a tie the edge
-wins. That depends on the k-mer alone, so a passage has the same anchors wherever it occurs. About
-two in `k - s + 1` k-mers are anchors, and any `2k - s - 1` bytes in a row contain one.
+A text is a string of symbols, and a k-mer is a run of `k` of them. It is a closed syncmer, or
+anchor, if the lowest hash among its substrings of `s` symbols belongs to the first or the last of
+them; on a tie the edge wins. That depends on the k-mer alone, so a passage has the same anchors
+wherever it occurs. About two in `k - s + 1` k-mers are anchors, and any `2k - s - 1` symbols in a
+row contain one.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,38 +18,61 @@ from voltloom.llm.expressions import let
 from voltloom.operators.joins import broadcast_if_small
 from voltloom.sources.scratch import checkpointed
 
-K = 22
-S = 5
+# Thai, Lao, Chinese and Japanese are written without spaces, so each character stands for a word.
+_UNSPACED = r"\u0E00-\u0EFF\u2E80-\u9FFF"
 
-# A long text is scanned in overlapping stretches, which bounds the arrays in between.
-_STRETCH = 4096
 
+@dataclass(frozen=True)
+class Syncmers:
+    """A choice of symbols, as a regular expression, and of the two lengths."""
 
-def anchors(text: Column | str, k: int = K, s: int = S) -> Column:
-    """A text's closed syncmers in order, each with its byte `position` from 0 and 32-bit `hash`.
+    symbol: str
+    k: int
+    s: int
 
-    A null text or one of fewer than `k` bytes has none.
-    """
+    def __post_init__(self) -> None:
+        if not 0 < self.s <= self.k - 2:
+            raise ValueError("The inner substrings need between 1 and k - 2 symbols")
 
-    def anchor(position: Column, hashed: Column) -> Column:
-        return F.struct(position.alias("position"), hashed.alias("hash"))
+    def anchors(self, text: Column | str) -> Column:
+        """A text's anchors in order, each with its `position` in symbols from 0 and 32-bit `hash`.
 
-    return let(text_or_empty(text).cast("binary"), lambda data: _scan(data, k, s, anchor))
+        A null text or one of fewer than `k` symbols has none.
+        """
 
+        def anchor(position: Column, hashed: Column) -> Column:
+            return F.struct(position.alias("position"), hashed.alias("hash"))
 
-def fingerprint(text: Column | str, k: int = K, s: int = S) -> Column:
-    """The distinct hashes of a whole text's anchors, in order of first occurrence.
+        return self._scan(text_or_empty(text), anchor)
 
-    A text too short to have an anchor is represented by its own hash, and null by that of the
-    empty text. So no fingerprint is empty, and equal texts always have a `likeness` of 1.
-    """
+    def fingerprint(self, text: Column | str) -> Column:
+        """The distinct hashes of a whole text's anchors, in order of first occurrence.
 
-    def of_bytes(data: Column) -> Column:
-        hashes = F.array_distinct(_scan(data, k, s, lambda _, hashed: hashed))
-        whole = F.array(F.hash(data))
+        A text too short to have an anchor is represented by its own hash, and null by that of the
+        empty text. So no fingerprint is empty, and equal texts always have a `likeness` of 1.
+        """
+        text = text_or_empty(text)
+        hashes = F.array_distinct(self._scan(text, lambda _, hashed: hashed))
+        whole = F.array(F.hash(text))
         return let(hashes, lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
 
-    return let(text_or_empty(text).cast("binary"), of_bytes)
+    def _scan(self, text: Column, describe: Callable[[Column, Column], Column]) -> Column:
+        """`describe(position, hash)` of every anchor."""
+        substrings = self.k - self.s + 1
+
+        def if_closed(k_mer: Column, position: Column) -> Column:
+            hashes = [k_mer[str(place)] for place in range(substrings)]
+            is_closed = F.least(hashes[0], hashes[-1]) == F.least(*hashes)
+            return F.when(is_closed, describe(position, F.hash(k_mer)))
+
+        s_mers = _runs(F.regexp_extract_all(text, F.lit(self.symbol), 0), self.s)
+        k_mers = _runs(F.transform(s_mers, lambda s_mer: F.hash(s_mer)), substrings)
+        return F.array_compact(F.transform(k_mers, if_closed))
+
+
+# Words ignore spacing and line breaks. Characters resolve finer edits, at several times the cost.
+WORDS = Syncmers(rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]", k=6, s=2)
+CHARACTERS = Syncmers("(?s).", k=20, s=5)
 
 
 def as_hex(hashes: Column | str) -> Column:
@@ -62,75 +87,40 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def locate(
-    passages: DataFrame, documents: DataFrame, *, least_anchors: int = 2, k: int = K, s: int = S
+    passages: DataFrame, documents: DataFrame, syncmers: Syncmers = WORDS, least_anchors: int = 2
 ) -> DataFrame:
     """Where `passages` (passage_id, text), or parts of them, occur in documents.
 
     Shared anchors that lie the same `shift` further on in the document than in the passage form
-    one match. The result has `passage_id`, `doc_id`, `shift`, `n_anchors`, and the document's bytes
-    from `start` up to `end`. An anchor that repeats within a passage counts only where it first
-    occurs. Null and repeated document ids follow `one_row_per_id`; other columns are ignored.
+    one match. The result has `passage_id`, `doc_id`, `shift`, `n_anchors`, and the document's
+    symbols from `start` up to `end`. An anchor that repeats within a passage counts only where it
+    first occurs. Null and repeated document ids follow `one_row_per_id`; other columns are ignored.
     """
+    anchors = F.inline(syncmers.anchors("text"))
     wanted = checkpointed(
-        passages.select("passage_id", F.inline(anchors("text", k, s)))
+        passages.select("passage_id", anchors)
         .groupBy("passage_id", "hash")
         .agg(F.min("position").alias("offset"))
     )
     return (
         keyed_texts(documents)
-        .select("doc_id", F.inline(anchors("text", k, s)))
+        .select("doc_id", anchors)
         .join(broadcast_if_small(wanted, wanted.count()), "hash")
         .groupBy("passage_id", "doc_id", (F.col("position") - F.col("offset")).alias("shift"))
         .agg(
             F.count("*").alias("n_anchors"),
             F.min("position").alias("start"),
-            (F.max("position") + k).alias("end"),
+            (F.max("position") + syncmers.k).alias("end"),
         )
         .where(F.col("n_anchors") >= least_anchors)
     )
 
 
-def _scan(data: Column, k: int, s: int, describe: Callable[[Column, Column], Column]) -> Column:
-    """`describe(position, hash)` of every anchor. Unlike text, bytes are cut in constant time."""
-    if not 0 < s <= k - 2:
-        raise ValueError("The inner substrings need between 1 and k - 2 bytes")
-
-    def in_stretch(offset: Column) -> Column:
-        def described(start: Column) -> Column:
-            return describe(offset + start, F.hash(F.substring(data, offset + start + 1, k)))
-
-        stretch = F.substring(data, offset + 1, _STRETCH + k - 1)
-        return F.transform(let(stretch, lambda part: _closed_starts(part, k, s)), described)
-
-    offsets = F.sequence(F.lit(0), F.length(data) - k, F.lit(_STRETCH))
-    offsets = F.when(F.length(data) >= k, offsets).otherwise(F.array())
-    return F.flatten(F.transform(offsets, in_stretch))
-
-
-def _closed_starts(data: Column, k: int, s: int) -> Column:
-    def starts(hashes: Column, inner_lowest: Column) -> Column:
-        def is_closed(start: Column) -> Column:
-            lowest = F.get(inner_lowest, start + 1)
-            return (F.get(hashes, start) <= lowest) | (F.get(hashes, start + (k - s)) <= lowest)
-
-        return F.filter(F.sequence(F.lit(0), F.length(data) - k), is_closed)
-
-    places = F.sequence(F.lit(1), F.length(data) - s + 1)
-    return let(
-        F.transform(places, lambda place: F.hash(F.substring(data, place, s))),
-        lambda hashes: let(_sliding_minimum(hashes, k - s - 1), lambda low: starts(hashes, low)),
-    )
-
-
-def _sliding_minimum(values: Column, width: int) -> Column:
-    """Element `i` is the least of the `width` values from `i` on. Each pass doubles the reach."""
-    steps, reach = [], 1
-    while reach < width:
-        steps.append(min(reach, width - reach))
-        reach += steps[-1]
+def _runs(values: Column, width: int) -> Column:
+    """Every `width` consecutive elements of an array, as a struct with the fields 0, 1 and so on."""
 
-    def widen(lowest: Column, step: Column) -> Column:
-        later = F.slice(lowest, step + 1, F.size(lowest))
-        return F.zip_with(lowest, later, lambda a, b: F.call_function("if", b < a, b, a))
+    def zipped(array: Column) -> Column:
+        count = F.greatest(F.size(array) - width + 1, F.lit(0))
+        return F.arrays_zip(*(F.slice(array, start + 1, count) for start in range(width)))
 
-    return F.aggregate(F.lit(steps).cast("array<int>"), values, widen)
+    return let(values, zipped)
