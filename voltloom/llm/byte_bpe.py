@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 from voltloom.llm import arrays
 from voltloom.llm.bpe_words import merge_bytes, pre_tokens
@@ -33,6 +32,7 @@ FREQUENT_WORD_BYTES = 32
 MAX_VOCABULARY_BYTES = 32 << 20
 
 _SLICE_BYTES = 4 << 20
+_TOKENS_AT_ONCE = 1 << 20
 Batches = Iterable[pa.RecordBatch]
 
 
@@ -83,22 +83,18 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Every row gives one row and keeps its other columns, but for an earlier `decoded`. Null or no
     ids give no bytes, and an id that is null or not in the vocabulary gives those of U+FFFD.
 
-    The ids are exploded and joined to the broadcast token table. That leaves them in their task and
-    in order, so the bytes are gathered without a shuffle; a row's first token carries its columns.
+    The token table is broadcast, and each batch's ids are hash-joined to it as one flat column. That
+    keeps them in order, and costs a fraction of making a Spark row of every token.
     """
-    others = rows.drop("ids", "decoded")
-    kept = F.struct(F.lit(True).alias("decoded"), *(others[n] for n in range(len(others.columns))))
-    exploded = rows.select(kept.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    position = F.col("position")
-    unknown = F.when(position.isNull(), F.lit(b"")).otherwise(F.lit("\ufffd".encode()))
-    tokens = exploded.join(F.broadcast(token_table(rows.sparkSession, ranks)), "id", "left").select(
-        F.when(F.zeroifnull(position) == 0, F.col("row")).alias("row"),
-        F.coalesce("bytes", unknown).alias("bytes"),
-    )
-    schema = StructType([tokens.schema["row"]]).add("bytes", BinaryType())
-    gathered = tokens.mapInArrow(_gather_bytes, schema)
-    filled = F.col("row").withField("decoded", F.col("bytes"))
-    return gathered.select(filled.alias("row")).select("row.*")
+    tokens = rows.sparkSession.sparkContext.broadcast(token_table(ranks))
+
+    @F.arrow_udf("binary")
+    def token_bytes(ids: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+        parts = arrays.slices(lengths, _TOKENS_AT_ONCE)
+        return pa.concat_arrays([_join_bytes(ids[at], lengths[at], tokens.value) for at in parts])
+
+    return rows.withColumn("decoded", token_bytes("ids")).drop("ids")
 
 
 def round_trip(
@@ -121,11 +117,10 @@ def round_trip(
     )
 
 
-def token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> DataFrame:
+def token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
     """The vocabulary as a table of `id` and `bytes`."""
     _require_usable(ranks)
-    ids = pa.array(ranks.values(), pa.int32())
-    return spark.createDataFrame(pa.table({"id": ids, "bytes": list(ranks)}))
+    return pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "bytes": list(ranks)})
 
 
 def _require_usable(ranks: Mapping[bytes, int]) -> None:
@@ -206,21 +201,7 @@ def _reassemble(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatc
             )
 
 
-def _gather_bytes(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join the bytes from each token that carries a row up to the next such token."""
-    open_row, pending = None, []
-    for batch in batches:
-        data, bounds = arrays.bytes_of(batch["bytes"])
-        firsts = pc.indices_nonzero(batch["row"].is_valid()).to_numpy()
-        if not len(firsts):
-            pending.append(data)
-            continue
-        rows, starts = batch["row"].take(firsts), bounds[firsts]
-        finished = np.concatenate([*pending, data[: starts[-1]]])
-        cuts = starts + (len(finished) - starts[-1])
-        if open_row is not None:
-            rows, cuts = pa.concat_arrays([open_row, rows]), np.append(0, cuts)
-        yield pa.record_batch({"row": rows[:-1], "bytes": arrays.as_binary(finished, cuts)})
-        open_row, pending = rows.take([len(rows) - 1]), [data[starts[-1] :]]
-    if open_row is not None:
-        yield pa.record_batch({"row": open_row, "bytes": [b"".join(pending)]})
+def _join_bytes(ids: pa.Array, lengths: np.ndarray, tokens: pa.RecordBatch) -> pa.Array:
+    matched = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
+    data, bounds = arrays.bytes_of(matched.fill_null("\ufffd".encode()))
+    return arrays.as_binary(data, bounds[arrays.bounds_of(lengths)])
