@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 # Names that the operators use for columns of their own.
 CLASHING = """a b bytes count digest documents fingerprint found hash id ids key keys layout licence
-n_tokens outcome piece position row rows score segment size statistics term tokens value word""".split()
+n_tokens outcome piece position row rows score segment size statistics term tokens value word"""
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -26,7 +26,7 @@ def table(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """The rows with many extra columns that an operator could mistake for its own."""
-    return rows.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    return rows.withColumns(dict.fromkeys(CLASHING.split(), F.lit("extra")))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:

@@ -61,7 +61,8 @@ def test_every_layout_gives_canonical_turns(spark):
 
 
 def test_the_fingerprint_depends_on_paths_but_not_on_order_or_values(spark):
-    values = [{"a": 1, "b": [{"c": None}]}, {"b": [{"c": "x"}, {"c": 2}], "a": "y"}, {"a": {"b": 1}}]
+    values = [{"a": 1, "b": [{"c": None}]}, {"b": [{"c": "x"}, {"c": 2}], "a": "y"}]
+    values.append({"a": {"b": 1}})
 
     census = chat_layouts.schema_census(records(spark, values))
 
@@ -106,7 +107,8 @@ def test_formatting_by_hand(spark):
 @pytest.mark.parametrize("template", [TAGGED, CHATML], ids=["tagged", "chatml"])
 def test_hostile_and_very_long_conversations_come_back(spark, template):
     pick = random.Random(0)
-    bits = [template.opening, template.closing, *template.reserved, *"\\\\01n#<>/|\n\ufeff😀", "turn"]
+    bits = [template.opening, template.closing, *template.reserved, "turn"]
+    bits += "\\\\01n#<>/|\n\ufeff😀"
 
     def noise():
         return "".join(pick.choices(bits, k=pick.randint(0, 8)))

@@ -50,7 +50,8 @@ def test_each_stage_drops_its_case_and_the_rest_is_tokenized(spark, corpus, tmp_
     assert len(result) > 0.6 * len(texts)
     for row in result:
         assert row["decoded_sha256"] == sha256(texts[row["doc_id"]])
-        assert (row["ids_sha256"], row["n_tokens"] * 4) == (sha256(row["packed"]), len(row["packed"]))
+        assert row["ids_sha256"] == sha256(row["packed"])
+        assert row["n_tokens"] * 4 == len(row["packed"])
     assert set(scratch.glob("**/*-corpus")) == before
 
 

@@ -28,7 +28,8 @@ def occurrences(words, phrase, slack):
 def test_search_finds_what_a_scan_finds(spark, tmp_path, slack):
     pick = random.Random(slack)
     texts = [pick.choices("abcde", [8, 4, 2, 1, 0.3], k=pick.randint(0, 60)) for _ in range(60)]
-    phrases = [pick.choices("abcdef", [8, 4, 2, 1, 1, 0.2], k=pick.randint(1, 6)) for _ in range(50)]
+    weights = [8, 4, 2, 1, 1, 0.2]
+    phrases = [pick.choices("abcdef", weights, k=pick.randint(1, 6)) for _ in range(50)]
     corpus = documents(spark, enumerate(map(" ".join, texts)))
     index = stored(phrase_index.build_index(corpus, segment_bytes=400), str(tmp_path / "index"))
     wanted = table(spark, enumerate([*phrases, [], None]), "item_id int, terms array<string>")

@@ -55,7 +55,7 @@ def test_the_score_is_the_cosine_of_the_defined_vectors(profiles):
 
 def test_every_odd_row_gets_a_language(spark, profiles):
     long = prose(1, 150_000, SYLLABLES["cc"])
-    rows = [(None, "MOLI"), (1, None), (2, ""), (3, "12 ?!"), (4, "quézor"), (4, "quézor"), (5, long)]
+    rows = [(None, "MOLI"), (1, None), (2, ""), (3, "12 ?!"), *[(4, "quézor")] * 2, (5, long)]
 
     found = documents(spark, rows).select("doc_id", profiles.identify("text").alias("found"))
 
@@ -68,7 +68,8 @@ def test_every_odd_row_gets_a_language(spark, profiles):
 
 def test_the_filter_keeps_short_known_texts_and_rejects_unknown_ones(spark, profiles):
     noise = "".join(random.Random(0).choices(string.ascii_lowercase + "    ", k=3000))
-    texts = ["Renmo.", prose(7, 3000, SYLLABLES["cc"]), noise, "αυτό δεν είναι γνωστό " * 9, "42", None]
+    texts = ["Renmo.", prose(7, 3000, SYLLABLES["cc"])]
+    texts += [noise, "αυτό δεν είναι γνωστό " * 9, "42", None]
     corpus = documents(spark, enumerate(texts))
 
     assert rows_of(language_id.keep_known_languages(corpus, profiles)) == rows_of(corpus)[:2]
@@ -91,6 +92,7 @@ def test_held_out_documents_get_their_language(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = queries.document_languages(spark, folder).where("held_out")
 
-    pairs = rows_of(found.join(read_table(spark, folder, "documents"), "doc_id"), "lang", "lang_pred")
+    judged = found.join(read_table(spark, folder, "documents"), "doc_id")
+    pairs = rows_of(judged, "lang", "lang_pred")
 
     assert np.mean([truth == predicted for truth, predicted in pairs]) >= 0.98

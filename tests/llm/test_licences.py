@@ -31,7 +31,8 @@ def test_variants_match_and_altered_texts_do_not(spark):
         (3, licence_texts.MIT.replace("without restriction", "with restrictions")),
         (4, f"{prose(1, 100_000)}\nLicensed under CC BY-NC 4.0.\r\nReleased under the MIT license"),
         (5, "Not released under the MIT License."),
-        *[(6, None), (7, ""), (None, licence_texts.ISC), *[(8, "SPDX-License-Identifier: ISC")] * 2],
+        *[(6, None), (7, ""), (None, licence_texts.ISC)],
+        *[(8, "SPDX-License-Identifier: ISC")] * 2,
     ]
 
     found = licences.scan_licences(documents(spark, rows))

@@ -48,7 +48,8 @@ def resolved(spark):
         revisit("tag", -1, 'ETag: "1"', name="early"),
         revisit("tag", None, name="undated"),
         revisit("tag", 10, name="other profile", profile="identical-payload-digest"),
-        *[response("r", "strong", 0, 'ETag: W/"1"', MONDAY), revisit("strong", 1, 'ETag: "1"', MONDAY)],
+        response("r", "strong", 0, 'ETag: W/"1"', MONDAY),
+        revisit("strong", 1, 'ETag: "1"', MONDAY),
         *[response("r", "date", 0, MONDAY, 'ETag: "1"', payload=None), revisit("date", 1, MONDAY)],
         revisit("date", 1, TUESDAY, name="other date"),
         *[response(name, "tie", 0, payload=name.encode() * 2_000_000) for name in "abb"],

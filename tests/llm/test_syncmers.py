@@ -22,7 +22,8 @@ def hashed_runs(spark, sequences, width, element):
 def test_anchors_are_the_k_mers_whose_lowest_substring_is_at_an_edge(spark, kind):
     texts = [None, "", "ab", "x" * kind.k, "a " * 50, "語😀é\n" * 20, prose(1, 600)]
     k, s = kind.k, kind.s
-    s_mers = hashed_runs(spark, [re.findall(kind.symbol, text or "") for text in texts], s, "string")
+    symbols = [re.findall(kind.symbol, text or "") for text in texts]
+    s_mers = hashed_runs(spark, symbols, s, "string")
     k_mers = hashed_runs(spark, s_mers, k - s + 1, "int")
 
     def closed(substrings, wholes):

@@ -45,7 +45,8 @@ def test_a_tie_goes_to_the_longest_last_piece_not_the_fewest_pieces():
 
 
 def test_every_odd_row_is_counted(spark):
-    vocabulary = UnigramVocabulary({f"{SPACE}ab": -1.0, "ab": -1.0, SPACE: -2.0}, byte_fallback=True)
+    scores = {f"{SPACE}ab": -1.0, "ab": -1.0, SPACE: -2.0}
+    vocabulary = UnigramVocabulary(scores, byte_fallback=True)
     rows = [(None, "ab ab"), (1, None), (2, ""), (3, "語"), (3, "語"), (4, "ab" * 200_000)]
 
     counted = with_token_counts(documents(spark, rows), vocabulary)

@@ -17,7 +17,7 @@ _GAP = 0xFF
 
 
 def slices(sizes: np.ndarray, limit: int, max_rows: int | None = None) -> Iterator[slice]:
-    """Cut rows into runs whose sizes add up to `limit` at most; a larger row is a run of its own."""
+    """Cut rows into runs whose sizes add up to `limit` at most; a larger row stands alone."""
     bounds, start = bounds_of(sizes), 0
     while start < len(sizes):
         fitting = int(bounds.searchsorted(bounds[start] + limit, "right")) - 1 - start
@@ -121,7 +121,8 @@ def split_words(texts: pa.Array, table: bytes) -> tuple[pa.DictionaryArray, np.n
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[bounds] = False
-    firsts, lasts = np.flatnonzero(inside & ~continues[:-1]), np.flatnonzero(inside & ~continues[1:])
+    firsts = np.flatnonzero(inside & ~continues[:-1])
+    lasts = np.flatnonzero(inside & ~continues[1:])
     letters = np.frombuffer(folded.translate(None, bytes([_GAP])), np.uint8)
     words = as_binary(letters, bounds_of(lasts - firsts + 1))
     return words.dictionary_encode(), firsts.searchsorted(bounds)

@@ -83,8 +83,8 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     Every row gives one row and keeps its other columns, but for an earlier `decoded`. Null or no
     ids give no bytes, and an id that is null or not in the vocabulary gives those of U+FFFD.
 
-    The token table is broadcast, and each batch's ids are hash-joined to it as one flat column. That
-    keeps them in order, and costs a fraction of making a Spark row of every token.
+    The token table is broadcast, and each batch's ids are hash-joined to it as one flat column.
+    That keeps them in order, and costs a fraction of making a Spark row of every token.
     """
     tokens = rows.sparkSession.sparkContext.broadcast(token_table(ranks))
 

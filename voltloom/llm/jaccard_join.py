@@ -116,7 +116,8 @@ class _PrefixJoin:
         members = keep(_classes(keep(shingles.describe_sets(texts, words))))
         is_copy = F.col("doc_id") != F.col("representative")
         total = members.where(~is_copy).agg(F.sum("n_shingles")).first()[0] or 0
-        shared = keep(shingles.shared_postings(without(texts, members.where(is_copy)), words, total))
+        originals = without(texts, members.where(is_copy))
+        shared = keep(shingles.shared_postings(originals, words, total))
 
         # Three classes to each doubling of the frequency keep the token within 63 bits.
         rarity = F.shiftleft(F.ceil(3 * F.log2("count")), shingles.HASH_BITS)

@@ -167,7 +167,9 @@ class _Trigrams:
         letters = np.column_stack(np.unravel_index(keys[bounds[:-1]], [len(alphabet)] * _GRAM))
         return cls(alphabet, letters, bounds, text, np.rint(np.sqrt(times)))
 
-    def bundle(self, into: np.ndarray, weight: np.ndarray, count: int, dimensions: int) -> np.ndarray:
+    def bundle(
+        self, into: np.ndarray, weight: np.ndarray, count: int, dimensions: int
+    ) -> np.ndarray:
         """Add each entry's weighted trigram vector to the one of `count` vectors that it names."""
         bits = np.array([letter_bits(point, dimensions) for point in self.alphabet])
         rotated = [np.roll(bits, _GRAM - 1 - place, axis=1) for place in range(_GRAM)]

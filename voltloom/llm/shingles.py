@@ -35,8 +35,8 @@ def describe_sets(texts: DataFrame, words: int) -> DataFrame:
         for sets in _hashed_sets(batches, words):
             hashes, bounds = sets["set"].values.to_numpy(), sets["set"].offsets.to_pylist()
             digests = [xxhash.xxh3_128_digest(hashes[a:b]) for a, b in pairwise(bounds)]
-            sizes = np.diff(bounds)
-            yield pa.record_batch({"doc_id": sets["doc_id"], "n_shingles": sizes, "digest": digests})
+            columns = {"doc_id": sets["doc_id"], "n_shingles": np.diff(bounds), "digest": digests}
+            yield pa.record_batch(columns)
 
     return texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary")
 

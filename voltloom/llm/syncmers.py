@@ -117,7 +117,7 @@ def locate(
 
 
 def _runs(values: Column, width: int) -> Column:
-    """Every `width` consecutive elements of an array, as a struct with the fields 0, 1 and so on."""
+    """Every `width` consecutive elements of an array, as a struct with fields 0, 1 and so on."""
 
     def zipped(array: Column) -> Column:
         count = F.greatest(F.size(array) - width + 1, F.lit(0))

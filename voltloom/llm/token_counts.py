@@ -87,7 +87,7 @@ class PieceCounter(dict[str, int]):
     def __init__(self, vocabulary: UnigramVocabulary) -> None:
         super().__init__()
         scores, model = vocabulary.scores, vocabulary.sentencepiece_model
-        self._normaliser = sentencepiece.SentencePieceProcessor(model_proto=model) if model else None
+        self._normaliser = model and sentencepiece.SentencePieceProcessor(model_proto=model)
         self._byte_fallback = vocabulary.byte_fallback
         self._alphabet = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - UNKNOWN_PENALTY, False)

@@ -42,8 +42,9 @@ def header_fields(head: Column | str) -> Column:
     lines = F.regexp_extract_all(unfolded, F.lit(r"\n([^:\s]+:[^\r\n]*)"))
 
     def field(line: Column) -> Column:
+        name = F.lower(F.substring_index(line, ":", 1))
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
-        return F.struct(F.lower(F.substring_index(line, ":", 1)).alias("name"), value.alias("value"))
+        return F.struct(name.alias("name"), value.alias("value"))
 
     return F.transform(lines, field)
 
