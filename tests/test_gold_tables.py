@@ -133,8 +133,21 @@ def test_a_rating_of_zero_gives_no_load_percentage(table):
     assert rows_of(rows.where("transformer_id = 9"), "load_pct", "headroom_kva") == [(None, -3.0)]
 
 
-def test_garbled_measures_count_as_missing(table):
-    garbled = metered(1, 1, 0, math.nan, 1, math.inf, 3.4e38, -math.inf)
+@pytest.mark.parametrize("energy", [5e13, 1e14, 3.4e38])
+def test_an_absurd_but_finite_energy_is_billed_in_full(table, energy):
+    readings = [reading(1, 1, 0), reading(1, 1, 30, energy_kwh_interval=energy)]
+
+    bills = table(catalog.BILLING_SUMMARY, readings=readings)
+    total = dashboards.TOTAL_ENERGY.over(table(catalog.BILLING_BY_AREA, readings=readings))
+
+    ((kwh, price, cost),) = rows_of(bills, "total_kwh", *bills.columns[-3:-1])
+    assert kwh == pytest.approx(energy + 0.02, rel=1e-15)
+    assert cost == pytest.approx(kwh * price, rel=1e-15)
+    assert rows_of(total) == [(pytest.approx(kwh, rel=1e-15),)]
+
+
+def test_measures_that_are_no_numbers_count_as_missing(table):
+    garbled = metered(1, 1, 0, math.nan, 1, math.inf, math.nan, -math.inf)
     rows = {"readings": [reading(1, 1, 0), garbled], "snapshots": [snapshot(1, 0, math.nan)]}
 
     assert rows_of(table(catalog.AREA_DEMAND, **rows), "total_load_kw", "avg_voltage_v") == [

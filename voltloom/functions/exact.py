@@ -2,12 +2,17 @@
 
 Bills must not depend on the order in which Spark adds readings up, and rounding ties are common
 when inputs have only a few decimals. So a measure is turned into a whole number of its smallest
-unit (2.345 kW is 2345), worked on as a 64-bit integer and turned back into a double last. This
-gives the results of DecimalType without building a BigDecimal for every reading.
+unit (2.345 kW is 2345), worked on as that and scaled back last. This gives the results of
+DecimalType without building a BigDecimal for every reading.
+
+The whole numbers are held in doubles. Up to 10^15 units, which is ten billion kWh, every step is
+exact. Beyond that, where no double could show the last places anyway, a step is rounded to 16
+digits. So an absurd reading still counts in full, and nothing can overflow and block a refresh.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -41,8 +46,9 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def rounded_quotient(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division to the nearest whole number, halves away from zero."""
-    return quotient(dividend * 2, divisor) - quotient(dividend, divisor)
+    """The quotient of two whole numbers to the nearest one, halves away from zero, as a double."""
+    # A quarter moves the dividend off a tie, and is too little to carry it across one.
+    return F.rint((dividend + F.signum(dividend) * 0.25) / divisor)
 
 
 @dataclass(frozen=True, eq=False)
@@ -73,10 +79,11 @@ class Exact:
         return Exact(rounded_quotient(self.units, factor), places)
 
     def multiply(self, other: Exact, places: int) -> Exact:
-        """The product rounded to `places` decimals, even if unrounded it would not fit 64 bits."""
+        """The product rounded to `places` decimals; only that need be within the exact range."""
         own = self.round(max(self.places, places - other.places))
         factor = 10 ** (own.places + other.places - places)
-        high, low = quotient(own.units, factor), own.units % factor
+        low = own.units % factor
+        high = (own.units - low) / factor
         return Exact(high * other.units + rounded_quotient(low * other.units, factor), places)
 
     def divide(self, divisor: Exact | int, places: int) -> Exact:
@@ -108,8 +115,8 @@ class Exact:
         return F.try_divide(F.sum(self.units), F.count(self.units) * 10**self.places)
 
     def to_double(self) -> Column:
-        """The double nearest to the number."""
-        return self.units / float(10**self.places)
+        """The double nearest to the number. Adding zero turns a negative zero into a plain one."""
+        return self.units / float(10**self.places) + 0.0
 
     def alias(self, name: str) -> Column:
         """The number as a named double column."""
@@ -119,13 +126,12 @@ class Exact:
 def exact(name: str) -> Exact:
     """Read the double column `name` as the decimal that it stands for.
 
-    NaN, infinity and values beyond 64 bits stand for none and count as missing, so that one
-    garbled reading cannot block every later refresh.
+    NaN and infinity stand for none and count as missing.
     """
-    places = PLACES[name]
-    return Exact(F.rint(F.col(name) * float(10**places)).try_cast("long"), places)
+    places, value = PLACES[name], F.col(name)
+    return Exact(F.when(F.abs(value) < math.inf, F.rint(value * float(10**places))), places)
 
 
 def whole(value: Column | int) -> Exact:
     """Read an integer column or constant as a decimal without places."""
-    return Exact(F.lit(value).cast("long"))
+    return Exact(F.lit(value).cast("double"))

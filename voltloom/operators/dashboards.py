@@ -15,7 +15,7 @@ from voltloom.sources.catalog import AREA_DEMAND, BILLING_BY_AREA, OUTAGE_LOG, T
 class Dataset:
     """A dataset written in Spark SQL, which a BI tool can run as it stands on registered tables.
 
-    The statements add decimals rather than doubles, so that a refresh gives the same digits.
+    The statements add whole ten-thousandths, so that a refresh gives the same digits.
     """
 
     table: Table
@@ -28,7 +28,7 @@ class Dataset:
 
 
 def _total(column: str) -> str:
-    return f"double(sum(CAST({column} AS DECIMAL(28, 4))))"
+    return f"(sum(rint({column} * 1e4)) / 1e4)"
 
 
 def _mean(column: str) -> str:

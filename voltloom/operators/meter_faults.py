@@ -23,7 +23,7 @@ def reading_gaps(readings: DataFrame, cadence: timedelta = TICK) -> DataFrame:
         F.col("end_time").alias("gap_start"),
         F.col("next_start").alias("gap_end"),
         (pause / micros(SECOND)).alias("gap_seconds"),
-        (rounded_quotient(pause, micros(cadence)) - 1).alias("missed_readings"),
+        (quotient(pause + micros(cadence / 2), micros(cadence)) - 1).alias("missed_readings"),
     )
 
 
