@@ -6,9 +6,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.grids import at, silver_snapshots, snapshot
+from tests.grids import at, reading, silver_readings, silver_snapshots, snapshot
 from tests.helpers import assert_matches_sql, rows_of, settings
 from voltloom.operators import joins, meter_faults, time_joins
+from voltloom.operators.readings import resent_readings
 from voltloom.queries import bills, dashboard, interruptions, loading, metering
 from voltloom.queries.index import QUERIES
 from voltloom.queries.sql import statement
@@ -80,6 +81,25 @@ def test_rankings_are_cut_down_before_their_shuffle(plan_of, name):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(name))
 
 
+def test_voltages_are_counted_before_they_meet_the_locations(spark, plan_of):
+    with settings(spark, NO_BROADCAST):
+        below_the_join = plan_of("approx_voltage_quantiles").partition("SortMergeJoin")[2]
+
+    assert re.search(r"HashAggregate\(keys=\[transformer_id.*partial_count", below_the_join)
+
+
+def test_only_resent_readings_are_sorted(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = silver_readings(spark, [reading(1, 1, 0), reading(1, 2, 0), reading(1, 1, 30)])
+
+    with settings(spark, NO_BROADCAST):
+        copies = resent_readings(rows)
+        assert "ShuffledHashJoin" in plan_of(copies) and "Sort" not in plan_of(copies)
+
+    assert rows_of(copies, "transformer_id", "event_time") == [(1, at(0)), (2, at(0))]
+    assert plan_of("duplicate_billing_impact").count("meter_readings.parquet") == 1
+
+
 @pytest.mark.parametrize(("copies", "shuffles"), [(2, 2), (50_000, 3)])
 def test_only_a_flood_of_copies_is_merged_in_a_shuffle_of_its_own(spark, plan_of, copies, shuffles):
     time = F.when(F.col("id") < copies, at(0)).otherwise(at(90)).alias("event_time")

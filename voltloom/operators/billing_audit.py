@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import DAY, LATENESS, period_start, shifted
@@ -16,7 +16,8 @@ from voltloom.operators.billing import (
     with_latest_price,
 )
 from voltloom.operators.demand import largest_capacity
-from voltloom.operators.readings import dedupe_readings
+from voltloom.operators.readings import dedupe_readings, resent_readings
+from voltloom.sources.scratch import checkpointed
 
 
 def duplicate_billing_impact(
@@ -25,17 +26,26 @@ def duplicate_billing_impact(
     """The bills that count a reading more than once, and by how much they overcharge.
 
     Missing energy, and a bill whose readings were all resent under another transformer, count as
-    zero.
+    zero. Few readings are resent, so their keys are found first and only they are sorted.
     """
-    energy = billed_energy(exact("energy_kwh_interval")).units
-    billed = by_bill(readings).agg(F.count("*").alias("billed_rows"), energy.alias("billed"))
-    kept = by_bill(dedupe_readings(readings)).agg(
-        F.count("*").alias("kept_rows"), energy.alias("kept")
-    )
+    copies = checkpointed(resent_readings(readings))
+
+    def per_bill(rows: DataFrame, name: str) -> DataFrame:
+        energy = exact("energy_kwh_interval").sum().or_else(0).units
+        return by_bill(rows).agg(F.count("*").alias(f"{name}_rows"), energy.alias(f"{name}_units"))
+
+    def rounded(units: Column) -> Column:
+        return Exact(units, PLACES["energy_kwh_interval"]).round(PLACES["total_kwh"]).units
+
+    surplus_units = F.col("copy_units") - F.zeroifnull("kept_units")
     inflated = (
-        billed.join(kept, BILL_KEY, "left")
-        .withColumn("surplus_readings", F.col("billed_rows") - F.zeroifnull("kept_rows"))
+        per_bill(copies, "copy")
+        .join(per_bill(dedupe_readings(copies), "kept"), BILL_KEY, "left")
+        .withColumn("surplus_readings", F.col("copy_rows") - F.zeroifnull("kept_rows"))
         .where(F.col("surplus_readings") > 0)
+        .join(per_bill(readings, "all"), BILL_KEY)
+        .withColumn("billed", rounded(F.col("all_units")))
+        .withColumn("kept", rounded(F.col("all_units") - surplus_units))
     )
     before, after = _energy_or_zero("billed"), _energy_or_zero("kept")
     return with_latest_price(inflated, locations, tariffs).select(

@@ -18,9 +18,15 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def hashed(keys: DataFrame, row_count: int) -> DataFrame:
+    """Mark distinct keys for a join that sorts neither side: broadcast if few, else partitioned."""
+    return keys.hint("broadcast" if row_count <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def with_location(rows: DataFrame, locations: DataFrame, *columns: str) -> DataFrame:
-    """Add `columns` of each row's transformer location, null for an unlisted transformer."""
-    return rows.join(locations.select("transformer_id", *columns), "transformer_id", "left")
+    """Set `columns` from each row's transformer location; null for an unlisted transformer."""
+    places = locations.select("transformer_id", *columns)
+    return rows.drop(*columns).join(places, "transformer_id", "left")
 
 
 def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:

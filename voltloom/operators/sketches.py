@@ -1,10 +1,9 @@
 """Estimates per area from summaries whose size does not grow with the number of readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
-from voltloom.functions.quantiles import approx_quantiles
 from voltloom.operators.billing import by_bill
 from voltloom.operators.joins import with_location
 from voltloom.sources.catalog import Table
@@ -13,6 +12,7 @@ DAILY_METER_SKETCHES = Table(
     "gold",
     "daily_meter_sketches",
     "area_name string, date date, reading_count bigint, meters binary",
+    partitioned_by=("date",),
 )
 
 _VOLTAGE_QUANTILES = {"p05_v": 0.05, "p50_v": 0.5, "p95_v": 0.95}
@@ -49,15 +49,28 @@ def approx_active_meters(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_voltage_quantiles(
-    readings: DataFrame, locations: DataFrame, rank_error: float = 0.0005
-) -> DataFrame:
-    """Percentiles of live voltage per area and UTC day, to within `rank_error` of their ranks."""
+def approx_voltage_quantiles(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Percentiles of live voltage per area and UTC day, read off a histogram.
+
+    Meters report hundredths of a volt, so a day has a few thousand bins however many readings it
+    has. They are counted per transformer before the join, which thus has no hot key.
+    """
+    bins = (
+        readings.where(F.col("voltage_v") > 0)
+        .groupBy("transformer_id", utc_date("event_time").alias("date"), "voltage_v")
+        .count()
+    )
+    ascending = Window.partitionBy("area_name", "date").orderBy("voltage_v")
+    whole_day = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quantiles = (
+        F.min(F.when(F.col("share") >= share, F.col("voltage_v"))).alias(name)
+        for name, share in _VOLTAGE_QUANTILES.items()
+    )
     return (
-        with_location(readings.where(F.col("voltage_v") > 0), locations, "area_name")
-        .groupBy("area_name", utc_date("event_time").alias("date"))
-        .agg(
-            F.count("*").alias("reading_count"),
-            *approx_quantiles(F.col("voltage_v"), _VOLTAGE_QUANTILES, rank_error),
-        )
+        with_location(bins, locations, "area_name")
+        .groupBy("area_name", "date", "voltage_v")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("share", F.sum("count").over(ascending) / F.sum("count").over(whole_day))
+        .groupBy("area_name", "date")
+        .agg(F.sum("count").alias("reading_count"), *quantiles)
     )
