@@ -139,7 +139,7 @@ def test_the_outlook_covers_the_window_after_each_last_finished_one(spark, any_l
         WHERE window_end <= (SELECT max(ingestion_time) FROM ({statement("conform_transformers")}))
         GROUP BY transformer_id""",
     )
-    for risk, previous, forecast in rows_of(result, *result.columns[2:]):
+    for risk, previous, forecast in rows_of(result, *result.columns[2:5]):
         assert 0 < risk < 1
         assert forecast is None if previous is None else math.isfinite(forecast)
 
@@ -159,6 +159,15 @@ def test_the_outlook_continues_a_trend_and_singles_out_a_flapping_breaker(spark,
     assert steady.forecast_kw - steady.previous_kw == pytest.approx(3, abs=0.5)
 
 
+def test_the_outlook_marks_a_transformer_that_has_fallen_silent(spark, landing_dir):
+    snapshots = [snapshot(1, n * WINDOW) for n in range(7)] + [snapshot(2, WINDOW)]
+
+    result = learned.next_window_outlook(spark, Grid(snapshots=snapshots).land(landing_dir))
+
+    columns = ("transformer_id", "minutes_behind", "is_stale")
+    assert rows_of(result, *columns) == [(1, 0, False), (2, 60, True)]
+
+
 def assert_tight_segments(result):
     table = np.array(rows_of(result.drop("meter_id")))
     features, labels = table[:, :3], table[:, 3]

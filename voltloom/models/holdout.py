@@ -6,7 +6,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.functions.clock import HOUR, WINDOW, micros, period_start
+from voltloom.functions.clock import HOUR, MINUTE, WINDOW, micros, micros_between, period_start
 
 HOLDOUT = 72 * HOUR
 
@@ -23,6 +23,17 @@ def in_finished_windows(rows: DataFrame, window: timedelta = WINDOW) -> DataFram
     return rows.where(F.col("event_time") < period_start(last_arrival, window))
 
 
+def with_staleness(outlook: DataFrame, rows: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """Add how far each window_start lies behind that of the last arrival among `rows`.
+
+    A transformer that has fallen silent gets a forecast for a window that is over; it `is_stale`.
+    """
+    current = rows.agg(period_start(F.max("ingestion_time"), window)).scalar()
+    behind = micros_between("window_start", current) / micros(MINUTE)
+    dated = outlook.withColumn("minutes_behind", behind)
+    return dated.withColumn("is_stale", F.col("minutes_behind") > 0)
+
+
 def latest_per_transformer(examples: DataFrame, time: str) -> DataFrame:
     """Each transformer's example with the greatest `time`."""
     latest = F.max_by(F.struct("*"), time).alias("latest")

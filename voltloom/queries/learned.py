@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from voltloom.models import anomalies, segments
 from voltloom.models import load_forecast as load_model
 from voltloom.models import trip_risk as trip_model
+from voltloom.models.holdout import with_staleness
 from voltloom.plans.definitions import read_tables
 from voltloom.sources.catalog import FACT_GRID_EVENTS, FACT_METERS, FACT_TRANSFORMERS
 
@@ -23,7 +24,8 @@ def next_window_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transformer's trip probability and expected load after its last finished window."""
     snapshots, events = read_tables(spark, data_dir, FACT_TRANSFORMERS, FACT_GRID_EVENTS)
     risks = trip_model.look_ahead(snapshots, events).withColumnRenamed("as_of", "window_start")
-    return risks.join(load_model.look_ahead(snapshots), ["transformer_id", "window_start"], "left")
+    loads = load_model.look_ahead(snapshots)
+    return with_staleness(risks.join(loads, ["transformer_id", "window_start"], "left"), snapshots)
 
 
 def meter_segments(spark: SparkSession, data_dir: str) -> DataFrame:
