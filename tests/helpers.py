@@ -59,6 +59,12 @@ def run_duckdb(landing_dir: Path | str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
+def plan_text(result: DataFrame) -> str:
+    """The physical plan, with the scans' filters written out in full."""
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return result._jdf.queryExecution().executedPlan().toString()
+
+
 def data_files(folder: Path | str) -> set[tuple[Path, int]]:
     """The data files below a folder with their times, to tell whether any was rewritten."""
     files = Path(folder).rglob("*.parquet")

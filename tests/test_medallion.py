@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.grids import Grid, location, odd_grid, reading, snapshot, tariff, trip
@@ -20,11 +21,13 @@ from tests.helpers import (
 from voltloom.operators.dashboards import ENERGY_BY_AREA
 from voltloom.operators.rules import RuleViolation
 from voltloom.plans.definitions import EVENT_FEED, FEEDS, METER_FEED, TRANSFORMER_FEED
+from voltloom.plans.live_jobs import HEALTH_WINDOWS, METER_WINDOWS
 from voltloom.plans.medallion import Medallion, inventory
 from voltloom.queries.index import QUERIES
 from voltloom.queries.sql import statement
 from voltloom.sources import catalog
-from voltloom.sources.landing import Landing, SchemaMismatch
+from voltloom.sources.landing import Landing
+from voltloom.sources.schema_checks import SchemaMismatch
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.live_tables import LIVE_BILLS, keep_bills
 from voltloom.streaming.sinks import running
@@ -33,6 +36,12 @@ CLEAN = Grid([reading(1, 1, 0)], [snapshot(1, 0)], [trip("", 1, 0)])
 SECOND = timedelta(seconds=1)
 
 
+def land_renamed(landing_dir, table, column):
+    """Land an input's rows again with one column renamed, in the file that is listed last."""
+    folder = Path(landing_dir, f"{table.name}.parquet")
+    pq.write_table(pq.read_table(folder).rename_columns({column: "renamed"}), folder / "z.parquet")
+
+
 @pytest.fixture
 def job(spark, landing_dir, warehouse):
     return Medallion(Landing(spark, landing_dir), warehouse)
@@ -149,6 +158,45 @@ def test_a_list_without_one_of_its_columns_is_refused_rather_than_billed_at_zero
         job.refresh()
 
 
+@pytest.mark.parametrize(
+    ("name", "feed", "column"),
+    [
+        ("ingest_meters", METER_FEED, "energy_kwh_interval"),
+        ("ingest_meters", METER_FEED, "event_time"),
+        ("ingest_transformers", TRANSFORMER_FEED, "capacity_kva"),
+        ("ingest_grid_events", EVENT_FEED, "event_type"),
+    ],
+)
+def test_a_later_file_without_a_column_fails_and_commits_nothing(spark, job, name, feed, column):
+    QUERIES[name](spark, CLEAN.land(job.landing.root), job.warehouse.root)
+    land_renamed(CLEAN.land(job.landing.root), feed.log, column)
+
+    with pytest.raises(SchemaMismatch, match=f"{column} is missing from a file"):
+        QUERIES[name](spark, job.landing.root, job.warehouse.root)
+
+    assert job.warehouse.read(feed.bronze).count() == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "column"),
+    [
+        ("dim_tariffs", catalog.TARIFFS, "tariff_price_per_kwh"),
+        ("dim_locations", catalog.TRANSFORMER_LOCATIONS, "service_band"),
+        ("billing_summary", catalog.TARIFFS, "tariff_price_per_kwh"),
+        ("billing_summary", catalog.METER_READINGS, "energy_kwh_interval"),
+    ],
+)
+def test_a_query_refuses_an_input_of_which_one_file_lacks_a_column(
+    spark, landing_dir, name, table, column
+):
+    replace(CLEAN, locations=[location(1)], tariffs=[tariff("A", 1.0)]).land(landing_dir)
+    assert Landing(spark, landing_dir).read(table).count() == 1
+    land_renamed(landing_dir, table, column)
+
+    with pytest.raises(SchemaMismatch, match=f"{column} is missing from a file"):
+        QUERIES[name](spark, landing_dir)
+
+
 def test_a_query_on_a_half_built_warehouse_names_the_missing_table(spark, job):
     job.take_to_silver(METER_FEED)
 
@@ -201,6 +249,37 @@ def test_a_running_live_table_outlives_a_refresh_and_takes_up_its_prices(job):
     assert rows_of(job.warehouse.read(LIVE_BILLS), "estimated_cost_naira") == [(2.0,)]
 
 
+def test_a_running_health_stream_outlives_a_refresh_and_takes_up_its_locations(job):
+    Grid(locations=[location(1)]).land(job.landing.root)
+    job.update()
+
+    with running([HEALTH_WINDOWS.start(job.warehouse, job.warehouse, SECOND)]) as (health,):
+        health.processAllAvailable()
+        snapshots = [snapshot(1, 0), snapshot(2, 0), snapshot(2, 3600)]
+        Grid(snapshots=snapshots, locations=[location(2, "Mills")]).land(job.landing.root)
+        job.refresh()
+        job.take_to_silver(TRANSFORMER_FEED)
+        health.processAllAvailable()
+
+    assert rows_of(HEALTH_WINDOWS.read(job.warehouse), "area_name") == [("Harbour",), ("Mills",)]
+
+
+def test_a_continuous_job_keeps_live_tables_running(job):
+    stop, deadline = threading.Event(), time.monotonic() + 240
+    Grid([reading(1, 1, 0), reading(1, 1, 3600)]).land(job.landing.root)
+
+    def stop_once_a_window_has_closed(_):
+        if time.monotonic() > deadline or not METER_WINDOWS.read(job.warehouse).isEmpty():
+            stop.set()
+
+    job.run_continuously(
+        stop, SECOND, SECOND, live=[METER_WINDOWS], on_refresh=stop_once_a_window_has_closed
+    )
+
+    assert rows_of(METER_WINDOWS.read(job.warehouse), "total_load_kw") == [(2.4,)]
+    assert not job.warehouse.spark.streams.active
+
+
 def test_a_continuous_job_ends_with_the_error_of_a_failed_stream(job):
     Grid([reading(None, 1, 0)]).land(job.landing.root)
     stop = threading.Event()

@@ -23,7 +23,8 @@ from voltloom.sources.catalog import (
     Table,
 )
 from voltloom.sources.formats import FORMATS
-from voltloom.sources.landing import Landing, SchemaMismatch
+from voltloom.sources.landing import Landing
+from voltloom.sources.schema_checks import SchemaMismatch
 from voltloom.sources.upsert import UpsertTable
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import append_to, catch_up
@@ -146,11 +147,12 @@ def add_up(stored, new):
     return stored.unionByName(new).groupBy("id", "day").agg(F.sum("n").alias("n"))
 
 
-def test_replace_leaves_nothing_of_the_old_contents(spark, warehouse):
+@pytest.mark.parametrize("table", [WHOLE_COUNTS, COUNTS], ids=["whole", "by_day"])
+def test_replace_leaves_nothing_of_the_old_contents(spark, warehouse, table):
     for rows in ([(1, 1, MONDAY)], [(2, 2, TUESDAY)], [], [(3, 3, MONDAY)]):
-        warehouse.replace(WHOLE_COUNTS, counts(spark, *rows))
+        warehouse.replace(table, counts(spark, *rows))
 
-        assert rows_of(warehouse.read(WHOLE_COUNTS)) == rows
+        assert rows_of(warehouse.read(table)) == rows
 
 
 def test_a_failed_replace_keeps_the_old_contents(spark, warehouse):

@@ -1,13 +1,21 @@
 """Streaming jobs across deliveries and restarts. Each `deliver` lands rows and restarts the job."""
 
+import re
 from functools import partial
 
 import pytest
 
 from tests.grids import Grid, at, location, odd_grid, reading, reclose, snapshot, tariff, trip
-from tests.helpers import assert_matches_sql, data_files, forget_last_commit, rows_of, settings
+from tests.helpers import (
+    assert_matches_sql,
+    data_files,
+    forget_last_commit,
+    plan_text,
+    rows_of,
+    settings,
+)
 from voltloom.plans import incremental_demand
-from voltloom.queries import by_name, live
+from voltloom.queries import by_name, layers, live
 from voltloom.queries.sql import statement
 from voltloom.sources.catalog import METER_READINGS
 from voltloom.sources.landing import Landing
@@ -25,17 +33,82 @@ def deliver(spark, landing_dir, warehouse):
     return land_and_run
 
 
-def test_a_table_scan_returns_only_new_rows_and_a_mirror_gains_each_once(deliver):
-    steps = [("a", -1, "a", "a"), ("", 0, "", "a"), ("b", 0, "b", "ab"), ("", 0, "b", "ab")]
-    for landed, seen, unseen, so_far in steps:
-        scan = partial(by_name.stream_table_scan, after_batch=seen)
-        added = deliver(scan, events=[trip(n, 1, 0) for n in landed])
-        mirror = deliver(partial(by_name.stream_append_sink, table="bronze_grid_events"))
+def test_a_mirror_gains_each_row_once(deliver):
+    for landed, so_far in [("a", "a"), ("", "a"), ("b", "ab"), ("", "ab")]:
+        job = partial(by_name.stream_append_sink, table="bronze_grid_events")
+        mirror = deliver(job, events=[trip(n, 1, 0) for n in landed])
 
-        assert rows_of(added, "event_id") == [(n,) for n in unseen]
         assert rows_of(mirror, "event_id") == [(n,) for n in so_far]
 
 
+def test_a_first_scan_returns_just_the_second_delivery(spark, deliver, landing_dir, warehouse):
+    deliver(layers.medallion_run, events=[trip("a", 1, 0), trip("b", 1, 0, arrived=DAY)])
+    deliver(layers.conform_grid_events, events=[trip("late", 1, -DAY, arrived=DAY + 30)])
+    before = data_files(warehouse.root)
+
+    for folder in (landing_dir, warehouse.root):
+        added = by_name.stream_table_scan(spark, folder, arrived_after=at(DAY))
+        assert rows_of(added, "event_id") == [("late",)]
+
+    assert re.search(r"PartitionFilters: \[[^\]]*>= 2026-04-01", plan_text(added))
+    assert data_files(warehouse.root) == before
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        live.stream_meter_window_rollup,
+        live.stream_transformer_health,
+        live.stream_overload_alerts,
+        live.stream_trip_bursts,
+        live.stream_trip_impact,
+    ],
+)
+def test_rows_from_reset_clocks_are_not_late_at_the_start(deliver, landing_dir, job):
+    times = ["1969-12-31 23:40", "1969-12-31 23:50", "1970-01-01", 0]
+
+    result = deliver(
+        job,
+        readings=[reading(1, 1, when, arrived=0, voltage_v=0.0) for when in times],
+        snapshots=[snapshot(1, when, 150.0, arrived=0) for when in times],
+        events=[trip("t", 1, when, arrived=0) for when in times],
+    )
+
+    assert assert_matches_sql(result, landing_dir, statement(job.__name__))
+
+
+def test_trip_impact_takes_a_reading_that_lags_by_exactly_15_minutes(deliver):
+    def dead(meter, when):
+        return reading(meter, 1, when, voltage_v=0.0)
+
+    events = [trip("a", 1, 0), trip("b", 2, 15 * MINUTE)]
+    deliver(live.stream_trip_impact, events=events, readings=[dead(9, 15 * MINUTE)])
+
+    result = deliver(live.stream_trip_impact, readings=[dead(1, 0), dead(2, -1)])
+
+    assert rows_of(result, "meter_id") == [(1,)]
+
+
+@pytest.mark.parametrize(
+    "job", [live.stream_area_demand, live.stream_billing_upsert, live.stream_outage_log]
+)
+def test_a_late_row_rewrites_one_bucket_and_adds_no_folder(deliver, warehouse, job):
+    fleet = [(transformer, day * DAY) for transformer in range(1, 6) for day in (-1, 0)]
+    deliver(
+        job,
+        readings=[reading(1, transformer, when) for transformer, when in fleet],
+        events=[trip("t", transformer, when + n) for transformer, when in fleet for n in (0, 60)],
+    )
+    before = data_files(f"{warehouse.root}/live")
+
+    deliver(job, readings=[reading(1, 1, 30 - DAY)], events=[reclose("r", 1, 30 - DAY)])
+
+    rewritten = {path.parent for path, _ in data_files(f"{warehouse.root}/live") - before}
+    assert rewritten < {path.parent for path, _ in before}
+    assert len({folder.name for folder in rewritten}) == 1
+    assert all(folder.parent.name.endswith("=2026-03-30") for folder in rewritten)
+
+
 def test_a_demand_window_takes_late_rows_until_it_closes_and_is_emitted_once(deliver, warehouse):
     job, columns = live.stream_meter_window_rollup, ("window_start", "active_meter_count")
 
@@ -138,8 +211,9 @@ def test_trip_impact_forgets_rows_that_can_no_longer_match(spark, deliver, wareh
         state = spark.read.format("statestore").options(operatorId=0, joinSide=side)
         return set(rows_of(state.load(warehouse.progress_path(watermarked.TRIP_IMPACT)), column))
 
-    assert remembered("left", "value.trip_time") == {(at(DAY),)}
-    assert remembered("right", "value.reading_time") == {(at(DAY),)}
+    newest = {(at(DAY) + watermarked.HEAD_START,)}
+    assert remembered("left", "value.trip_time") == newest
+    assert remembered("right", "value.reading_time") == newest
 
 
 @pytest.mark.parametrize(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
 from voltloom.functions.exact import Exact, exact
+from voltloom.operators.joins import with_location
 from voltloom.sources.catalog import BILLING_SUMMARY
 
 BILL_KEY = ["meter_id", "transformer_id", "date"]
@@ -90,8 +91,13 @@ def billing_summary(readings: DataFrame, locations: DataFrame, tariffs: DataFram
     Every day is priced at the band's latest tariff, so a new price restates history, and resent
     readings are billed again. `billing_as_of_tariff` and the billing audits measure both effects.
     """
+    return priced_bills(daily_meter_energy(readings), priced_locations(locations, tariffs))
+
+
+def priced_bills(days: DataFrame, prices: DataFrame) -> DataFrame:
+    """Complete `daily_meter_energy` rows into bills by `priced_locations`, or price bills anew."""
     return (
-        with_latest_price(daily_meter_energy(readings), locations, tariffs)
+        with_location(days, prices, "area_name", "service_band", "tariff_price_per_kwh")
         .withColumn("estimated_cost_naira", cost_of(exact("total_kwh")).to_double())
         .select(BILLING_SUMMARY.schema.names)
     )

@@ -79,13 +79,14 @@ def with_headroom(windows: DataFrame, capacities: DataFrame) -> DataFrame:
     }
     return (
         windows.withColumn("apparent_load_kva", load.divide(usable_factor, 2).to_double())
-        .join(capacities, "transformer_id", "left")
+        .drop("capacity_kva")
+        .join(capacities.select("transformer_id", "capacity_kva"), "transformer_id", "left")
         .withColumns({name: margin.to_double() for name, margin in margins.items()})
     )
 
 
 def located_demand(windows: DataFrame, capacities: DataFrame, locations: DataFrame) -> DataFrame:
-    """Complete `transformer_windows` rows into rows of the area_demand table."""
+    """Complete `transformer_windows` rows into those of area_demand, or complete those anew."""
     rated = with_headroom(windows, capacities)
     located = with_location(rated, locations, "area_name", "service_band", "latitude", "longitude")
     return located.select(AREA_DEMAND.schema.names)

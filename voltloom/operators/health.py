@@ -32,9 +32,15 @@ def transformer_health(
     """Mean and peak load, offline minutes and uptime per transformer and window.
 
     Each offline snapshot stands for one `cadence` of downtime. So missing snapshots count as up,
-    and repeated ones can push uptime below zero; `band_availability` has neither bias. Valid on a
-    watermarked stream too.
+    and repeated ones can push uptime below zero; `band_availability` has neither bias.
     """
+    return located_health(health_windows(snapshots, window, cadence), locations)
+
+
+def health_windows(
+    snapshots: DataFrame, window: timedelta = WINDOW, cadence: timedelta = TICK
+) -> DataFrame:
+    """The figures of `transformer_health` without locations. Valid on a watermarked stream too."""
     minute = micros(MINUTE)
     downtime = (whole(F.count_if("is_offline")) * micros(cadence)).divide(minute, 1)
     uptime = ((whole(micros(window)) - downtime * minute) * 100).divide(micros(window), 2)
@@ -45,7 +51,12 @@ def transformer_health(
         uptime.alias("uptime_pct"),
         F.count("*").alias("snapshot_count"),
     )
-    located = with_location(_with_bounds(windows), locations, "area_name", "service_band")
+    return _with_bounds(windows)
+
+
+def located_health(windows: DataFrame, locations: DataFrame) -> DataFrame:
+    """Complete `health_windows` rows into those of transformer_health, or locate those anew."""
+    located = with_location(windows, locations, "area_name", "service_band")
     return located.select(TRANSFORMER_HEALTH.schema.names)
 
 

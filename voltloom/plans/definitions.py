@@ -2,9 +2,11 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltloom.operators import billing, conform, demand, health, outages, rules
 from voltloom.sources import catalog
@@ -101,9 +103,13 @@ class LandingView:
             return compute(table, self.read)
         return self._from_log(table, self.landing.read)
 
-    def stream(self, table: Table) -> DataFrame:
+    def arrived_after(self, table: Table, instant: datetime) -> DataFrame:
+        """The rows that a bronze or fact table would have with a later ingestion_time."""
+        return self.read(table).where(F.col(catalog.ARRIVAL) > instant)
+
+    def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows that deliveries would add to a bronze or fact table."""
-        return self._from_log(table, self.landing.stream)
+        return self._from_log(table, lambda log: self.landing.stream(log, batch_bytes))
 
     @staticmethod
     def _from_log(table: Table, load: Callable[[Table], DataFrame]) -> DataFrame:

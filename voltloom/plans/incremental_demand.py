@@ -18,31 +18,34 @@ from voltloom.sources.catalog import (
     Table,
     TableSource,
 )
-from voltloom.sources.upsert import UpsertTable, in_partitions_of
+from voltloom.sources.files import BATCH_BYTES
+from voltloom.sources.scratch import checkpointed
+from voltloom.sources.upsert import UpsertTable, transformer_bucket
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import update_with
 
 DEMAND = Table(
     "live",
     "area_demand",
-    f"{AREA_DEMAND.columns}, inserted_by string, restated_by string, date date",
-    partitioned_by=("date",),
+    f"{AREA_DEMAND.columns}, inserted_by string, restated_by string, date date, bucket int",
+    partitioned_by=("date", "bucket"),
 )
 METER_SUMS = Table(
     "live",
     "meter_window_sums",
     """transformer_id bigint, meter_id bigint, window struct<start: timestamp, end: timestamp>,
-    power_units bigint, energy_units bigint, voltage_units bigint, voltage_count bigint,
-    factor_units bigint, factor_count bigint, delivery string, date date""",
-    partitioned_by=("delivery", "date"),
+    power_units double, energy_units double, voltage_units double, voltage_count bigint,
+    factor_units double, factor_count bigint, date date, bucket int""",
+    partitioned_by=("date", "bucket"),
 )
-CAPACITY_RECORDS = Table(
+CAPACITIES = Table(
     "live",
-    "capacity_records",
-    "transformer_id bigint, capacity_kva bigint, delivery string",
-    partitioned_by=("delivery",),
+    "capacities",
+    "transformer_id bigint, capacity_kva bigint, raised_by string, bucket int",
+    partitioned_by=("bucket",),
 )
 
+SUMS_KEY = ["transformer_id", "meter_id", "window", "date", "bucket"]
 WINDOW_KEY = ["transformer_id", "window_start"]
 
 # A row counts as restated when one of these changes.
@@ -60,9 +63,9 @@ HEADLINE_FIGURES = [
 class IncrementalDemand:
     """An area_demand table that equals a full rebuild over all deliveries applied to it.
 
-    Each delivery's exact per-meter sums are kept, about a thirtieth of its readings, and so is
-    every rating that beat its transformer's record. A window takes its location from the list as
-    it was when the window was last written.
+    Beside it are kept the exact sums per meter and window, about a thirtieth of the readings, and
+    each transformer's largest rating. A delivery opens and rewrites only the dates and buckets that
+    it touches. A window takes its location from the list as it was when it was last written.
     """
 
     warehouse: Warehouse
@@ -78,27 +81,32 @@ class IncrementalDemand:
         table = UpsertTable(self.warehouse, DEMAND)
         if not table.needs(delivery):
             return
-        self._record(delivery, readings, snapshots)
-        records, stored = self.warehouse.read(CAPACITY_RECORDS), table.read()
-        remetered = self._windows_touched_by(delivery)
-        rerated = (
-            stored.join(records.where(F.col("delivery") == delivery), "transformer_id", "left_semi")
-            .join(remetered, WINDOW_KEY, "left_anti")
-            .select(remetered.columns)
-        )
-        rows = demand.located_demand(
-            remetered.unionByName(rerated), demand.largest_capacity(records), locations
+        sums, capacities = (UpsertTable(self.warehouse, kept) for kept in (METER_SUMS, CAPACITIES))
+        new = checkpointed(_filed(demand.meter_windows(readings), "window.start"))
+        steps = (
+            lambda: sums.merge(delivery, new, _add_up),
+            lambda: _record_ratings(capacities, delivery, snapshots),
         )
+        side_by_side(self.warehouse.spark, lambda step: step(), steps)
+
+        touched = sums.read_around(new).join(new, ["transformer_id", "window"], "left_semi")
+        windows = demand.transformer_windows(touched, F.count("*"))
+        raised = capacities.read().where(F.col("raised_by") == delivery)
+        if not raised.isEmpty():
+            rerated = table.read().join(raised, "transformer_id", "left_semi")
+            rerated = rerated.join(windows, WINDOW_KEY, "left_anti").select(windows.columns)
+            windows = windows.unionByName(rerated)
         table.merge(
             delivery,
-            rows.withColumn("date", utc_date("window_start")),
-            lambda old, new: _overlay(old, new, F.lit(delivery)),
+            _filed(demand.located_demand(windows, capacities.read(), locations), "window_start"),
+            lambda stored, fresh: _overlay(stored, fresh, F.lit(delivery)),
         )
 
     def follow(self, source: TableSource, every: timedelta | None = None) -> StreamingQuery:
         """Start applying each batch of the source's new readings and snapshots as a delivery."""
-        readings = source.stream(FACT_METERS).drop("current_a", "ingestion_time")
-        ratings = source.stream(FACT_TRANSFORMERS).select("transformer_id", "capacity_kva")
+        readings = source.stream(FACT_METERS, BATCH_BYTES).drop("current_a", "ingestion_time")
+        snapshots = source.stream(FACT_TRANSFORMERS, BATCH_BYTES)
+        ratings = snapshots.select("transformer_id", "capacity_kva")
         both = readings.unionByName(ratings, allowMissingColumns=True)
 
         def apply_batch(delivery: str, batch: DataFrame) -> None:
@@ -121,30 +129,27 @@ class IncrementalDemand:
         rows = UpsertTable(self.warehouse, DEMAND).read()
         return rows.select(*WINDOW_KEY, *HEADLINE_FIGURES, change_type.alias("change_type"))
 
-    def _record(self, delivery: str, readings: DataFrame, snapshots: DataFrame) -> None:
-        """Store the delivery's sums and record ratings in partitions that a retry overwrites."""
-        sums = demand.meter_windows(readings).withColumn("date", utc_date("window.start"))
-        records = self.warehouse.read_or_empty(CAPACITY_RECORDS)
-        earlier = records.where(F.col("delivery") != delivery)
-        matched = F.expr("a.transformer_id = b.transformer_id AND a.capacity_kva <= b.capacity_kva")
-        ratings = demand.largest_capacity(snapshots.where(F.col("capacity_kva").isNotNull()))
-        raised = ratings.alias("a").join(earlier.alias("b"), matched, "left_anti")
-        additions = {METER_SUMS: sums, CAPACITY_RECORDS: raised}
-
-        def store(table: Table) -> None:
-            rows = additions[table].withColumn("delivery", F.lit(delivery))
-            self.warehouse.replace_partitions(table, rows.hint("rebalance", *table.partitioned_by))
-
-        side_by_side(self.warehouse.spark, store, additions)
-
-    def _windows_touched_by(self, delivery: str) -> DataFrame:
-        sums = self.warehouse.read(METER_SUMS)
-        delivered = sums.where(F.col("delivery") == delivery)
-        touched = delivered.select("transformer_id", "window").distinct()
-        affected = in_partitions_of(sums, delivered, "date").join(
-            touched, touched.columns, "left_semi"
-        )
-        return demand.transformer_windows(affected, F.count_distinct("meter_id"))
+
+def _filed(rows: DataFrame, time: str) -> DataFrame:
+    return rows.withColumns({"date": utc_date(time), "bucket": transformer_bucket()})
+
+
+def _add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in new.columns if name not in SUMS_KEY)
+    return stored.unionByName(new).groupBy(SUMS_KEY).agg(*totals)
+
+
+def _record_ratings(capacities: UpsertTable, delivery: str, snapshots: DataFrame) -> None:
+    """Store the ratings that beat their transformer's record, marked with the delivery."""
+    if not capacities.needs(delivery):
+        return
+    ratings = demand.largest_capacity(snapshots.where(F.col("capacity_kva").isNotNull()))
+    matched = F.expr("a.transformer_id = b.transformer_id AND a.capacity_kva <= b.capacity_kva")
+    raised = ratings.alias("a").join(capacities.read().alias("b"), matched, "left_anti")
+    raised = checkpointed(raised)
+    if not raised.isEmpty():
+        marks = {"raised_by": F.lit(delivery), "bucket": transformer_bucket()}
+        capacities.upsert(delivery, raised.withColumns(marks), ["transformer_id"])
 
 
 def _overlay(stored: DataFrame, fresh: DataFrame, delivery: Column) -> DataFrame:

@@ -1,13 +1,13 @@
 """The main job: three landing feeds through bronze and silver to the five gold tables.
 
 Bronze and the facts are streams, so an update handles only what is new and survives a stop at any
-point. Dimensions and gold tables are recomputed from the stored tables before them, so late rows
-restate whatever they belong to.
+point. Dimensions are replaced when their lists change. Gold is restated date by date, so late rows
+reach whatever they belong to and the rest of history is left alone.
 """
 
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -21,24 +21,16 @@ from voltloom.concurrency import side_by_side
 from voltloom.functions.clock import TICK, WINDOW
 from voltloom.functions.exact import exact
 from voltloom.operators import rules
+from voltloom.plans import gold, publishing
 from voltloom.plans.definitions import FEEDS, Feed, compute
+from voltloom.plans.live_jobs import LiveJob
 from voltloom.sources import catalog
 from voltloom.sources.catalog import Table
+from voltloom.sources.files import BATCH_BYTES
 from voltloom.sources.landing import Landing
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import append_to, catch_up, running
 
-# A backlog is committed in batches of about this size, so that a failure repeats only one.
-BATCH_BYTES = 512 * 2**30
-
-# The gold tables in independent lanes; within a lane each table reads the one before it.
-_GOLD_LANES = (
-    (catalog.BILLING_SUMMARY, catalog.BILLING_BY_AREA),
-    (catalog.AREA_DEMAND,),
-    (catalog.TRANSFORMER_HEALTH,),
-    (catalog.OUTAGE_LOG,),
-)
-
 
 @dataclass(frozen=True)
 class Medallion:
@@ -64,17 +56,26 @@ class Medallion:
         catch_up(self.conform(feed))
 
     def run_continuously(
-        self, stop: threading.Event, every: timedelta = TICK, refresh_every: timedelta = WINDOW
+        self,
+        stop: threading.Event,
+        every: timedelta = TICK,
+        refresh_every: timedelta = WINDOW,
+        *,
+        live: Sequence[LiveJob] = (),
+        on_refresh: Callable[[gold.Covered], None] = lambda covered: None,
     ) -> None:
-        """Keep the streams running and refresh gold at intervals, until `stop` is set.
+        """Keep the streams and any `live` tables running, and refresh gold, until `stop` is set.
 
-        Gold is refreshed once more at the end, so that it is left in step with silver. If a stream
-        fails, the others are stopped and its error is raised.
+        `on_refresh` is told how many rows of each fact table gold then covers. Gold is refreshed
+        once more at the end, so that it is left in step with silver. If a stream fails, the others
+        are stopped and its error is raised.
         """
         streams = chain(
             (self.ingest(feed, every) for feed in FEEDS),
             (query for feed in FEEDS for query in self.conform(feed, every)),
+            (job.start(self.warehouse, self.warehouse, every) for job in live),
         )
+        self._refresh_dimensions()
         with running(streams) as started:
             due = time.monotonic()
             while not stop.wait(every.total_seconds()):
@@ -82,7 +83,7 @@ class Medallion:
                     if failure := query.exception():
                         raise failure
                 if time.monotonic() >= due:
-                    self.refresh()
+                    on_refresh(self.refresh())
                     due = time.monotonic() + refresh_every.total_seconds()
         self.refresh()
 
@@ -100,22 +101,27 @@ class Medallion:
         else:
             yield append_to(self.warehouse, feed.fact, rules.enforced(rows, feed.rules), every)
 
-    def refresh(self) -> None:
-        """Replace the dimensions and gold tables, and register the gold tables for SQL."""
-        side_by_side(self.warehouse.spark, self._replace_dimension, catalog.DIMENSIONS)
-        side_by_side(self.warehouse.spark, self._replace_gold, _GOLD_LANES)
+    def refresh(self) -> gold.Covered:
+        """Bring the dimensions and gold tables up to date, and register the gold tables for SQL."""
+        self._refresh_dimensions()
+        covered = gold.update(self.warehouse)
         self.warehouse.register(*catalog.GOLD)
+        publishing.renew(self.warehouse)
+        return covered
+
+    def _refresh_dimensions(self) -> None:
+        def replace_if_changed(table: Table) -> None:
+            listed = compute(table, self.landing.read)
+            if not self.warehouse.has(table) or _differ(listed, self.warehouse.read(table)):
+                self.warehouse.replace(table, listed)
 
-    def _replace_dimension(self, table: Table) -> None:
-        def verified(source: Table) -> DataFrame:
-            self.landing.verify(source)
-            return self.landing.read(source)
+        side_by_side(self.warehouse.spark, replace_if_changed, catalog.DIMENSIONS)
 
-        self.warehouse.replace(table, compute(table, verified))
 
-    def _replace_gold(self, lane: tuple[Table, ...]) -> None:
-        for table in lane:
-            self.warehouse.replace(table, compute(table, self.warehouse.read))
+def _differ(rows: DataFrame, others: DataFrame) -> bool:
+    sides = rows.withColumn("side", F.lit(1)).unionByName(others.withColumn("side", F.lit(-1)))
+    balance = sides.groupBy(rows.columns).agg(F.sum("side").alias("balance"))
+    return not balance.where(F.col("balance") != 0).isEmpty()
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:

@@ -1,14 +1,14 @@
 """Read, follow, mirror or refresh any of the thirteen tables, given by its name."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltloom.plans.definitions import RECIPES, compute, open_tables
-from voltloom.sources.catalog import BRONZE, FACTS, MEDALLION, Table, table_named
+from voltloom.sources.catalog import BRONZE, FACTS, MEDALLION, table_named
 from voltloom.sources.warehouse import Warehouse
-from voltloom.streaming.sinks import append_to, append_updates_to, catch_up
+from voltloom.streaming.sinks import append_to, catch_up
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str, table: str = "fact_meters") -> DataFrame:
@@ -19,17 +19,12 @@ def snapshot_scan(spark: SparkSession, data_dir: str, table: str = "fact_meters"
 def stream_table_scan(
     spark: SparkSession,
     data_dir: str,
-    storage_dir: str | None = None,
     table: str = "fact_grid_events",
-    after_batch: int = -1,
+    arrived_after: datetime | None = None,
 ) -> DataFrame:
-    """The rows added to a bronze or fact table after a numbered batch, each with its `batch`."""
-    source, warehouse = table_named(table, BRONZE + FACTS), Warehouse.at(spark, storage_dir)
-    columns = f"{source.columns}, batch bigint"
-    increments = Table("increments", source.name, columns, partitioned_by=("batch",))
-    added = open_tables(spark, data_dir).stream(source)
-    catch_up([append_updates_to(warehouse, increments, added)])
-    return warehouse.read_or_empty(increments).where(F.col("batch") > after_batch)
+    """The deliveries added to a bronze or fact table after the last ingestion_time already seen."""
+    source, tables = table_named(table, BRONZE + FACTS), open_tables(spark, data_dir)
+    return tables.arrived_after(source, arrived_after) if arrived_after else tables.read(source)
 
 
 def stream_append_sink(

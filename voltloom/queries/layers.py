@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltloom.plans import medallion
+from voltloom.plans import medallion, publishing
 from voltloom.plans.definitions import EVENT_FEED, METER_FEED, TRANSFORMER_FEED, Feed, compute
 from voltloom.plans.medallion import Medallion
 from voltloom.queries.by_name import refresh_table
@@ -21,6 +21,16 @@ def medallion_run(
     return medallion.inventory(job.warehouse).drop("total_kwh")
 
 
+def publish_catalog(
+    spark: SparkSession, landing_dir: str, storage_dir: str | None = None
+) -> DataFrame:
+    """Update and publish the thirteen tables; return the data dictionary another session sees."""
+    job = _job(spark, landing_dir, storage_dir)
+    job.update()
+    publishing.publish(job.warehouse)
+    return publishing.data_dictionary(spark.newSession())
+
+
 def ingest_meters(
     spark: SparkSession, landing_dir: str, storage_dir: str | None = None
 ) -> DataFrame:

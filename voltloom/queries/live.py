@@ -5,109 +5,81 @@ Run one again on the same `storage_dir` and it takes only what has arrived since
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voltloom.plans import live_jobs
 from voltloom.plans.definitions import open_tables
-from voltloom.plans.incremental_demand import IncrementalDemand
-from voltloom.sources.catalog import (
-    DIM_LOCATIONS,
-    FACT_GRID_EVENTS,
-    FACT_METERS,
-    FACT_TRANSFORMERS,
-    Table,
-)
+from voltloom.plans.live_jobs import LiveJob
 from voltloom.sources.warehouse import Warehouse
-from voltloom.streaming import live_tables, watermarked
-from voltloom.streaming.sinks import append_to, append_updates_to, catch_up
 
 
 def stream_meter_window_rollup(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Closed 15-minute demand windows per transformer, allowing 15 minutes of lateness."""
-    windows = watermarked.meter_windows(open_tables(spark, data_dir).stream(FACT_METERS))
-    return _append(Warehouse.at(spark, storage_dir), watermarked.METER_WINDOWS, windows)
+    return _run(live_jobs.METER_WINDOWS, spark, data_dir, storage_dir)
 
 
 def stream_transformer_health(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Closed 15-minute health windows per transformer, allowing 15 minutes of lateness."""
-    tables = open_tables(spark, data_dir)
-    snapshots, locations = tables.stream(FACT_TRANSFORMERS), tables.read(DIM_LOCATIONS)
-    windows = watermarked.health_windows(snapshots, locations)
-    return _append(Warehouse.at(spark, storage_dir), watermarked.HEALTH_WINDOWS, windows)
+    return _run(live_jobs.HEALTH_WINDOWS, spark, data_dir, storage_dir)
 
 
 def stream_overload_alerts(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Alerts for transformers whose mean load over a sliding 15 minutes exceeds their rating."""
-    alerts = watermarked.overload_alerts(open_tables(spark, data_dir).stream(FACT_TRANSFORMERS))
-    return _append(Warehouse.at(spark, storage_dir), watermarked.OVERLOAD_ALERTS, alerts)
+    return _run(live_jobs.OVERLOADS, spark, data_dir, storage_dir)
 
 
 def stream_dedupe_readings(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """The meter stream without the copies resent within seven days."""
-    readings = watermarked.distinct_readings(open_tables(spark, data_dir).stream(FACT_METERS))
-    warehouse = Warehouse.at(spark, storage_dir)
-    catch_up([append_updates_to(warehouse, watermarked.DISTINCT_READINGS, readings)])
-    return warehouse.read_or_empty(watermarked.DISTINCT_READINGS).drop("batch")
+    return _run(live_jobs.DISTINCT_READINGS, spark, data_dir, storage_dir)
 
 
 def stream_trip_bursts(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Flapping breakers: finished bursts of three or more trips on one transformer."""
-    bursts = watermarked.trip_bursts(open_tables(spark, data_dir).stream(FACT_GRID_EVENTS))
-    return _append(Warehouse.at(spark, storage_dir), watermarked.TRIP_BURSTS, bursts)
+    return _run(live_jobs.TRIP_BURSTS, spark, data_dir, storage_dir)
 
 
 def stream_trip_impact(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """The meters that lost supply at each trip, from the breaker and meter streams."""
-    tables = open_tables(spark, data_dir)
-    matches = watermarked.trip_impact(tables.stream(FACT_GRID_EVENTS), tables.stream(FACT_METERS))
-    return _append(Warehouse.at(spark, storage_dir), watermarked.TRIP_IMPACT, matches)
+    return _run(live_jobs.TRIP_IMPACT, spark, data_dir, storage_dir)
 
 
 def stream_area_demand(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """The area_demand table kept current from the streams, restating only what new rows change."""
-    demand = IncrementalDemand(Warehouse.at(spark, storage_dir))
-    catch_up([demand.follow(open_tables(spark, data_dir))])
-    return demand.read()
+    return _run(live_jobs.AREA_DEMAND, spark, data_dir, storage_dir)
 
 
 def stream_billing_upsert(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Daily meter bills kept current from the reading stream, however late a reading is."""
-    warehouse = Warehouse.at(spark, storage_dir)
-    catch_up([live_tables.keep_bills(open_tables(spark, data_dir), warehouse)])
-    return warehouse.read_or_empty(live_tables.LIVE_BILLS).drop("energy_units")
+    return _run(live_jobs.BILLS, spark, data_dir, storage_dir)
 
 
 def stream_transformer_state(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Each transformer's latest load and status, for the real-time map."""
-    warehouse = Warehouse.at(spark, storage_dir)
-    catch_up([live_tables.keep_transformer_state(open_tables(spark, data_dir), warehouse)])
-    return warehouse.read_or_empty(live_tables.LIVE_TRANSFORMERS).drop("ingestion_time", "shard")
+    return _run(live_jobs.TRANSFORMERS, spark, data_dir, storage_dir)
 
 
 def stream_outage_log(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """A live outage table: a trip opens a row and the next breaker event settles it."""
-    warehouse = Warehouse.at(spark, storage_dir)
-    catch_up([live_tables.keep_outages(open_tables(spark, data_dir), warehouse)])
-    return warehouse.read_or_empty(live_tables.LIVE_OUTAGES).drop("start_date")
+    return _run(live_jobs.OUTAGES, spark, data_dir, storage_dir)
 
 
-def _append(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    catch_up([append_to(warehouse, table, rows)])
-    return warehouse.read(table)
+def _run(job: LiveJob, spark: SparkSession, data_dir: str, storage_dir: str | None) -> DataFrame:
+    return job.caught_up(open_tables(spark, data_dir), Warehouse.at(spark, storage_dir))

@@ -12,6 +12,7 @@ from voltloom.plans import validation
 from voltloom.plans.daily_gate import DailyGate
 from voltloom.plans.definitions import FEEDS, Feed, open_tables
 from voltloom.sources.catalog import BRONZE_METERS
+from voltloom.sources.files import BATCH_BYTES
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import catch_up
 
@@ -38,7 +39,7 @@ def validate_readings(
 ) -> DataFrame:
     """Split new readings into a clean table and a quarantine, and return the quarantine."""
     warehouse = Warehouse.at(spark, storage_dir)
-    raw = open_tables(spark, data_dir).stream(BRONZE_METERS)
+    raw = open_tables(spark, data_dir).stream(BRONZE_METERS, BATCH_BYTES)
     catch_up(validation.split_readings(warehouse, raw))
     return warehouse.read(validation.IMPLAUSIBLE_READINGS)
 

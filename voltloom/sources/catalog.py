@@ -1,6 +1,7 @@
 """Names and declared schemas of the five inputs and the thirteen tables built from them."""
 
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cached_property
 from typing import Protocol
 
@@ -12,8 +13,8 @@ from pyspark.sql.types import StructType
 class Table:
     """A table's layer, name and columns (as DDL), and how its files are split into folders.
 
-    That is either by the columns `partitioned_by`, or for a table that streams append to, by the
-    UTC `day` of the timestamp column `filed_by`.
+    That is either by the columns `partitioned_by`, or by the UTC `day` of the timestamp column
+    `filed_by`.
     """
 
     layer: str
@@ -32,6 +33,11 @@ class Table:
         """The columns that Spark sees in the table's folder."""
         return f"{self.columns}, day date" if self.filed_by else self.columns
 
+    @property
+    def folders(self) -> list[str]:
+        """The stored columns that name the table's folders."""
+        return ["day"] if self.filed_by else list(self.partitioned_by)
+
 
 class TableSource(Protocol):
     """Somewhere that tables can be had from: a warehouse, or views of a landing area."""
@@ -39,8 +45,11 @@ class TableSource(Protocol):
     def read(self, table: Table) -> DataFrame:
         """The table's present rows."""
 
-    def stream(self, table: Table) -> DataFrame:
-        """The rows that are added to an append-only table."""
+    def arrived_after(self, table: Table, instant: datetime) -> DataFrame:
+        """The rows of an append-only table with a later ingestion_time."""
+
+    def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
+        """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
 
 
 METER_READINGS = Table(
@@ -73,6 +82,9 @@ TARIFFS = Table(
     "tariffs",
     "service_band string, tariff_price_per_kwh double, effective_from string, notes string",
 )
+USER_QUESTIONS = Table(
+    "landing", "user_questions", "question_id bigint, asked_at timestamp, question string"
+)
 
 # Filed by arrival, a batch goes into one folder however late some of its rows are.
 ARRIVAL = "ingestion_time"
@@ -120,6 +132,7 @@ AREA_DEMAND = Table(
     apparent_load_kva double, total_energy_kwh double, load_pct double, headroom_kva double,
     headroom_kw double, capacity_kva bigint, active_meter_count bigint, avg_voltage_v double,
     avg_power_factor double""",
+    filed_by="window_start",
 )
 TRANSFORMER_HEALTH = Table(
     "gold",
@@ -127,6 +140,7 @@ TRANSFORMER_HEALTH = Table(
     """transformer_id bigint, area_name string, service_band string, window_start timestamp,
     window_end timestamp, avg_load_pct double, peak_load_pct double, avg_load_kw double,
     peak_load_kw double, offline_minutes double, uptime_pct double, snapshot_count bigint""",
+    filed_by="window_start",
 )
 BILLING_SUMMARY = Table(
     "gold",
@@ -134,12 +148,14 @@ BILLING_SUMMARY = Table(
     """meter_id bigint, transformer_id bigint, area_name string, service_band string, date date,
     total_kwh double, avg_power_kw double, avg_power_factor double, tariff_price_per_kwh double,
     estimated_cost_naira double, reading_count bigint""",
+    partitioned_by=("date",),
 )
 BILLING_BY_AREA = Table(
     "gold",
     "billing_by_area",
     """date date, area_name string, service_band string, total_kwh double,
     total_cost_naira double, active_meters bigint""",
+    partitioned_by=("date",),
 )
 OUTAGE_LOG = Table(
     "gold",
@@ -147,6 +163,7 @@ OUTAGE_LOG = Table(
     """trip_event_id string, reclose_event_id string, transformer_id bigint, area_name string,
     service_band string, outage_start timestamp, outage_end timestamp, duration_minutes double,
     latitude double, longitude double""",
+    filed_by="outage_start",
 )
 
 BRONZE = (BRONZE_METERS, BRONZE_TRANSFORMERS, BRONZE_GRID_EVENTS)

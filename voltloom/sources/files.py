@@ -2,10 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# A backlog is committed in batches of about this size, so that a failure repeats only one.
+BATCH_BYTES = 512 * 2**30
 
 
 def stream_options(batch_bytes: int | None) -> dict[str, str]:
@@ -21,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """A path with its file system and all its parents, which means the same in any session."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file rather than a folder or nothing."""
     system, location = _resolve(spark, path)
@@ -47,6 +56,36 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def version_of(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The time, size and file count of a file or folder, which change when it is added to."""
+    system, location = _resolve(spark, path)
+    contents = system.getContentSummary(location)
+    changed = system.getFileStatus(location).getModificationTime()
+    return changed, contents.getLength(), contents.getFileCount()
+
+
+def behind(rows: DataFrame) -> list[str]:
+    """The sorted `inputFiles` of a DataFrame, fetched from the JVM in one call instead of many."""
+    paths = rows.sparkSession._jvm.scala.Predef.genericWrapArray(rows._jdf.inputFiles())
+    return sorted(paths.mkString("\n").splitlines())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file; empty if it is absent."""
+    system, location = _resolve(spark, path)
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the contents of a small text file. A crash can leave it empty or cut short."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(text.encode())
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     system, location = _resolve(spark, path)

@@ -2,30 +2,15 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from voltloom.concurrency import side_by_side
-from voltloom.sources import files
+from voltloom.sources import files, schema_checks
 from voltloom.sources.catalog import Table
 from voltloom.sources.formats import FORMATS, PARQUET, FileFormat
-
-
-class SchemaMismatch(ValueError):
-    """Delivered data lacks a declared column, has it with another type, or mixes formats."""
-
-
-def require_schema(table: Table, found: StructType, read_as: Mapping[str, str]) -> None:
-    """Raise SchemaMismatch unless each declared column is found with its type or one read as it."""
-    types = {field.name: field.dataType.simpleString() for field in found}
-    problems = []
-    for field in table.schema:
-        actual, declared = types.get(field.name, "missing"), field.dataType.simpleString()
-        if declared not in (actual, read_as.get(actual)):
-            problems.append(f"{field.name} is {actual}, not {declared}")
-    if problems:
-        raise SchemaMismatch(f"{table.name}: {'; '.join(problems)}")
+from voltloom.sources.schema_checks import SchemaMismatch, require_schema
 
 
 @dataclass(frozen=True)
@@ -48,15 +33,14 @@ class Landing:
         kind = present[0] if present else self.new_format
         return f"{stem}.{kind.name}", kind
 
-    def verify(self, table: Table) -> None:
-        """Refuse a typed input of the wrong shape, whose missing columns would read as nulls."""
-        path, kind = self.locate(table)
-        if kind.is_typed and files.has_data(self.spark, path):
-            require_schema(table, self.spark.read.load(path, kind.name).schema, kind.read_as)
-
     def read(self, table: Table) -> DataFrame:
-        """All rows delivered so far, read with the declared schema."""
+        """All rows delivered so far, read with the declared schema.
+
+        A typed input is refused if any of its files lacks a column, which would read as nulls.
+        """
         path, kind = self.locate(table)
+        if kind.is_typed and files.has_data(self.spark, path):
+            _verify_all_files(self.spark, table, path, kind, files.version_of(self.spark, path))
         rows = self.spark.read.load(path, kind.name, table.schema, **kind.read_options)
         return rows.select(table.schema.names)
 
@@ -64,17 +48,21 @@ class Landing:
         """A log as a stream with the declared schema, in batches of about `batch_bytes` at most.
 
         Without a batch size, all waiting files form one batch, so that none of their rows is late
-        for a watermark. A typed log of the wrong shape is refused here; any other file that breaks
-        the declared types fails the batch that reads it.
+        for a watermark. A typed log that starts in the wrong shape is refused here. Any other file
+        that breaks the declared types, or lacks a column in use, fails the batch that reads it.
         """
-        self.verify(table)
         path, kind = self.locate(table)
+        if kind.is_typed and files.has_data(self.spark, path):
+            _verify_first_file(self.spark, table, path, kind, files.version_of(self.spark, path))
         if files.is_file(self.spark, path):
             # Spark streams only from folders and patterns, so name the file by a pattern.
             path = f"{self.root}/{{{table.name}}}.{kind.name}"
-        reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
-        rows = reader.load(path, kind.name, table.schema, **kind.read_options)
-        return rows.select(table.schema.names)
+        options = files.stream_options(batch_bytes) | dict(kind.read_options)
+        reader = self.spark.readStream.format(kind.name).options(**options)
+        if not kind.is_typed:
+            return reader.load(path, schema=table.schema).select(table.schema.names)
+        marked = reader.load(path, schema=schema_checks.marking_absence(table))
+        return schema_checks.failing_on_absence(table, marked)
 
     def create(self, table: Table) -> None:
         """Start an empty log, so that it can be read before its first delivery."""
@@ -94,3 +82,22 @@ class Landing:
     def deliver(self, deliveries: Mapping[Table, DataFrame]) -> None:
         """Append one delivery to each of several logs."""
         side_by_side(self.spark, lambda table: self.append(table, deliveries[table]), deliveries)
+
+
+@lru_cache(maxsize=256)
+def _verify_first_file(
+    spark: SparkSession, table: Table, path: str, kind: FileFormat, version: tuple
+) -> None:
+    """Check the names and types in one file's footer, once for each version of an input."""
+    require_schema(table, spark.read.load(path, kind.name).schema, kind.read_as)
+
+
+@lru_cache(maxsize=256)
+def _verify_all_files(
+    spark: SparkSession, table: Table, path: str, kind: FileFormat, version: tuple
+) -> None:
+    """Check that no file lacks a column, once for each version of an input."""
+    _verify_first_file(spark, table, path, kind, version)
+    if not files.is_file(spark, path):
+        marked = spark.read.load(path, kind.name, schema_checks.marking_absence(table))
+        schema_checks.require_no_absence(table, marked)

@@ -4,21 +4,20 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
-from voltloom.sources.warehouse import Warehouse
+from voltloom.sources.warehouse import Warehouse, folder_of
 
+# Stored tables depend on this number, so it cannot change while they exist.
+BUCKETS = 8
 
-def in_partitions_of(rows: DataFrame, changes: DataFrame, partition: str) -> DataFrame:
-    """Keep the rows in partitions that `changes` touch, so that Spark opens no others.
 
-    Only the partitions' names are collected: dates or shard numbers.
-    """
-    touched = [row[0] for row in changes.select(partition).distinct().collect()]
-    return rows.where(F.col(partition).isin(touched))
+def transformer_bucket() -> Column:
+    """The share of the fleet that a row belongs to, so that a change need not rewrite the rest."""
+    return F.pmod(F.hash("transformer_id"), F.lit(BUCKETS))
 
 
 @dataclass(frozen=True)
@@ -49,6 +48,11 @@ class UpsertTable:
             return self.warehouse.empty(self.table)
         return self.warehouse.read(self.table)
 
+    def read_around(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `changes` touch, whose names are collected."""
+        folders = changes.select(folder_of(self.table)).distinct().collect()
+        return self.warehouse.read_folders(self.table, (folder for (folder,) in folders))
+
     def upsert(self, update: str, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert `changes`, replacing stored rows with the same non-null keys."""
 
@@ -66,11 +70,9 @@ class UpsertTable:
         if self._is_new():
             self.rewrite(update, combine(self.read(), changes))
             return
-        (partition,) = self.table.partitioned_by
         changes.persist()
         try:
-            stored = in_partitions_of(self.read(), changes, partition)
-            self.rewrite(update, combine(stored, changes))
+            self.rewrite(update, combine(self.read_around(changes), changes))
         finally:
             changes.unpersist()
 

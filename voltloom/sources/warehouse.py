@@ -1,17 +1,31 @@
 """Stored tables: plain folders at `ROOT/LAYER/NAME` that any Spark job can read."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from typing import Self
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from voltloom.functions.clock import utc_date
 from voltloom.sources import files, scratch
-from voltloom.sources.catalog import Table, UnknownTable
+from voltloom.sources.catalog import ARRIVAL, Table, UnknownTable
 
 TABLE_FORMAT = "parquet"
 
 
+def as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows with just the table's `stored_columns`."""
+    day = [utc_date(table.filed_by).alias("day")] if table.filed_by else []
+    return rows.select(*table.schema.names, *day)
+
+
+def folder_of(table: Table) -> Column:
+    """The folder of a stored row within its table, whose partition values are dates or numbers."""
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in table.folders))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under one storage root. Each table must have a single writer at a time."""
@@ -42,12 +56,29 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """The whole table as it is now."""
+        return self.read_stored(table).select(table.schema.names)
+
+    def read_stored(self, table: Table) -> DataFrame:
+        """The table with its `day` column, if it has one. A filter on that skips whole folders."""
         if table.layer == "landing":
             raise UnknownTable(f"{table.name} lies in the landing area, not in {self.root}")
         if not self.has(table):
             raise UnknownTable(f"{table.name} has not been built in {self.root}")
-        rows = self.spark.read.load(self.path(table), TABLE_FORMAT, table.stored_columns)
-        return rows.select(table.schema.names)
+        return self.spark.read.load(self.path(table), TABLE_FORMAT, table.stored_columns)
+
+    def read_folders(self, table: Table, folders: Iterable[str]) -> DataFrame:
+        """The rows in some folders, named as by `folder_of`. No other folder is even listed."""
+        paths = [f"{self.path(table)}/{folder}" for folder in folders]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        if not present:
+            return self.empty(table)
+        reader = self.spark.read.option("basePath", self.path(table))
+        return reader.load(present, TABLE_FORMAT, table.stored_columns).select(table.schema.names)
+
+    def arrived_after(self, table: Table, instant: datetime) -> DataFrame:
+        """A bronze or fact table's rows with a later ingestion_time; earlier days stay shut."""
+        later = (F.col("day") >= utc_date(F.lit(instant))) & (F.col(ARRIVAL) > instant)
+        return self.read_stored(table).where(later).select(table.schema.names)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """The whole of a table that comes into being with its first rows."""
@@ -65,24 +96,32 @@ class Warehouse:
         return rows.select(table.schema.names)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make `rows` the whole contents of a table without partitions.
+        """Make `rows` the whole contents of a table with one level of folders, or with none.
 
         The old contents stay readable while the job runs, and stay for good if it fails. Spark
-        does that only for partitions, so the rows are written as a single one, `current=true`.
+        does that only for partitions, so a table without any is written as one, `current=true`.
         """
-        written = Observation()
-        marked = rows.select(*table.schema.names, F.lit(True).alias("current"))
-        self._swap_in(table, marked.observe(written, F.count("*").alias("rows")), ["current"])
-        if not written.get["rows"]:
-            self._overwrite_folder(table, "current=true", self.empty(table))
+        rows = as_stored(table, rows)
+        (partition,) = table.folders or ["current"]
+        if not table.folders:
+            rows = rows.withColumn(partition, F.lit(True))
+        before = {name for name in files.names_in(self.spark, self.path(table)) if "=" in name}
+        if not before:
+            self._swap_in(table, rows, [partition])
+            return
+        written, folder = Observation(), F.concat(F.lit(f"{partition}="), partition)
+        folders = F.array_join(F.collect_set(folder), " ").alias("folders")
+        self._swap_in(table, rows.observe(written, folders), [partition])
+        for left_over in before.difference(written.get["folders"].split()):
+            self._overwrite_folder(table, left_over, self.empty(table).drop(partition))
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in; a job that fails replaces none."""
-        if not table.partitioned_by:
+        if not table.folders:
             raise ValueError(f"{table.name} has no partitions")
         if self.is_streamed(table):
             raise ValueError(f"A stream keeps {table.name}, so readers would not see other rows")
-        self._swap_in(table, rows.select(table.schema.names), list(table.partitioned_by))
+        self._swap_in(table, as_stored(table, rows), table.folders)
 
     def initialise(self, table: Table, rows: DataFrame) -> None:
         """Start a table afresh with `rows`, giving up at once whatever it held."""

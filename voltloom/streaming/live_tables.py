@@ -1,8 +1,8 @@
 """Tables kept current by upserts from streams of silver facts. No row is ever too late for them.
 
 The tables themselves are the streams' state, so memory does not grow with history, and a batch
-rewrites only the partitions that it touches. Dimensions are read anew for every batch, since a
-refresh may have replaced them.
+rewrites only the dates and buckets of transformers that it touches. Dimensions are read anew for
+every batch, since a refresh may have replaced them.
 """
 
 from datetime import date, timedelta
@@ -24,8 +24,9 @@ from voltloom.sources.catalog import (
     Table,
     TableSource,
 )
+from voltloom.sources.files import BATCH_BYTES
 from voltloom.sources.scratch import checkpointed
-from voltloom.sources.upsert import UpsertTable
+from voltloom.sources.upsert import UpsertTable, transformer_bucket
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming.sinks import update_with
 
@@ -33,35 +34,34 @@ LIVE_BILLS = Table(
     "live",
     "live_bills",
     """meter_id bigint, transformer_id bigint, date date, reading_count bigint, total_kwh double,
-    tariff_price_per_kwh double, estimated_cost_naira double, energy_units bigint""",
-    partitioned_by=("date",),
+    tariff_price_per_kwh double, estimated_cost_naira double, energy_units double, bucket int""",
+    partitioned_by=("date", "bucket"),
 )
 LIVE_TRANSFORMERS = Table(
     "live",
     "live_transformers",
     """transformer_id bigint, area_name string, latitude double, longitude double,
     event_time timestamp, load_kw double, capacity_kva bigint, load_pct double, status string,
-    is_offline boolean, ingestion_time timestamp, shard int""",
-    partitioned_by=("shard",),
+    is_offline boolean, ingestion_time timestamp, bucket int""",
+    partitioned_by=("bucket",),
 )
 LIVE_OUTAGES = Table(
     "live",
     "live_outages",
     """trip_event_id string, reclose_event_id string, transformer_id bigint,
     outage_start timestamp, outage_end timestamp, duration_minutes double, state string,
-    start_date date""",
-    partitioned_by=("start_date",),
+    start_date date, bucket int""",
+    partitioned_by=("start_date", "bucket"),
 )
 SWITCHING_CHAIN = Table(
     "live",
     "switching_chain",
     """transformer_id bigint, is_trip boolean, event_time timestamp, event_id string,
-    next struct<event_id: string, event_time: timestamp, is_trip: boolean>, next_date date""",
-    partitioned_by=("next_date",),
+    next struct<event_id: string, event_time: timestamp, is_trip: boolean>, next_date date,
+    bucket int""",
+    partitioned_by=("next_date", "bucket"),
 )
 
-_TRANSFORMER_SHARDS = 8
-
 
 def keep_bills(
     source: TableSource, warehouse: Warehouse, every: timedelta | None = None
@@ -79,7 +79,7 @@ def keep_bills(
         days = (
             stored.select(new.columns)
             .unionByName(new)
-            .groupBy(billing.BILL_KEY)
+            .groupBy(*billing.BILL_KEY, "bucket")
             .agg(
                 F.sum("reading_count").alias("reading_count"),
                 F.sum("energy_units").alias("energy_units"),
@@ -94,10 +94,10 @@ def keep_bills(
         new = billing.by_bill(batch).agg(
             F.count("*").alias("reading_count"), F.sum(energy.units).alias("energy_units")
         )
-        bills.merge(update, new, add_up)
+        bills.merge(update, new.withColumn("bucket", transformer_bucket()), add_up)
 
     # Spark cannot see into a batch function, so the columns are pruned here.
-    readings = source.stream(FACT_METERS).select(
+    readings = source.stream(FACT_METERS, BATCH_BYTES).select(
         "meter_id", "transformer_id", "event_time", "energy_kwh_interval"
     )
     return update_with(warehouse, LIVE_BILLS, readings, apply, every)
@@ -108,18 +108,19 @@ def keep_transformer_state(
 ) -> StreamingQuery:
     """Keep one located row per transformer, from its newest snapshot, whenever that arrives."""
     state = UpsertTable(warehouse, LIVE_TRANSFORMERS)
-    shard = F.pmod(F.hash("transformer_id"), F.lit(_TRANSFORMER_SHARDS))
+    bucket = {"bucket": transformer_bucket()}
 
     def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
         columns = FACT_TRANSFORMERS.schema.names
         latest = health.latest_snapshots(stored.select(columns).union(new.select(columns)))
         place = ("area_name", "latitude", "longitude")
-        return with_location(latest, source.read(DIM_LOCATIONS), *place).withColumn("shard", shard)
+        return with_location(latest, source.read(DIM_LOCATIONS), *place).withColumns(bucket)
 
     def apply(update: str, batch: DataFrame) -> None:
-        state.merge(update, health.latest_snapshots(batch).withColumn("shard", shard), newest)
+        state.merge(update, health.latest_snapshots(batch).withColumns(bucket), newest)
 
-    return update_with(warehouse, LIVE_TRANSFORMERS, source.stream(FACT_TRANSFORMERS), apply, every)
+    snapshots = source.stream(FACT_TRANSFORMERS, BATCH_BYTES)
+    return update_with(warehouse, LIVE_TRANSFORMERS, snapshots, apply, every)
 
 
 def keep_outages(
@@ -128,30 +129,44 @@ def keep_outages(
     """Keep a table equal to `outages_by_time` over all events so far.
 
     Beside it lies the chain of all trips and recloses, filed by the date of the event that follows
-    each. A new event can only change the link that it falls into, so a batch relinks the
-    partitions from its earliest date on and reads nothing older, however long an outage was open.
+    each. A new event can only change the link that it falls into, so a batch relinks just its
+    own transformers, each from its earliest new event on, however long an outage was open.
     """
     log = UpsertTable(warehouse, LIVE_OUTAGES)
     chain = UpsertTable(warehouse, SWITCHING_CHAIN)
-    link = ["transformer_id", "is_trip", "event_time", "event_id"]
+    link = ["transformer_id", "is_trip", "event_time"]
+
+    def move_links(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return stored.join(changes, link, "left_anti").unionByName(changes.where("new").drop("new"))
 
     def apply(update: str, batch: DataFrame) -> None:
         if not chain.needs(update):
             return
-        since = batch.agg(utc_date(F.min("event_time"))).first()[0]
-        if since is None:
+        first_date = batch.agg(utc_date(F.min("event_time"))).first()[0]
+        if first_date is None:
             return
-        before = chain.read().where(F.col("next_date") >= since)
+        earliest = batch.groupBy("transformer_id").agg(F.min("event_time").alias("since"))
+        before = checkpointed(
+            chain.read()
+            .where(F.col("next_date") >= first_date)
+            .join(earliest, "transformer_id")
+            .where("next IS NULL OR next.event_time >= since")
+            .drop("since")
+        )
         after = checkpointed(
-            outages.chain_switchings(before.select(link).unionByName(batch))
+            outages.chain_switchings(before.select(batch.columns).unionByName(batch))
             .withColumn("next_date", F.coalesce(utc_date("next.event_time"), F.lit(date.max)))
+            .withColumn("bucket", transformer_bucket())
             .select(before.columns)
+            .subtract(before)
+        )
+        changed = outages.outages_in_chain(after).withColumns(
+            {"start_date": utc_date("outage_start"), "bucket": transformer_bucket()}
         )
-        changed = outages.outages_in_chain(after.subtract(before))
-        changed = changed.withColumn("start_date", utc_date("outage_start"))
         # The chain goes last: until it is rewritten, a replay finds the same changes again.
         log.upsert(update, changed, ["transformer_id", "outage_start"])
-        chain.rewrite(update, after)
+        replaced = before.join(after, link, "left_semi").withColumn("new", F.lit(False))
+        chain.merge(update, after.withColumn("new", F.lit(True)).unionByName(replaced), move_links)
 
-    switchings = outages.switchings(source.stream(FACT_GRID_EVENTS))
+    switchings = outages.switchings(source.stream(FACT_GRID_EVENTS, BATCH_BYTES))
     return update_with(warehouse, LIVE_OUTAGES, switchings, apply, every)

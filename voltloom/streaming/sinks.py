@@ -12,12 +12,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from voltloom.functions.clock import interval, utc_date
+from voltloom.functions.clock import interval
 from voltloom.operators.rules import reporting_violations
 from voltloom.session import is_single_machine
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
-from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse
+from voltloom.sources.schema_checks import reporting_absences
+from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse, as_stored
 
 _STARTING = threading.Lock()
 _CLUSTER_PARTITIONS = 200
@@ -37,9 +38,7 @@ def append_to(
     """Append a stream to a table exactly once; readers see only whole, committed batches."""
     if not warehouse.is_streamed(table) and files.has_data(warehouse.spark, warehouse.path(table)):
         raise ValueError(f"{table.name} holds rows from a batch job, which a stream would hide")
-    folders = {"day": utc_date(table.filed_by)} if table.filed_by else {}
-    filed = rows.select(table.schema.names).withColumns(folders)
-    writer = filed.writeStream.format(TABLE_FORMAT).partitionBy(*folders)
+    writer = as_stored(table, rows).writeStream.format(TABLE_FORMAT).partitionBy(*table.folders)
     return _start(writer.option("path", warehouse.path(table)), warehouse, table, every)
 
 
@@ -53,6 +52,23 @@ def append_updates_to(
     return _start(writer, warehouse, table, every)
 
 
+def append_completed_to(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    complete: Callable[[DataFrame], DataFrame],
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append `complete(batch)` once to a table partitioned by `batch`.
+
+    Unlike a join in the stream's own plan, `complete` can read a table anew for every batch.
+    """
+    writer = rows.writeStream.foreachBatch(
+        lambda batch, number: warehouse.write_batch(table, number, complete(batch))
+    )
+    return _start(writer, warehouse, table, every)
+
+
 def update_with(
     warehouse: Warehouse,
     table: Table,
@@ -68,7 +84,7 @@ def update_with(
 @contextmanager
 def running(queries: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
     """Hold streams for the length of a block, and stop them all however the block ends."""
-    with reporting_violations(), ExitStack() as stack:
+    with reporting_violations(), reporting_absences(), ExitStack() as stack:
         started = []
         for query in queries:
             stack.callback(query.stop)

@@ -2,6 +2,10 @@
 
 The watermark trails the newest event time by the allowed lateness. A window is emitted once, when
 the watermark passes its end, and rows that are delivered for it afterwards are dropped.
+
+Spark's first watermark is the start of 1970, which is also where a reset device clock starts. So
+that such rows are not late from the outset, the streams run on times moved some two thousand years
+ahead, and their results are moved back.
 """
 
 from datetime import timedelta
@@ -18,6 +22,7 @@ from voltloom.functions.clock import (
     interval,
     period_number,
     periods_around,
+    shifted,
 )
 from voltloom.operators import demand, health
 from voltloom.operators.conform import TRIP
@@ -30,7 +35,12 @@ METER_WINDOWS = Table(
     total_energy_kwh double, active_meter_count bigint, avg_voltage_v double,
     avg_power_factor double""",
 )
-HEALTH_WINDOWS = Table("live", "closed_health_windows", TRANSFORMER_HEALTH.columns)
+HEALTH_WINDOWS = Table(
+    "live",
+    "closed_health_windows",
+    f"{TRANSFORMER_HEALTH.columns}, batch bigint",
+    partitioned_by=("batch",),
+)
 OVERLOAD_ALERTS = Table(
     "live",
     "overload_alerts",
@@ -56,22 +66,25 @@ TRIP_IMPACT = Table(
     "transformer_id bigint, trip_time timestamp, meter_id bigint, reading_time timestamp",
 )
 
+HEAD_START = 750_000 * DAY
+# Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
+_WATERMARK_STEP = timedelta(milliseconds=1)
+
 
 def meter_windows(
     readings: DataFrame, window: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> DataFrame:
     """Demand per transformer and closed window, with the same figures as area_demand."""
-    return demand.meter_window_rollup(_allowing(readings, lateness), window)
+    windows = demand.meter_window_rollup(_allowing(readings, lateness, window), window)
+    return _moved_back(windows, window)
 
 
 def health_windows(
-    snapshots: DataFrame,
-    locations: DataFrame,
-    window: timedelta = WINDOW,
-    lateness: timedelta = LATENESS,
+    snapshots: DataFrame, window: timedelta = WINDOW, lateness: timedelta = LATENESS
 ) -> DataFrame:
-    """The transformer_health row of each closed window. `locations` is a static table."""
-    return health.transformer_health(_allowing(snapshots, lateness), locations, window)
+    """The figures of transformer_health for each closed window, still without a location."""
+    windows = health.health_windows(_allowing(snapshots, lateness, window), window)
+    return _moved_back(windows, window)
 
 
 def overload_alerts(
@@ -82,7 +95,8 @@ def overload_alerts(
 ) -> DataFrame:
     """An alert for each closed sliding window in which the mean load is above the rating."""
     rated = snapshots.where("load_kw IS NOT NULL AND capacity_kva > 0")
-    return health.overloaded_windows(_allowing(rated, lateness), window, slide)
+    alerts = health.overloaded_windows(_allowing(rated, lateness, slide), window, slide)
+    return _moved_back(alerts, slide)
 
 
 def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> DataFrame:
@@ -93,17 +107,13 @@ def distinct_readings(readings: DataFrame, horizon: timedelta = 7 * DAY) -> Data
     Run this in update mode. It is an aggregate because that, unlike dropDuplicates, merges a flood
     of copies before they are shuffled to one task. A reading is new if only one batch has seen it.
     """
-    # Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
-    lateness = horizon + timedelta(milliseconds=1)
-    # Its state compares bytes; adding zero turns a negative zero into the equal, ordinary one.
+    # The state compares bytes; adding zero turns a negative zero into the equal, ordinary one.
     measures = {name: F.col(name) + 0.0 for name, kind in readings.dtypes if kind == "double"}
     contents = readings.withColumns(measures).drop("ingestion_time")
-    # The first watermark is the start of 1970, where a meter whose clock was reset starts too.
-    age_stamp = F.greatest("event_time", F.timestamp_seconds(F.lit(1)))
-    return (
-        contents.withColumns({"age_stamp": age_stamp, "batch_time": F.current_timestamp()})
-        .withWatermark("age_stamp", interval(lateness))
-        .groupBy(*contents.columns, "age_stamp")
+    return _moved_back(
+        _allowing(contents, horizon + _WATERMARK_STEP)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(contents.columns)
         .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         .where("is_new")
         .select(contents.columns)
@@ -121,7 +131,7 @@ def trip_bursts(
     Resends are merged by a first aggregate. It holds a trip back until the watermark passes it,
     which is before the trip's burst can close.
     """
-    return (
+    return _moved_back(
         _trips(events, lateness)
         .groupBy("transformer_id", "trip_time")
         .count()
@@ -150,7 +160,7 @@ def trip_impact(
     rare trips are copied to suit. That spreads a large transformer's state and keeps each row from
     being compared with all of it. The time range lets Spark forget rows that cannot match again.
     """
-    period = before + after
+    period, lateness = before + after, lateness + _WATERMARK_STEP
     trips = (
         _without_copies(_trips(events, lateness))
         .withColumn("period", F.explode(periods_around("trip_time", before, after, period)))
@@ -168,15 +178,22 @@ def trip_impact(
         F.col("reading_time") >= F.col("trip_time") - F.lit(before),
         F.col("reading_time") <= F.col("trip_time") + F.lit(after),
     ]
-    return (
+    return _moved_back(
         trips.alias("trips")
         .join(dead.alias("dead"), matches)
         .select("trips.transformer_id", "trip_time", "meter_id", "reading_time")
     )
 
 
-def _allowing(rows: DataFrame, lateness: timedelta) -> DataFrame:
-    return rows.withWatermark("event_time", interval(lateness))
+def _allowing(rows: DataFrame, lateness: timedelta, step: timedelta = DAY) -> DataFrame:
+    """Move event_time ahead by whole steps, which keeps windows aligned, and watermark it."""
+    ahead = rows.withColumn("event_time", shifted("event_time", HEAD_START // step * step))
+    return ahead.withWatermark("event_time", interval(lateness))
+
+
+def _moved_back(results: DataFrame, step: timedelta = DAY) -> DataFrame:
+    times = (name for name, kind in results.dtypes if kind == "timestamp")
+    return results.withColumns({name: shifted(name, HEAD_START // step * -step) for name in times})
 
 
 def _trips(events: DataFrame, lateness: timedelta) -> DataFrame:
