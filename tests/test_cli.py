@@ -4,6 +4,7 @@ from tests.grids import Grid, location, reading, tariff
 from tests.helpers import rows_of
 from voltloom import cli
 from voltloom.queries.index import QUERIES
+from voltloom.streaming.watermarked import TRIP_BURSTS
 
 
 @pytest.fixture
@@ -25,7 +26,8 @@ def test_update_then_query_the_warehouse(spark, run, landing_dir, warehouse, tmp
 
     with pytest.raises(SystemExit, match="valid_meter_id"):
         run(*update)
-    assert "billing_by_area" in run(*update, "--set-aside")
+    assert "billing_by_area" in run(*update, "--set-aside", "--live", "trip_bursts")
+    assert warehouse.has(TRIP_BURSTS)
 
     run("query", "area_period_cost", "--area", "harb", "--output", output, *data)
     assert rows_of(spark.read.parquet(output), "total_cost_naira") == [(3.0,)]

@@ -1,18 +1,20 @@
 import pytest
 
-from tests.grids import Grid, location, reading, reclose, snapshot, tariff, trip
-from tests.helpers import rows_of
+from tests.grids import Grid, at, location, reading, reclose, snapshot, tariff, trip
+from tests.helpers import assert_same_rows, rows_of, run_duckdb
 from voltloom.plans.definitions import open_tables
+from voltloom.queries.asked import answer_question
+from voltloom.queries.sql import statement
 from voltloom.questions.answers import answer_questions
 
-# The last billed day is Wednesday 2026-04-01.
+# The last reading arrives on Wednesday 2026-04-01 at 10:00.
 GRID = Grid(
     readings=[
         reading(10, 1, "2026-03-25 10:00", energy_kwh_interval=8.0),
         reading(10, 1, "2026-04-01 10:00", energy_kwh_interval=1.0),
         reading(11, 1, "2026-04-01 10:00", energy_kwh_interval=2.0, voltage_v=220.0),
         reading(20, 2, "2026-04-01 10:00", energy_kwh_interval=4.0),
-        reading(30, 3, "2026-03-31 10:00", energy_kwh_interval=16.0),
+        reading(30, 3, "2026-03-31 10:00", energy_kwh_interval=16.0, power_factor=0.5),
     ],
     snapshots=[
         snapshot(1, "2026-04-01 10:00", 120.0),
@@ -34,7 +36,7 @@ GRID = Grid(
     tariffs=[tariff("A", 100.0), tariff("B", 10.0)],
 )
 
-# Questions made up for the test, each with the winner and value that it must get.
+# Questions made up for the test, each with the subject and value that it must get.
 EXPECTED = {
     "Which transformer had the most outages this week?": ("2", 2),
     "Which transformer had the most outages last week?": ("1", 1),
@@ -64,43 +66,130 @@ EXPECTED = {
     "Total energy in 2025": (None, None),
     "Energy cost last year": (None, None),
     "energy cost in atlantis": (None, None),
+    "How long were the outages in total?": (None, 10),
+    "What percentage of energy was used in Harbour?": (None, None),
+    "What is the total outage duration?": (None, 10),
+    "What is the average daily energy cost?": (None, 433.3333),
+    "What was the highest daily energy consumption?": (None, 16),
+    "What was the maximum voltage?": (None, 240),
+    "What was the peak demand?": (None, 4.8),
+    "How much energy was used on March 25?": (None, 8),
+    "How much energy was used from 26 March 2026 through April 1st?": (None, 23),
+    "How many outages in the last hour?": (None, 1),
+    "How many outages in the past 49 hours?": (None, 2),
+    "Total energy cost excluding Harbour": (None, 160),
+    "Total energy in Harbour outside Harbour East excluding meter 10": (None, 2),
+    "Outage count except band A, please": (None, 2),
+    "How many transformers had outages?": (None, 2),
+    "How many meters were active in April?": (None, 3),
+    "Which transformer had the fewest outages?": ("3", 0),
+    "Which meter has the lowest power factor?": ("30", 0.5),
+    "Which area had the lowest maximum outage duration?": (" HARBOUR east", 1),
     "Will it rain tomorrow?": (None, None),
     "": (None, None),
     None: (None, None),
 }
+LISTS = {
+    "Top 5 transformers by outages": [("2", 2), ("1", 1), ("3", 0), ("4", 0)],
+    "List the two days with the lowest energy use": [("2026-04-01", 7), ("2026-03-25", 8)],
+    "Energy cost by area": [(" HARBOUR east", 40), ("Harbour Phase 1", 1100), ("The Mills", 160)],
+    "Show the meter count for each service band": [("A", 2), ("B", 2)],
+    "Daily energy for meter 10": [("2026-03-25", 8), ("2026-04-01", 1)],
+}
+REFUSALS = {
+    "How many outages in Harbour were caused by lightning?": "Not understood: caused lightning.",
+    "Top 5 transformers by repair cost": "Not understood: repair.",
+    "Total energy in Harbour and The Mills": "Not understood: and mills.",
+    "How many outages were there in Atlantis?": "Not understood: atlantis.",
+    "How many outages did meter 10 have?": "The outage count is not kept per meter.",
+    "Energy cost in the last 6 hours": "The energy cost is kept per day.",
+    "What is the total uptime?": "The uptime has no total.",
+    "Total energy on February 30": "There is no such period.",
+    "Which area used the most energy by day?": "Ask for one figure, split or ranked in one way.",
+}
+ASKED = list(EXPECTED | LISTS | REFUSALS)
 
 
-def answer_all(spark, folder):
-    questions = spark.createDataFrame([(text,) for text in EXPECTED] * 2, "question string")
+def answer_all(spark, folder, asked=ASKED):
+    questions = spark.createDataFrame([(text,) for text in asked], "question string")
     return answer_questions(questions, open_tables(spark, folder).read)
 
 
 @pytest.fixture(scope="module")
-def answers(spark, tmp_path_factory):
-    rows = answer_all(spark, GRID.land(tmp_path_factory.mktemp("asked"))).collect()
-    assert len(rows) == len(EXPECTED)
-    return {row.question: row for row in rows}
+def landed(spark, tmp_path_factory):
+    return GRID.land(tmp_path_factory.mktemp("asked"))
+
+
+@pytest.fixture(scope="module")
+def answers(spark, landed):
+    rows = answer_all(spark, landed).orderBy("rank_no", "subject").collect()
+    return {question: [row for row in rows if row.question == question] for question in ASKED}
 
 
-@pytest.mark.parametrize("question", EXPECTED)
+@pytest.mark.parametrize("question", EXPECTED | LISTS)
 def test_answer(answers, question):
-    assert (answers[question].winner, answers[question].value) == EXPECTED[question]
+    expected = LISTS.get(question) or [EXPECTED[question]]
+
+    assert [(row.subject, row.value) for row in answers[question]] == expected
+
+
+@pytest.mark.parametrize("question", REFUSALS)
+def test_refusal(answers, question):
+    assert [(row.value, row.answer) for row in answers[question]] == [(None, REFUSALS[question])]
 
 
 def test_answers_say_how_the_question_was_read_or_why_there_is_none(answers):
-    sentences = {row.answer for row in answers.values()}
+    sentences = {row.answer for rows in answers.values() for row in rows}
 
     assert sentences >= {
-        "Transformer 2 had the highest outage count from 2026-03-30 to 2026-04-05: 2.",
-        "The energy cost in Harbour from 2026-04-01 to 2026-04-30: 340 naira.",
-        "The energy cost from 2025-03-01 to 2025-03-31: no data.",
-        "The outage count is not recorded per meter.",
-        "No area is called Atlantis.",
+        "The total outage count from 2026-03-30 to 2026-04-05, transformer 2 (highest, no. 1): 2.",
+        "The total energy cost in Harbour from 2026-04-01 to 2026-04-30: 340 naira.",
+        "The total energy cost from 2025-03-01 to 2025-03-31: no data.",
+        "The mean daily energy cost over all dates: 433.333 naira.",
     }
-    assert answers["Will it rain tomorrow?"].answer.startswith("Not understood. Ask about: ")
+    assert answers["Will it rain tomorrow?"][0].answer.startswith("Not understood. Ask about: ")
+
+
+def test_a_whole_name_goes_before_a_prefix_however_long_it_is(spark, landing_dir):
+    stem = "Old Road By The Big Green"
+    names = [f"{stem} North", f"{stem} South", "Quay", "Qua\u0301y, behind the depot", "Quay West"]
+    readings = [reading(n, n, 0, energy_kwh_interval=10.0**n) for n in range(5)]
+    Grid(readings, locations=[location(n, name) for n, name in enumerate(names)]).land(landing_dir)
+    expected = {f"Energy in {stem} North": 1, f"Energy in {stem}": 11, "Energy in Quáy": 1100}
+
+    found = answer_all(spark, landing_dir, expected)
+
+    assert dict(rows_of(found, "question", "value")) == expected
+
+
+def test_each_row_is_answered_for_the_day_on_which_it_was_asked(spark, landed):
+    days = ["2026-03-25 23:59", "2026-04-01", "2026-04-01"]
+    rows = [(n, at(day), "Total energy today") for n, day in enumerate(days)]
+    questions = spark.createDataFrame(rows, "id int, asked_at timestamp, question string")
+
+    found = answer_questions(questions, open_tables(spark, landed).read)
+
+    assert rows_of(found, "id", "value") == [(0, 8), (1, 7), (2, 7)]
 
 
 def test_every_question_gets_a_sentence_from_empty_tables(spark, landing_dir):
     sentences = rows_of(answer_all(spark, landing_dir), "answer")
 
-    assert len(sentences) == len(EXPECTED) and all(text for (text,) in sentences)
+    assert len(sentences) == len(ASKED) and all(text for (text,) in sentences)
+
+
+def test_users_questions_are_answered_unless_the_data_cannot_tell(spark, data_root):
+    folder = data_root / "sf0.01"
+    beyond_the_data = "weather|raining|lightning|oil|owns|engineer|repair|cash| age|erase|^.{400}"
+
+    found = answer_question(spark, str(folder)).checkpoint()
+
+    worded = found.where("question RLIKE '[a-zA-Z]'").selectExpr(
+        "question", f"question RLIKE '(?is){beyond_the_data}'", "answer NOT LIKE 'The %: %'"
+    )
+    assert [text for text, beyond, refused in rows_of(worded) if beyond != refused] == []
+    costs = f"SELECT area_name, total_cost_naira FROM ({statement('energy_by_area')})"
+    assert_same_rows(
+        found.where("question = 'Energy cost by area'").select("subject", "value").distinct(),
+        run_duckdb(folder, costs),
+    )

@@ -5,20 +5,22 @@ import inspect
 import signal
 import threading
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import TICK, WINDOW
 from voltloom.operators.rules import RuleViolation
+from voltloom.plans import live_jobs, publishing
 from voltloom.plans.definitions import open_tables
 from voltloom.plans.medallion import Medallion, inventory
 from voltloom.queries.index import QUERIES
 from voltloom.questions.answers import answer_questions
 from voltloom.session import build_session
 from voltloom.sources import catalog
-from voltloom.sources.landing import Landing, SchemaMismatch
+from voltloom.sources.landing import Landing
+from voltloom.sources.schema_checks import SchemaMismatch
 from voltloom.sources.warehouse import Warehouse
 
 
@@ -45,6 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument(
         "--refresh-every", type=_seconds, default=WINDOW, help="seconds between gold refreshes"
     )
+    update.add_argument(
+        "--live", nargs="+", default=[], choices=live_jobs.BY_NAME, help="live tables to keep too"
+    )
+    update.add_argument("--publish", action="store_true", help="name the tables in the catalog")
 
     commands.add_parser("list", help="describe the queries").set_defaults(command=_list)
 
@@ -59,7 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--storage", help="where the query keeps its tables")
     query.add_argument("--area", help="the area's name, for area_period_cost")
     query.add_argument("--table", help="the table's name, for queries that work on any table")
-    query.add_argument("--after-batch", type=int, help="the last batch seen, for stream_table_scan")
+    query.add_argument(
+        "--arrived-after", type=_instant, help="the last ingestion_time seen, for stream_table_scan"
+    )
 
     sql = commands.add_parser("sql", parents=[reading], help="run SQL on the thirteen tables")
     sql.set_defaults(command=_sql)
@@ -77,13 +85,23 @@ def _seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+def _instant(text: str) -> datetime:
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def _update(args: argparse.Namespace) -> None:
     spark = build_session()
     job = Medallion(Landing(spark, args.landing), Warehouse(spark, args.storage), args.set_aside)
+    live = [live_jobs.BY_NAME[name] for name in dict.fromkeys(args.live)]
+    if args.publish:
+        publishing.publish(job.warehouse)
     if args.continuous:
-        job.run_continuously(_set_on_interrupt(), args.every, args.refresh_every)
+        job.run_continuously(_set_on_interrupt(), args.every, args.refresh_every, live=live)
     else:
         job.update()
+        for table in live:
+            table.caught_up(job.warehouse, job.warehouse)
     inventory(job.warehouse).show(truncate=False)
 
 
@@ -111,7 +129,7 @@ def _query(args: argparse.Namespace) -> None:
         "storage_dir": args.storage,
         "area": args.area,
         "table": args.table,
-        "after_batch": args.after_batch,
+        "arrived_after": args.arrived_after,
     }
     options = {name: value for name, value in given.items() if value is not None}
     if unknown := options.keys() - inspect.signature(query).parameters.keys():
@@ -131,7 +149,8 @@ def _ask(args: argparse.Namespace) -> None:
     spark = build_session()
     questions = spark.range(1).select(F.explode(F.lit(args.questions)).alias("question"))
     answers = answer_questions(questions, open_tables(spark, args.data).read)
-    _emit(answers if args.output else answers.select("question", "answer"), args)
+    in_order = answers.orderBy("question", "rank_no", "subject")
+    _emit(answers if args.output else in_order.select("question", "answer"), args)
 
 
 def _emit(result: DataFrame, args: argparse.Namespace) -> None:

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from voltloom.queries import (
+    asked,
     bills,
     by_name,
     dashboard,
@@ -29,6 +30,7 @@ MODULES = (
     quality,
     live,
     learned,
+    asked,
 )
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {

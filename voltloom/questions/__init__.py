@@ -2,5 +2,6 @@
 
 Questions are rows, like any other input: they are matched against a vocabulary and the data's own
 area names, and then joined to the gold tables, so one pass answers any number of them. No language
-model is involved, and every answer spells out how its question was read.
+model is involved. Every answer spells out how its question was read, and a question with a word
+that was not understood is refused rather than answered without it.
 """

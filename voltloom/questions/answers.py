@@ -1,164 +1,69 @@
-"""Join interpreted questions to the gold tables and put the results into words."""
+"""Answer a table of questions, and put the results into words."""
 
 from collections.abc import Callable
-from datetime import date
-from functools import reduce
-from operator import attrgetter
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.functions.clock import utc_date
-from voltloom.operators.joins import broadcast_if_small
-from voltloom.questions.metrics import METRICS, OUTAGE_COUNT
-from voltloom.questions.wording import area_phrases, interpret
-from voltloom.sources import catalog
-from voltloom.sources.catalog import BILLING_BY_AREA, BILLING_SUMMARY, Table
+from voltloom.questions.figures import figures_for
+from voltloom.questions.metrics import of_measure
+from voltloom.questions.wording import interpret
+from voltloom.sources.catalog import DIM_LOCATIONS, FACT_METERS, Table
 from voltloom.sources.scratch import checkpointed
 
-_GRAIN = ["date", "area_name", "service_band", "transformer_id", "meter_id"]
-
 
 def answer_questions(
-    questions: DataFrame, read: Callable[[Table], DataFrame], today: date | None = None
+    questions: DataFrame, read: Callable[[Table], DataFrame], now: datetime | None = None
 ) -> DataFrame:
-    """Answer each distinct `question` from the tables that `read` fetches.
-
-    The result has the question, how it was read, the `winner` of a comparison (the first by name
-    on a tie), the value and unit, and the `answer` as a sentence. A question that is not
-    understood, or has no data, gets a null value and a sentence that says so. `today` defaults to
-    the last billed day. Only the tables that some question needs are scanned.
-    """
-    today = today or read(BILLING_BY_AREA).agg(F.max("date")).first()[0] or date.today()
-    areas = area_phrases(read(catalog.DIM_LOCATIONS))
-    asked = checkpointed(interpret(questions, areas, F.lit(today)))
-    searches = checkpointed(_searches(asked, areas))
-    counts = dict(searches.groupBy("source").count().collect())
-    needed = [table for table in catalog.GOLD if table.name in counts] or [BILLING_BY_AREA]
-    figures = reduce(DataFrame.unionByName, (_daily_figures(table, read) for table in needed))
-    results = _results(figures, broadcast_if_small(searches, sum(counts.values())))
-    none_counted = F.when((F.col("metric") == OUTAGE_COUNT) & _objection().isNull(), 0.0)
-    return (
-        asked.join(results, "question", "left")
-        .withColumns({"value": F.coalesce("value", none_counted), "unit": _of_metric("unit")})
-        .withColumn("answer", _sentence())
-        .drop("highest_wins", "unknown_place")
-    )
-
-
-def _of_metric(attribute: str) -> Column:
-    pairs = (F.lit(text) for m in METRICS for text in (m.name, attrgetter(attribute)(m)))
-    return F.create_map(*pairs)[F.col("metric")]
-
-
-def _source() -> Column:
-    """The table that answers a question; the area roll-up unless single devices matter."""
-    table = _of_metric("table.name")
-    about_devices = F.expr(
-        "coalesce(meter, transformer) IS NOT NULL OR (compared IN ('meter', 'transformer')) IS TRUE"
-    )
-    coarsest = F.when((table == BILLING_SUMMARY.name) & ~about_devices, BILLING_BY_AREA.name)
-    return coarsest.otherwise(table)
-
-
-def _objection() -> Column:
-    """Why a question cannot be answered, or null if it can."""
-    known = ", ".join(metric.name for metric in METRICS)
-    about_meters = F.col("meter").isNotNull() | (F.col("compared") == "meter")
-    lacks_meters = _of_metric("table.name") != BILLING_SUMMARY.name
-    return F.coalesce(
-        F.when(F.col("metric").isNull(), f"Not understood. Ask about: {known}."),
-        F.expr("'No area is called ' || unknown_place || '.'"),
-        F.when(
-            about_meters & lacks_meters, F.expr("'The ' || metric || ' is not recorded per meter.'")
-        ),
-    )
+    """Answer each row's `question` from the tables that `read` fetches.
 
+    A row keeps its columns and gains the `measure` and `aggregate` as read, the `value` and `unit`,
+    and the `answer` as a sentence. A breakdown or ranking gives a row for each `subject`, in a
+    ranking with its `rank_no`; ties go by id or name. A question that is not understood or has no
+    data gets one row, with a null value and a sentence that says so.
 
-def _scopes(meter: str, transformer: str) -> list[Column]:
-    """Join keys from the narrowest to the widest, null where they do not apply."""
-    kinds = {"meter ": meter, "transformer ": transformer, "area ": "area_name"}
-    return [*(F.concat(F.lit(kind), column) for kind, column in kinds.items()), F.lit("all")]
-
-
-def _searches(asked: DataFrame, areas: DataFrame) -> DataFrame:
-    """One row per answerable question and area that it names, keyed by its narrowest scope."""
-    return (
-        asked.where(_objection().isNull())
-        .join(areas, "place", "left")
-        .withColumns({"source": _source(), "scope": F.coalesce(*_scopes("meter", "transformer"))})
-        .withColumnRenamed("area_name", "area")
-    )
-
-
-def _daily_figures(table: Table, read: Callable[[Table], DataFrame]) -> DataFrame:
-    """A gold table's metrics per day and device, once under each scope that they fall in."""
-    rows = read(table).withColumnRenamed("total_cost_naira", "estimated_cost_naira")
-    for time in {"window_start", "outage_start"} & set(rows.columns):
-        rows = rows.withColumn("date", utc_date(time))
-    absent = {name: F.lit(None).cast("long") for name in _GRAIN if name not in rows.columns}
-    family = BILLING_SUMMARY if table == BILLING_BY_AREA else table
-    summaries = [
-        F.expr(
-            f"""struct('{m.name}' AS metric, double(sum({m.value})) AS total,
-            count({m.value}) AS count, double(max({m.value})) AS high,
-            double(min({m.value})) AS low)"""
-        )
-        for m in METRICS
-        if m.table == family
-    ]
-    return (
-        rows.withColumns(absent)
-        .groupBy(_GRAIN)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(*_GRAIN, F.lit(table.name).alias("source"), F.inline("summaries"))
-        .withColumn("scope", F.explode(F.array(*_scopes("meter_id", "transformer_id"))))
-    )
-
-
-def _results(figures: DataFrame, searches: DataFrame) -> DataFrame:
-    """The value, and for a comparison the winner, of each question that has data."""
-    within_limits = """
-        (first_date IS NULL OR date BETWEEN first_date AND last_date)
-        AND (area IS NULL OR area = area_name)
-        AND (band IS NULL OR band = upper(trim(service_band)))
-        AND (transformer IS NULL OR transformer = transformer_id)"""
-    contender = F.expr(
-        """CASE compared WHEN 'meter' THEN string(meter_id)
-        WHEN 'transformer' THEN string(transformer_id) WHEN 'area' THEN area_name
-        WHEN 'band' THEN service_band WHEN 'day' THEN string(date) END"""
-    )
-    value = F.expr(
-        """round(CASE combine WHEN 'sum' THEN sum(total) WHEN 'max' THEN max(high)
-        WHEN 'min' THEN min(low) ELSE try_divide(sum(total), sum(count)) END, 4)"""
-    )
-    standing = F.when(F.col("highest_wins"), -F.col("value")).otherwise(F.col("value"))
-    return (
-        figures.join(searches, ["source", "metric", "scope"])
-        .where(within_limits)
-        .withColumns({"winner": contender, "combine": _of_metric("combine")})
-        .where("compared IS NULL OR winner IS NOT NULL")
-        .groupBy("question", "highest_wins", "combine", "winner")
-        .agg(value.alias("value"))
-        .where(F.col("value").isNotNull())
-        .groupBy("question")
-        .agg(F.min(F.struct(standing, "winner", "value")).alias("first"))
-        .select("question", "first.winner", "first.value")
-    )
+    Words such as "today" refer to the row's `asked_at`. Without that column they refer to `now`,
+    by default the last arrival of a reading. Only the tables that some question needs are scanned.
+    """
+    if "asked_at" in questions.columns:
+        moment = F.col("asked_at")
+    else:
+        moment = F.lit(now) if now else _last_arrival(read)
+    key = F.md5(F.concat_ws(" ", F.unix_micros(moment), "question"))
+    distinct = questions.select(key.alias("asked"), "question", moment.alias("now")).distinct()
+    asked = checkpointed(interpret(distinct, read(DIM_LOCATIONS)))
+    figures = figures_for(asked.where(F.col("objection").isNull()), read)
+    answers = asked.join(figures, "asked", "left").withColumn("unit", of_measure(lambda m: m.unit))
+    results = ["measure", "aggregate", "rank_no", "subject", "value", "unit"]
+    answers = answers.select(F.col("asked").alias("_key"), *results, _sentence().alias("answer"))
+    keyed = questions.drop(*results, "answer").withColumn("_key", key)
+    return keyed.join(answers, "_key").drop("_key")
+
+
+def _last_arrival(read: Callable[[Table], DataFrame]) -> Column:
+    last = read(FACT_METERS).agg(F.unix_micros(F.max("ingestion_time"))).first()[0]
+    return F.lit(datetime.now(UTC)) if last is None else F.timestamp_micros(F.lit(last + 1))
 
 
 def _sentence() -> Column:
     limits = F.expr(
         """concat_ws(' ', 'for meter ' || meter, 'on transformer ' || transformer,
-        'in ' || initcap(place), 'in band ' || band,
-        coalesce('from ' || first_date || ' to ' || last_date, 'over all dates'))"""
+        'in ' || initcap(place), 'in band ' || band, 'outside ' || initcap(except_place),
+        'without band ' || except_band, 'without transformer ' || except_transformer,
+        'without meter ' || except_meter,
+        CASE WHEN after IS NOT NULL THEN 'in the ' || period
+        WHEN first_date = last_date THEN 'on ' || first_date
+        ELSE nvl('from ' || first_date || ' to ' || last_date, 'over all dates') END)"""
     )
-    comparison = F.expr(
-        """initcap(compared) || ' ' || winner || ' had the '
-        || if(highest_wins, 'highest', 'lowest')"""
+    is_plain = of_measure(lambda measure: measure.kind == "members")
+    figure = F.concat_ws(
+        " ", F.when(~is_plain, F.col("aggregate")), F.when(F.col("daily"), "daily"), "measure"
     )
-    figure = F.expr("nvl(trim(format_number(value, '#,##0.###') || ' ' || unit), 'no data')")
-    opening = F.coalesce(comparison, F.lit("The"))
-    return F.coalesce(
-        _objection(), F.format_string("%s %s %s: %s.", opening, "metric", limits, figure)
+    subject = F.expr(
+        """if(value IS NULL, '', nvl(', ' || split_by || ' ' || nvl(subject, 'unknown'), '')
+        || nvl(' (' || if(highest_wins, 'highest', 'lowest') || ', no. ' || rank_no || ')', ''))"""
     )
+    value = F.expr("nvl(trim(format_number(value, '#,##0.###') || ' ' || unit), 'no data')")
+    statement = F.format_string("The %s %s%s: %s.", figure, limits, subject, value)
+    return F.coalesce("objection", statement)

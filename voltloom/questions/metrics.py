@@ -1,7 +1,11 @@
-"""The figures that can be asked about, and the words that ask for each."""
+"""The measures that can be asked about, and the words that ask for each."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from voltloom.sources.catalog import (
     AREA_DEMAND,
     BILLING_SUMMARY,
@@ -12,57 +16,115 @@ from voltloom.sources.catalog import (
 
 
 @dataclass(frozen=True)
-class Metric:
-    """The `combine` (sum, mean, max or min) of `value` over a gold table's rows."""
+class Measure:
+    """A `value` of a gold table's rows, and the aggregate meant where a question names none.
+
+    Its `kind` decides what else can be asked:
+
+    - an amount is added up, and its mean or extreme is that of its daily totals;
+    - a length can also be averaged or compared one by one;
+    - a level has no total, and its highest value is that of `peak` if there is such a column;
+    - members are counted once each, and that is all.
+    """
 
     name: str
     words: str
     table: Table
-    combine: str
     value: str
-    unit: str
+    unit: str = ""
+    kind: str = "amount"
+    usual: str = "total"
+    peak: str | None = None
+    higher_is_better: bool = False
+
+
+def _level(name: str, words: str, table: Table, value: str, unit: str, **more) -> Measure:
+    return Measure(name, words, table, value, unit, "level", "mean", **more)
 
 
-OUTAGE_COUNT = "outage count"
+_OUTAGE = "(?:outage|trip|blackout|power cut|interruption)s?"
+_COUNT_OF = "(?:how many|number of|count of)"
+_ENERGY = "(?:energy|electricity|kwh)"
+_SHARE = "(?: percent(?:age)?)?"
+_GOOD = {"higher_is_better": True}
 
-# The first metric whose words a question has is the one it asks for.
-METRICS = (
-    Metric("longest outage", "longest (outage|cut)", OUTAGE_LOG, "max", "duration_minutes", "min"),
-    Metric(
-        "mean outage",
-        "how long|duration|(average|mean|typical) outage",
+# The first measure whose words a question has is the one it asks for.
+MEASURES = (
+    Measure(
+        "number of transformers with outages",
+        f"(?:{_COUNT_OF} |(?<=most |fewest ))transformers (?:(?:with|had|have)(?: an)? {_OUTAGE})",
+        OUTAGE_LOG,
+        "transformer_id",
+        kind="members",
+    ),
+    Measure(
+        "number of active meters",
+        f"{_COUNT_OF} (?:active )?meters(?: (?:were|are) active)?|active meters|meter count",
+        BILLING_SUMMARY,
+        "meter_id",
+        kind="members",
+        **_GOOD,
+    ),
+    Measure(
+        "outage duration",
+        f"{_OUTAGE} (?:duration|length|minutes)|(?:duration|length) of (?:the |an )?{_OUTAGE}"
+        f"|(?<=longest |shortest ){_OUTAGE}"
+        f"|how long (?:did|do|does|is|are|was|were) (?:the |an )?{_OUTAGE}(?: last)?",
         OUTAGE_LOG,
-        "mean",
         "duration_minutes",
         "min",
+        "length",
+        "mean",
+    ),
+    Measure("downtime", "down ?time", OUTAGE_LOG, "duration_minutes", "min"),
+    Measure("outage count", f"(?:{_COUNT_OF} )?{_OUTAGE}(?: count)?", OUTAGE_LOG, "1"),
+    Measure(
+        "time offline",
+        "(?:time |minutes )?offline(?: time| minutes)?",
+        TRANSFORMER_HEALTH,
+        "offline_minutes",
+        "min",
     ),
-    Metric("downtime", "down ?time|without power", OUTAGE_LOG, "sum", "duration_minutes", "min"),
-    Metric(OUTAGE_COUNT, "outage|trip|blackout|power cut|interrupt", OUTAGE_LOG, "sum", "1", ""),
-    Metric("time offline", "offline", TRANSFORMER_HEALTH, "sum", "offline_minutes", "min"),
-    Metric("uptime", "uptime|availab|reliab|health", TRANSFORMER_HEALTH, "mean", "uptime_pct", "%"),
-    Metric(
+    Measure(
         "energy cost",
-        "cost|spen[dt]|bill|revenue|naira|expensive|cheap|pa(y|id)",
+        f"(?:{_ENERGY} )?(?:costs?|bills?|revenue|spen[dt]|pay)(?: (?:of|on|for) {_ENERGY})?",
         BILLING_SUMMARY,
-        "sum",
         "estimated_cost_naira",
         "naira",
     ),
-    Metric("headroom", "headroom|spare", AREA_DEMAND, "min", "headroom_kva", "kVA"),
-    Metric("mean voltage", "volt", AREA_DEMAND, "mean", "avg_voltage_v", "V"),
-    Metric("power factor", "power factor", AREA_DEMAND, "mean", "avg_power_factor", ""),
-    Metric("peak load", "peak|overload", TRANSFORMER_HEALTH, "max", "peak_load_pct", "%"),
-    Metric("mean load", "load|utili[sz]", TRANSFORMER_HEALTH, "mean", "avg_load_pct", "%"),
-    Metric("mean window demand", "demand", AREA_DEMAND, "mean", "total_load_kw", "kW"),
-    Metric(
+    _level(
+        "uptime", f"(?:uptime|availability){_SHARE}", TRANSFORMER_HEALTH, "uptime_pct", "%", **_GOOD
+    ),
+    _level("headroom", "headroom|spare capacity", AREA_DEMAND, "headroom_kva", "kVA", **_GOOD),
+    _level("15-minute voltage", "voltage", AREA_DEMAND, "avg_voltage_v", "V", **_GOOD),
+    _level(
+        "meter-day power factor", "power factor", BILLING_SUMMARY, "avg_power_factor", "", **_GOOD
+    ),
+    _level("15-minute demand", "demand", AREA_DEMAND, "total_load_kw", "kW"),
+    _level(
+        "load percentage",
+        f"(?:load|utili[sz]ation){_SHARE}",
+        TRANSFORMER_HEALTH,
+        "avg_load_pct",
+        "%",
+        peak="peak_load_pct",
+    ),
+    Measure(
         "energy use",
-        "energy|electricity|kwh|consum|usage",
+        f"(?:how many )?{_ENERGY}(?: consumption| usage)?|consumption|usage",
         BILLING_SUMMARY,
-        "sum",
         "total_kwh",
         "kWh",
     ),
 )
 
-# For these the best value is the highest; for the others it is the lowest.
-HIGHER_IS_BETTER = ("uptime", "headroom", "mean voltage", "power factor")
+
+def of_measure(attribute: Callable[[Measure], str | bool]) -> Column:
+    """Some fact about the row's `measure`; null if it has none."""
+    pairs = (F.lit(item) for measure in MEASURES for item in (measure.name, attribute(measure)))
+    return F.create_map(*pairs)[F.col("measure")]
+
+
+def counts_outages(measure: Measure) -> bool:
+    """Whether having no outage means a value of 0, as opposed to no value."""
+    return measure.table == OUTAGE_LOG and measure.kind != "length"

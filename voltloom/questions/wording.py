@@ -1,144 +1,134 @@
-"""Read from a question's words which figure it wants, where, when and compared across what."""
+"""Read from a question's words which figure it wants, where, when, and split or ranked by what.
+
+Each part of a question is taken out of its text in turn: places, devices, period, measure, grouping
+and aggregate. Whatever is left, filler aside, could change the meaning and so is an objection.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltloom.questions.metrics import HIGHER_IS_BETTER, METRICS
+from voltloom.questions.metrics import MEASURES, of_measure
+from voltloom.questions.periods import with_period
+from voltloom.questions.phrases import EXCLUDING, NUMBER, meaning_of, number_in, plain_words, take
+from voltloom.questions.places import with_places
+from voltloom.sources.catalog import BILLING_SUMMARY
+from voltloom.sources.scratch import checkpointed
+
+# What a question can be limited to or exclude, besides areas.
+LIMITS = {"band": r"(?:service )?band \w", "transformer": r"transformer \d+", "meter": r"meter \d+"}
 
-_MONTHS = "january february march april may june july august september october november december"
-_MONTH = _MONTHS.replace(" ", "|")
 _SUBJECTS = {
-    "transformer": "transformer",
-    "meter": "meter|customer|consumer",
-    "area": "area|district|neighbou?rhood",
-    "band": "band",
-    "day": "day|date",
+    "transformer": "transformers?",
+    "meter": "meters?|customers?|consumers?",
+    "area": "areas?|districts?|neighbou?rhoods?|^where",
+    "band": "(?:service )?bands?",
+    "day": "days?|dates?|^when",
 }
-# Words that do not name an area by themselves, even if an area's name begins with one.
-_COMMON_WORDS = (
-    "a|all|an|and|area|at|band|day|each|energy|for|how|in|is|kva|kw|kwh|last|load|meter|minutes"
-    "|month|most|naira|of|on|percent|power|service|the|this|to|total|transformer|week|what|which"
-    f"|{_MONTH}"
-)
-# Any uncommon word after "in" is taken for a place, and after the other words a capitalised one.
-_PROPER_NAME = (
-    rf"\b(?:in |(?:for|at|of|did|does) (?=\p{{Lu}}))(?!(?i:{_COMMON_WORDS})\b)(\p{{L}}{{2,}})"
-)
-_LONGEST_NAME_WORDS = 6
-
-
-def interpret(questions: DataFrame, areas: DataFrame, today: Column) -> DataFrame:
-    """One row for each distinct `question`, with what it asks.
-
-    That is its metric; the place, band, transformer, meter and dates it is limited to; what is
-    `compared`, if anything, and whether the highest wins; and any `unknown_place` that it names.
-    `areas` comes from `area_phrases`, and `today` anchors words such as "this week".
-    """
-    worded = questions.select("question").distinct().withColumn("text", _words("question"))
-    text = F.col("text")
-    metric = F.coalesce(*(F.when(text.rlike(rf"\b({m.words})"), m.name) for m in METRICS))
-    placed = worded.withColumn("metric", metric).join(_places(worded, areas), "question", "left")
-    return _with_period(placed, today).select(
-        "question",
-        "metric",
-        "place",
-        F.upper(_find(text, r"\bband (\w)\b")).alias("band"),
-        _find(text, r"\btransformer (\d+)").try_cast("long").alias("transformer"),
-        _find(text, r"\bmeter (\d+)").try_cast("long").alias("meter"),
-        "first_date",
-        "last_date",
-        _compared(text).alias("compared"),
-        _highest_wins(text).alias("highest_wins"),
-        F.when(F.col("place").isNull(), _find("question", _PROPER_NAME)).alias("unknown_place"),
-    )
-
+_SUBJECT = f"(?:{'|'.join(_SUBJECTS.values())})"
+_ENDS = {
+    "maximum": "highest|most|largest|greatest|biggest",
+    "minimum": "lowest|least|fewest|smallest|bottom",
+    "best": "best",
+    "worst": "worst",
+}
+_END = "|".join(_ENDS.values())
+_AGGREGATES = {
+    "mean": "average|mean|typical",
+    "maximum": "maximum|max|peak|longest",
+    "minimum": "minimum|shortest",
+    "total": "total|sum",
+}
+_PHRASES = {
+    "ranking": f"(?:(?:which|what|top) (?:{NUMBER} )?|{NUMBER} ){_SUBJECT}|^where|^when",
+    "end": _END,
+    "aggregate": "|".join(_AGGREGATES.values()),
+    "daily": "daily|per day",
+    "breakdown": f"(?:by|per|each|every) {_SUBJECT}",
+}
+_FILLER = """a all an are at break bring brings by can consume consumed could did do does down
+during for give had has have hello hey hi how in is it kva kw kwh list long me much naira network of
+on over overall please s show tell thanks the there use used uses was we were what with you"""
 
-def area_phrases(area_names: DataFrame) -> DataFrame:
-    """Each area_name with every `place` that can stand for it: its first word, first two, etc."""
-    return (
-        area_names.select("area_name")
-        .distinct()
-        .withColumn("words", F.split(_words("area_name"), " "))
-        .select("area_name", F.explode(_phrases(F.lit(1))).alias("place"))
-        .where(~F.col("place").rlike(f"^({_COMMON_WORDS}|[0-9 ]*)$"))
-    )
 
+def interpret(questions: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add to the distinct rows (asked, question, now) what each asks, or the `objection` to it.
 
-def _places(worded: DataFrame, areas: DataFrame) -> DataFrame:
-    """The longest run of each question's words with which some area's name begins."""
-    return (
-        worded.withColumn("words", F.split("text", " "))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words"))))
-        .withColumn("place", F.explode(_phrases(F.col("start"))))
-        .join(areas, "place", "left_semi")
-        .groupBy("question")
-        .agg(F.max(F.struct(F.length("place"), "place"))["place"].alias("place"))
+    That is a `measure`, its `aggregate`, and whether that is taken of `daily` totals; the limits of
+    `with_places`, `with_period` and `LIMITS`, the last also as `except_`; what the figure is
+    `split_by`; and for a ranking, the number of `leaders` and whether the `highest_wins`.
+    """
+    worded = questions.withColumn("text", F.coalesce(plain_words("question"), F.lit("")))
+    worded = checkpointed(with_places(worded, locations))
+    for name, words in LIMITS.items():
+        worded = take(take(worded, f"except_{name}", f"{EXCLUDING} {words}"), name, words)
+    limits = [prefix + name for name in LIMITS for prefix in ("", "except_")]
+    worded = worded.withColumns({it: F.upper(F.substring_index(it, " ", -1)) for it in limits})
+
+    worded = with_period(worded).withColumn(
+        "measure", meaning_of("text", {measure.name: measure.words for measure in MEASURES})
     )
-
-
-def _compared(text: Column) -> Column:
-    """What a question wants the winner among; "transformer 7" or "band A" is a limit instead."""
-    asking = r"\b(which|what|top|worst|\w+est)( \w+)? (%s)s?\b(?! \d| \w\b)"
-    named = (F.when(text.rlike(asking % words), name) for name, words in _SUBJECTS.items())
-    return F.coalesce(*named, F.when(text.rlike("^where"), "area").when(text.rlike("^when"), "day"))
-
-
-def _highest_wins(text: Column) -> Column:
-    higher_is_better = F.col("metric").isin(*HIGHER_IS_BETTER)
-    return (
-        F.when(text.rlike(r"\bbest\b"), higher_is_better)
-        .when(text.rlike(r"\bworst\b"), ~higher_is_better)
-        .otherwise(~text.rlike(r"\b(least|minimum|(few|low|small|short|cheap)est)\b"))
+    its_words = of_measure(lambda measure: rf"^(.*?)\b(?:{measure.words})\b ?")
+    rest = F.regexp_replace("text", its_words, "$1")
+    worded = worded.withColumn("text", F.coalesce(rest, "text"))
+    for name, words in _PHRASES.items():
+        worded = take(worded, name, words)
+    meant = _with_meaning(checkpointed(worded))
+    return meant.withColumn("objection", _objection()).drop("text", "end", "ranking", "breakdown")
+
+
+def _with_meaning(worded: DataFrame) -> DataFrame:
+    kind, is_ranking = of_measure(lambda measure: measure.kind), F.col("ranking").isNotNull()
+    end, named = meaning_of("end", _ENDS), meaning_of("aggregate", _AGGREGATES)
+    is_good = of_measure(lambda measure: measure.higher_is_better)
+    judged = F.when(end.isin("best", "worst"), (end == "best") == is_good)
+    upwards = F.coalesce(judged, end == "maximum")
+    extreme = F.when(upwards, "maximum").when(~upwards, "minimum")
+
+    # In a ranking "highest" picks the leaders; elsewhere it asks for the maximum.
+    aggregate = F.coalesce(named, F.when(~is_ranking, extreme), of_measure(lambda m: m.usual))
+    says_daily = F.col("daily").isNotNull()
+    of_totals = (aggregate != "total") & ((kind == "amount") | (kind == "length") & says_daily)
+    split_by = F.coalesce(
+        meaning_of("ranking", _SUBJECTS),
+        meaning_of("breakdown", _SUBJECTS),
+        F.when(says_daily & ~of_totals, "day"),
     )
-
-
-def _with_period(worded: DataFrame, today: Column) -> DataFrame:
-    """Add the first_date and last_date that a question covers; null if it names no time."""
-    text = F.col("text")
-    iso_dates = F.regexp_extract_all("question", F.lit(r"(\d{4}-\d\d-\d\d)"))
-    month_name = _find(text, rf"\w ({_MONTH})\b")
-    mentions = {
-        "dates": F.array_compact(iso_dates.try_cast("array<date>")),
-        "days": _find(text, r"\b(?:last|past) (\d{1,4}) days").cast("int"),
-        "month": F.array_position(F.lit(_MONTHS.split()), month_name).cast("int"),
-        "year": _find(text, rf"\b(?:in|since|{_MONTH}) ([12]\d{{3}})\b").cast("int"),
-    }
-    week, month, year = (F.trunc(today, unit) for unit in ("week", "month", "year"))
-    named_year = F.make_date("year", F.lit(1), F.lit(1))
-    latest_year = F.year(today) - (F.col("month") > F.month(today)).cast("int")
-    named_month = F.make_date(F.coalesce("year", latest_year), "month", F.lit(1))
-    period = (
-        F.when(F.size("dates") > 0, F.col("dates"))
-        .when(text.rlike(r"\b(today|now)\b"), F.array(today))
-        .when(text.contains("yesterday"), F.array(today - 1))
-        .when(text.contains("this week"), F.array(week, week + 6))
-        .when(text.contains("last week"), F.array(week - 7, week - 1))
-        .when(text.contains("this month"), F.array(month, F.last_day(today)))
-        .when(text.contains("last month"), F.array(F.add_months(month, -1), month - 1))
-        .when(text.contains("this year"), F.array(year, F.add_months(year, 12) - 1))
-        .when(text.contains("last year"), F.array(F.add_months(year, -12), year - 1))
-        .when(F.col("days") > 0, F.array(F.date_sub(today, F.col("days") - 1), today))
-        .when(F.col("month") > 0, F.array(named_month, F.last_day(named_month)))
-        .when(F.col("year") > 0, F.array(named_year, F.add_months(named_year, 12) - 1))
+    two_ways = is_ranking & F.col("breakdown").isNotNull()
+    two_ways |= says_daily & ~of_totals & (split_by != "day")
+    two_ways |= ~is_ranking & (named != extreme)
+    return worded.withColumns(
+        {
+            "aggregate": aggregate,
+            "daily": of_totals,
+            "split_by": split_by,
+            "leaders": F.when(is_ranking, F.coalesce(number_in("ranking"), F.lit(1))),
+            "highest_wins": F.coalesce(upwards, named != "minimum", F.lit(True)),
+            "is_nested": two_ways,
+        }
     )
-    open_ended = F.col("period").isNotNull() & text.rlike(r"\bsince\b")
-    bounds = {
-        "first_date": F.array_min("period"),
-        "last_date": F.when(open_ended, today).otherwise(F.array_max("period")),
-    }
-    return worded.withColumns(mentions).withColumn("period", period).withColumns(bounds)
-
-
-def _words(column: str) -> Column:
-    """Lower-case words with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(column), r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def _phrases(start: Column) -> Column:
-    """The row's `words` from `start` on, in every length that a name can be given in."""
-    runs = (F.slice("words", start, length + 1) for length in range(_LONGEST_NAME_WORDS))
-    return F.array_distinct(F.array(*(F.array_join(run, " ") for run in runs)))
+def _objection() -> Column:
+    """Why a question cannot be answered, or null if it can."""
+    kind, known = of_measure(lambda m: m.kind), ", ".join(measure.name for measure in MEASURES)
+    unread = F.array_except(F.split("text", " "), F.lit(["", *_FILLER.split()]))
+    is_billed = of_measure(lambda measure: measure.table == BILLING_SUMMARY)
+    by_meter = F.coalesce("meter", "except_meter").isNotNull() | (F.col("split_by") == "meter")
+    is_total = F.col("aggregate") == "total"
+    in_order = F.coalesce(F.col("first_date") <= F.col("last_date"), F.lit(False))
 
+    def about_measure(sentence: str) -> Column:
+        return F.format_string(sentence, "measure", "aggregate")
 
-def _find(text: Column | str, pattern: str) -> Column:
-    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
+    return (
+        F.when(F.col("measure").isNull(), f"Not understood. Ask about: {known}.")
+        .when(F.size(unread) > 0, F.format_string("Not understood: %s.", F.array_join(unread, " ")))
+        .when(F.col("is_nested"), "Ask for one figure, split or ranked in one way.")
+        .when(F.col("period").isNotNull() & ~in_order, "There is no such period.")
+        .when(by_meter & ~is_billed, about_measure("The %s is not kept per meter."))
+        .when(F.col("after").isNotNull() & is_billed, about_measure("The %s is kept per day."))
+        .when(
+            (kind == "level") & is_total | (kind == "members") & ~is_total,
+            about_measure("The %s has no %s."),
+        )
+    )
