@@ -1,2 +1,2 @@
 -- uses: conform_grid_events
-SELECT *, 0::BIGINT AS batch FROM conform_grid_events
+SELECT * FROM conform_grid_events
