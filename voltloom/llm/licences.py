@@ -54,7 +54,7 @@ def canonical_digest(text: Column | str) -> Column:
 
 
 def built_in_licences(spark: SparkSession) -> DataFrame:
-    """The texts of `licence_texts` as (licence, text)."""
+    """The texts of `licence_texts` as (licence, text), which no Python worker has to supply."""
     licences, texts = (F.split(F.lit("\0".join(part)), "\0") for part in zip(*known_texts()))
     return spark.range(0, 1, 1, 1).select(
         F.inline(F.arrays_zip(licences, texts)).alias("licence", "text")

@@ -50,7 +50,9 @@ def shared_postings(texts: DataFrame, words: int, total_shingles: int) -> DataFr
     """
     buckets = total_shingles // POSTINGS_AT_ONCE + 1
     deal = partial(_deal_postings, words=words, buckets=buckets)
-    parcels = texts.mapInArrow(deal, "bucket long, shingles binary, doc_ids binary")
+    # Where a posting goes depends on its neighbours, so a retried task must see the same order.
+    in_order = texts.sortWithinPartitions("doc_id")
+    parcels = in_order.mapInArrow(deal, "bucket long, shingles binary, doc_ids binary")
     return parcels.groupBy("bucket").applyInArrow(_drop_unique, "doc_id long, shingle long")
 
 
@@ -103,7 +105,6 @@ def _deal_postings(
 
 def _parcels(sets: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     """The postings of some sets, packed into one row for each bucket that gets any."""
-    sets = sets.sort_by("doc_id")
     shingles = sets["set"].flatten().to_numpy().copy()
     doc_ids = np.repeat(sets["doc_id"].to_numpy(), pc.list_value_length(sets["set"]).to_numpy())
     earlier, later = _equal_neighbours(shingles)
