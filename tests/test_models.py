@@ -242,3 +242,16 @@ def test_inspection_ranks_follow_finite_scores(spark, any_landing):
 
     assert all(math.isfinite(score) and score >= 0 for score, _ in rows)
     assert all(rank == 1 + sum(other > score for other, _ in rows) for score, rank in rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_meter_days_that_crews_found_bad_get_the_higher_scores(spark, data_root, scale):
+    folder = data_root / scale
+    reports = spark.read.parquet(str(folder / "meter_inspections.parquet"))
+
+    scored = learned.meter_anomaly_scores(spark, str(folder)).join(reports, ["meter_id", "date"])
+
+    outcomes, scores = map(np.array, zip(*rows_of(scored, "outcome", "anomaly_score")))
+    bad = (outcomes == "tampered") | (outcomes == "faulty")
+    ranked_above = scores[bad][:, None] > scores[outcomes == "sound"]
+    assert ranked_above.mean() > 0.7

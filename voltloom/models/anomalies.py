@@ -8,7 +8,16 @@ while one meter that halves does. Levels and spreads are medians, which the faul
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltloom.functions.clock import HOUR, TICK, WINDOW, period_start, utc_date
+from voltloom.functions.clock import (
+    HOUR,
+    TICK,
+    WINDOW,
+    micros,
+    micros_between,
+    period_number,
+    period_start,
+    utc_date,
+)
 from voltloom.operators.joins import lookup
 from voltloom.operators.series import with_running_total
 from voltloom.sources.scratch import checkpointed
@@ -23,14 +32,19 @@ _THIN_DAY_READINGS = 15
 _REGISTER_SPREAD = 0.05
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
+# A live meter counts as frozen in a part of a window in which its values do not change at all.
+_FREEZE = WINDOW / 5
+# The score for one frozen or backward reading; it grows with the root of their number.
+_FAULT_SCORE = 1.5
+_FAULTS = ("frozen", "backward_flow")
 
 
 def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Score and rank every meter-day that had supply; rank 1 is the first to inspect.
 
-    anomaly_score is the larger of two deviations in robust standard deviations: mean power against
-    the expected power, and the energy register against the power. `finding` names it. Equal scores
-    share a rank.
+    anomaly_score is the largest of four signs, on a scale of robust standard deviations: mean power
+    against the expected power, the energy register against the power, frozen values and backward
+    flow. `finding` names it. Equal scores share a rank.
     """
     days = checkpointed(_meter_days(_supplied_windows(readings, snapshots)))
     usage = _log_ratio("mean_power_kw", "expected_power_kw")
@@ -42,11 +56,14 @@ def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame
 
     thinness = F.sqrt(1 + _THIN_DAY_READINGS / F.col("reading_count"))
     usage_score = usage / (F.col("spread") * thinness)
-    register_score = F.abs(_log_ratio("register_kw", "mean_power_kw")) / _REGISTER_SPREAD
-    finding = (
-        F.when(register_score > F.abs(usage_score), "register_mismatch")
-        .when(usage_score < 0, "below_expected")
-        .otherwise("above_expected")
+    signs = {
+        "below_expected": -usage_score,
+        "above_expected": usage_score,
+        "register_mismatch": F.abs(_log_ratio("register_kw", "mean_power_kw")) / _REGISTER_SPREAD,
+        **{fault: _FAULT_SCORE * F.sqrt(fault) for fault in _FAULTS},
+    }
+    strongest = F.greatest(
+        *(F.struct(it.alias("score"), F.lit(name).alias("name")) for name, it in signs.items())
     )
     scored = days.join(spreads, "meter_id").select(
         "meter_id",
@@ -54,8 +71,8 @@ def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame
         "reading_count",
         "mean_power_kw",
         "expected_power_kw",
-        F.round(F.greatest(F.abs(usage_score), register_score), 3).alias("anomaly_score"),
-        finding.alias("finding"),
+        F.round(strongest["score"], 3).alias("anomaly_score"),
+        strongest["name"].alias("finding"),
     )
     return _ranked(checkpointed(scored))
 
@@ -71,10 +88,23 @@ def _supplied_windows(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     register = F.coalesce(F.col("energy_kwh_interval") * (HOUR / TICK), "power_kw")
     is_dead = F.col("voltage_v").eqNullSafe(0).alias("is_dead")
+    part = period_number("event_time", _FREEZE).alias("part")
+    is_frozen = (
+        (F.min("voltage_v") > 0)
+        & (F.min("voltage_v") == F.max("voltage_v"))
+        & (F.min("power_kw") == F.max("power_kw"))
+        & (micros_between(F.min("event_time"), F.max("event_time")) >= micros(_FREEZE / 2))
+    )
     return (
         readings.where(F.col("power_kw").isNotNull())
-        .groupBy("transformer_id", start, "meter_id", is_dead)
-        .agg(F.count("*").alias("n"), F.sum("power_kw").alias("kw"), F.sum(register).alias("read"))
+        .groupBy("transformer_id", start, part, "meter_id", is_dead)
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("power_kw").alias("kw"),
+            F.sum(register).alias("read"),
+            F.when(is_frozen, F.count("*")).otherwise(0).alias("frozen"),
+            F.count_if(F.col("power_kw") < 0).alias("backward_flow"),
+        )
         .join(supply, ["transformer_id", "window_start"], "left")
         .where("NOT is_dead OR was_up")
         .groupBy("transformer_id", "window_start", "meter_id")
@@ -82,6 +112,7 @@ def _supplied_windows(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.sum("n").alias("reading_count"),
             (F.sum("kw") / F.sum("n")).alias("mean_power_kw"),
             (F.sum("read") / F.sum("n")).alias("register_kw"),
+            *(F.sum(fault).alias(fault) for fault in _FAULTS),
         )
     )
 
@@ -105,6 +136,7 @@ def _meter_days(windows: DataFrame) -> DataFrame:
         .agg(
             F.sum(weight).alias("reading_count"),
             *((F.sum(weight * F.col(name)) / F.sum(weight)).alias(name) for name in means),
+            *(F.sum(fault).alias(fault) for fault in _FAULTS),
         )
     )
 
