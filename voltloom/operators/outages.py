@@ -19,6 +19,13 @@ def distinct_trips(events: DataFrame) -> DataFrame:
     return trips.select("transformer_id", "event_time").distinct()
 
 
+def outage_starts(events: DataFrame, locations: DataFrame) -> DataFrame:
+    """The transformer, start and area of each row of `outage_log`, which take no pairing."""
+    trips = events.where(F.col("event_type") == TRIP)
+    starts = trips.select("transformer_id", F.col("event_time").alias("outage_start"))
+    return with_location(starts, locations, "area_name")
+
+
 def switchings(events: DataFrame) -> DataFrame:
     """The trips and recloses among the events, repeats included."""
     return events.where(F.col("event_type").isin(TRIP, RECLOSE)).select(

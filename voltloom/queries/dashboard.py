@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from voltloom.operators import dashboards
+from voltloom.operators.outages import outage_starts
 from voltloom.plans.definitions import read_tables
 from voltloom.sources.catalog import (
     AREA_DEMAND,
     BILLING_BY_AREA,
     BILLING_SUMMARY,
+    DIM_LOCATIONS,
+    FACT_GRID_EVENTS,
     OUTAGE_LOG,
     TRANSFORMER_HEALTH,
 )
@@ -55,7 +58,8 @@ def uptime_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_outage_transformers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five transformers with the most outages, for every week."""
-    return dashboards.top_outage_transformers(*read_tables(spark, data_dir, OUTAGE_LOG))
+    starts = outage_starts(*read_tables(spark, data_dir, FACT_GRID_EVENTS, DIM_LOCATIONS))
+    return dashboards.top_outage_transformers(starts)
 
 
 def transformer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
