@@ -81,10 +81,10 @@ def update(warehouse: Warehouse) -> Covered:
     """Bring the five gold tables in step with silver. If that is unchanged, write nothing."""
     spark, before = warehouse.spark, _load(warehouse)
 
-    def survey(fact: Table) -> Arrivals:
+    def tallied(fact: Table) -> Arrivals:
         return Arrivals.of(warehouse.read_stored(fact), before.facts.get(fact.name, {}))
 
-    arrivals = dict(zip(FACTS, side_by_side(spark, survey, FACTS)))
+    arrivals = dict(zip(FACTS, side_by_side(spark, tallied, FACTS)))
     dimensions = [warehouse.read(table) for table in DIMENSIONS]
     after = _Progress(
         {fact.name: found.tally for fact, found in arrivals.items()},
