@@ -22,6 +22,20 @@ def test_canonical_text_by_hand(spark):
     assert rows_of(found) == list(enumerate(canonical for _, canonical in cases))
 
 
+def test_spellings_of_one_word_agree_and_different_words_stay_apart(spark):
+    variants = """acknowledgement/acknowledgment analyse/analyze authorised/authorized
+    cancelled/canceled catalogue/catalog favourite/favorite fulfilment/fulfillment labour/labor
+    licenced/licensed modelling/modeling non-commercial/noncommercial offence/offense
+    signalling/signaling utilising/utilizing wilful/willful""".split()
+    strangers = "four/for our/or fourth/forth filled/filed filling/filing zip/sip".split()
+    pairs = [(pair, *pair.split("/")) for pair in variants + strangers]
+    same = licences.canonical_digest("one") == licences.canonical_digest("other")
+
+    found = table(spark, pairs, "pair string, one string, other string").where(same)
+
+    assert rows_of(found, "pair") == [(pair,) for pair in sorted(variants)]
+
+
 def test_variants_match_and_altered_texts_do_not(spark):
     reflowed = textwrap.indent(textwrap.fill(licence_texts.MIT, 41), " * ")
     respelt = reflowed.replace("sublicense", "sub-licence").replace('"', "”").upper()

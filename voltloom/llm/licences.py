@@ -14,23 +14,32 @@ from voltloom.llm.licence_texts import known_texts
 from voltloom.operators.joins import broadcast_if_small
 from voltloom.sources.scratch import checkpointed
 
-# Variant spellings and their common form. Both sides of a match get the same replacements, so it
-# does no harm that they also change unrelated words.
+# Variant spellings and their common form. Each is a word or a stem that is long enough not to turn
+# one word into another, as a bare "our" would turn "four" into "for".
 SPELLINGS = (
     ("&", "and"),
     ("©", "(c)"),
+    ("alogue", "alog"),  # analogue, catalogue
     ("artefact", "artifact"),
     ("centre", "center"),
     ("dgement", "dgment"),  # acknowledgement, judgement
-    ("ence", "ense"),  # licence, offence
+    ("elled", "eled"),  # cancelled, labelled, modelled
+    ("elling", "eling"),
+    ("favour", "favor"),
+    ("fulfill", "fulfil"),
     ("https", "http"),
-    ("ll", "l"),  # cancelled, fulfill, willful
-    ("logue", "log"),  # analogue, catalogue
-    ("our", "or"),  # favour, labour
+    ("ization", "isation"),  # authorization, organization
+    ("ize", "ise"),
+    ("izing", "ising"),
+    ("labour", "labor"),
+    ("licenc", "licens"),
+    ("lyz", "lys"),  # analyze
+    ("offence", "offense"),
     ("practise", "practice"),
     ("programme", "program"),
+    ("signall", "signal"),
     ("whilst", "while"),
-    ("z", "s"),  # analyze, authorize, organization
+    ("willful", "wilful"),
 )
 
 # A line that starts a copyright statement, and a reservation of rights after it. The year, sign or
