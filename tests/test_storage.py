@@ -234,3 +234,13 @@ def test_a_cluster_gets_no_local_folder(master):
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_rebuild_by_many_tasks_leaves_one_file_in_each_small_folder(spark, warehouse):
+    day = F.date_add(F.lit(MONDAY), (F.col("id") % 5).cast("int")).alias("day")
+    rows = spark.range(0, 200, 1, 8).select(F.col("id").cast("int"), F.col("id").alias("n"), day)
+
+    warehouse.replace(COUNTS, rows)
+
+    assert len(list(Path(warehouse.path(COUNTS)).rglob("part-*"))) == 5
+    assert_same_rows(warehouse.read(COUNTS), rows)

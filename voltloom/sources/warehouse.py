@@ -100,10 +100,15 @@ class Warehouse:
 
         The old contents stay readable while the job runs, and stay for good if it fails. Spark
         does that only for partitions, so a table without any is written as one, `current=true`.
+
+        Rows are dealt out by folder first, as every task would otherwise leave a small file in each
+        date of the history. Spark splits a folder that is too large for one task.
         """
         rows = as_stored(table, rows)
         (partition,) = table.folders or ["current"]
-        if not table.folders:
+        if table.folders:
+            rows = rows.hint("rebalance", F.col(partition))
+        else:
             rows = rows.withColumn(partition, F.lit(True))
         before = {name for name in files.names_in(self.spark, self.path(table)) if "=" in name}
         if not before:
