@@ -235,6 +235,28 @@ def test_tampering_is_ranked_first_but_not_a_heat_wave_or_an_outage(spark, landi
     ]
 
 
+def test_lasting_tampering_shows_in_the_balance_but_lasting_thrift_does_not(spark, landing_dir):
+    # From the fifth day on, meters 10, 20 and 30 register a quarter. Only the home behind 20 really
+    # uses less, and the transformer of 30 sends no snapshots.
+    grid = Grid()
+    for day in range(10):
+        for tick, when in enumerate(range(day * DAY, day * DAY + WINDOW, 30)):
+            first, volts = 4.0 if day < 4 else 1.0, 230.0 + tick % 2
+            grid.snapshots += [snapshot(1, when, 12.0), snapshot(2, when, 8.0 + first)]
+            for meter in (10, 11, 12, 20, 21, 22, 30, 31, 32):
+                kw = 4.0 if meter % 10 else first
+                measures = {"voltage_v": volts, "power_kw": kw, "energy_kwh_interval": kw / 120}
+                grid.readings.append(reading(meter, meter // 10, when, **measures))
+
+    scores = learned.meter_anomaly_scores(spark, grid.land(landing_dir))
+
+    suspects = scores.where("unmetered_kw > 0")
+    assert rows_of(suspects, "meter_id", "date", "unmetered_kw", "finding") == [
+        (10, date(2026, 4, day), 3.0, "unmetered_load") for day in range(4, 10)
+    ]
+    assert set(rows_of(scores.where("anomaly_score > 3"), "meter_id")) == {(10,), (30,)}
+
+
 def test_inspection_ranks_follow_finite_scores(spark, any_landing):
     result = learned.meter_anomaly_scores(spark, any_landing)
 
@@ -254,4 +276,4 @@ def test_meter_days_that_crews_found_bad_get_the_higher_scores(spark, data_root,
     outcomes, scores = map(np.array, zip(*rows_of(scored, "outcome", "anomaly_score")))
     bad = (outcomes == "tampered") | (outcomes == "faulty")
     ranked_above = scores[bad][:, None] > scores[outcomes == "sound"]
-    assert ranked_above.mean() > 0.7
+    assert ranked_above.mean() > 0.85

@@ -3,6 +3,10 @@
 A meter's expected power is its own usual level, moved up or down as far as the other meters on its
 transformer have moved from theirs. So a hot evening that lifts a whole street raises no alarm,
 while one meter that halves does. Levels and spreads are medians, which the faults barely move.
+
+Tampering that lasts becomes the meter's usual level, but the transformer still supplies the power.
+So load that no meter registered is held against those that run below the level of their busy times.
+Conversely, where the meters add up to the transformer's load, an unusual day is real consumption.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +30,8 @@ from voltloom.sources.scratch import checkpointed
 _IDLE_KW = 0.05
 # The spread of a day's log ratio that is assumed of any meter, and how many days it counts for.
 _PRIOR_SPREAD, _PRIOR_DAYS = 0.2, 5
+# The quantile of a meter's windows that stands for its busy times.
+_BUSY_QUANTILE = 0.75
 # A day with this many readings has twice the variance of a full one.
 _THIN_DAY_READINGS = 15
 # How far a sound meter's energy register strays from its power, as a log ratio.
@@ -42,9 +48,12 @@ _FAULTS = ("frozen", "backward_flow")
 def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Score and rank every meter-day that had supply; rank 1 is the first to inspect.
 
-    anomaly_score is the largest of four signs, on a scale of robust standard deviations: mean power
-    against the expected power, the energy register against the power, frozen values and backward
-    flow. `finding` names it. Equal scores share a rank.
+    anomaly_score is the largest of five signs, on a scale of robust standard deviations: mean power
+    against the expected power, unmetered load, the energy register against the power, frozen values
+    and backward flow. `finding` names it. Equal scores share a rank.
+
+    unmetered_kw is the most of its transformer's unregistered load that the meter could be hiding;
+    0 without snapshots. Several meters can be suspected of the same load, so it does not add up.
     """
     days = checkpointed(_meter_days(_supplied_windows(readings, snapshots)))
     usage = _log_ratio("mean_power_kw", "expected_power_kw")
@@ -55,10 +64,12 @@ def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame
     spreads = days.groupBy("meter_id").agg(spread.alias("spread"))
 
     thinness = F.sqrt(1 + _THIN_DAY_READINGS / F.col("reading_count"))
-    usage_score = usage / (F.col("spread") * thinness)
+    usage_score = _log_ratio("mean_power_kw", "plausible_kw") / (F.col("spread") * thinness)
+    hidden = _log_ratio(F.col("mean_power_kw") + F.col("unmetered_kw"), "mean_power_kw")
     signs = {
         "below_expected": -usage_score,
         "above_expected": usage_score,
+        "unmetered_load": hidden / (_PRIOR_SPREAD * thinness),
         "register_mismatch": F.abs(_log_ratio("register_kw", "mean_power_kw")) / _REGISTER_SPREAD,
         **{fault: _FAULT_SCORE * F.sqrt(fault) for fault in _FAULTS},
     }
@@ -71,6 +82,7 @@ def meter_anomaly_scores(readings: DataFrame, snapshots: DataFrame) -> DataFrame
         "reading_count",
         "mean_power_kw",
         "expected_power_kw",
+        "unmetered_kw",
         F.round(strongest["score"], 3).alias("anomaly_score"),
         strongest["name"].alias("finding"),
     )
@@ -84,7 +96,8 @@ def _supplied_windows(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     start = period_start("event_time", WINDOW).alias("window_start")
     supply = snapshots.groupBy("transformer_id", start).agg(
-        F.bool_and(~F.col("is_offline")).alias("was_up")
+        F.bool_and(~F.col("is_offline")).alias("was_up"),
+        F.avg(F.when(~F.col("is_offline"), F.col("load_kw"))).alias("supplied_kw"),
     )
     register = F.coalesce(F.col("energy_kwh_interval") * (HOUR / TICK), "power_kw")
     is_dead = F.col("voltage_v").eqNullSafe(0).alias("is_dead")
@@ -112,26 +125,42 @@ def _supplied_windows(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
             F.sum("n").alias("reading_count"),
             (F.sum("kw") / F.sum("n")).alias("mean_power_kw"),
             (F.sum("read") / F.sum("n")).alias("register_kw"),
+            F.max("supplied_kw").alias("supplied_kw"),
             *(F.sum(fault).alias(fault) for fault in _FAULTS),
         )
     )
 
 
 def _meter_days(windows: DataFrame) -> DataFrame:
-    """Observed, expected and registered mean power per meter and UTC day."""
+    """Observed, expected, registered and unmetered mean power per meter and UTC day.
+
+    plausible_kw is what the power is judged against. Anything between the usual and the expected
+    level is normal, since peers can excuse a change but not demand one. And a meter cannot be wrong
+    by more than its transformer is out of balance.
+    """
     windows = checkpointed(windows)
     levels = windows.groupBy("meter_id").agg(
-        F.greatest(F.percentile_approx("mean_power_kw", 0.5), F.lit(0)).alias("usual_kw")
+        F.greatest(F.percentile_approx("mean_power_kw", 0.5), F.lit(0)).alias("usual_kw"),
+        F.percentile_approx("mean_power_kw", _BUSY_QUANTILE).alias("busy_kw"),
     )
     # Limit each peer's say and add one at its usual level, so a faulty meter cannot frame others.
-    shift = F.least(F.greatest(_log_ratio("mean_power_kw", "usual_kw"), F.lit(-1)), F.lit(1))
+    shift = _clipped(_log_ratio("mean_power_kw", "usual_kw"), F.lit(-1), F.lit(1))
     street = Window.partitionBy("transformer_id", "window_start")
     peer_shift = (F.sum(shift).over(street) - shift) / F.count("*").over(street)
+    power, expected = F.col("mean_power_kw"), F.col("usual_kw") * F.exp(peer_shift)
+    shortfall = F.col("busy_kw") * F.exp(peer_shift) - power
+    imbalance = F.col("supplied_kw") - F.sum(power).over(street)
+    normal = _clipped(power, F.least("usual_kw", expected), F.greatest("usual_kw", expected))
+    estimates = {
+        "expected_power_kw": expected,
+        "plausible_kw": _clipped(normal, power - F.abs(imbalance), power + F.abs(imbalance)),
+        "unmetered_kw": F.greatest(F.least(shortfall, F.zeroifnull(imbalance)), F.lit(0)),
+    }
     weight = F.col("reading_count")
-    means = ("mean_power_kw", "expected_power_kw", "register_kw")
+    means = ("mean_power_kw", "register_kw", *estimates)
     return (
         lookup(windows, levels, ["meter_id"])
-        .withColumn("expected_power_kw", F.col("usual_kw") * F.exp(peer_shift))
+        .withColumns(estimates)
         .groupBy("meter_id", utc_date("window_start").alias("date"))
         .agg(
             F.sum(weight).alias("reading_count"),
@@ -149,6 +178,11 @@ def _ranked(scored: DataFrame) -> DataFrame:
     return lookup(scored, ranks, ["anomaly_score"])
 
 
-def _log_ratio(power: str, baseline: str) -> Column:
+def _clipped(value: Column, low: Column, high: Column) -> Column:
+    """The nearest to `value` within the bounds; a null bound is no bound."""
+    return F.least(F.greatest(value, low), high)
+
+
+def _log_ratio(power: Column | str, baseline: str) -> Column:
     numerator, denominator = (F.greatest(kw, F.lit(0)) + _IDLE_KW for kw in (power, baseline))
     return F.log(numerator / denominator)
