@@ -85,6 +85,17 @@ EXPECTED = {
     "Which transformer had the fewest outages?": ("3", 0),
     "Which meter has the lowest power factor?": ("30", 0.5),
     "Which area had the lowest maximum outage duration?": (" HARBOUR east", 1),
+    "How long was transformer 2 offline?": (None, 0.5),
+    "How long was the longest outage in minutes?": (None, 9),
+    "How long was the average outage?": (None, 5),
+    "What was the energy cost in naira yesterday?": (None, 160),
+    "Total energy before March 31": (None, 8),
+    "Total energy until March 31": (None, 24),
+    "Total energy after March 25": (None, 23),
+    "Total energy before this month": (None, 24),
+    "Total energy in the past week": (None, 23),
+    "Total energy over the last two weeks": (None, 31),
+    "Which transformers had outages yesterday?": (None, None),
     "Will it rain tomorrow?": (None, None),
     "": (None, None),
     None: (None, None),
@@ -95,6 +106,10 @@ LISTS = {
     "Energy cost by area": [(" HARBOUR east", 40), ("Harbour Phase 1", 1100), ("The Mills", 160)],
     "Show the meter count for each service band": [("A", 2), ("B", 2)],
     "Daily energy for meter 10": [("2026-03-25", 8), ("2026-04-01", 1)],
+    "Break the energy cost down by band": [("A", 1100), ("B", 200)],
+    "Which transformers had outages?": [("1", 1), ("2", 2)],
+    "Which transformers were offline today?": [("2", 0.5)],
+    "When did transformer 2 trip?": [("2026-03-30", 1), ("2026-04-01", 1)],
 }
 REFUSALS = {
     "How many outages in Harbour were caused by lightning?": "Not understood: caused lightning.",
@@ -106,6 +121,11 @@ REFUSALS = {
     "What is the total uptime?": "The uptime has no total.",
     "Total energy on February 30": "There is no such period.",
     "Which area used the most energy by day?": "Ask for one figure, split or ranked in one way.",
+    "How many meters are down?": "Not understood: down.",
+    "How much does a kWh cost?": "Not understood: kwh.",
+    "What was the peak load in kW?": "The load percentage is not kept in that unit.",
+    "How long was the uptime?": "The uptime is not kept in that unit.",
+    "Which areas have headroom?": "Ask for the highest or the lowest headroom.",
 }
 ASKED = list(EXPECTED | LISTS | REFUSALS)
 
@@ -146,6 +166,8 @@ def test_answers_say_how_the_question_was_read_or_why_there_is_none(answers):
         "The total energy cost in Harbour from 2026-04-01 to 2026-04-30: 340 naira.",
         "The total energy cost from 2025-03-01 to 2025-03-31: no data.",
         "The mean daily energy cost over all dates: 433.333 naira.",
+        "The total energy use until 2026-03-30: 8 kWh.",
+        "The total outage count on 2026-03-31: none on record.",
     }
     assert answers["Will it rain tomorrow?"][0].answer.startswith("Not understood. Ask about: ")
 

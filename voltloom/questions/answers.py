@@ -53,6 +53,7 @@ def _sentence() -> Column:
         'without band ' || except_band, 'without transformer ' || except_transformer,
         'without meter ' || except_meter,
         CASE WHEN after IS NOT NULL THEN 'in the ' || period
+        WHEN period RLIKE '^(before|until)' THEN 'until ' || last_date
         WHEN first_date = last_date THEN 'on ' || first_date
         ELSE nvl('from ' || first_date || ' to ' || last_date, 'over all dates') END)"""
     )
@@ -64,6 +65,9 @@ def _sentence() -> Column:
         """if(value IS NULL, '', nvl(', ' || split_by || ' ' || nvl(subject, 'unknown'), '')
         || nvl(' (' || if(highest_wins, 'highest', 'lowest') || ', no. ' || rank_no || ')', ''))"""
     )
-    value = F.expr("nvl(trim(format_number(value, '#,##0.###') || ' ' || unit), 'no data')")
+    value = F.expr(
+        """nvl(trim(format_number(value, '#,##0.###') || ' ' || unit),
+        if(roll_call, 'none on record', 'no data'))"""
+    )
     statement = F.format_string("The %s %s%s: %s.", figure, limits, subject, value)
     return F.coalesce("objection", statement)

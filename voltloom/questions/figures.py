@@ -69,7 +69,8 @@ def figures_for(searches: DataFrame, read: Callable[[Table], DataFrame]) -> Data
         .where(F.col("rank_no") <= max(row.leaders or 1 for row in grains))
         .where("rank_no <= leaders")
     )
-    rows = ranked.unionByName(values.where("leaders IS NULL"), allowMissingColumns=True)
+    unranked = values.where("leaders IS NULL AND (value != 0 OR NOT roll_call)")
+    rows = ranked.unionByName(unranked, allowMissingColumns=True)
     return rows.select("asked", "subject", "value", "rank_no")
 
 
@@ -172,7 +173,7 @@ def _values(matched: DataFrame) -> DataFrame:
             WHEN 'minimum' THEN min(if(daily, total, low)) END"""
         )
     )
-    question = ["asked", "measure", "aggregate", "daily", "leaders", "highest_wins"]
+    question = ["asked", "measure", "aggregate", "daily", "leaders", "highest_wins", "roll_call"]
     return (
         matched.groupBy(*question, subject.alias("subject"), item.alias("item"))
         .agg(*_merged())

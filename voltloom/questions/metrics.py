@@ -44,7 +44,7 @@ def _level(name: str, words: str, table: Table, value: str, unit: str, **more) -
 
 _OUTAGE = "(?:outage|trip|blackout|power cut|interruption)s?"
 _COUNT_OF = "(?:how many|number of|count of)"
-_ENERGY = "(?:energy|electricity|kwh)"
+_ENERGY = "(?:energy|electricity)"
 _SHARE = "(?: percent(?:age)?)?"
 _GOOD = {"higher_is_better": True}
 
@@ -68,7 +68,7 @@ MEASURES = (
     Measure(
         "outage duration",
         f"{_OUTAGE} (?:duration|length|minutes)|(?:duration|length) of (?:the |an )?{_OUTAGE}"
-        f"|(?<=longest |shortest ){_OUTAGE}"
+        f"|(?<=longest |shortest |how long [a-z]{{2,4}} the (?:average|typical) ){_OUTAGE}"
         f"|how long (?:did|do|does|is|are|was|were) (?:the |an )?{_OUTAGE}(?: last)?",
         OUTAGE_LOG,
         "duration_minutes",
@@ -111,7 +111,7 @@ MEASURES = (
     ),
     Measure(
         "energy use",
-        f"(?:how many )?{_ENERGY}(?: consumption| usage)?|consumption|usage",
+        f"(?:how many )?(?:{_ENERGY}|kwh)(?: consumption| usage)?|consumption|usage",
         BILLING_SUMMARY,
         "total_kwh",
         "kWh",

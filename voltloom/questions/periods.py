@@ -11,12 +11,13 @@ MONTHS = "january february march april may june july august september october no
 _MONTH = f"(?:{MONTHS.replace(' ', '|')})"
 _YEAR, _DAY = r"[12]\d{3}", r"\d\d?(?:st|nd|rd|th)?"
 _DATE = rf"(?:{_YEAR} \d\d \d\d|(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY})(?: {_YEAR})?)\b"
+_OPEN = "(?:since|after|before|until)"
 _PERIOD = "|".join(
     [
         f"(?:from|between) {_DATE} (?:to|through|until|and) {_DATE}",
-        f"(?:since )?(?:{_DATE}|(?<!^){_MONTH}(?: {_YEAR})?|(?:this|last) (?:week|month|year))",
-        f"(?:since )?(?:today|now|yesterday)|(?:in|since) {_YEAR}",
-        f"(?:last|past) (?:{NUMBER} (?:days|hours)|hour)",
+        f"(?:{_OPEN} )?(?:{_DATE}|(?<!^){_MONTH}(?: {_YEAR})?|(?:this|last) (?:week|month|year))",
+        f"(?:{_OPEN} )?(?:today|yesterday)|(?:until )?now|(?:in|{_OPEN}) {_YEAR}",
+        f"(?:last|past) (?:{NUMBER} (?:week|day|hour)s?|hour)|past week",
     ]
 )
 
@@ -25,9 +26,9 @@ def with_period(worded: DataFrame) -> DataFrame:
     """Take the `period` phrase from the text, and add the bounds that it sets.
 
     These are `first_date` and `last_date`, and for a number of hours also `after` and `until`. All
-    are null if the question names no time, or a date that does not exist. Weeks start on Monday. A
-    month without a year is the last that has begun, and a day without one lies at most a month
-    ahead.
+    are null if the question names no time, and so is a date that does not exist. Weeks start on
+    Monday. A month without a year is the last that has begun, and a day without one lies at most a
+    month ahead. "Since" and "until" include the time that they name; "after" and "before" do not.
     """
     phrase, today = F.col("period"), F.col("today")
     month_number = _month_in(phrase)
@@ -43,6 +44,7 @@ def with_period(worded: DataFrame) -> DataFrame:
     named_month = F.make_date(F.coalesce("year", latest_year), month_number, F.lit(1))
     named_year = F.make_date("year", F.lit(1), F.lit(1))
     in_hours = phrase.contains("hour")
+    days = F.col("length") * F.when(phrase.contains("week"), 7).otherwise(1)
     ends = (
         F.when(F.size("dates") > 0, F.transform("dates", lambda text: _date(text, today)))
         .when(phrase.rlike(r"today|now"), F.array(today))
@@ -54,14 +56,22 @@ def with_period(worded: DataFrame) -> DataFrame:
         .when(phrase.contains("this year"), F.array(year, F.add_months(year, 12) - 1))
         .when(phrase.contains("last year"), F.array(F.add_months(year, -12), year - 1))
         .when(in_hours, F.array(utc_date(hours_back), today))
-        .when(phrase.contains("days"), F.array(F.date_sub(today, F.col("length") - 1), today))
+        .when(phrase.rlike("day|week"), F.array(F.date_sub(today, days - 1), today))
         .when(month_number > 0, F.array(named_month, F.last_day(named_month)))
         .when(F.col("year") > 0, F.array(named_year, F.add_months(named_year, 12) - 1))
     )
-    last = F.when(phrase.startswith("since"), today).otherwise(F.try_element_at("ends", F.lit(-1)))
+    first, last = F.get("ends", 0), F.try_element_at("ends", F.lit(-1))
+    ever = F.lit("0001-01-01").cast("date")
+    span = (
+        F.when(phrase.startswith("since"), F.array(first, today))
+        .when(phrase.startswith("after"), F.array(last + 1, today))
+        .when(phrase.startswith("before"), F.array(ever, first - 1))
+        .when(phrase.startswith("until"), F.array(ever, last))
+        .otherwise(F.array(first, last))
+    )
     bounds = {
-        "first_date": F.get("ends", 0),
-        "last_date": last,
+        "first_date": span[0],
+        "last_date": span[1],
         "after": F.when(in_hours, hours_back),
         "until": F.when(in_hours, F.col("now")),
     }

@@ -38,16 +38,28 @@ _AGGREGATES = {
     "minimum": "minimum|shortest",
     "total": "total|sum",
 }
+_UNITS = {
+    "kWh": "kwh",
+    "kW": "kw",
+    "kVA": "kva",
+    "V": "volts",
+    "%": "percent",
+    "naira": "naira",
+    "min": "minutes",
+}
 _PHRASES = {
+    "unit_asked": f"(?:in|how many|how much) (?:{'|'.join(_UNITS.values())})",
+    "how_long": "how long",
     "ranking": f"(?:(?:which|what|top) (?:{NUMBER} )?|{NUMBER} ){_SUBJECT}|^where|^when",
     "end": _END,
     "aggregate": "|".join(_AGGREGATES.values()),
     "daily": "daily|per day",
-    "breakdown": f"(?:by|per|each|every) {_SUBJECT}",
+    "breakdown": f"(?:down )?(?:by|per|each|every) {_SUBJECT}",
+    "request": "break(?: down)?|broken",
 }
-_FILLER = """a all an are at break bring brings by can consume consumed could did do does down
-during for give had has have hello hey hi how in is it kva kw kwh list long me much naira network of
-on over overall please s show tell thanks the there use used uses was we were what with you"""
+_FILLER = """a all an are at bring brings by can consume consumed could did do does during for give
+had has have hello hey hi how in is it list me much network of on over overall please s show tell
+thanks the there use used uses was we were what with you"""
 
 
 def interpret(questions: DataFrame, locations: DataFrame) -> DataFrame:
@@ -55,7 +67,8 @@ def interpret(questions: DataFrame, locations: DataFrame) -> DataFrame:
 
     That is a `measure`, its `aggregate`, and whether that is taken of `daily` totals; the limits of
     `with_places`, `with_period` and `LIMITS`, the last also as `except_`; what the figure is
-    `split_by`; and for a ranking, the number of `leaders` and whether the `highest_wins`.
+    `split_by`; and for a ranking, the number of `leaders` and whether the `highest_wins`. A
+    question that asks "which" but names no order is a `roll_call` of all that have any.
     """
     worded = questions.withColumn("text", F.coalesce(plain_words("question"), F.lit("")))
     worded = checkpointed(with_places(worded, locations))
@@ -73,7 +86,8 @@ def interpret(questions: DataFrame, locations: DataFrame) -> DataFrame:
     for name, words in _PHRASES.items():
         worded = take(worded, name, words)
     meant = _with_meaning(checkpointed(worded))
-    return meant.withColumn("objection", _objection()).drop("text", "end", "ranking", "breakdown")
+    spent = ["unit_asked", "how_long", "ranking", "end", "breakdown", "request"]
+    return meant.withColumn("objection", _objection()).drop("text", *spent)
 
 
 def _with_meaning(worded: DataFrame) -> DataFrame:
@@ -96,12 +110,16 @@ def _with_meaning(worded: DataFrame) -> DataFrame:
     two_ways = is_ranking & F.col("breakdown").isNotNull()
     two_ways |= says_daily & ~of_totals & (split_by != "day")
     two_ways |= ~is_ranking & (named != extreme)
+    leaders = number_in("ranking")
+    names_order = end.isNotNull() | leaders.isNotNull() | aggregate.isin("maximum", "minimum")
+    roll_call = is_ranking & ~names_order & ~F.col("ranking").startswith("top")
     return worded.withColumns(
         {
             "aggregate": aggregate,
             "daily": of_totals,
             "split_by": split_by,
-            "leaders": F.when(is_ranking, F.coalesce(number_in("ranking"), F.lit(1))),
+            "leaders": F.when(is_ranking & ~roll_call, F.coalesce(leaders, F.lit(1))),
+            "roll_call": roll_call,
             "highest_wins": F.coalesce(upwards, named != "minimum", F.lit(True)),
             "is_nested": two_ways,
         }
@@ -115,6 +133,10 @@ def _objection() -> Column:
     is_billed = of_measure(lambda measure: measure.table == BILLING_SUMMARY)
     by_meter = F.coalesce("meter", "except_meter").isNotNull() | (F.col("split_by") == "meter")
     is_total = F.col("aggregate") == "total"
+    unit = of_measure(lambda measure: measure.unit)
+    in_other_unit = meaning_of("unit_asked", _UNITS) != unit
+    in_other_unit |= F.col("how_long").isNotNull() & (unit != "min")
+    lacks_order = F.col("roll_call") & (kind == "level")
     in_order = F.coalesce(F.col("first_date") <= F.col("last_date"), F.lit(False))
 
     def about_measure(sentence: str) -> Column:
@@ -124,6 +146,8 @@ def _objection() -> Column:
         F.when(F.col("measure").isNull(), f"Not understood. Ask about: {known}.")
         .when(F.size(unread) > 0, F.format_string("Not understood: %s.", F.array_join(unread, " ")))
         .when(F.col("is_nested"), "Ask for one figure, split or ranked in one way.")
+        .when(in_other_unit, about_measure("The %s is not kept in that unit."))
+        .when(lacks_order, about_measure("Ask for the highest or the lowest %s."))
         .when(F.col("period").isNotNull() & ~in_order, "There is no such period.")
         .when(by_meter & ~is_billed, about_measure("The %s is not kept per meter."))
         .when(F.col("after").isNotNull() & is_billed, about_measure("The %s is kept per day."))
