@@ -1,6 +1,7 @@
 """Streaming jobs across deliveries and restarts. Each `deliver` lands rows and restarts the job."""
 
 import re
+from datetime import timedelta
 from functools import partial
 
 import pytest
@@ -188,6 +189,34 @@ def test_a_burst_spans_restarts_and_includes_a_gap_of_exactly_15_minutes(deliver
     assert rows_of(deliver(job, events=[trip("y", 3, 60 * MINUTE)])) == [(1, at(0), at(1800), 3)]
 
 
+def test_a_burst_closes_on_the_very_microsecond(deliver):
+    def burst(transformer, last):
+        return [trip("t", transformer, when) for when in (-60, -30, last)]
+
+    job, columns = live.stream_trip_bursts, ("transformer_id", "last_trip_time")
+    first = [*burst(1, 0.0005), *burst(2, 0.000501), trip("x", 3, 30 * MINUTE + 0.0005)]
+
+    assert rows_of(deliver(job, events=first), *columns) == [(1, at(0.0005))]
+    result = deliver(job, events=[trip("y", 3, 30 * MINUTE + 0.000501)])
+    assert rows_of(result, *columns) == [(1, at(0.0005)), (2, at(0.000501))]
+
+
+def test_the_gap_within_a_burst_is_the_same_in_any_century(deliver):
+    gap, beyond = timedelta(minutes=15), timedelta(minutes=15, microseconds=1)
+    years = ["1700", "1900", "2026", "2170", "9000"]
+    middles = [at(f"{year}-01-01 00:05") for year in years]
+    events = [
+        trip("t", transformer, (middle + n * step).isoformat(), arrived=0)
+        for transformer, step in [(1, gap), (2, beyond)]
+        for middle in middles
+        for n in (-1, 0, 1)
+    ]
+
+    result = deliver(live.stream_trip_bursts, events=[*events, trip("x", 3, "9999-12-30", 0)])
+
+    assert rows_of(result) == [(1, middle - gap, middle + gap, 3) for middle in middles]
+
+
 @pytest.mark.parametrize("order", [("events", "readings"), ("readings", "events")])
 def test_trip_impact_is_the_same_whichever_stream_delivers_first(deliver, order):
     dead = [reading(n, 1, when, voltage_v=0.0) for n, when in enumerate([-20.001, -20, 90, 90.001])]

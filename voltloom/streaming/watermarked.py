@@ -8,9 +8,9 @@ that such rows are not late from the outset, the streams run on times moved some
 ahead, and their results are moved back.
 """
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import (
@@ -20,6 +20,8 @@ from voltloom.functions.clock import (
     SECOND,
     WINDOW,
     interval,
+    micros,
+    micros_between,
     period_number,
     periods_around,
     shifted,
@@ -69,6 +71,9 @@ TRIP_IMPACT = Table(
 HEAD_START = 750_000 * DAY
 # Spark also drops rows exactly on the watermark, which it keeps in whole milliseconds.
 _WATERMARK_STEP = timedelta(milliseconds=1)
+# A clock on which a microsecond takes a whole step fits into 64 bits for no more than these years.
+_STRETCH = micros(_WATERMARK_STEP)
+_STRETCHED_YEARS = (1900, 2170)
 
 
 def meter_windows(
@@ -130,12 +135,21 @@ def trip_bursts(
 
     Resends are merged by a first aggregate. It holds a trip back until the watermark passes it,
     which is before the trip's burst can close.
+
+    The stream runs on a stretched clock, so that a burst closes on the very microsecond. Only while
+    the newest trip lies outside the years 1900 to 2169 does the watermark trail further behind.
     """
-    return _moved_back(
-        _trips(events, lateness)
-        .groupBy("transformer_id", "trip_time")
+    clock = _stretched("trip_time")
+    gap = micros_between(clock, _stretched(shifted("trip_time", max_gap)))
+    burst = F.session_window("clock", F.format_string("%s microseconds", gap))
+    return (
+        events.where(F.col("event_type") == TRIP)
+        .select("transformer_id", F.col("event_time").alias("trip_time"))
+        .withColumn("clock", clock)
+        .withWatermark("clock", interval(lateness * _STRETCH))
+        .groupBy("transformer_id", "trip_time", "clock")
         .count()
-        .groupBy("transformer_id", F.session_window("trip_time", interval(max_gap)).alias("burst"))
+        .groupBy("transformer_id", burst.alias("burst"))
         .agg(
             F.min("trip_time").alias("first_trip_time"),
             F.max("trip_time").alias("last_trip_time"),
@@ -196,6 +210,13 @@ def _moved_back(results: DataFrame, step: timedelta = DAY) -> DataFrame:
     return results.withColumns({name: shifted(name, HEAD_START // step * -step) for name in times})
 
 
+def _stretched(time: Column | str) -> Column:
+    """`time` moved ahead, on a clock that runs `_STRETCH` times as fast in `_STRETCHED_YEARS`."""
+    start, end = (F.lit(datetime(year, 1, 1, tzinfo=UTC)) for year in _STRETCHED_YEARS)
+    within = micros_between(start, F.least(F.greatest(time, start), end))
+    return F.timestamp_micros(F.unix_micros(time) + micros(HEAD_START) + (_STRETCH - 1) * within)
+
+
 def _trips(events: DataFrame, lateness: timedelta) -> DataFrame:
     trips = _allowing(events.where(F.col("event_type") == TRIP), lateness)
     return trips.select("transformer_id", F.col("event_time").alias("trip_time"))
