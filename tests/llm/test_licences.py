@@ -59,6 +59,24 @@ def test_variants_match_and_altered_texts_do_not(spark):
     assert_native(found)
 
 
+def test_a_licence_may_share_a_line_with_its_copyright_statement(spark):
+    mit, bsd = (" ".join(text.split()) for text in (licence_texts.MIT, licence_texts.bsd(2)))
+    # The copyright holders and their addresses are made up.
+    cases = [
+        (f"MIT License Copyright (c) 2031 A. Nobody <a@example.org> {mit}", "MIT"),
+        (f"Copyright 2030-2031, Nobody Inc. All rights reserved. {bsd}", "BSD-2-Clause"),
+        ("© 2031 Nobody Ltd. This work is licenced under CC BY 4.0.", "CC-BY-4.0"),
+        ("Released under the MIT License. Copyright © 2031 Nobody.", "MIT"),
+        (f"Copyright 2031 Nobody. Not for commercial purposes. {mit}", None),
+        (f"{mit} Copyright 2031 Nobody. Not for commercial purposes.", None),
+        ("Copyright 2031 A. " * 20_000, None),
+    ]
+
+    found = licences.scan_licences(documents(spark, enumerate(text for text, _ in cases)))
+
+    assert rows_of(found, "doc_id", "licence") == list(enumerate(name for _, name in cases))
+
+
 def test_a_folder_of_texts_replaces_the_built_in_ones(spark, tmp_path):
     for name, text in {"B-1.0": "Do as\nyou like.", "A-1.0": "do as you like", "Void": "!"}.items():
         (tmp_path / f"{name}.txt").write_text(text)

@@ -42,17 +42,33 @@ SPELLINGS = (
     ("willful", "wilful"),
 )
 
-# A line that starts a copyright statement, and a reservation of rights after it. The year, sign or
-# placeholder tells it from a sentence that merely wraps before the word, and from an item "(c)".
+_RESERVATION = r"(?:[^\p{L}\p{N}]*all rights reserved)?"
+# A line that starts a copyright statement. The year, sign or placeholder tells it from a sentence
+# that merely wraps before the word, and from an item "(c)".
 _COPYRIGHT_LINE = (
     r"(?m)^[^\p{L}\p{N}\r\n]*(?:copyright:?[ \t]*(?:\(c\)|©|\d{4}|[<\[{])|©|\(c\)[ \t]*\d{4}).*"
-    r"(?:[^\p{L}\p{N}]*all rights reserved)?"
+    + _RESERVATION
+)
+# The first words of common licences and notices.
+_OPENING = (
+    "permission (?:is|to)|redistribution and|everyone is permitted|spdx-licen"
+    r"|(?:this \w+ is )?(?:licen[cs]ed|released|distributed) under"
+)
+# Text that has lost its line breaks has the statement within a line. There it must be one dated
+# sentence, so that no added condition goes with it: a full stop may end only a word such as "Inc".
+_COPYRIGHT_SENTENCE = (
+    r"(?:copyright:?[ \t]*(?:\(c\)|©)?|©|\(c\))[ \t]*\d{4}"
+    r"(?:(?!(?<=\p{L}{5})\.\s).){0,120}?"
+    + _RESERVATION
+    + rf"[^\p{{L}}\p{{N}}\r\n]*(?={_OPENING}|(?m:$))"
 )
 
 
 def canonical_text(text: Column | str) -> Column:
     """The letters and digits that identify a licence text; empty for null."""
-    body = F.regexp_replace(F.lower(text_or_empty(text)), _COPYRIGHT_LINE, "")
+    body = F.lower(text_or_empty(text))
+    for statement in (_COPYRIGHT_SENTENCE, _COPYRIGHT_LINE):
+        body = F.regexp_replace(body, statement, "")
     squeezed = F.regexp_replace(replace_each(body, SPELLINGS), r"[^\p{L}\p{N}]+", "")
     return replace_each(squeezed, [("copyrightowner", "copyrightholder")])
 
