@@ -78,6 +78,17 @@ def test_decoding_keeps_every_row_and_column_across_batches(spark, ranks, librar
     ]
 
 
+def test_a_round_trip_needs_one_python_worker_per_task(spark, ranks):
+    text = prose(1, 40)
+
+    with helpers.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        found = byte_bpe.round_trip(documents(spark, [(1, text)]), ranks)
+        stages = regex.split(r"\bExchange", helpers.plan_text(found))
+
+    assert max(len(regex.findall("MapInArrow|EvalPython", stage)) for stage in stages) == 1
+    assert rows_of(found, "doc_id", "decoded_sha256") == [(1, sha256(text))]
+
+
 def test_no_documents_give_no_rows(spark, ranks):
     assert byte_bpe.round_trip(documents(spark, []), ranks).isEmpty()
 

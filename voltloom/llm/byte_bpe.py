@@ -5,6 +5,9 @@
    bounded number of the most frequent are joined where the text is read. Every other occurrence
    becomes a row with its position and meets its word in a shuffle.
 3. Each document's ids are put together in order of position.
+
+Every Python step of a task takes a worker process of its own, which outlives the task with all its
+memory. So no task here has more than one such step.
 """
 
 import base64
@@ -43,14 +46,18 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Mapping[bytes, int], *, frequent_words: int = FREQUENT_WORDS
+    documents: DataFrame,
+    ranks: Mapping[bytes, int],
+    *,
+    frequent_words: int = FREQUENT_WORDS,
+    with_decoded: bool = False,
 ) -> DataFrame:
     """Per document: its token `ids`, and the same ids `packed` as little-endian 32-bit integers.
 
     The ids are those of tiktoken's `encode_ordinary` with `bpe_words.SPLIT_PATTERN`, so the names
     of special tokens are ordinary text. A null or empty text has no ids. Null and repeated document
     ids follow `one_row_per_id`, and other columns are ignored. `frequent_words` changes only how
-    much is shuffled.
+    much is shuffled. `with_decoded` adds what `decode` makes of the ids, without a second worker.
     """
     _require_usable(ranks)
     context = documents.sparkSession.sparkContext
@@ -72,9 +79,14 @@ def encode(
         rare = checkpointed(rare)
 
     outlines = texts.mapInArrow(partial(_outline, frequent=frequent), "doc_id long, outline binary")
-    return outlines.join(rare, "doc_id", "left").mapInArrow(
-        partial(_reassemble, frequent=frequent), "doc_id long, ids array<int>, packed binary"
-    )
+    # A broadcast join would put the steps before and after it into one task.
+    parts = outlines.join(rare.hint("merge"), "doc_id", "left")
+    columns = "doc_id long, ids array<int>, packed binary"
+    if not with_decoded:
+        return parts.mapInArrow(partial(_reassemble, frequent=frequent), columns)
+    tokens = context.broadcast(token_table(ranks))
+    both = partial(_reassemble_and_decode, frequent=frequent, tokens=tokens)
+    return parts.mapInArrow(both, f"{columns}, decoded binary")
 
 
 def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -90,9 +102,7 @@ def decode(rows: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("binary")
     def token_bytes(ids: pa.Array) -> pa.Array:
-        lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
-        parts = arrays.slices(lengths, _TOKENS_AT_ONCE)
-        return pa.concat_arrays([_join_bytes(ids[at], lengths[at], tokens.value) for at in parts])
+        return _decode_ids(ids, tokens.value)
 
     return rows.withColumn("decoded", token_bytes("ids")).drop("ids")
 
@@ -105,16 +115,13 @@ def round_trip(
     The first digest is that of the packed ids. The second is the text's own if nothing was lost.
     """
     tokens = ["packed"] if with_tokens else []
-    encoded = encode(documents, ranks).select(
+    return encode(documents, ranks, with_decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("packed", 256).alias("ids_sha256"),
-        "ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         *tokens,
     )
-    return decode(encoded, ranks).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), *tokens
-    )
 
 
 def token_table(ranks: Mapping[bytes, int]) -> pa.RecordBatch:
@@ -201,6 +208,19 @@ def _reassemble(batches: Batches, frequent: Broadcast) -> Iterator[pa.RecordBatc
             )
 
 
+def _reassemble_and_decode(
+    batches: Batches, frequent: Broadcast, tokens: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    for batch in _reassemble(batches, frequent):
+        yield batch.append_column("decoded", _decode_ids(batch["ids"], tokens.value))
+
+
+def _decode_ids(ids: pa.Array, tokens: pa.RecordBatch) -> pa.Array:
+    lengths = pc.list_value_length(ids).fill_null(0).to_numpy()
+    parts = arrays.slices(lengths, _TOKENS_AT_ONCE)
+    return pa.concat_arrays([_join_bytes(ids[at], lengths[at], tokens) for at in parts])
+
+
 def _join_bytes(ids: pa.Array, lengths: np.ndarray, tokens: pa.RecordBatch) -> pa.Array:
     matched = tokens["bytes"].take(pc.index_in(ids.flatten(), tokens["id"]))
     data, bounds = arrays.bytes_of(matched.fill_null("\ufffd".encode()))
