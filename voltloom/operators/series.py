@@ -9,12 +9,12 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltloom.functions.clock import micros, micros_between, period_number
 from voltloom.operators.joins import lookup
-from voltloom.operators.skew import group_within
+from voltloom.operators.skew import Groups, group_within
 
 BLOCK = timedelta(minutes=15)
 
@@ -24,7 +24,7 @@ def in_blocks(rows: DataFrame, block: timedelta = BLOCK) -> DataFrame:
     return rows.withColumn("_block", period_number("event_time", block))
 
 
-def by_moment(rows: DataFrame, key: str, block: timedelta = BLOCK) -> GroupedData:
+def by_moment(rows: DataFrame, key: str, block: timedelta = BLOCK) -> Groups:
     """Group rows by `key` and event_time, so that their aggregates are `in_blocks`."""
     return group_within(in_blocks(rows, block), [key, "_block"], "event_time")
 

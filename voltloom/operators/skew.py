@@ -1,28 +1,72 @@
 """Save a shuffle where the data allows it, and keep the skew-proof plan where it does not."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A group counts as hot from about HOT_SAMPLES / SAMPLE_SHARE rows on.
 SAMPLE_SHARE = 0.001
 HOT_SAMPLES = 10
+# Aggregating and sorting this many readings takes a task some 250 MB.
+TASK_ROWS = 500_000
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample shows ten thousand or so rows with the same keys. Scans just the keys."""
-    sizes = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
-    return not sizes.where(F.col("count") >= HOT_SAMPLES).isEmpty()
+def task_count(spark: SparkSession, row_count: int) -> int:
+    """How many tasks hold `row_count` rows at `TASK_ROWS` each: one, or as many for every core.
+
+    Left to itself, Spark sizes tasks by compressed bytes, and telemetry takes some thirty times as
+    much in a task's hash tables and sort buffers.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return 1 if row_count <= TASK_ROWS else cores * ceil(row_count / (cores * TASK_ROWS))
+
+
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle rows on `keys`, to enough tasks for `row_count` of them."""
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows.repartition(*keys)
+
+
+@dataclass(frozen=True, eq=False)
+class Groups:
+    """Rows grouped by `keys`, whose aggregates come out `spread` on `partition`."""
 
+    rows: DataFrame
+    partition: Sequence[str]
+    keys: Sequence[str]
+    row_count: int
+    has_hot_group: bool
 
-def group_within(rows: DataFrame, partition: Sequence[str], *more_keys: str) -> GroupedData:
+    def agg(self, *aggregates: Column) -> DataFrame:
+        """One row per group, with its keys and `aggregates`."""
+        if self.has_hot_group:
+            merged = self.rows.groupBy(*self.keys).agg(*aggregates)
+            return spread(merged, self.partition, self.row_count)
+        dealt = spread(self.rows, self.partition, self.row_count)
+        return dealt.groupBy(*self.keys).agg(*aggregates)
+
+    def count(self) -> DataFrame:
+        """One row per group, with its keys and the `count` of its rows."""
+        return self.agg(F.count("*").alias("count"))
+
+
+def group_within(rows: DataFrame, partition: Sequence[str], *more_keys: str) -> Groups:
     """Group mostly unique rows by `partition` and `more_keys`, ahead of a window on `partition`.
 
     Aggregating such rows before the shuffle saves next to nothing, so they are shuffled once, on
     the window's keys, and the aggregate and the window share that. If one group is hot, as in a
     flood of resent copies, rows are aggregated where they are read, and shuffled twice. The result
-    is the same either way.
+    is the same either way, and more rows give the window more tasks rather than larger ones.
     """
     keys = [*partition, *more_keys]
-    return (rows if has_hot_group(rows, keys) else rows.repartition(*partition)).groupBy(keys)
+    return Groups(rows, partition, keys, *_sampled(rows, keys))
+
+
+def _sampled(rows: DataFrame, keys: Sequence[str]) -> tuple[int, bool]:
+    """By a sample of the keys: about how many rows there are, and whether a group is hot."""
+    sizes = rows.select(*keys).sample(SAMPLE_SHARE, seed=0).groupBy(*keys).count()
+    total, largest = sizes.agg(*(F.zeroifnull(of("count")) for of in (F.sum, F.max))).first()
+    return round(total / SAMPLE_SHARE), largest >= HOT_SAMPLES
