@@ -45,3 +45,10 @@ def test_transformer_history_is_sized_by_its_readings(readings):
 
     assert_sized_by_rows(history)
     assert rows_of(history, "is_current", "moment_count") == [(True, TICKS - 1)] * METERS
+
+
+def test_estimates_are_sized_by_their_readings(readings):
+    estimates = meter_faults.estimate_missing_readings(readings)
+
+    assert_sized_by_rows(estimates)
+    assert rows_of(estimates, "estimated_power_kw") == [(2.4,)] * METERS
