@@ -1,6 +1,7 @@
 """More readings must give a shuffle more tasks, not larger ones."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,3 +53,10 @@ def test_estimates_are_sized_by_their_readings(readings):
 
     assert_sized_by_rows(estimates)
     assert rows_of(estimates, "estimated_power_kw") == [(2.4,)] * METERS
+
+
+def test_gaps_are_sized_by_their_readings(readings):
+    gaps = meter_faults.reading_gaps(readings, cadence=timedelta(seconds=20))
+
+    assert_sized_by_rows(gaps)
+    assert rows_of(gaps, "gap_seconds") == [(60.0,)] * METERS
