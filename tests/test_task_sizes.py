@@ -60,3 +60,10 @@ def test_gaps_are_sized_by_their_readings(readings):
 
     assert_sized_by_rows(gaps)
     assert rows_of(gaps, "gap_seconds") == [(60.0,)] * METERS
+
+
+def test_the_topology_check_is_sized_by_its_readings(readings):
+    checked = topology.topology_check(readings)
+
+    assert_sized_by_rows(checked)
+    assert rows_of(checked, "slot_count", "is_suspect") == [(TICKS - 1, False)] * METERS
