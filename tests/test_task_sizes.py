@@ -67,3 +67,10 @@ def test_the_topology_check_is_sized_by_its_readings(readings):
 
     assert_sized_by_rows(checked)
     assert rows_of(checked, "slot_count", "is_suspect") == [(TICKS - 1, False)] * METERS
+
+
+def test_excursions_are_sized_by_their_readings(readings):
+    excursions = meter_faults.voltage_excursions(readings)
+
+    assert_sized_by_rows(excursions)
+    assert rows_of(excursions, "kind", "extreme_voltage_v") == [("sag", 200.0)] * METERS
