@@ -11,6 +11,7 @@ from voltloom.sources import files, schema_checks
 from voltloom.sources.catalog import Table
 from voltloom.sources.formats import FORMATS, PARQUET, FileFormat
 from voltloom.sources.schema_checks import SchemaMismatch, require_schema
+from voltloom.sources.splits import in_small_splits
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,15 @@ class Landing:
             # Spark streams only from folders and patterns, so name the file by a pattern.
             path = f"{self.root}/{{{table.name}}}.{kind.name}"
         options = files.stream_options(batch_bytes) | dict(kind.read_options)
-        reader = self.spark.readStream.format(kind.name).options(**options)
-        if not kind.is_typed:
-            return reader.load(path, schema=table.schema).select(table.schema.names)
-        marked = reader.load(path, schema=schema_checks.marking_absence(table))
-        return schema_checks.failing_on_absence(table, marked)
+
+        def load(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.format(kind.name).options(**options)
+            if not kind.is_typed:
+                return reader.load(path, schema=table.schema).select(table.schema.names)
+            marked = reader.load(path, schema=schema_checks.marking_absence(table))
+            return schema_checks.failing_on_absence(table, marked)
+
+        return in_small_splits(self.spark, load)
 
     def create(self, table: Table) -> None:
         """Start an empty log, so that it can be read before its first delivery."""

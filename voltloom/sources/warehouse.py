@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from voltloom.functions.clock import utc_date
 from voltloom.sources import files, scratch
 from voltloom.sources.catalog import ARRIVAL, Table, UnknownTable
+from voltloom.sources.splits import in_small_splits
 
 TABLE_FORMAT = "parquet"
 
@@ -91,9 +92,12 @@ class Warehouse:
 
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
-        reader = self.spark.readStream.options(**files.stream_options(batch_bytes))
-        rows = reader.load(self.path(table), TABLE_FORMAT, table.stored_columns)
-        return rows.select(table.schema.names)
+
+        def load(spark: SparkSession) -> DataFrame:
+            reader = spark.readStream.options(**files.stream_options(batch_bytes))
+            return reader.load(self.path(table), TABLE_FORMAT, table.stored_columns)
+
+        return in_small_splits(self.spark, load).select(table.schema.names)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole contents of a table with one level of folders, or with none.
