@@ -49,3 +49,9 @@ def test_facts_are_written_split_by_split(spark, backlog, warehouse):
     layers.conform_meters(spark, backlog, warehouse.root)
 
     assert_written_split_by_split(warehouse, catalog.FACT_METERS)
+
+
+def test_a_whole_update_works_split_by_split(spark, backlog, warehouse):
+    layers.medallion_run(spark, backlog, warehouse.root)
+
+    assert_written_split_by_split(warehouse, catalog.BRONZE_METERS, catalog.FACT_METERS)
