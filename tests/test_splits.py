@@ -55,3 +55,14 @@ def test_a_whole_update_works_split_by_split(spark, backlog, warehouse):
     layers.medallion_run(spark, backlog, warehouse.root)
 
     assert_written_split_by_split(warehouse, catalog.BRONZE_METERS, catalog.FACT_METERS)
+
+
+def test_published_tables_are_written_split_by_split(spark, backlog, warehouse, monkeypatch):
+    published = []
+    monkeypatch.setattr(layers.publishing, "publish", published.append)
+    monkeypatch.setattr(layers.publishing, "data_dictionary", lambda session: None)
+
+    layers.publish_catalog(spark, backlog, warehouse.root)
+
+    assert published == [warehouse]
+    assert_written_split_by_split(warehouse, catalog.BRONZE_METERS, catalog.FACT_METERS)
