@@ -100,6 +100,26 @@ def test_only_resent_readings_are_sorted(spark, plan_of, monkeypatch):
     assert plan_of("duplicate_billing_impact").count("meter_readings.parquet") == 1
 
 
+@pytest.mark.parametrize("words", [1, joins.FILTER_WORDS])
+def test_readings_are_sifted_before_they_meet_many_resent_keys(spark, plan_of, monkeypatch, words):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows = spark.range(20_000).selectExpr("id % 7 AS meter_id", "timestamp_seconds(id) event_time")
+    resent = rows.where("unix_seconds(event_time) % 50 = 0")
+
+    with settings(spark, NO_BROADCAST):
+        copies = resent_readings(rows.union(resent))
+        assert re.search("(?s)ShuffledHashJoin.*Exchange.*BroadcastHashJoin", plan_of(copies))
+
+    assert rows_of(copies) == sorted(rows_of(resent) * 2)
+
+
+def test_the_bloom_filter_lets_few_other_rows_through(spark):
+    rows = spark.range(20_000)
+
+    assert 400 <= joins._possibly_among(rows, rows.where("id % 50 = 0"), 100).count() < 800
+
+
 @pytest.mark.parametrize(("copies", "shuffles"), [(2, 2), (50_000, 3)])
 def test_only_a_flood_of_copies_is_merged_in_a_shuffle_of_its_own(spark, plan_of, copies, shuffles):
     time = F.when(F.col("id") < copies, at(0)).otherwise(at(90)).alias("event_time")

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 200_000
+# A Bloom filter has a 64-bit word for every few keys, and never more than 8 MB of them.
+FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
 
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
@@ -23,6 +26,19 @@ def hashed(keys: DataFrame, row_count: int) -> DataFrame:
     return keys.hint("broadcast" if row_count <= BROADCAST_ROWS else "shuffle_hash")
 
 
+def with_keys_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct `keys`, which are counted first and so best stored.
+
+    The key columns must have the same names and types on both sides. Keys that are too many to
+    broadcast send a Bloom filter ahead, so that few rows without a match are shuffled. The filter
+    lets more of those through from some millions of keys on; the join behind it is exact.
+    """
+    key_count = keys.count()
+    if key_count > BROADCAST_ROWS:
+        rows = _possibly_among(rows, keys, min(key_count // _KEYS_PER_WORD + 1, FILTER_WORDS))
+    return rows.join(hashed(keys, key_count), keys.columns, "left_semi")
+
+
 def with_location(rows: DataFrame, locations: DataFrame, *columns: str) -> DataFrame:
     """Set `columns` from each row's transformer location; null for an unlisted transformer."""
     places = locations.select("transformer_id", *columns)
@@ -39,3 +55,15 @@ def lookup(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFram
     renamed = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(details.withColumnsRenamed(renamed), matches, "left").drop(*renamed.values())
+
+
+def _possibly_among(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    """All rows that match a key, and a few others. Each key sets four bits in one of `words`."""
+    digest = F.xxhash64(*keys.columns)
+    word, bits = F.shiftrightunsigned(digest, 24) % words, F.lit(0)
+    for shift in range(0, 24, 6):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")

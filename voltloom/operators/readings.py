@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from voltloom.functions.clock import TICK, utc_date
 from voltloom.functions.electrical import energy_of, power_of, reactive_share
 from voltloom.functions.exact import exact
-from voltloom.operators.joins import hashed
+from voltloom.operators.joins import with_keys_among
 from voltloom.operators.rules import Rules
+from voltloom.operators.series import by_moment
 from voltloom.operators.time_joins import with_nearest
 from voltloom.sources.scratch import checkpointed
 
@@ -63,9 +64,9 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
 
 def resent_readings(readings: DataFrame) -> DataFrame:
     """All copies of the readings whose meter and instant occur more than once, without a sort."""
-    key = ["meter_id", "event_time"]
-    resent = checkpointed(readings.groupBy(key).count().where(F.col("count") > 1).select(key))
-    return readings.join(hashed(resent, resent.count()), key, "left_semi")
+    moments = by_moment(readings, "meter_id").count()
+    resent = checkpointed(moments.where(F.col("count") > 1).select("meter_id", "event_time"))
+    return with_keys_among(readings, resent)
 
 
 def derive_power_energy(readings: DataFrame, cadence: timedelta = TICK) -> DataFrame:
