@@ -1,11 +1,16 @@
+import re
+
 import pytest
 
 from tests.grids import Grid, at, location, reading, reclose, snapshot, tariff, trip
-from tests.helpers import assert_same_rows, rows_of, run_duckdb
+from tests.helpers import assert_same_rows, plan_text, rows_of, run_duckdb, settings
+from voltloom.operators import skew
 from voltloom.plans.definitions import open_tables
 from voltloom.queries.asked import answer_question
 from voltloom.queries.sql import statement
+from voltloom.questions import figures
 from voltloom.questions.answers import answer_questions
+from voltloom.sources.scratch import checkpointed
 
 # The last reading arrives on Wednesday 2026-04-01 at 10:00.
 GRID = Grid(
@@ -215,3 +220,23 @@ def test_users_questions_are_answered_unless_the_data_cannot_tell(spark, data_ro
         found.where("question = 'Energy cost by area'").select("subject", "value").distinct(),
         run_duckdb(folder, costs),
     )
+
+
+def test_many_gold_rows_are_rolled_up_and_matched_in_many_tasks(spark, tmp_path, monkeypatch):
+    question, plans = "What is the total energy cost for Harbour this month?", []
+
+    def noting_the_plan(rows):
+        plans.append(plan_text(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 1)
+    monkeypatch.setattr(figures, "checkpointed", noting_the_plan)
+    read = open_tables(spark, GRID.land(tmp_path)).read
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = answer_questions(spark.createDataFrame([(question,)], "question string"), read)
+
+    assert rows_of(found, "subject", "value") == [EXPECTED[question]]
+    shuffles = re.findall(r"Exchange (range|hash)partitioning.*, (REPARTITION|ENSURE)", plans[-1])
+    sized, left_to_spark = ("hash", "REPARTITION"), ("hash", "ENSURE")
+    assert shuffles[2:] == [sized, left_to_spark, ("range", "REPARTITION"), sized]

@@ -6,6 +6,7 @@ transformer or area that a question names. Figures for the whole network are dea
 instead, and each such question goes to all of them, so no join key holds a whole measure.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
@@ -14,12 +15,15 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.clock import utc_date
 from voltloom.operators.joins import broadcast_if_small
+from voltloom.operators.skew import task_count
 from voltloom.questions.metrics import MEASURES, Measure, counts_outages, of_measure
 from voltloom.sources.catalog import DIM_LOCATIONS, GOLD, TRANSFORMER_HEALTH, Table
 from voltloom.sources.scratch import checkpointed
 
 SHARDS = 32
 
+# Both sides of the join must have this very type, or Spark would shuffle one of them again.
+_GRAIN = "struct<measure: string, scope: string, by: string>"
 _SCOPES = ("meter", "transformer", "area")
 # The ways to tell figures apart, by the columns that hold them.
 _DIMENSIONS = {
@@ -50,14 +54,7 @@ def figures_for(searches: DataFrame, read: Callable[[Table], DataFrame]) -> Data
     if not grains:
         return searches.selectExpr("asked", "string(NULL) subject", "0D value", "0 rank_no")
 
-    wanted = checkpointed(searches.select("key").distinct())
-    rolled_up = (
-        _at_grains([row.grain for row in grains], read)
-        .join(broadcast_if_small(wanted, wanted.count()), "key", "left_semi")
-        .groupBy("key", "grain", *_DIMENSIONS.values())
-        .agg(*_merged())
-    )
-    values = checkpointed(_values(rolled_up.join(searches, ["key", "grain"]).where(_WITHIN_LIMITS)))
+    values = checkpointed(_values(_matched(searches, [row.grain for row in grains], read)))
     standing = F.when(F.col("highest_wins"), -F.col("value")).otherwise(F.col("value"))
     best_first = Window.partitionBy("asked").orderBy(
         standing, F.col("subject").try_cast("long"), "subject"
@@ -95,13 +92,42 @@ def _keyed(searches: DataFrame) -> DataFrame:
     grain = F.struct("measure", scope.alias("scope"), F.concat_ws(",", *needed).alias("by"))
     return (
         searches.drop("question")
-        .withColumn("grain", grain)
+        .withColumn("grain", grain.cast(_GRAIN))
         .withColumn("key", F.explode(F.coalesce(*named.values(), shards)))
         .withColumn("key", F.xxhash64("grain", "key"))
     )
 
 
-def _at_grains(grains: Sequence[Row], read: Callable[[Table], DataFrame]) -> DataFrame:
+def _matched(
+    searches: DataFrame, grains: Sequence[Row], read: Callable[[Table], DataFrame]
+) -> DataFrame:
+    """Each search with the summaries within its limits, rolled up to its grain.
+
+    A gold row is multiplied by its measures and their grains after Spark has sized its task, so
+    the tasks are sized here. Ranges keep together the rows that merge with each other.
+    """
+    wanted = checkpointed(searches.select("key").distinct())
+    uses = Counter(grain.measure for grain in grains)
+    measures = [measure for measure in MEASURES if measure.name in uses]
+    summaries = checkpointed(reduce(DataFrame.unionByName, _summaries(measures, read)))
+    counts = summaries.groupBy("measure").count().collect()
+    tasks = task_count(searches.sparkSession, sum(uses[name] * count for name, count in counts))
+    if tasks > 1:
+        nesting = ("measure", "area_name", "transformer_id", "meter_id", "date")
+        summaries = summaries.repartitionByRange(tasks, *nesting)
+    rolled_up = (
+        _at_grains(summaries, grains)
+        .join(broadcast_if_small(wanted, wanted.count()), "key", "left_semi")
+        .groupBy("key", "grain", *_DIMENSIONS.values())
+        .agg(*_merged())
+    )
+    if tasks > 1:
+        rolled_up = rolled_up.repartition(tasks, "key", "grain")
+        searches = searches.repartition(tasks, "key", "grain")
+    return rolled_up.join(searches, ["key", "grain"]).where(_WITHIN_LIMITS)
+
+
+def _at_grains(summaries: DataFrame, grains: Sequence[Row]) -> DataFrame:
     """Each row's summary once per grain of its measure, blank where the grain does not care."""
     literals = (f"struct('{g.measure}' measure, '{g.scope}' scope, '{g.by}' by)" for g in grains)
     own = F.expr(f"filter(array({', '.join(literals)}), it -> it.measure = measure)")
@@ -111,10 +137,8 @@ def _at_grains(grains: Sequence[Row], read: Callable[[Table], DataFrame]) -> Dat
     }
     scopes = (F.when(F.col("grain.scope") == name, _as_text(name)) for name in _SCOPES)
     shard = F.pmod(F.hash(*_DIMENSIONS.values()), F.lit(SHARDS)).cast("string")
-    measures = [m for m in MEASURES if any(grain.measure == m.name for grain in grains)]
     return (
-        reduce(DataFrame.unionByName, _summaries(measures, read))
-        .withColumn("grain", F.explode(own))
+        summaries.withColumn("grain", F.explode(own.cast(f"array<{_GRAIN}>")))
         .withColumns(blanked)
         .withColumn("key", F.xxhash64("grain", F.coalesce(*scopes, shard)))
     )
