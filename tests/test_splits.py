@@ -66,3 +66,9 @@ def test_published_tables_are_written_split_by_split(spark, backlog, warehouse,
 
     assert published == [warehouse]
     assert_written_split_by_split(warehouse, catalog.BRONZE_METERS, catalog.FACT_METERS)
+
+
+def test_bronze_is_written_split_by_split(spark, backlog, warehouse):
+    layers.ingest_meters(spark, backlog, warehouse.root)
+
+    assert_written_split_by_split(warehouse, catalog.BRONZE_METERS)
