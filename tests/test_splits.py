@@ -72,3 +72,14 @@ def test_bronze_is_written_split_by_split(spark, backlog, warehouse):
     layers.ingest_meters(spark, backlog, warehouse.root)
 
     assert_written_split_by_split(warehouse, catalog.BRONZE_METERS)
+
+
+def test_copies_are_merged_split_by_split(spark, backlog, warehouse):
+    job, tracker = live_jobs.DISTINCT_READINGS, spark.sparkContext.statusTracker()
+
+    catch_up([query := job.start(open_tables(spark, backlog), warehouse, None)])
+
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(query.runId)))
+    tasks = {tracker.getStageInfo(stage).numTasks for it in jobs for stage in it.stageIds}
+    assert len(data_files(f"{backlog}/meter_readings.parquet")) in tasks
+    assert rows_of(job.read(warehouse), "meter_id") == [(meter,) for meter in range(FILES)]
