@@ -83,3 +83,9 @@ def test_copies_are_merged_split_by_split(spark, backlog, warehouse):
     tasks = {tracker.getStageInfo(stage).numTasks for it in jobs for stage in it.stageIds}
     assert len(data_files(f"{backlog}/meter_readings.parquet")) in tasks
     assert rows_of(job.read(warehouse), "meter_id") == [(meter,) for meter in range(FILES)]
+
+
+def test_clean_readings_are_written_split_by_split(spark, backlog, warehouse):
+    quality.validate_readings(spark, backlog, warehouse.root)
+
+    assert_written_split_by_split(warehouse, validation.CLEAN_READINGS)
