@@ -31,6 +31,17 @@ def assert_sized_by_rows(result):
     assert METERS * TICKS <= max(tasks, default=0) * 1.5 * TASK_ROWS
 
 
+def assert_every_shuffle_sized_by_rows(result):
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan_text(result))
+    assert METERS * TICKS <= min(map(int, tasks)) * 1.5 * TASK_ROWS
+
+
+def slowed(readings, times):
+    return readings.withColumn(
+        "event_time", F.timestamp_seconds(F.unix_seconds("event_time") * times)
+    )
+
+
 @pytest.mark.parametrize("copies", [0, 50_000])
 def test_no_task_gets_many_more_moments_than_it_should_hold(spark, readings, copies):
     flood = spark.range(copies).selectExpr("0L AS meter_id", "timestamp_seconds(0) AS event_time")
@@ -74,3 +85,12 @@ def test_excursions_are_sized_by_their_readings(readings):
 
     assert_sized_by_rows(excursions)
     assert rows_of(excursions, "kind", "extreme_voltage_v") == [("sag", 200.0)] * METERS
+
+
+def test_estimates_across_blocks_are_sized_by_their_readings(readings):
+    estimates = meter_faults.estimate_missing_readings(
+        slowed(readings, 30), longest_gap=2 * series.BLOCK, cadence=series.BLOCK
+    )
+
+    assert_every_shuffle_sized_by_rows(estimates)
+    assert rows_of(estimates, "estimated_power_kw", "estimated_energy_kwh") == [(2.4, 0.6)] * METERS

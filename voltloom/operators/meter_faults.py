@@ -38,10 +38,14 @@ def estimate_missing_readings(
     slotted = readings.where(F.col("power_kw").isNotNull()).withColumn(
         "event_time", period_start("event_time", cadence)
     )
-    slots = by_moment(slotted, "meter_id").agg(F.max(power.units).alias("power"))
+    by_slot = by_moment(slotted, "meter_id")
     steps = quotient(micros_between("event_time", "next.event_time"), micros(cadence))
     gaps = with_next(
-        slots, "meter_id", ["event_time", "power"], keep=steps.between(2, longest_gap // cadence)
+        by_slot.agg(F.max(power.units).alias("power")),
+        "meter_id",
+        ["event_time", "power"],
+        keep=steps.between(2, longest_gap // cadence),
+        row_count=by_slot.row_count,
     )
     step = F.col("step")
     blend = F.col("power") * (steps - step) + F.col("next.power") * step

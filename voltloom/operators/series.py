@@ -3,6 +3,9 @@
 A window partitioned by meter or transformer would send all rows of a hot key to one executor.
 These operators cut each series into blocks, work inside the blocks in parallel, and then stitch
 the blocks together from at most two rows each. Results do not depend on the block size.
+
+In a sparse series every row is at the edge of a block, so stitching takes as many tasks as the work
+inside the blocks.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voltloom.functions.clock import micros, micros_between, period_number
 from voltloom.operators.joins import lookup
-from voltloom.operators.skew import Groups, group_within
+from voltloom.operators.skew import Groups, group_within, spread
 
 BLOCK = timedelta(minutes=15)
 
@@ -75,18 +78,21 @@ def with_next(
     *,
     ties: Sequence[Column] = (),
     keep: Column | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Add `next`, a struct of `columns` from the key's following row, or null on its last row.
 
     Rows must be `in_blocks`. Their order, by event_time and then `ties`, must be unambiguous.
-    Only rows for which `keep` holds are returned; it may refer to `next`.
+    Only rows for which `keep` holds are returned; it may refer to `next`. A rough `row_count` sizes
+    the tasks that stitch the blocks.
     """
     keep = F.lit(True) if keep is None else keep
     in_order = Window.partitionBy(key, "_block").orderBy("event_time", *ties)
     following = F.lead(F.struct(*columns)).over(in_order)
     linked = rows.withColumns({"next": following, "_is_first": F.row_number().over(in_order) == 1})
+    gathered = _gather_edges(linked, F.col("_is_first") | F.col("next").isNull(), keep)
     return (
-        _gather_edges(linked, F.col("_is_first") | F.col("next").isNull(), keep)
+        spread(gathered, [key, "_block"], row_count)
         .withColumn("next", F.coalesce("next", following))
         .where(keep)
         .drop("_block", "_is_first")
