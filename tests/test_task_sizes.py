@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_text, rows_of
-from voltloom.operators import meter_faults, series, skew, topology
+from voltloom.operators import meter_faults, outages, series, skew, topology
 
 METERS, TICKS, TASK_ROWS = 50, 1000, 2500
 
@@ -26,6 +26,18 @@ def readings(spark, monkeypatch):
     )
 
 
+@pytest.fixture
+def snapshots(readings):
+    """As many made-up snapshots: each transformer is overloaded and offline at tick 9."""
+    return readings.selectExpr(
+        "meter_id AS transformer_id",
+        "event_time",
+        "event_time AS ingestion_time",
+        "voltage_v < 220 AS is_offline",
+        "if(voltage_v < 220, 120D, 50D) AS load_pct",
+    )
+
+
 def assert_sized_by_rows(result):
     tasks = map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_text(result)))
     assert METERS * TICKS <= max(tasks, default=0) * 1.5 * TASK_ROWS
@@ -94,3 +106,28 @@ def test_estimates_across_blocks_are_sized_by_their_readings(readings):
 
     assert_every_shuffle_sized_by_rows(estimates)
     assert rows_of(estimates, "estimated_power_kw", "estimated_energy_kwh") == [(2.4, 0.6)] * METERS
+
+
+def test_gaps_across_blocks_are_spread_like_their_readings(readings):
+    gaps = meter_faults.reading_gaps(slowed(readings, 30))
+
+    sizes = [size for _, size in rows_of(gaps.groupBy(F.spark_partition_id()).count())]
+
+    assert sum(sizes) == METERS * (TICKS - 2) and max(sizes) < 4 * TASK_ROWS
+
+
+@pytest.mark.parametrize(
+    "operator", [topology.meter_transformer_history, meter_faults.stuck_meters]
+)
+def test_runs_across_blocks_are_sized_by_their_readings(readings, operator):
+    found = operator(slowed(readings, 30).withColumn("current_a", F.lit(10.0)))
+
+    assert_every_shuffle_sized_by_rows(found)
+    assert rows_of(found, "meter_id") == [(meter,) for meter in range(METERS)]
+
+
+def test_transitions_across_blocks_are_sized_by_their_snapshots(snapshots):
+    events = outages.status_transitions(slowed(snapshots, 30))
+
+    assert_every_shuffle_sized_by_rows(events)
+    assert rows_of(events, "event_type") == sorted([(outages.TRIP,), (outages.RECLOSE,)] * METERS)

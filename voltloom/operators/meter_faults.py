@@ -16,7 +16,8 @@ NORMAL_VOLTS = (220, 240)
 
 def reading_gaps(readings: DataFrame, cadence: timedelta = TICK) -> DataFrame:
     """The pauses of more than two ticks in each meter's series, and the readings they lack."""
-    stretches = runs(by_moment(readings, "meter_id").count(), "meter_id", max_gap=2 * cadence)
+    groups = by_moment(readings, "meter_id")
+    stretches = runs(groups.count(), "meter_id", max_gap=2 * cadence, row_count=groups.row_count)
     pause = micros_between("end_time", "next_start")
     return stretches.where(F.col("next_start").isNotNull()).select(
         "meter_id",
@@ -91,13 +92,11 @@ def stuck_meters(readings: DataFrame, min_readings: int = 10) -> DataFrame:
     Of several readings at one instant, that with the greatest voltage and then current counts.
     """
     frozen = ["voltage_v", "current_a"]
-    moments = (
-        by_moment(readings.where("voltage_v IS NOT NULL AND current_a IS NOT NULL"), "meter_id")
-        .agg(F.max(F.struct(*frozen)).alias("kept"))
-        .select("*", "kept.*")
-    )
+    measured = readings.where("voltage_v IS NOT NULL AND current_a IS NOT NULL")
+    groups = by_moment(measured, "meter_id")
+    moments = groups.agg(F.max(F.struct(*frozen)).alias("kept")).select("*", "kept.*")
     is_stuck = (F.col("moment_count") >= min_readings) & (F.col("voltage_v") != 0)
-    return runs(moments, "meter_id", frozen, keep=is_stuck).select(
+    return runs(moments, "meter_id", frozen, keep=is_stuck, row_count=groups.row_count).select(
         "meter_id", "start_time", "end_time", F.col("moment_count").alias("reading_count"), *frozen
     )
 

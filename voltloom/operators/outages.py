@@ -122,7 +122,8 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
     A transformer starts out online and is offline at an instant if any snapshot then says so. The
     reclose bears the time of the first online snapshot, since only that one shows the recovery.
     """
-    moments = series.by_moment(snapshots, "transformer_id").agg(
+    groups = series.by_moment(snapshots, "transformer_id")
+    moments = groups.agg(
         F.max("is_offline").alias("is_offline"), F.min("ingestion_time").alias("ingestion_time")
     )
     changes = series.runs(
@@ -131,6 +132,7 @@ def status_transitions(snapshots: DataFrame) -> DataFrame:
         ["is_offline"],
         measures={"ingestion_time": series.at_run_start},
         keep=F.col("is_offline") | F.col("previous_end").isNotNull(),
+        row_count=groups.row_count,
     )
     event_id = F.concat_ws("_", F.lit("EVT"), "transformer_id", F.unix_millis("start_time"))
     return changes.select(

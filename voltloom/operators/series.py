@@ -40,6 +40,7 @@ def runs(
     max_gap: timedelta | None = None,
     measures: Mapping[str, Callable[[str], Column]] | None = None,
     keep: Column | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """Find the maximal runs of consecutive moments with equal `state`, at most `max_gap` apart.
 
@@ -47,7 +48,7 @@ def runs(
     end_time, moment_count, and previous_end and next_start, the times of the moments on either
     side of it. `measures` maps more columns to aggregates that can be applied to their own results
     and lose nothing if null values inside a run are left out, such as `F.max`. Only runs for which
-    `keep` holds are returned.
+    `keep` holds are returned. The `row_count` of `by_moment` sizes the tasks that stitch blocks.
     """
     fuser = _Fuser(key, state, max_gap, measures or {}, F.lit(True) if keep is None else keep)
     unknown = F.lit(None).cast("timestamp")
@@ -63,7 +64,7 @@ def runs(
         unknown.alias("next_start"),
     )
     pieces = _gather_edges(fuser.fuse(singles), _is_unfinished(), fuser.keep)
-    return fuser.fuse(pieces).where(fuser.keep).drop("_block")
+    return fuser.fuse(spread(pieces, [key, "_block"], row_count)).where(fuser.keep).drop("_block")
 
 
 def at_run_start(column: str) -> Column:

@@ -44,8 +44,9 @@ def meter_transformer_history(readings: DataFrame) -> DataFrame:
 
     Where readings at one instant disagree, the greatest transformer_id counts.
     """
-    moments = by_moment(readings, "meter_id").agg(F.max("transformer_id").alias("transformer_id"))
-    return runs(moments, "meter_id", ["transformer_id"]).select(
+    groups = by_moment(readings, "meter_id")
+    moments = groups.agg(F.max("transformer_id").alias("transformer_id"))
+    return runs(moments, "meter_id", ["transformer_id"], row_count=groups.row_count).select(
         "meter_id",
         "transformer_id",
         F.col("start_time").alias("valid_from"),
