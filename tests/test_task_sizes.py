@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_text, rows_of
-from voltloom.operators import meter_faults, outages, series, skew, topology
+from voltloom.operators import health, meter_faults, outages, series, skew, topology
 
 METERS, TICKS, TASK_ROWS = 50, 1000, 2500
 
@@ -131,3 +131,17 @@ def test_transitions_across_blocks_are_sized_by_their_snapshots(snapshots):
 
     assert_every_shuffle_sized_by_rows(events)
     assert rows_of(events, "event_type") == sorted([(outages.TRIP,), (outages.RECLOSE,)] * METERS)
+
+
+def test_excursions_across_blocks_are_sized_by_their_readings(readings):
+    excursions = meter_faults.voltage_excursions(slowed(readings, 30))
+
+    assert_every_shuffle_sized_by_rows(excursions)
+    assert rows_of(excursions, "kind", "extreme_voltage_v") == [("sag", 200.0)] * METERS
+
+
+def test_overloads_across_blocks_are_sized_by_their_snapshots(snapshots):
+    episodes = health.overload_episodes(slowed(snapshots, 30))
+
+    assert_every_shuffle_sized_by_rows(episodes)
+    assert rows_of(episodes, "moment_count", "peak_load_pct") == [(1, 120.0)] * METERS

@@ -78,7 +78,8 @@ def overload_episodes(snapshots: DataFrame, max_gap: timedelta = 3 * TICK) -> Da
     are ignored. A silence of more than `max_gap` ends an episode.
     """
     overloaded = F.max("load_pct") > RATED_LOAD_PCT
-    moments = by_moment(snapshots.where(F.col("load_pct").isNotNull()), "transformer_id").agg(
+    groups = by_moment(snapshots.where(F.col("load_pct").isNotNull()), "transformer_id")
+    moments = groups.agg(
         overloaded.alias("overloaded"), F.when(overloaded, F.max("load_pct")).alias("peak_load_pct")
     )
     episodes = runs(
@@ -88,6 +89,7 @@ def overload_episodes(snapshots: DataFrame, max_gap: timedelta = 3 * TICK) -> Da
         max_gap=max_gap,
         measures={"peak_load_pct": F.max},
         keep=F.col("overloaded"),
+        row_count=groups.row_count,
     )
     return episodes.select(
         "transformer_id",

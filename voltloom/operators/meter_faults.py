@@ -113,7 +113,8 @@ def voltage_excursions(
     low, high = normal_volts
     volts = F.max("voltage_v")
     is_sag, is_swell = (volts > 0) & (volts < low), volts > high
-    moments = by_moment(readings.where(F.col("voltage_v").isNotNull()), "meter_id").agg(
+    groups = by_moment(readings.where(F.col("voltage_v").isNotNull()), "meter_id")
+    moments = groups.agg(
         F.when(is_sag, "sag").when(is_swell, "swell").alias("kind"),
         F.when(is_sag, volts).alias("sag_volts"),
         F.when(is_swell, volts).alias("swell_volts"),
@@ -125,6 +126,7 @@ def voltage_excursions(
         max_gap=max_gap,
         measures={"sag_volts": F.min, "swell_volts": F.max},
         keep=F.col("kind").isNotNull(),
+        row_count=groups.row_count,
     )
     return excursions.select(
         "meter_id",
