@@ -24,6 +24,11 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return 1 if row_count <= TASK_ROWS else cores * ceil(row_count / (cores * TASK_ROWS))
 
 
+def outgrows_cores(spark: SparkSession, row_count: int) -> bool:
+    """Whether `row_count` rows are too many for one task on each core."""
+    return task_count(spark, row_count) > spark.sparkContext.defaultParallelism
+
+
 def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Shuffle rows on `keys`, to enough tasks for `row_count` of them."""
     tasks = task_count(rows.sparkSession, row_count)

@@ -19,7 +19,13 @@ from voltloom.sources.catalog import (
 )
 from voltloom.sources.warehouse import Warehouse
 from voltloom.streaming import live_tables, watermarked
-from voltloom.streaming.sinks import append_completed_to, append_to, append_updates_to, catch_up
+from voltloom.streaming.sinks import (
+    append_completed_to,
+    append_to,
+    append_updates_to,
+    catch_up,
+    first_backlog,
+)
 
 
 @dataclass(frozen=True)
@@ -40,11 +46,9 @@ class LiveJob:
         return warehouse.read_or_empty(self.table).drop("batch", "bucket", *self.bookkeeping)
 
 
-def _appending(
-    table: Table, transform: Callable[..., DataFrame], *facts: Table, sink: Callable = append_to
-) -> LiveJob:
+def _appending(table: Table, transform: Callable[..., DataFrame], *facts: Table) -> LiveJob:
     def start(source: TableSource, warehouse: Warehouse, every: timedelta | None) -> StreamingQuery:
-        return sink(warehouse, table, transform(*map(source.stream, facts)), every)
+        return append_to(warehouse, table, transform(*map(source.stream, facts)), every)
 
     return LiveJob(table, start)
 
@@ -59,6 +63,16 @@ def _keep_health(
     return append_completed_to(warehouse, watermarked.HEALTH_WINDOWS, windows, located, every)
 
 
+def _keep_distinct(
+    source: TableSource, warehouse: Warehouse, every: timedelta | None
+) -> StreamingQuery:
+    """The first batch takes the whole backlog, and each of its readings becomes a row of state."""
+    table = watermarked.DISTINCT_READINGS
+    distinct = watermarked.distinct_readings(source.stream(FACT_METERS))
+    backlog = first_backlog(warehouse, table, lambda: source.read(FACT_METERS).count())
+    return append_updates_to(warehouse, table, distinct, every, backlog)
+
+
 def _keep_demand(
     source: TableSource, warehouse: Warehouse, every: timedelta | None
 ) -> StreamingQuery:
@@ -68,12 +82,7 @@ def _keep_demand(
 METER_WINDOWS = _appending(watermarked.METER_WINDOWS, watermarked.meter_windows, FACT_METERS)
 HEALTH_WINDOWS = LiveJob(watermarked.HEALTH_WINDOWS, _keep_health)
 OVERLOADS = _appending(watermarked.OVERLOAD_ALERTS, watermarked.overload_alerts, FACT_TRANSFORMERS)
-DISTINCT_READINGS = _appending(
-    watermarked.DISTINCT_READINGS,
-    watermarked.distinct_readings,
-    FACT_METERS,
-    sink=append_updates_to,
-)
+DISTINCT_READINGS = LiveJob(watermarked.DISTINCT_READINGS, _keep_distinct)
 TRIP_BURSTS = _appending(watermarked.TRIP_BURSTS, watermarked.trip_bursts, FACT_GRID_EVENTS)
 TRIP_IMPACT = _appending(
     watermarked.TRIP_IMPACT, watermarked.trip_impact, FACT_GRID_EVENTS, FACT_METERS

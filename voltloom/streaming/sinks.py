@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from voltloom.functions.clock import interval
 from voltloom.operators.rules import reporting_violations
+from voltloom.operators.skew import outgrows_cores, task_count
 from voltloom.session import is_single_machine
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
@@ -22,6 +23,7 @@ from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse, as_stored
 
 _STARTING = threading.Lock()
 _CLUSTER_PARTITIONS = 200
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # On a cluster, state such as a week of readings outgrows the executors' heaps.
 STATE_ON_DISK = {
@@ -30,6 +32,12 @@ STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# The many stores of an executor share one memory budget. Without a changelog, a store empties its
+# write buffer when it commits, which leaves that budget to the stores at work.
+_LARGE_STATE = STATE_ON_DISK | {
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+}
 
 
 def append_to(
@@ -43,13 +51,30 @@ def append_to(
 
 
 def append_updates_to(
-    warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    every: timedelta | None = None,
+    state_rows: int = 0,
 ) -> StreamingQuery:
-    """Append each batch of an update-mode stream once to a table partitioned by `batch`."""
+    """Append each batch of an update-mode stream once to a table partitioned by `batch`.
+
+    The state of a new stream gets enough partitions for `state_rows` rows.
+    """
     writer = rows.writeStream.outputMode("update").foreachBatch(
         lambda batch, number: warehouse.write_batch(table, number, batch)
     )
-    return _start(writer, warehouse, table, every)
+    return _start(writer, warehouse, table, every, state_rows)
+
+
+def first_backlog(warehouse: Warehouse, table: Table, count: Callable[[], int]) -> int:
+    """The `count` of rows that waited for a table's first batch. A restart does not count again."""
+    note = f"{warehouse.progress_path(table)}/first_backlog"
+    noted = files.read_text(warehouse.spark, note)
+    if not (noted and warehouse.has(table)):
+        noted = str(count())
+        files.write_text(warehouse.spark, note, noted)
+    return int(noted)
 
 
 def append_completed_to(
@@ -100,29 +125,41 @@ def catch_up(queries: Iterable[StreamingQuery]) -> None:
 
 
 def _start(
-    writer: DataStreamWriter, warehouse: Warehouse, table: Table, every: timedelta | None
+    writer: DataStreamWriter,
+    warehouse: Warehouse,
+    table: Table,
+    every: timedelta | None,
+    state_rows: int = 0,
 ) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
     writer = writer.trigger(**trigger).option("checkpointLocation", warehouse.progress_path(table))
-    with _stream_defaults(warehouse.spark):
+    with _stream_defaults(warehouse.spark, state_rows):
         return writer.start()
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings that the session leaves open, just while a stream takes its copy of them."""
+def _stream_defaults(spark: SparkSession, state_rows: int) -> Iterator[None]:
+    """Fill in settings that the session leaves open, just while a stream takes its copy of them.
+
+    For that moment, a partition count that is too low for `state_rows` is raised as well.
+    """
     # State partitions are fixed at the first start and never coalesced, so they match the cores.
     # A cluster may not have all its executors yet.
     local, cores = is_single_machine(spark), spark.sparkContext.defaultParallelism
     defaults = {
-        "spark.sql.shuffle.partitions": str(cores if local else max(cores, _CLUSTER_PARTITIONS)),
+        _PARTITIONS_SETTING: str(cores if local else max(cores, _CLUSTER_PARTITIONS)),
         # Merge a hot key's sessions before they are shuffled to one task.
         "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
         **({} if local else STATE_ON_DISK),
+        **(_LARGE_STATE if outgrows_cores(spark, state_rows) else {}),
     }
     with _STARTING, ExitStack() as stack:
         for name, value in defaults.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
                 stack.callback(spark.conf.unset, name)
+        partitions = spark.conf.get(_PARTITIONS_SETTING)
+        if (needed := task_count(spark, state_rows)) > int(partitions):
+            spark.conf.set(_PARTITIONS_SETTING, needed)
+            stack.callback(spark.conf.set, _PARTITIONS_SETTING, partitions)
         yield
