@@ -7,7 +7,7 @@ have changed are counted again.
 
 import hashlib
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import Self, TypedDict
 
@@ -57,6 +57,10 @@ class Arrivals:
                 fresh[day]["rows"][date] = count
         return cls(stored, same | fresh, earlier)
 
+    def reopened(self, stored: DataFrame) -> Self:
+        """The same table as read anew, without a second count of the folders that are unchanged."""
+        return replace(self.of(stored, self.tally), earlier=self.earlier)
+
     @property
     def row_count(self) -> int:
         """The number of rows in this state."""
@@ -72,6 +76,13 @@ class Arrivals:
             if day not in self.earlier or self.earlier[day]["rows"].get(date) != count
         }
 
+    @property
+    def grown_row_count(self) -> int:
+        """The number of rows on the `grown_dates`."""
+        dates, folders = self.grown_dates, self.tally.values()
+        counts = (entry for folder in folders for entry in folder["rows"].items())
+        return sum(count for date, count in counts if date in dates)
+
     def recent(self) -> DataFrame:
         """The new rows, and any older ones that arrived on the same days."""
         changed = [day for day, folder in self.tally.items() if folder != self.earlier.get(day)]

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from voltloom.concurrency import side_by_side
 from voltloom.operators import billing, demand, health, outages
+from voltloom.operators.skew import outgrows_cores, task_count
 from voltloom.plans.arrivals import Arrivals, Tally, digest, is_among
 from voltloom.sources import files
 from voltloom.sources.catalog import (
@@ -34,6 +35,7 @@ from voltloom.sources.catalog import (
     Table,
 )
 from voltloom.sources.scratch import checkpointed
+from voltloom.sources.splits import small_task_session
 from voltloom.sources.warehouse import Warehouse, as_stored
 
 # For each fact table, the number of its rows that gold accounts for.
@@ -85,6 +87,11 @@ def update(warehouse: Warehouse) -> Covered:
         return Arrivals.of(warehouse.read_stored(fact), before.facts.get(fact.name, {}))
 
     arrivals = dict(zip(FACTS, side_by_side(spark, tallied, FACTS)))
+    due = max(it.row_count if before.unsound else it.grown_row_count for it in arrivals.values())
+    if outgrows_cores(spark, due):
+        # Only a session's settings can size a shuffle that follows a partial aggregate.
+        warehouse = replace(warehouse, spark=small_task_session(spark, task_count(spark, due)))
+        arrivals = {fact: it.reopened(warehouse.read_stored(fact)) for fact, it in arrivals.items()}
     dimensions = [warehouse.read(table) for table in DIMENSIONS]
     after = _Progress(
         {fact.name: found.tally for fact, found in arrivals.items()},

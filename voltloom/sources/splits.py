@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 SPLIT_BYTES = 32 * 2**20
 
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 
 def in_small_splits(spark: SparkSession, load: Callable[[SparkSession], DataFrame]) -> DataFrame:
@@ -21,10 +23,7 @@ def in_small_splits(spark: SparkSession, load: Callable[[SparkSession], DataFram
     Spark takes the split size from the session that opened the files, anew for each batch of a
     stream. So a session of their own opens them, and the caller's settings stay as they are.
     """
-    reader = spark.newSession()
-    for name, value in spark.conf.getAll.items() - reader.conf.getAll.items():
-        reader.conf.set(name, value)
-    reader.conf.set(_SPLIT_SETTING, min(SPLIT_BYTES, _in_bytes(spark.conf.get(_SPLIT_SETTING))))
+    reader = _session_limiting(spark, _SPLIT_SETTING)
     view = f"voltloom_{uuid.uuid4().hex}"
     load(reader).createGlobalTempView(view)
     try:
@@ -33,6 +32,26 @@ def in_small_splits(spark: SparkSession, load: Callable[[SparkSession], DataFram
         spark.catalog.dropGlobalTempView(view)
 
 
+def small_task_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A session like `spark` whose shuffles have at least so many `partitions`.
+
+    It merges small partitions, as it does small files, into tasks of `SPLIT_BYTES` at most.
+    """
+    session = _session_limiting(spark, _SPLIT_SETTING, _MERGED_SIZE_SETTING)
+    session.conf.set(_PARTITIONS_SETTING, max(partitions, int(spark.conf.get(_PARTITIONS_SETTING))))
+    return session
+
+
+def _session_limiting(spark: SparkSession, *sizes: str) -> SparkSession:
+    """A new session with the settings of `spark`, but none of the `sizes` above `SPLIT_BYTES`."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    for name in sizes:
+        session.conf.set(name, min(SPLIT_BYTES, _in_bytes(spark.conf.get(name))))
+    return session
+
+
 def _in_bytes(size: str) -> int:
     number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
