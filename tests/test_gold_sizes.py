@@ -5,6 +5,7 @@ import pytest
 from tests.grids import Grid, reading
 from tests.helpers import rows_of, settings
 from voltloom.operators import skew
+from voltloom.plans import publishing
 from voltloom.queries import layers
 from voltloom.sources import catalog, splits
 from voltloom.sources.warehouse import Warehouse
@@ -58,3 +59,14 @@ def test_an_update_is_sized_by_its_facts(spark, landing_dir, warehouse, meters,
     bills = rows_of(spark.table("billing_summary"), "meter_id", "reading_count")
     assert bills == [(0, 2), *((meter, 1) for meter in meters[1:])]
     assert spark.conf.getAll == before
+
+
+def test_published_tables_are_sized_by_their_facts(spark, landing_dir, warehouse, meters, tasks):
+    dictionary = layers.publish_catalog(spark, landing_dir, warehouse.root)
+    bills = dictionary.where("table_name = 'billing_summary' AND column_name = 'meter_id'")
+    counts = rows_of(bills, "row_count", "null_count")
+    for layer in publishing.LAYERS:
+        spark.sql(f"DROP DATABASE {layer} CASCADE")
+
+    assert tasks[catalog.BILLING_SUMMARY] * TASK_ROWS >= len(meters)
+    assert counts == [(len(meters), 0)]
