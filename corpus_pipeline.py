@@ -4,12 +4,16 @@ Each stage is a function of (spark, docs, sf_dir). `sf_dir` is the corpus folder
 learn from its `documents` and `labels`, and its `benchmark` is what must not leak. All stages but
 the last return some of the rows that they were given, with every column unchanged, and an empty
 input gives an empty result.
+
+The stages need `buffers.SMALL_BUFFERS` to fit a small executor. A stage that is called on its own
+leaves those settings in the session, since its result is computed later; `run` takes them back.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltloom.llm import byte_bpe, language_id, quality
+from voltloom.llm.buffers import small_buffers, use_small_buffers
 from voltloom.llm.corpus import one_row_per_id, read_table, without
 from voltloom.llm.decontamination import contamination
 from voltloom.llm.jaccard_join import near_duplicate_components
@@ -20,18 +24,21 @@ from voltloom.sources.scratch import new_folder
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that the quality classifier accepts. A null text is judged as an empty one."""
+    use_small_buffers(spark)
     examples = quality.measured(training_rows(spark, sf_dir, "documents"))
     return quality.keep_good(docs, quality.fit(examples, training_rows(spark, sf_dir, "labels")))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that read like one of the corpus's languages. Texts without a letter go."""
+    use_small_buffers(spark)
     profiles = language_id.fit(training_rows(spark, sf_dir, "documents"))
     return language_id.keep_known_languages(docs, profiles)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, and one row for each non-null id."""
+    use_small_buffers(spark)
     docs = one_row_per_id(docs)
     components = near_duplicate_components(docs)
     return without(docs, components.where(F.col("doc_id") != F.col("component_id")))
@@ -39,6 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that quote no benchmark item, and one row for each non-null id."""
+    use_small_buffers(spark)
     docs = one_row_per_id(docs)
     found = contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return without(docs, found.where("contaminated"))
@@ -46,6 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's packed token ids, with digests of the ids and of the bytes they decode to."""
+    use_small_buffers(spark)
     return byte_bpe.round_trip(docs, byte_bpe.read_ranks(tokenizer_file(BYTE_RANKS)))
 
 
@@ -66,7 +75,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """
     *filters, (_, last) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with scratch_tables(spark) as keep:
+    with small_buffers(spark), scratch_tables(spark) as keep:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), output_dir or new_folder(spark))

@@ -50,9 +50,8 @@ def build_index(documents: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> Dat
     """
 
     def invert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in arrays.text_slices(batch["text"], segment_bytes):
-                yield from _invert(batch[rows]).to_batches()
+        for texts in _gathered(batches, segment_bytes):
+            yield from _invert(texts).to_batches()
 
     return keyed_texts(documents).mapInArrow(invert, _INDEX)
 
@@ -106,6 +105,21 @@ def search(index: DataFrame, phrases: DataFrame, slack: int = 0) -> DataFrame:
     )
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole texts of up to `limit` bytes, however small the batches that they come in."""
+    waiting, held = [], 0
+    for batch in batches:
+        for rows in arrays.text_slices(batch["text"], limit):
+            size = len(arrays.bytes_of(batch["text"][rows])[0])
+            if waiting and held + size > limit:
+                yield pa.concat_batches(waiting)
+                waiting, held = [], 0
+            waiting.append(batch[rows])
+            held += size
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def _invert(texts: pa.RecordBatch) -> pa.Table:
     """One segment, named after its first document. Positions run on from text to text."""
     words, bounds = arrays.split_words(texts["text"], _TERM_TABLE)

@@ -22,6 +22,8 @@ HASH_BITS = 56
 POSTINGS_AT_ONCE = 1_000_000
 
 _WORD_TABLE = arrays.word_table(WORD)
+# Packing takes several times the room of the postings, so it is done a few buckets at a time.
+_PACKED_AT_ONCE = 1 << 17
 _HASH_MASK = (1 << HASH_BITS) - 1
 _KNOWN_TO_REPEAT = 1 << HASH_BITS
 # 2^64 divided by the golden ratio, the usual multiplier for mixing bits.
@@ -97,13 +99,13 @@ def _deal_postings(
         waiting.append(sets)
         postings += len(sets["set"].values) + len(sets)
         if postings >= POSTINGS_AT_ONCE:
-            yield _parcels(pa.concat_batches(waiting), buckets)
+            yield from _parcels(pa.concat_batches(waiting), buckets)
             waiting, postings = [], 0
     if waiting:
-        yield _parcels(pa.concat_batches(waiting), buckets)
+        yield from _parcels(pa.concat_batches(waiting), buckets)
 
 
-def _parcels(sets: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _parcels(sets: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     """The postings of some sets, packed into one row for each bucket that gets any."""
     shingles = sets["set"].flatten().to_numpy().copy()
     doc_ids = np.repeat(sets["doc_id"].to_numpy(), pc.list_value_length(sets["set"]).to_numpy())
@@ -114,14 +116,17 @@ def _parcels(sets: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
     shingles[later] |= _KNOWN_TO_REPEAT
 
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bounds = arrays.run_bounds(bucket[order])
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[bounds[:-1]]],
-            "shingles": arrays.as_binary(shingles[order], bounds * shingles.itemsize),
-            "doc_ids": arrays.pack_ascending(doc_ids[order], bounds),
-        }
-    )
+    starts = arrays.run_bounds(bucket[order])
+    for rows in arrays.slices(np.diff(starts), _PACKED_AT_ONCE):
+        places = order[starts[rows.start] : starts[rows.stop]]
+        bounds = starts[rows.start : rows.stop + 1] - starts[rows.start]
+        yield pa.record_batch(
+            {
+                "bucket": bucket[places[bounds[:-1]]],
+                "shingles": arrays.as_binary(shingles[places], bounds * shingles.itemsize),
+                "doc_ids": arrays.pack_ascending(doc_ids[places], bounds),
+            }
+        )
 
 
 def _drop_unique(parcels: pa.Table) -> pa.Table:
