@@ -111,6 +111,11 @@ class LandingView:
         """The rows that deliveries would add to a bronze or fact table."""
         return self._from_log(table, lambda log: self.landing.stream(log, batch_bytes))
 
+    def has_large_files(self, table: Table) -> bool:
+        """Whether the log behind a bronze or fact table has a file that may overfill a task."""
+        logs = (feed.log for feed in FEEDS if table in (feed.bronze, feed.fact))
+        return any(map(self.landing.has_large_files, logs))
+
     @staticmethod
     def _from_log(table: Table, load: Callable[[Table], DataFrame]) -> DataFrame:
         (feed,) = (feed for feed in FEEDS if table in (feed.bronze, feed.fact))

@@ -90,7 +90,8 @@ class Medallion:
     def ingest(self, feed: Feed, every: timedelta | None = None) -> StreamingQuery:
         """Start copying a landing log into its bronze table, unchanged and exactly once."""
         rows = self.landing.stream(feed.log, self.batch_bytes)
-        return append_to(self.warehouse, feed.bronze, rows, every)
+        large_files = self.landing.has_large_files(feed.log)
+        return append_to(self.warehouse, feed.bronze, rows, every, large_files)
 
     def conform(self, feed: Feed, every: timedelta | None = None) -> Iterator[StreamingQuery]:
         """Start the streams that take a bronze table's new rows to its fact table."""

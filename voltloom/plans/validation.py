@@ -19,9 +19,9 @@ IMPLAUSIBLE_READINGS = Table(
 
 
 def split_readings(
-    warehouse: Warehouse, raw: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse, raw: DataFrame, every: timedelta | None = None, large_files: bool = False
 ) -> Iterator[StreamingQuery]:
     """Start the two streams that between them store each row of the stream `raw` exactly once."""
     suspect = rules.failing(raw, PLAUSIBILITY, "reasons")
-    yield append_to(warehouse, CLEAN_READINGS, rules.passing(raw, PLAUSIBILITY), every)
+    yield append_to(warehouse, CLEAN_READINGS, rules.passing(raw, PLAUSIBILITY), every, large_files)
     yield append_to(warehouse, IMPLAUSIBLE_READINGS, suspect, every)

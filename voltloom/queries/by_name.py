@@ -35,8 +35,9 @@ def stream_append_sink(
 ) -> DataFrame:
     """Bring a mirror of a bronze or fact table up to date, adding each row once, and return it."""
     source, warehouse = table_named(table, BRONZE + FACTS), Warehouse.at(spark, storage_dir)
-    mirror = replace(source, layer="mirror")
-    catch_up([append_to(warehouse, mirror, open_tables(spark, data_dir).stream(source))])
+    mirror, tables = replace(source, layer="mirror"), open_tables(spark, data_dir)
+    rows = tables.stream(source)
+    catch_up([append_to(warehouse, mirror, rows, large_files=tables.has_large_files(source))])
     return warehouse.read(mirror)
 
 

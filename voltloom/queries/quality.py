@@ -38,9 +38,10 @@ def validate_readings(
     spark: SparkSession, data_dir: str, storage_dir: str | None = None
 ) -> DataFrame:
     """Split new readings into a clean table and a quarantine, and return the quarantine."""
-    warehouse = Warehouse.at(spark, storage_dir)
-    raw = open_tables(spark, data_dir).stream(BRONZE_METERS, BATCH_BYTES)
-    catch_up(validation.split_readings(warehouse, raw))
+    warehouse, tables = Warehouse.at(spark, storage_dir), open_tables(spark, data_dir)
+    raw = tables.stream(BRONZE_METERS, BATCH_BYTES)
+    large_files = tables.has_large_files(BRONZE_METERS)
+    catch_up(validation.split_readings(warehouse, raw, large_files=large_files))
     return warehouse.read(validation.IMPLAUSIBLE_READINGS)
 
 

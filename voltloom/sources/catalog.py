@@ -51,6 +51,9 @@ class TableSource(Protocol):
     def stream(self, table: Table, batch_bytes: int | None = None) -> DataFrame:
         """The rows added to an append-only table, in batches of about `batch_bytes` at most."""
 
+    def has_large_files(self, table: Table) -> bool:
+        """Whether the table's `stream` reads a file that may be too large for one task."""
+
 
 METER_READINGS = Table(
     "landing",

@@ -11,7 +11,7 @@ from voltloom.sources import files, schema_checks
 from voltloom.sources.catalog import Table
 from voltloom.sources.formats import FORMATS, PARQUET, FileFormat
 from voltloom.sources.schema_checks import SchemaMismatch, require_schema
-from voltloom.sources.splits import in_small_splits
+from voltloom.sources.splits import any_file_exceeds_split, in_small_splits
 
 
 @dataclass(frozen=True)
@@ -69,6 +69,10 @@ class Landing:
 
         return in_small_splits(self.spark, load)
 
+    def has_large_files(self, table: Table) -> bool:
+        """Whether a log has a file that may be too large for one task."""
+        return any_file_exceeds_split(self.spark, self.locate(table)[0])
+
     def create(self, table: Table) -> None:
         """Start an empty log, so that it can be read before its first delivery."""
         path, _ = self.locate(table)

@@ -9,9 +9,14 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from voltloom.sources import files
 
 SPLIT_BYTES = 32 * 2**20
 
+# Spark cannot part the rows that one task sends under one key, so a folder gets this many keys.
+_SHARES = 16
 _SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 _MERGED_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -32,6 +37,23 @@ def in_small_splits(spark: SparkSession, load: Callable[[SparkSession], DataFram
         spark.catalog.dropGlobalTempView(view)
 
 
+def any_file_exceeds_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file at or below `path` is larger than `SPLIT_BYTES`.
+
+    Such a file can reach one task whole: Spark cuts neither a row group nor compressed text.
+    """
+    _, total, _ = files.version_of(spark, path)
+    if total <= SPLIT_BYTES:
+        return False
+    return not spark.read.load(path, "binaryFile").where(F.col("length") > SPLIT_BYTES).isEmpty()
+
+
+def dealt_out(rows: DataFrame, folders: list[str]) -> DataFrame:
+    """The rows in tasks of Spark's advisory size, each with rows of few `folders`."""
+    shared = rows.withColumn("_share", F.pmod(F.xxhash64(*rows.columns), F.lit(_SHARES)))
+    return shared.hint("rebalance", *map(F.col, [*folders, "_share"])).drop("_share")
+
+
 def small_task_session(spark: SparkSession, partitions: int) -> SparkSession:
     """A session like `spark` whose shuffles have at least so many `partitions`.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from voltloom.functions.clock import utc_date
 from voltloom.sources import files, scratch
 from voltloom.sources.catalog import ARRIVAL, Table, UnknownTable
-from voltloom.sources.splits import in_small_splits
+from voltloom.sources.splits import any_file_exceeds_split, in_small_splits
 
 TABLE_FORMAT = "parquet"
 
@@ -99,6 +99,10 @@ class Warehouse:
 
         return in_small_splits(self.spark, load).select(table.schema.names)
 
+    def has_large_files(self, table: Table) -> bool:
+        """Whether a table has a file that may be too large for one task."""
+        return any_file_exceeds_split(self.spark, self.path(table))
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make `rows` the whole contents of a table with one level of folders, or with none.
 

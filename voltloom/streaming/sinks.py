@@ -19,6 +19,7 @@ from voltloom.session import is_single_machine
 from voltloom.sources import files
 from voltloom.sources.catalog import Table
 from voltloom.sources.schema_checks import reporting_absences
+from voltloom.sources.splits import dealt_out
 from voltloom.sources.warehouse import TABLE_FORMAT, Warehouse, as_stored
 
 _STARTING = threading.Lock()
@@ -41,12 +42,22 @@ _LARGE_STATE = STATE_ON_DISK | {
 
 
 def append_to(
-    warehouse: Warehouse, table: Table, rows: DataFrame, every: timedelta | None = None
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    every: timedelta | None = None,
+    large_files: bool = False,
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once; readers see only whole, committed batches."""
+    """Append a stream to a table exactly once; readers see only whole, committed batches.
+
+    A task sorts all its rows by folder, so a stateless stream of `large_files` is dealt out first.
+    """
     if not warehouse.is_streamed(table) and files.has_data(warehouse.spark, warehouse.path(table)):
         raise ValueError(f"{table.name} holds rows from a batch job, which a stream would hide")
-    writer = as_stored(table, rows).writeStream.format(TABLE_FORMAT).partitionBy(*table.folders)
+    rows = as_stored(table, rows)
+    if large_files:
+        rows = dealt_out(rows, table.folders)
+    writer = rows.writeStream.format(TABLE_FORMAT).partitionBy(*table.folders)
     return _start(writer.option("path", warehouse.path(table)), warehouse, table, every)
 
 
